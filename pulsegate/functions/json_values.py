@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pulsegate.functions.numbers import PADDING, matches, number_from_text
-from pulsegate.functions.sql import quoted, string
 
 # The words that senders use for yes and no, in any case.
 TRUE_WORDS = ("1", "true", "t", "yes", "y")
@@ -32,31 +31,25 @@ def sealed_members(parsed: str, document: str) -> str:
 
 @dataclass(frozen=True)
 class JsonValue:
-    """The value under one top-level `key` of a `document` whose `members` have been parsed as texts.
+    """The value under one top-level `key` of a `document`; all three attributes are SQL expressions.
 
-    The text nearly always settles a coercion. Only where it does not, as between `2` and `"2"`,
-    is the document read again for the value's type.
+    `text` is a string's content or any other value's JSON, and null for JSON null. It nearly always
+    settles a coercion. Only where it does not, as between `2` and `"2"`, is the document read again.
     """
 
     document: str
     key: str
-    members: str = "members"
-
-    @property
-    def is_present(self) -> str:
-        """Whether the key is there, even with a null value."""
-        return f"map_contains_key({self.members}, {string(self.key)})"
-
-    @property
-    def text(self) -> str:
-        """A string's content or any other value's JSON; null for an absent key and for JSON null."""
-        return f"{self.members}[{string(self.key)}]"
+    text: str
 
     @property
     def is_string(self) -> str:
-        """Whether the value is a JSON string. This reads the document again."""
-        value = f"from_json({self.document}, {string(quoted(self.key) + ' VARIANT')}).{quoted(self.key)}"
-        return f"(schema_of_variant({value}) <=> 'STRING')"
+        """Whether the value is a JSON string: its JSON has quotes that its text lacks.
+
+        The document is doubled because only a path with several matches returns them as JSON.
+        """
+        document_twice, text_twice = (f"concat('[', {part}, ',', {part}, ']')" for part in (self.document, self.text))
+        json_twice = f"get_json_object({document_twice}, concat('$[*].', {self.key}))"
+        return f"""nvl(startswith(nullif({json_twice}, {text_twice}), '["'), false)"""
 
     def type_name(self) -> str:
         """The JSON type of a value that is neither absent nor null."""

@@ -10,12 +10,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegate.functions.numbers import grid_step, is_finite, ratio
-from pulsegate.functions.sql import quoted
-from pulsegate.operators.ordering import Ordering, range_borders
+from pulsegate.functions.sql import double, quoted
+from pulsegate.operators.lookup import Lookup
+from pulsegate.operators.ordering import Ordering, range_borders, with_range_no
 from pulsegate.operators.shaping import derive, summarize
+from pulsegate.sources.storage import materialize
 
 IS_USABLE = f"label IN (0, 1) AND {is_finite('score')}"
-TIED_COUNTS = ("tied_rows", "tied_positives")
+LABEL_COUNTS = {"tied_rows": "count(*)", "tied_positives": "count_if(label = 1)"}
+TIED_COUNTS = tuple(LABEL_COUNTS)
+
+# Below this many scores, shuffling them all is quicker than finding out which of them matter.
+MIN_ROWS_TO_PRUNE = 1_000_000
 
 _CURVE_NAMES = {
     "score": "threshold",
@@ -49,7 +55,7 @@ def score_histogram(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """
     if set(TIED_COUNTS) <= set(scores.columns):
         return summarize(scores, [*groups, "score"], **{name: f"sum({name})" for name in TIED_COUNTS})
-    return summarize(scores, [*groups, "score"], tied_rows="count(*)", tied_positives="count_if(label = 1)")
+    return summarize(scores, [*groups, "score"], **LABEL_COUNTS)
 
 
 def threshold_curve(scores: DataFrame, groups: Sequence[str], like: DataFrame | None = None) -> DataFrame:
@@ -62,6 +68,34 @@ def threshold_curve(scores: DataFrame, groups: Sequence[str], like: DataFrame |
     return _accumulate(score_histogram(scores, groups), _highest_score_first(scores if like is None else like, groups))
 
 
+def floor_curve(
+    scores: DataFrame, groups: Sequence[str], floors: Sequence[float], thresholds: Sequence[float] = ()
+) -> DataFrame:
+    """Enough of the threshold curve to find the floors' exact operating points and judge the given thresholds.
+
+    A first scan counts rows per score range. A range can hide a better threshold only if none at or
+    under its lower end meets the floor, while its positives without its negatives would. Only those
+    ranges, usually a few, are shuffled score by score. Areas under this curve are not exact.
+    """
+    row_count = scores.count()
+    borders = range_borders(scores, "score", row_count)
+    if row_count < MIN_ROWS_TO_PRUNE:
+        return _accumulate(score_histogram(scores, groups), Ordering(groups, "score", borders, descending=True))
+    borders = sorted({*borders, *thresholds, 1.0})
+    cell = [*groups, "range_no"]
+    placed = with_range_no(scores, "range_no", "score", borders)
+    ranges = bounded_curve(summarize(placed, cell, score="min(score)", **LABEL_COUNTS), groups)
+    upward = Window.partitionBy(*groups).orderBy("threshold")
+    bounded = ranges.withColumn("proven", F.max(F.col("true_positives") / F.col("flagged")).over(upward))
+    possible = "try_divide(true_positives, flagged - tied_rows + tied_positives)"
+    may_hide = " OR ".join(f"proven < {floor} AND {possible} >= {floor}" for floor in map(double, floors))
+    judged = materialize(derive(bounded, is_open=f"tied_positives > 0 AND ({may_hide})"))
+    settled = judged.where("NOT is_open").selectExpr(*map(quoted, groups), "threshold AS score", *TIED_COUNTS)
+    in_question = Lookup(judged.where("is_open").select(cell), cell).attach(placed, "semi")
+    histogram = score_histogram(in_question, groups).union(settled)
+    return _accumulate(histogram, Ordering(groups, "score", borders, descending=True))
+
+
 def bounded_curve(histogram: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The threshold curve of a score histogram that is known to have few rows per group."""
     return _accumulate(histogram, Ordering(groups, "score", borders=[], descending=True))
@@ -113,8 +147,8 @@ def thinned_points(curve: DataFrame, groups: Sequence[str], resolution: int = 20
     """
 
     def passes_a_line(reached: str, step: str, whole: str) -> str:
-        before, after = (f"({count}) * {resolution} DIV greatest({whole}, 1)" for count in (f"{reached} - {step}", reached))
-        return f"{before} < {after}"
+        in_lines = f"* {resolution} DIV greatest({whole}, 1)"
+        return f"({reached} - {step}) {in_lines} < {reached} {in_lines}"
 
     kept = with_rates(curve).where(
         f"""flagged IN (tied_rows, row_count)
@@ -127,7 +161,7 @@ def thinned_points(curve: DataFrame, groups: Sequence[str], resolution: int = 20
 def grid_histogram(scores: DataFrame, groups: Sequence[str], steps: int) -> DataFrame:
     """Count scores, which may be a stream, by the highest threshold k / steps that flags them."""
     stepped = derive(scores, step=grid_step("score", steps))
-    return summarize(stepped, [*groups, "step"], tied_rows="count(*)", tied_positives="count_if(label = 1)")
+    return summarize(stepped, [*groups, "step"], **LABEL_COUNTS)
 
 
 def grid_curve(histogram: DataFrame, groups: Sequence[str], steps: int) -> DataFrame:

@@ -6,12 +6,12 @@ through a lookup and is parsed where it lies, so a long file is spread over as m
 
 from pyspark.sql import DataFrame
 
-from pulsegate.fields import INPUTS, LABEL, PATIENT_ID, TEXT_INPUTS
+from pulsegate.fields import BINARY_FEATURES, INPUTS, LABEL, NUMERIC_INPUTS, PATIENT_ID, TEXT_INPUTS
 from pulsegate.functions.csv_cells import CELL_KINDS, cell_kind, csv_cells, header_names, text_cell
 from pulsegate.functions.numbers import finite, number_from_text
 from pulsegate.functions.sql import string, strings
 from pulsegate.operators.lookup import Lookup
-from pulsegate.operators.shaping import derive, derive_once, latest, spread, summarize
+from pulsegate.operators.shaping import derive, derive_alike, derive_once, latest, spread, summarize
 from pulsegate.sources.storage import materialize
 
 _ORIGIN = ("file_id", "file_path", "line_no", "received_at")
@@ -57,6 +57,7 @@ def judge_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     """
     layouts = derive(
         materialize(parse_headers(lines)) if headers is None else headers,
+        width="size(column_names)",
         places=f"transform(array({strings(RECORD_COLUMNS)}), name -> int(array_position(column_names, name)) - 1)",
     )
     with_layout = Lookup(layouts, ["file_id"]).attach(spread(lines.where("line_no > 1")))
@@ -64,7 +65,7 @@ def judge_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
     return derive(
         derive_once(cut, LABEL, number_from_text(_cell(LABEL))),
         reason=f"""CASE WHEN NOT status <=> 'ok' THEN {FILE_STATUS}
-            WHEN line_text = '' OR size(cells) != size(column_names) THEN 'cell_count'
+            WHEN line_text = '' OR size(cells) != width THEN 'cell_count'
             WHEN NOT coalesce({LABEL} IN (0, 1), false) THEN 'bad_label' END""",
     )
 
@@ -76,11 +77,13 @@ def accepted_records(judged: DataFrame) -> DataFrame:
 
 def routed_lines(judged: DataFrame) -> DataFrame:
     """Every data line: as a typed record if it is accepted, else with its `reason` and `line_text`."""
-    readable = derive(judged, cells="IF(reason IS NULL, cells, NULL)")
-    names = (PATIENT_ID, *INPUTS)
-    return derive(readable, {name: _cell(name) for name in names}).selectExpr(
+    typed = derive(judged, places="IF(reason IS NULL, places, NULL)")
+    for names, rule in ((_TEXT_COLUMNS, text_cell), ((*NUMERIC_INPUTS, *BINARY_FEATURES), number_from_text)):
+        typed = derive_alike(typed, {name: _cell(name) for name in names}, rule)
+    return typed.selectExpr(
         *(name for name in _ORIGIN if name in judged.columns),
-        *(f"{text_cell(name) if name in _TEXT_COLUMNS else number_from_text(name)} AS {name}" for name in names),
+        PATIENT_ID,
+        *INPUTS,
         f"IF(reason IS NULL, int({LABEL}), NULL) AS {LABEL}",
         "reason",
         "IF(reason IS NULL, NULL, line_text) AS line_text",
@@ -121,10 +124,10 @@ def merge_records(stored: DataFrame, records: DataFrame) -> DataFrame:
     """
     sourced = records.withColumnsRenamed({"file_id": "source_file_id", "line_no": "source_line_no"})
     newest = latest(sourced.where(f"{PATIENT_ID} IS NOT NULL"), [PATIENT_ID], _RECORD_VERSION)
-    arriving, present = (f"struct({', '.join(f'{side}.{name}' for name in _RECORD_VERSION)})" for side in ("new", "old"))
+    arriving, present = (", ".join(f"{side}.{name}" for name in _RECORD_VERSION) for side in ("new", "old"))
     paired = stored.alias("old").join(newest.alias("new"), PATIENT_ID, "full")
     action = "IF(nvl(old.merge_action, 'inserted') = 'inserted', 'inserted', 'updated')"
-    return derive(paired, is_newer=f"{arriving} > {present}").selectExpr(
+    return derive(paired, is_newer=f"struct({arriving}) > struct({present})").selectExpr(
         PATIENT_ID,
         *(
             f"IF(is_newer, {action if name == 'merge_action' else f'new.{name}'}, old.{name}) AS {name}"

@@ -28,6 +28,7 @@ MAX_LEVELS = 100_000
 Levels = dict[str, list[str | None]]
 
 _READY = "_ready_"
+_SCALING_TYPE = "struct<fill_value: double, mean: double, divisor: double>"
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ LAYOUTS = {
 class Scaling(NamedTuple):
     """How one numeric feature is filled in and standardised."""
 
-    median: float
+    fill_value: float
     mean: float
     divisor: float
 
@@ -194,16 +195,23 @@ class FittedFeatures:
         """The levels that have a position in the feature vector."""
         return one_hot_blocks(self.levels, self.options)
 
+    @property
+    def product_pairs(self) -> list[tuple[int, int]]:
+        """For each product feature, the positions of its two factors among the numeric features."""
+        return list(combinations(range(len(self.spec.numeric)), 2)) if self.options.interactions else []
+
     def standardize(self, records: DataFrame) -> DataFrame:
         """Fill in the numeric and binary columns, and standardise the numeric ones."""
-        return derive(self.spec.prepare(records), self._filled_columns())
+        return self._filled(self.spec.prepare(records), prefix="")
 
-    def encode(self, records: DataFrame) -> DataFrame:
+    def encode(self, records: DataFrame, with_products: bool = True) -> DataFrame:
         """Add the features in the compact form that the learners take.
 
         `amounts` holds all that are not one-hot, in layout order; `level_places` stands for the rest.
+        A learner that keeps the rows may form the products itself, from `product_pairs`.
         """
-        amounts = array(_amount(feature) for feature in self.layout if feature.block != "one_hot")
+        left_out = {"one_hot"} if with_products else {"one_hot", "product"}
+        amounts = array(_amount(feature) for feature in self.layout if feature.block not in left_out)
         return self._prepared(records).selectExpr(
             *map(quoted, records.columns), f"CAST({amounts} AS ARRAY<DOUBLE>) AS amounts", "level_places"
         )
@@ -226,18 +234,22 @@ class FittedFeatures:
             terms.append(f"{array(map(double, [0, *own]))}[level_places[{field_no}]]")
         return self._prepared(records).selectExpr(*map(quoted, records.columns), f"{total(terms)} AS {quoted(name)}")
 
-    def _filled_columns(self) -> dict[str, str]:
-        scaled = {
-            name: f"({_filled(name, median)} - {double(mean)}) / {double(divisor)}"
-            for name, (median, mean, divisor) in self.scalings.items()
-        }
-        return scaled | {name: _filled(name, mode) for name, mode in self.modes.items()}
+    def _filled(self, records: DataFrame, prefix: str) -> DataFrame:
+        # A loop over an array of constants keeps the generated code small, and the same for every fit.
+        scalings = self.scalings | {name: Scaling(mode, 0.0, 1.0) for name, mode in self.modes.items()}
+        constants = array_constant([scaling._asdict() for scaling in scalings.values()], _SCALING_TYPE)
+        looped = derive(
+            records.withColumn("_scalings", constants),
+            _filled=f"""zip_with({array(f"double({quoted(name)})" for name in scalings)}, _scalings,
+            (value, scaling) -> (nvl({finite("value")}, scaling.fill_value) - scaling.mean) / scaling.divisor)""",
+        )
+        columns = {prefix + name: f"nvl(get(_filled, {no}), 0D)" for no, name in enumerate(scalings)}
+        return derive(looped, columns).drop("_scalings", "_filled")
 
     def _prepared(self, records: DataFrame) -> DataFrame:
         records = self.spec.prepare(records)
         indexed = self.country_risk.apply(records) if self.options.country_index else records
-        filled = derive(indexed, {_READY + name: sql for name, sql in self._filled_columns().items()})
-        return with_level_places(filled, self.blocks)
+        return self._filled(with_level_places(indexed, self.blocks), _READY)
 
 
 def _fit_scalings(training: DataFrame, names: Sequence[str]) -> dict[str, Scaling]:
@@ -258,10 +270,6 @@ def _in_order(learned: dict, names: Sequence[str]) -> dict:
     return {name: learned[name] for name in names}
 
 
-def _filled(name: str, fill_value: float) -> str:
-    return f"coalesce({finite(quoted(name))}, {double(fill_value)})"
-
-
 def _amount(feature: Feature) -> str:
     if feature.block == "index":
         return INDEX

@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegate.functions.sql import array, array_constant, quoted
@@ -27,9 +27,9 @@ _TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _THROUGHOUT = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def range_borders(rows: DataFrame, key: str) -> list:
+def range_borders(rows: DataFrame, key: str, row_count: int | None = None) -> list:
     """Ascending values that cut a non-null key into ranges of similar size; none for a few rows."""
-    row_count = rows.count()
+    row_count = rows.count() if row_count is None else row_count
     ranges = min(math.ceil(row_count / MIN_ROWS_PER_RANGE), RANGES_PER_PARTITION * shuffle_width(rows.sparkSession))
     if ranges <= 1:
         return []
@@ -38,19 +38,26 @@ def range_borders(rows: DataFrame, key: str) -> list:
     return values[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE][: ranges - 1]
 
 
-def key_constants(rows: DataFrame, key: str, values: Sequence) -> Column:
-    """Collected values of a key column as a constant array of the column's type."""
-    plain = [value.asDict() if isinstance(value, Row) else value for value in values]
-    return array_constant(plain, rows.schema[key].dataType.simpleString())
+def hash_borders(spark: SparkSession) -> list[int]:
+    """Range borders for a 64-bit hash, which needs no sample because it is spread evenly."""
+    width = 2**64 // (RANGES_PER_PARTITION * shuffle_width(spark)) + 1
+    return list(range(width - 2**63, 2**63, width))
 
 
-def with_range_no(rows: DataFrame, name: str, key: str, borders: Column, max_borders: int) -> DataFrame:
-    """Add the number of ascending `borders` at or below the key, by a binary search in generated code."""
-    rows = rows.withColumns({name: F.lit(0), "_borders": borders})
-    for bit in reversed(range(max_borders.bit_length())):
+def with_search_position(rows: DataFrame, name: str, key: str, values: Column, max_values: int) -> DataFrame:
+    """Add how many of the ascending `values` are at or below the key, by a binary search in generated code."""
+    rows = rows.withColumns({name: F.lit(0), "_values": values})
+    for bit in reversed(range(max_values.bit_length())):
         stride = 1 << bit
-        rows = derive(rows, {name: f"{name} + IF(get(_borders, {name} + {stride - 1}) <= {key}, {stride}, 0)"})
-    return rows.drop("_borders")
+        rows = derive(rows, {name: f"{name} | IF(get(_values, {name} | {stride - 1}) <= {key}, {stride}, 0)"})
+    return rows.drop("_values")
+
+
+def with_range_no(rows: DataFrame, name: str, key: str, borders: Sequence) -> DataFrame:
+    """Add the number of the range that a row's key falls in; a border belongs to the range above it."""
+    plain = [border.asDict() if isinstance(border, Row) else border for border in borders]
+    constants = array_constant(plain, rows.schema[key].dataType.simpleString())
+    return with_search_position(rows, name, key, constants, len(borders))
 
 
 @dataclass(frozen=True)
@@ -66,8 +73,7 @@ class Ordering:
         """Shuffle rows into their ranges, once for all the steps below; adds the column `_range`."""
         if not self.borders:
             return rows
-        borders = key_constants(rows, self.key, self.borders)
-        return with_range_no(rows, "_range", self.key, borders, len(self.borders)).repartition(*self._cell)
+        return with_range_no(rows, "_range", self.key, self.borders).repartition(*self._cell)
 
     def running_totals(self, arranged: DataFrame, amounts: Sequence[str]) -> DataFrame:
         """Add `running_<amount>`, up to and including each row, and the group's `total_<amount>`."""
@@ -141,19 +147,22 @@ def ranked(rows: DataFrame, groups: Sequence[str], sort_keys: Sequence[str], nam
     return counted.selectExpr(*map(quoted, rows.columns), f"running__one AS {name}")
 
 
-def order_statistics(rows: DataFrame, group_count: int, positions: Sequence[str]) -> DataFrame:
+def order_statistics(
+    rows: DataFrame, group_count: int, positions: Sequence[str], borders: Sequence | None = None, tie: str = "key"
+) -> DataFrame:
     """Find the keys at given positions of each group's ascending order, without sorting the groups.
 
-    `rows` has a `group_no` below `group_count`, a `key` that is unique in the group, and the `weight`
-    of rows that the key stands for. Each position counts from 0 and is a SQL expression over the
-    group's `total` weight. Only the ranges that hold a position are shuffled.
+    `rows` has a `group_no` below `group_count`, a `key`, and the `weight` of rows that it stands for.
+    Keys are unique in a group, or nearly so with a `tie` column to order equal ones. Each position
+    counts from 0 and is a SQL expression over the group's `total` weight. Only the ranges that hold
+    a position are shuffled.
 
-    Returns `group_no`, `total`, `pick` (the index in `positions`) and `key`. A position beyond the
-    end of its group has no row.
+    Returns `group_no`, `total`, `pick` (the index in `positions`), `key` and `tie`. A position
+    beyond the end of its group has no row.
     """
     rows = rows.where(f"group_no BETWEEN 0 AND {group_count - 1}")
-    borders = range_borders(rows, "key")
-    rows = with_range_no(rows, "range_no", "key", key_constants(rows, "key", borders), len(borders))
+    borders = range_borders(rows, "key") if borders is None else borders
+    rows = with_range_no(rows, "range_no", "key", borders)
     across = "PARTITION BY group_no ORDER BY range_no"
     ranges = derive(
         summarize(rows, ["group_no", "range_no"], inside="sum(weight)"),
@@ -165,10 +174,10 @@ def order_statistics(rows: DataFrame, group_count: int, positions: Sequence[str]
     )
     # At most `group_count * len(positions)` ranges are wanted, however large the table is.
     candidates = rows.join(F.broadcast(wanted), ["group_no", "range_no"])
-    reached = f"earlier + sum(weight) OVER (PARTITION BY group_no, range_no ORDER BY key {_TO_HERE})"
+    reached = f"earlier + sum(weight) OVER (PARTITION BY group_no, range_no ORDER BY key, {tie} {_TO_HERE})"
     return (
         derive(candidates, reached=reached)
         .selectExpr("*", "posexplode(positions) AS (pick, place)")
         .where("place >= reached - weight AND place < reached")
-        .select("group_no", "total", "pick", "key")
+        .selectExpr("group_no", "total", "pick", "key", f"{tie} AS tie")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegate.functions.json_values import JsonValue
-from pulsegate.functions.sql import strings
+from pulsegate.functions.sql import string, strings
 from pulsegate.operators.features import ALL_FEATURES, FeatureSpec
 from pulsegate.operators.scoring import NO_MODEL_ADVICE, Scorer, SingleScorer, coefficient_rows
 from pulsegate.operators.shaping import derive, summarize
@@ -22,13 +22,16 @@ _CARD_VALUES = ("model_name", "threshold", "precision_floor", "created_day")
 
 def read_cards(cards: DataFrame) -> DataFrame:
     """Add to each `card_json` the values that serving needs, its `missing_keys` and its `status`."""
+    name, floor, threshold, created_at = (
+        JsonValue("card_json", key, f"members[{key}]") for key in map(string, (*REQUIRED_CARD_KEYS, "created_at"))
+    )
     values = derive(
         with_members(cards, "card_json"),
         missing_keys=f"array_except(array({strings(REQUIRED_CARD_KEYS)}), map_keys(members))",
-        model_name=JsonValue("card_json", "model_name").as_string(),
-        threshold=JsonValue("card_json", "threshold").as_strict_number(),
-        precision_floor=JsonValue("card_json", "precision_floor").as_strict_number(),
-        created_day=f"left({JsonValue('card_json', 'created_at').as_string()}, 10)",
+        model_name=name.as_string(),
+        threshold=threshold.as_strict_number(),
+        precision_floor=floor.as_strict_number(),
+        created_day=f"left({created_at.as_string()}, 10)",
     )
     return derive(
         values,

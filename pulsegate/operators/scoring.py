@@ -162,8 +162,11 @@ def _evaluate(records: DataFrame, spec: FeatureSpec) -> DataFrame:
             f"_z{no} * {total(f'model.pair_{no}_{other} * _z{other}' for other, _ in numeric[no - 1 :])}"
             for no, _ in numeric
         ),
-        binary_sum=total(f"nvl(model.flag_{no} * {finite(name)}, model.no_flag_{no})" for no, name in _numbered(spec.binary)),
-        category_sum=total(level_terms.values()),
+        binary_sum=total(
+            f"nvl(model.flag_{no} * {finite(name)}, model.no_flag_{no})" for no, name in _numbered(spec.binary)
+        ),
+        # The loop also takes this projection out of whole-stage code, where it would be too large to compile.
+        category_sum=f"aggregate({array(['0D', *level_terms.values()])}, 0D, (so_far, term) -> so_far + term)",
         country_sum=country_term,
         geography_sum=total([country_term, *(level_terms[field] for field in GEOGRAPHY if field in level_terms)]),
     )

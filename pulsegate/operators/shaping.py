@@ -1,6 +1,6 @@
 """Small reshaping steps that many jobs share."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -26,6 +26,18 @@ def derive_once(rows: DataFrame, name: str, expression: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
+def derive_alike(rows: DataFrame, sources: Mapping[str, str], rule: Callable[[str], str]) -> DataFrame:
+    """Add one column per name by putting each of the source expressions through the same rule.
+
+    The rule runs as a loop. Written out for dozens of columns it would make a generated method too
+    large for the JVM to compile, which costs several times more.
+    """
+    if not sources:
+        return rows
+    looped = derive(rows, _results=f"transform(array({', '.join(sources.values())}), item -> {rule('item')})")
+    return derive(looped, {name: f"get(_results, {no})" for no, name in enumerate(sources)}).drop("_results")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few files for it, ahead of costly row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

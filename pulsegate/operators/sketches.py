@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegate.functions.sql import array_constant, double, quoted
-from pulsegate.operators.curves import bounded_curve
+from pulsegate.operators.curves import LABEL_COUNTS, bounded_curve
 from pulsegate.operators.lookup import Lookup
 from pulsegate.operators.metrics import operating_points
-from pulsegate.operators.ordering import with_range_no
+from pulsegate.operators.ordering import with_search_position
 from pulsegate.operators.shaping import derive, summarize
 from pulsegate.sources.storage import materialize
 
@@ -37,14 +37,9 @@ def coarse_curve(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     quantiles = F.array_distinct(F.percentile_approx("score", shares, SKETCH_ACCURACY))
     positives = scores.where("label = 1").coalesce(scores.sparkSession.sparkContext.defaultParallelism)
     marks = Lookup(materialize(positives.groupBy(*groups).agg(quantiles.alias("marks"))), groups)
-    placed = with_range_no(marks.attach(scores), "passed", "score", F.col("marks"), QUANTILES + 1)
-    histogram = summarize(
-        derive(placed, cell="2 * passed - int(get(marks, passed - 1) <=> score)"),
-        [*groups, "cell"],
-        score="min(score)",
-        tied_rows="count(*)",
-        tied_positives="count_if(label = 1)",
-    )
+    placed = with_search_position(marks.attach(scores), "passed", "score", F.col("marks"), QUANTILES + 1)
+    cells = derive(placed, cell="2 * passed - int(get(marks, passed - 1) <=> score)")
+    histogram = summarize(cells, [*groups, "cell"], score="min(score)", **LABEL_COUNTS)
     return bounded_curve(histogram.drop("cell"), groups)
 
 

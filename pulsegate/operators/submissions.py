@@ -1,17 +1,25 @@
 """Reading the JSON `payload` of submitted records. All steps work row by row, on tables and streams alike."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from pulsegate.fields import BINARY_FEATURES, INPUTS, NUMERIC_INPUTS, PRESSURE
+from pulsegate.fields import BINARY_FEATURES, INPUTS, NUMERIC_INPUTS, PRESSURE, TEXT_INPUTS
 from pulsegate.functions.json_values import JsonValue, parsed_with_seal, sealed_members
 from pulsegate.functions.pressure import is_readable, without_spaces
 from pulsegate.functions.sql import array, string, strings
-from pulsegate.operators.shaping import derive, derive_once, spread
+from pulsegate.operators.shaping import derive, derive_alike, derive_once, spread
 
 FIELD_STATES = ("absent", "null", "lost", "readable")
 
+_COERCIONS = (
+    (NUMERIC_INPUTS, JsonValue.as_number),
+    (BINARY_FEATURES, JsonValue.as_flag),
+    (TEXT_INPUTS, JsonValue.as_string),
+)
+_INPUT_NAMES = f"array({strings(INPUTS)})"
+_SURVIVES = array(is_readable(name) if name == PRESSURE else f"{name} IS NOT NULL" for name in INPUTS)
+
 
 def with_members(rows: DataFrame, document: str) -> DataFrame:
     """Add `members`, the top level of the JSON object in a column; null if it holds anything else."""
@@ -26,13 +34,17 @@ def parse_payloads(submissions: DataFrame) -> DataFrame:
     return derive(
         derive_once(parsed, "missing_fields", f"array_except({inputs}, map_keys(members))"),
         extra_fields=f"sort_array(array_except(map_keys(members), {inputs}))",
-        status="CASE WHEN members IS NULL THEN 'bad_json' WHEN size(missing_fields) > 0 THEN 'missing_fields' ELSE 'ok' END",
+        status="""CASE WHEN members IS NULL THEN 'bad_json'
+            WHEN size(missing_fields) > 0 THEN 'missing_fields' ELSE 'ok' END""",
     )
 
 
 def with_inputs(parsed: DataFrame, names: Sequence[str] = INPUTS) -> DataFrame:
     """Add the named inputs as typed columns; a value that cannot be read is null."""
-    return derive(parsed, {name: _coerced(name) for name in names})
+    typed = parsed
+    for role, coercion in _COERCIONS:
+        typed = _coerce(typed, [name for name in role if name in names], coercion)
+    return derive(typed, {PRESSURE: without_spaces(PRESSURE)}) if PRESSURE in names else typed
 
 
 def complete_records(submissions: DataFrame) -> DataFrame:
@@ -57,43 +69,21 @@ def once_each(rows: DataFrame, *columns: str) -> DataFrame:
 
 def lost_values(records: DataFrame) -> DataFrame:
     """One row per submission and field whose value was sent but would be filled in as if missing."""
-    losses = array(
-        f"""IF({_is_lost(name)},
-        struct({string(name)} AS field_name, {_sent(name).type_name()} AS json_type, {_sent(name).text} AS text), NULL)"""
-        for name in INPUTS
-    )
-    lost = records.selectExpr("submission_id", f"inline({losses})").where("field_name IS NOT NULL")
-    return once_each(lost, "field_name", "json_type", "IF(json_type = 'string', text, NULL) AS raw_text")
+    failed = f"array_compact(zip_with({_INPUT_NAMES}, {_SURVIVES}, (name, survives) -> IF(survives, NULL, name)))"
+    fields = derive(records, field_name=f"explode({failed})")
+    sent = JsonValue("payload", "field_name", "members[field_name]")
+    lost = derive(fields.where(f"{sent.text} IS NOT NULL"), json_type=sent.type_name())
+    return once_each(lost, "field_name", "json_type", f"IF(json_type = 'string', {sent.text}, NULL) AS raw_text")
 
 
 def with_field_states(records: DataFrame) -> DataFrame:
     """Add `field_states`: for each input in order, the position of its state in `FIELD_STATES`."""
     absent, null, lost, readable = (f"{code}Y" for code in range(len(FIELD_STATES)))
-    return derive(
-        records,
-        field_states=array(
-            f"""CASE WHEN {_is_usable(name)} THEN {readable} WHEN {_sent(name).text} IS NOT NULL THEN {lost}
-            WHEN {_sent(name).is_present} THEN {null} ELSE {absent} END"""
-            for name in INPUTS
-        ),
-    )
-
-
-def _sent(name: str) -> JsonValue:
-    return JsonValue("payload", name)
-
-
-def _coerced(name: str) -> str:
-    if name in NUMERIC_INPUTS:
-        return _sent(name).as_number()
-    if name in BINARY_FEATURES:
-        return _sent(name).as_flag()
-    return without_spaces(_sent(name).as_string()) if name == PRESSURE else _sent(name).as_string()
-
-
-def _is_usable(name: str) -> str:
-    return is_readable(name) if name == PRESSURE else f"({name} IS NOT NULL)"
+    state = f"""CASE WHEN survives THEN {readable} WHEN members[name] IS NOT NULL THEN {lost}
+        WHEN map_contains_key(members, name) THEN {null} ELSE {absent} END"""
+    return derive(records, field_states=f"zip_with({_INPUT_NAMES}, {_SURVIVES}, (name, survives) -> {state})")
 
 
-def _is_lost(name: str) -> str:
-    return f"(NOT {_is_usable(name)} AND {_sent(name).text} IS NOT NULL)"
+def _coerce(parsed: DataFrame, names: Sequence[str], coercion: Callable[[JsonValue], str]) -> DataFrame:
+    sent = {name: f"struct({string(name)} AS key, members[{string(name)}] AS text)" for name in names}
+    return derive_alike(parsed, sent, lambda item: coercion(JsonValue("payload", f"{item}.key", f"{item}.text")))

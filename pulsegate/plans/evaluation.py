@@ -14,7 +14,6 @@ from pulsegate.operators.selection import choose_on_validation, rank_candidates
 from pulsegate.policy import FROZEN_THRESHOLD, PRECISION_FLOOR, REPORTED_FLOORS
 from pulsegate.session import concurrently
 from pulsegate.sources.published import Published, write_ranked_csv
-from pulsegate.sources.storage import materialize
 from pulsegate.sources.tables import read_patients, read_table
 
 BY_RUN = ["run_id"]
@@ -60,7 +59,7 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_floor_table(spark: SparkSession, data_dir: str, floors: Sequence[float] = REPORTED_FLOORS) -> DataFrame:
     """Find each run's lowest threshold, and so its greatest recall, that keeps precision at each floor."""
-    return metrics.operating_points(_curve(spark, data_dir), BY_RUN, floors).select(
+    return _operating_points(spark, data_dir, floors).select(
         "run_id", "precision_floor", "reachable", "threshold", "precision", "recall", "predicted_positive_rate"
     )
 
@@ -72,7 +71,7 @@ def approx_floor_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_at_floors(spark: SparkSession, data_dir: str, floors: Sequence[float] = REPORTED_FLOORS) -> DataFrame:
     """Give each run's confusion matrix at the threshold that meets each precision floor."""
-    points = metrics.operating_points(_curve(spark, data_dir), BY_RUN, floors)
+    points = _operating_points(spark, data_dir, floors)
     cells = metrics.confusion_cells(points, ["run_id", "precision_floor", "threshold"])
     return cells.select("run_id", "precision_floor", "actual", "predicted", "threshold", "row_count")
 
@@ -114,7 +113,8 @@ def summarize_runs(
 
 def frozen_threshold_report(spark: SparkSession, data_dir: str, threshold: float = FROZEN_THRESHOLD) -> DataFrame:
     """Judge each run on test at the frozen threshold and, apart from that, at a threshold found anew."""
-    curve = curves.threshold_curve(_scores(spark, data_dir).where("split_name = 'test'"), BY_RUN)
+    test_rows = _scores(spark, data_dir).where("split_name = 'test'")
+    curve = curves.floor_curve(test_rows, BY_RUN, [PRECISION_FLOOR], [threshold])
     return metrics.metrics_report(curve, BY_RUN, [PRECISION_FLOOR], threshold).selectExpr(
         "run_id",
         *metrics.CONFUSION_COUNTS,
@@ -192,5 +192,9 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.usable(read_table(spark, data_dir, "run_scores"))
 
 
+def _operating_points(spark: SparkSession, data_dir: str, floors: Sequence[float]) -> DataFrame:
+    return metrics.operating_points(curves.floor_curve(_scores(spark, data_dir), BY_RUN, floors), BY_RUN, floors)
+
+
 def _curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.threshold_curve(_scores(spark, data_dir), BY_RUN)

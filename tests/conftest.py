@@ -3,7 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from pulsegate.operators import curves, ordering
+from pulsegate.operators.lookup import BROADCAST_LIMIT_SETTING
 from pulsegate.session import build_session
+from tests import made_up
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +39,12 @@ def tiny_tables() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory) -> str:
+    """A data folder of made-up rows that holds every oddity the jobs must cope with."""
+    return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -51,3 +60,13 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure, monkeypatch):
+    """Take the paths meant for large tables: many ranges, pruned curves, and no broadcast lookups."""
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_RANGE", 2)
+    monkeypatch.setattr(ordering, "SAMPLES_PER_RANGE", 2)
+    monkeypatch.setattr(ordering, "RANGES_PER_PARTITION", 2)
+    monkeypatch.setattr(curves, "MIN_ROWS_TO_PRUNE", 0)
+    configure(BROADCAST_LIMIT_SETTING, "0")
