@@ -114,12 +114,12 @@ def metrics_report(
     curve: DataFrame,
     groups: Sequence[str],
     floors: Sequence[float] = REPORTED_FLOORS,
-    threshold: float | None = None,
+    threshold: float | str | None = None,
 ) -> DataFrame:
     """All metrics of each group in one pass over its curve.
 
-    Confusion counts and their ratios judge `threshold` or, without one, the default class decision.
-    The floor metrics belong to thresholds found on the curve itself.
+    Confusion counts and their ratios judge `threshold`, a number or one of the group columns, or else
+    the default class decision. The floor metrics belong to thresholds found on the curve itself.
     """
     names = floor_metric_names(floors)
     flag = is_default_positive("threshold") if threshold is None else is_flagged("threshold", threshold)

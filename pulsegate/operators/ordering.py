@@ -23,14 +23,22 @@ MIN_ROWS_PER_RANGE = 2048
 RANGES_PER_PARTITION = 8
 SAMPLES_PER_RANGE = 16
 
+# Up to this many rows are sorted sooner than the ranges that hold an order statistic are found.
+MAX_ROWS_TO_SORT = 100_000
+
 _TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _THROUGHOUT = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
+def max_ranges(spark: SparkSession) -> int:
+    """How many ranges a large table is cut into."""
+    return RANGES_PER_PARTITION * shuffle_width(spark)
+
+
 def range_borders(rows: DataFrame, key: str, row_count: int | None = None) -> list:
     """Ascending values that cut a non-null key into ranges of similar size; none for a few rows."""
     row_count = rows.count() if row_count is None else row_count
-    ranges = min(math.ceil(row_count / MIN_ROWS_PER_RANGE), RANGES_PER_PARTITION * shuffle_width(rows.sparkSession))
+    ranges = min(math.ceil(row_count / MIN_ROWS_PER_RANGE), max_ranges(rows.sparkSession))
     if ranges <= 1:
         return []
     sample = rows.select(key).sample(min(1.0, ranges * SAMPLES_PER_RANGE / row_count), SEED)
@@ -40,7 +48,7 @@ def range_borders(rows: DataFrame, key: str, row_count: int | None = None) -> li
 
 def hash_borders(spark: SparkSession) -> list[int]:
     """Range borders for a 64-bit hash, which needs no sample because it is spread evenly."""
-    width = 2**64 // (RANGES_PER_PARTITION * shuffle_width(spark)) + 1
+    width = 2**64 // max_ranges(spark) + 1
     return list(range(width - 2**63, 2**63, width))
 
 
@@ -161,23 +169,31 @@ def order_statistics(
     beyond the end of its group has no row.
     """
     rows = rows.where(f"group_no BETWEEN 0 AND {group_count - 1}")
-    borders = range_borders(rows, "key") if borders is None else borders
-    rows = with_range_no(rows, "range_no", "key", borders)
+    if borders is None:
+        row_count = rows.count()
+        borders = range_borders(rows, "key", row_count) if row_count > MAX_ROWS_TO_SORT else []
+    if borders:
+        within = f"PARTITION BY group_no, range_no ORDER BY key, {tie}"
+        candidates = _in_wanted_ranges(with_range_no(rows, "range_no", "key", borders), positions)
+    else:
+        within = f"PARTITION BY group_no ORDER BY key, {tie}"
+        candidates = derive(rows, earlier="0", total=f"sum(weight) OVER ({within} {_THROUGHOUT})")
+    return (
+        derive(candidates, reached=f"earlier + sum(weight) OVER ({within} {_TO_HERE})")
+        .selectExpr("*", f"posexplode({array(positions)}) AS (pick, place)")
+        .where("place >= reached - weight AND place < reached")
+        .selectExpr("group_no", "total", "pick", "key", f"{tie} AS tie")
+    )
+
+
+def _in_wanted_ranges(placed: DataFrame, positions: Sequence[str]) -> DataFrame:
+    """The rows of the ranges that hold a position, with the weight `earlier` in their group and its `total`."""
     across = "PARTITION BY group_no ORDER BY range_no"
     ranges = derive(
-        summarize(rows, ["group_no", "range_no"], inside="sum(weight)"),
+        summarize(placed, ["group_no", "range_no"], inside="sum(weight)"),
         earlier=f"sum(inside) OVER ({across} {_TO_HERE}) - inside",
         total=f"sum(inside) OVER ({across} {_THROUGHOUT})",
     )
-    wanted = derive(ranges, positions=array(positions)).where(
-        "exists(positions, place -> place >= earlier AND place < earlier + inside)"
-    )
-    # At most `group_count * len(positions)` ranges are wanted, however large the table is.
-    candidates = rows.join(F.broadcast(wanted), ["group_no", "range_no"])
-    reached = f"earlier + sum(weight) OVER (PARTITION BY group_no, range_no ORDER BY key, {tie} {_TO_HERE})"
-    return (
-        derive(candidates, reached=reached)
-        .selectExpr("*", "posexplode(positions) AS (pick, place)")
-        .where("place >= reached - weight AND place < reached")
-        .selectExpr("group_no", "total", "pick", "key", f"{tie} AS tie")
-    )
+    wanted = ranges.where(f"exists({array(positions)}, place -> place >= earlier AND place < earlier + inside)")
+    # At most one range per group and position is wanted, however large the table is.
+    return placed.join(F.broadcast(wanted), ["group_no", "range_no"])

@@ -70,15 +70,15 @@ def with_geography(records: DataFrame, countries: DataFrame) -> DataFrame:
 def label_counts(patients: DataFrame) -> DataFrame:
     """Every value of the label, most frequent first, with its share of all and of labelled patients."""
     counts = summarize(patients, [LABEL], patient_count="count(*)")
-    values = derive(ranked(counts, [], ["-patient_count", *lowest_first(LABEL)], "label_rank"), is_valid=IS_LABELLED)
-    everyone, valid = patients.selectExpr("count(*)", f"count_if({IS_LABELLED})").first()
+    values = ranked(derive(counts, is_valid=IS_LABELLED), [], ["-patient_count", *lowest_first(LABEL)], "label_rank")
+    everyone, valid = values.selectExpr("sum(patient_count)", "sum(patient_count) FILTER (WHERE is_valid)").first()
     return values.selectExpr(
         "CAST(label_rank AS INT)",
         LABEL,
         "patient_count",
-        f"patient_count / {everyone} AS share",
+        f"patient_count / {double(everyone)} AS share",
         "is_valid",
-        f"IF(is_valid, patient_count / {valid}, NULL) AS labelled_share",
+        f"IF(is_valid, patient_count / {double(valid)}, NULL) AS labelled_share",
     )
 
 

@@ -9,12 +9,14 @@ from pulsegate.functions.pressure import is_well_formed
 from pulsegate.functions.sql import array_constant
 from pulsegate.operators.curves import threshold_curve
 from pulsegate.operators.lookup import Lookup, collect_at_most
-from pulsegate.operators.metrics import AREAS, CONFUSION_COUNTS, decision_counts, ranking_metrics, with_decision_metrics
+from pulsegate.operators.metrics import AREAS, CONFUSION_COUNTS, metrics_report, with_decision_metrics
+from pulsegate.operators.ordering import MIN_ROWS_PER_RANGE, max_ranges
 from pulsegate.operators.patients import labelled, with_geography, with_pressure, with_served_pressure
 from pulsegate.operators.registry import ModelRegistry
 from pulsegate.operators.scoring import Scorer, SingleScorer, sound_terms
 from pulsegate.operators.shaping import derive, latest, spread, summarize
 from pulsegate.operators.submissions import complete_records, once_each, parse_payloads, with_inputs
+from pulsegate.policy import SEED
 from pulsegate.sources.storage import materialize
 
 # A backtest scores every patient once per model, so a larger registry has to be tested in parts.
@@ -71,19 +73,23 @@ def screen_forms(submissions: DataFrame, scorer: Scorer, countries: DataFrame) -
 
 
 def backtest(patients: DataFrame, scorer: Scorer) -> DataFrame:
-    """Judge every model on all labelled patients, which are read once, at its own threshold and floor."""
+    """Judge every model on all labelled patients, at its own threshold and floor."""
     cards = scorer.models.table.select("model_id", "threshold", "precision_floor")
-    model_ids = array_constant([row.model_id for row in collect_at_most(cards, MAX_BACKTEST_MODELS, "models")], "bigint")
-    records = with_served_pressure(spread(labelled(patients).select(*INPUTS, LABEL)))
-    scored = scorer.score(records.withColumn("model_id", F.explode(model_ids)))
-    scores = materialize(scored.selectExpr("model_id", f"{LABEL} AS label", "risk_score AS score", "threshold"))
-    decisions = with_decision_metrics(decision_counts(scores, ["model_id"], is_flagged("score", "threshold")))
-    areas = ranking_metrics(threshold_curve(scores, ["model_id"]), ["model_id"]).select("model_id", *AREAS)
-    return (
-        cards.join(decisions.join(areas, "model_id"), "model_id", "left")
-        .fillna(0, [*CONFUSION_COUNTS, "precision", "recall"])
-        .selectExpr(*cards.columns, *CONFUSION_COUNTS, "precision", "recall", "precision >= precision_floor AS floor_met", *AREAS)
-    )
+    model_ids = [row.model_id for row in collect_at_most(cards, MAX_BACKTEST_MODELS, "models")]
+
+    def all_scores(records: DataFrame) -> DataFrame:
+        asked = with_served_pressure(records).withColumn("model_id", F.explode(array_constant(model_ids, "bigint")))
+        return scorer.score(asked).selectExpr("model_id", "threshold AS frozen", f"{LABEL} AS label", "risk_score AS score")
+
+    records = labelled(patients).select(*INPUTS, LABEL)
+    groups = ["model_id", "frozen"]
+    # A sample is scored first, only to see where the scores lie; then all are scored once and never stored.
+    preview_share = MIN_ROWS_PER_RANGE * max_ranges(records.sparkSession) / max(1, records.count() * len(model_ids))
+    preview = all_scores(records.sample(min(1.0, preview_share), SEED))
+    report = metrics_report(threshold_curve(all_scores(spread(records)), groups, like=preview), groups, [], "frozen")
+    decided = (*CONFUSION_COUNTS, "precision", "recall")
+    judged = cards.join(report, "model_id", "left").fillna(0, decided)
+    return judged.selectExpr(*cards.columns, *decided, "precision >= precision_floor AS floor_met", *AREAS)
 
 
 def band_moves(submissions: DataFrame, scorer: Scorer, new_model_id: int) -> DataFrame:

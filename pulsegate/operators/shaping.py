@@ -1,8 +1,10 @@
 """Small reshaping steps that many jobs share."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +57,22 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one of the exact copies that share a key, in a table or a stream.
+
+    A stream remembers only the keys. Its deduplication has no step before the shuffle, so each task
+    first drops the copies that it can see; otherwise all copies of a hot key would meet in one task.
+    """
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def first_in_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])
+
+    return rows.mapInArrow(first_in_each, rows.schema).dropDuplicates([key])
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name."""
     return reduce(DataFrame.unionByName, tables)

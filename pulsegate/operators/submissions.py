@@ -8,7 +8,7 @@ from pulsegate.fields import BINARY_FEATURES, INPUTS, NUMERIC_INPUTS, PRESSURE,
 from pulsegate.functions.json_values import JsonValue, parsed_with_seal, sealed_members
 from pulsegate.functions.pressure import is_readable, without_spaces
 from pulsegate.functions.sql import array, string, strings
-from pulsegate.operators.shaping import derive, derive_alike, derive_once, spread
+from pulsegate.operators.shaping import derive, derive_alike, derive_once, spread, without_copies
 
 FIELD_STATES = ("absent", "null", "lost", "readable")
 
@@ -61,10 +61,9 @@ def once_each(rows: DataFrame, *columns: str) -> DataFrame:
     """Keep `submission_id` and the given expressions, and count a repeated submission once.
 
     Repeats are exact copies, so they are dropped after the payload has been reduced to these few
-    columns. No payload is shuffled, and a stream remembers only the ids.
+    columns, and no payload is shuffled.
     """
-    narrow = rows.selectExpr("submission_id", *columns)
-    return narrow.dropDuplicates(["submission_id"]) if rows.isStreaming else narrow.distinct()
+    return without_copies(rows.selectExpr("submission_id", *columns), "submission_id")
 
 
 def lost_values(records: DataFrame) -> DataFrame:

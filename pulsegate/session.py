@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the following aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One training job alone generates more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -7,10 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from pulsegate.session import shuffle_width
 from pulsegate.sources.published import Published
 from pulsegate.sources.storage import is_file, output_folder
 from pulsegate.sources.tables import SCHEMAS, table_path
 
+# A backlog is worked off in batches of this size per task, so that a stop loses little work.
+BATCH_BYTES_PER_TASK = 512 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -35,8 +39,11 @@ class StreamJob:
 
     def reader(self) -> DataStreamReader:
         """A stream reader that keeps to the job's pace."""
-        limit = self.pace.files_per_batch
-        return self.spark.readStream.options(**({"maxFilesPerTrigger": limit} if limit else {}), maxFileAge="36500d")
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        if self.pace.files_per_batch:
+            return reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * shuffle_width(self.spark))
 
     def read(self, data_dir: str, table: str) -> DataFrame:
         """One of the service's tables as a stream with its declared schema."""

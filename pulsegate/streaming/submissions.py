@@ -11,7 +11,7 @@ from pulsegate.functions.decisions import verdict
 from pulsegate.functions.sql import strings
 from pulsegate.operators.registry import ModelRegistry
 from pulsegate.operators.serving import screen_forms, screen_submissions
-from pulsegate.operators.shaping import derive, summarize
+from pulsegate.operators.shaping import derive, summarize, without_copies
 from pulsegate.operators.submissions import FIELD_STATES, once_each, partial_records, with_field_states
 from pulsegate.sources.tables import read_table
 from pulsegate.streaming.runner import CATCH_UP, Pace, StreamJob
@@ -82,7 +82,7 @@ def stream_outcome_match(
     job = StreamJob(spark, output_dir, "outcome_matches", pace)
     screened = screen_submissions(job.read(data_dir, "submissions"), ModelRegistry.read(spark, data_dir).scorer())
     decisions = once_each(screened, "model_id", "submitted_at", "risk_score", "is_high_risk")
-    outcomes = job.read(data_dir, "outcomes").where(f"{LABEL} IN (0, 1)").dropDuplicates(["outcome_id"])
+    outcomes = without_copies(job.read(data_dir, "outcomes").where(f"{LABEL} IN (0, 1)"), "outcome_id")
     pairs = derive(outcomes, salt=f"pmod(hash(outcome_id), {salts})").join(
         derive(decisions, salt=f"explode(sequence(0, {salts - 1}))"), ["submission_id", "salt"]
     )

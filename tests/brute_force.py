@@ -22,7 +22,7 @@ def precision_and_recall(labels, scores, threshold) -> tuple[float, float]:
 def recall_at_floor(labels, scores, floor) -> float:
     labels, flagged = np.asarray(labels), np.asarray(scores) >= np.unique(scores)[:, None]
     caught = flagged @ labels
-    return caught[caught / flagged.sum(axis=1) >= floor].max(initial=0) / labels.sum()
+    return caught[caught / flagged.sum(axis=1) >= floor].max(initial=0) / max(labels.sum(), 1)
 
 
 def logistic_objective(weights, vectors, labels, importance=1.0, free_intercept=False) -> float:

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny jobs, for which optimising compilation never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone far from UTC, with daylight saving, exposes any result that depends on it.
@@ -68,5 +70,6 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr(ordering, "MIN_ROWS_PER_RANGE", 2)
     monkeypatch.setattr(ordering, "SAMPLES_PER_RANGE", 2)
     monkeypatch.setattr(ordering, "RANGES_PER_PARTITION", 2)
+    monkeypatch.setattr(ordering, "MAX_ROWS_TO_SORT", 0)
     monkeypatch.setattr(curves, "MIN_ROWS_TO_PRUNE", 0)
     configure(BROADCAST_LIMIT_SETTING, "0")
