@@ -19,8 +19,8 @@ def classifier_pipeline(
     classifier: Estimator, model_type: str, spec: FeatureSpec = ALL_FEATURES, **options: bool | float
 ) -> Pipeline:
     """The features of a `linear` or `tree` model, followed by the classifier."""
-    labelled_classifier = classifier.copy({classifier.getParam("labelCol"): LABEL})
-    return Pipeline(stages=[FeatureEstimator(FeatureOptions.for_model(model_type, **options), spec), labelled_classifier])
+    features = FeatureEstimator(FeatureOptions.for_model(model_type, **options), spec)
+    return Pipeline(stages=[features, classifier.copy({classifier.getParam("labelCol"): LABEL})])
 
 
 def positive_probability(probabilities: str = "probability") -> Column:

@@ -33,7 +33,8 @@ def flag_agreement(scores: DataFrame, threshold: float) -> DataFrame:
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         patient = pc.list_parent_indices(batch["verdicts"]).to_numpy()
-        run_id, is_flag, is_case = (part.to_numpy(zero_copy_only=False) for part in batch["verdicts"].flatten().flatten())
+        verdicts = pc.list_flatten(batch["verdicts"])
+        run_id, is_flag, is_case = (part.to_numpy(zero_copy_only=False) for part in verdicts.flatten())
         runs, run_no = np.unique(run_id, return_inverse=True)
         marks = np.zeros((4, batch.num_rows, len(runs)))
         marks[:, patient, run_no] = is_flag, ~is_flag, is_flag & is_case, ~is_flag & is_case

@@ -94,7 +94,8 @@ class Feature(NamedTuple):
     @property
     def name(self) -> str:
         """`age`, `age*bmi`, `sex=Male`, or plain `sex` for the null level."""
-        return self.field if self.detail is None else f"{self.field}{'*' if self.block == 'product' else '='}{self.detail}"
+        joiner = "*" if self.block == "product" else "="
+        return self.field if self.detail is None else f"{self.field}{joiner}{self.detail}"
 
 
 def one_hot_blocks(levels: Levels, options: FeatureOptions) -> Levels:
@@ -254,7 +255,8 @@ class FittedFeatures:
 
 def _fit_scalings(training: DataFrame, names: Sequence[str]) -> dict[str, Scaling]:
     rows = numeric_statistics(training, names).collect() if names else []
-    found = {row.feature_name: Scaling(row.median_value, row.mean_value, row.divisor) for row in rows if row.observed_count}
+    observed = (row for row in rows if row.observed_count)
+    found = {row.feature_name: Scaling(row.median_value, row.mean_value, row.divisor) for row in observed}
     return _in_order(found, names)
 
 

@@ -29,9 +29,9 @@ _FLOOR_METRICS = {
     "pred_pos_rate": "predicted_positive_rate",
 }
 
+_GROUP_SIZES = {"row_count": "max(row_count)", "positives": "max(positives)"}
 _CURVE_TOTALS = {
-    "row_count": "max(row_count)",
-    "positives": "max(positives)",
+    **_GROUP_SIZES,
     "roc_auc": """try_divide(
         sum((tied_rows - tied_positives) * (true_positives - tied_positives / 2D)),
         double(max(positives)) * max(row_count - positives))""",
@@ -78,13 +78,7 @@ def operating_points(curve: DataFrame, groups: Sequence[str], floors: Sequence[f
     An unreachable floor reports threshold 1, recall 0 and precision 1. `flagged`, `true_positives`
     and `predicted_positive_rate` always describe the reported threshold.
     """
-    points = summarize(
-        curve,
-        groups,
-        row_count="max(row_count)",
-        positives="max(positives)",
-        points=array(map(_operating_point, floors)),
-    )
+    points = _with_points(curve, groups, floors, _GROUP_SIZES)
     return points.selectExpr(*map(quoted, groups), "row_count", "positives", "inline(points)")
 
 
@@ -123,21 +117,17 @@ def metrics_report(
     """
     names = floor_metric_names(floors)
     flag = is_default_positive("threshold") if threshold is None else is_flagged("threshold", threshold)
-    report = summarize(
-        curve,
-        groups,
-        **_CURVE_TOTALS,
-        flagged=_count_at("flagged", flag),
-        true_positives=_count_at("true_positives", flag),
-        points=array(map(_operating_point, floors)),
-    )
+    decided = {count: _count_at(count, flag) for count in ("flagged", "true_positives")}
+    report = _with_points(curve, groups, floors, _CURVE_TOTALS | decided)
     per_floor = {name: f"points[{position}].{field}" for name, (position, field) in names.items()}
     return with_decision_metrics(derive(report, per_floor).drop("points"))
 
 
-def with_run_rank(report: DataFrame, tie_break: str, metric: str = SELECTION_METRIC) -> DataFrame:
-    """Add `run_rank`: by the selection metric, then average precision, then the `tie_break` column."""
-    sort_keys = [*highest_first(metric), *highest_first(f"round(pr_auc, {TIE_DECIMALS})"), tie_break]
+def with_run_rank(
+    report: DataFrame, tie_break: str, metric: str = SELECTION_METRIC, decimals: int = TIE_DECIMALS
+) -> DataFrame:
+    """Add `run_rank`: by the selection metric, then rounded average precision, then the `tie_break` column."""
+    sort_keys = [*highest_first(metric), *highest_first(f"round(pr_auc, {decimals})"), tie_break]
     return derive(ranked(report, [], sort_keys, "run_rank"), run_rank="CAST(run_rank AS INT)")
 
 
@@ -180,21 +170,30 @@ def _count_at(count: str, flag: str) -> str:
     return f"max(IF({flag}, {count}, 0))"
 
 
-def _operating_point(floor: float) -> str:
-    # Precision can dip under the floor and recover, so every point is tested. The counts only grow
-    # as the threshold falls, which makes their maxima those of the lowest qualifying threshold.
-    qualifies = f"try_divide(true_positives, flagged) >= {double(floor)}"
-    lowest = f"min(IF({qualifies}, threshold, NULL))"
-    flagged, caught = (
-        f"IF({lowest} IS NULL, {_count_at(count, 'threshold >= 1D')}, {_count_at(count, qualifies)})"
-        for count in ("flagged", "true_positives")
-    )
+def _with_points(curve: DataFrame, groups: Sequence[str], floors: Sequence[float], totals: dict[str, str]) -> DataFrame:
+    """Aggregate a curve to its `totals` and to the array `points`, with one operating point per floor."""
+    # Precision can dip under a floor and recover, so every point is tested. The counts only grow as
+    # the threshold falls, which makes their maxima those of the lowest qualifying threshold.
+    conditions = {
+        f"_at_floor_{no}": f"try_divide(true_positives, flagged) >= {double(floor)}" for no, floor in enumerate(floors)
+    }
+    lowest_points = {
+        name: f"""struct(min(IF({holds}, threshold, NULL)) AS threshold,
+        {_count_at("flagged", holds)} AS flagged, {_count_at("true_positives", holds)} AS true_positives)"""
+        for name, holds in (conditions | {"_at_one": "threshold >= 1D"}).items()
+    }
+    aggregated = summarize(curve, groups, **totals, **lowest_points)
+    return derive(aggregated, points=array(map(_operating_point, floors, conditions))).drop(*lowest_points)
+
+
+def _operating_point(floor: float, lowest: str) -> str:
+    reported = f"IF({lowest}.threshold IS NULL, _at_one, {lowest})"
     return f"""struct(
         {double(floor)} AS precision_floor,
-        {lowest} IS NOT NULL AS reachable,
-        coalesce({lowest}, 1D) AS threshold,
-        IF({lowest} IS NULL, 1D, {caught} / {flagged}) AS precision,
-        {ratio(_count_at("true_positives", qualifies), "max(positives)")} AS recall,
-        {flagged} / max(row_count) AS predicted_positive_rate,
-        {flagged} AS flagged,
-        {caught} AS true_positives)"""
+        {lowest}.threshold IS NOT NULL AS reachable,
+        nvl({lowest}.threshold, 1D) AS threshold,
+        nvl(try_divide({lowest}.true_positives, {lowest}.flagged), 1D) AS precision,
+        {ratio(f"{lowest}.true_positives", "positives")} AS recall,
+        {reported}.flagged / row_count AS predicted_positive_rate,
+        {reported}.flagged AS flagged,
+        {reported}.true_positives AS true_positives)"""

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pulsegate.functions.json_values import JsonValue
 from pulsegate.functions.sql import string, strings
+from pulsegate.operators.coefficients import coefficient_rows
 from pulsegate.operators.features import ALL_FEATURES, FeatureSpec
-from pulsegate.operators.scoring import NO_MODEL_ADVICE, Scorer, SingleScorer, coefficient_rows
+from pulsegate.operators.scoring import NO_MODEL_ADVICE, Scorer, SingleScorer
 from pulsegate.operators.shaping import derive, summarize
 from pulsegate.operators.submissions import with_members
 from pulsegate.sources.storage import materialize

@@ -1,7 +1,5 @@
 """Reading the tracking log: one row per logged tag, parameter or metric, of which the newest counts."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from pulsegate.functions.numbers import number_from_text
@@ -72,7 +70,10 @@ def winning_runs(log: DataFrame) -> DataFrame:
 def current_metrics(log: DataFrame) -> DataFrame:
     """The newest logged value of each run's metrics, in the long form that `upsert_metrics` keeps."""
     return latest(log.where("entry_kind = 'metric'"), ["run_id", "entry_name"], ENTRY_VERSION).selectExpr(
-        "run_id", "entry_name AS metric_name", f"{number_from_text('entry_value')} AS metric_value", "'logged' AS origin"
+        "run_id",
+        "entry_name AS metric_name",
+        f"{number_from_text('entry_value')} AS metric_value",
+        "'logged' AS origin",
     )
 
 

@@ -1,19 +1,6 @@
-"""Scoring records with saved linear models.
+"""Scoring records with saved linear models: one expression per record, never one row per term."""
 
-A saved model is a table of terms, each of which adds `weight` times a value to the log odds:
-
-- `intercept`: 1.
-- `numeric`: the feature, or `fill_value` if it is missing, less `center` and over `spread`.
-- `product`: the product of the `numeric` values of `field_name` and `qualifier`.
-- `binary`: the feature, or `fill_value` if it is missing.
-- `category`: 1 if the field equals `qualifier`; a null qualifier stands for the null level.
-- `country`: the model's saved index of the record's country, or else `fill_value`.
-
-A term that fits none of these or lacks a figure is void and adds nothing. Each model's terms are
-folded into one row of coefficients, so a record is scored by one expression, never one row per term.
-"""
-
-from itertools import combinations_with_replacement
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,67 +8,13 @@ from pyspark.sql import functions as F
 from pulsegate.fields import COUNTRY, GEOGRAPHY
 from pulsegate.functions.decisions import probability
 from pulsegate.functions.numbers import finite, is_finite
-from pulsegate.functions.sql import array, quoted, string, strings, total
+from pulsegate.functions.sql import array, quoted, total
 from pulsegate.operators.features import ALL_FEATURES, FeatureSpec
 from pulsegate.operators.lookup import Lookup
-from pulsegate.operators.shaping import derive, summarize
-
-TERM_KINDS = ("intercept", "numeric", "product", "binary", "category", "country")
-PARTIAL_SUMS = tuple(f"{kind}_sum" for kind in TERM_KINDS)
-NO_MODEL_ADVICE = "No saved model is loadable. Run check_model_artifacts to see why, or publish one with finalize_model."
-
-_HAS_FIGURES = " AND ".join(map(is_finite, ("fill_value", "center", "spread", "weight")))
-
-
-def sound_terms(terms: DataFrame) -> DataFrame:
-    """The terms that have all their figures, with a spread of 0 counted as 1."""
-    return derive(terms.where(_HAS_FIGURES), spread="IF(spread = 0, 1D, spread)")
-
-
-def coefficient_rows(terms: DataFrame, spec: FeatureSpec = ALL_FEATURES) -> DataFrame:
-    """One row per `model_id` that has terms, with all its coefficients in the struct `model`."""
-
-    def place(names, value):
-        return f"nullif(array_position(CAST(array({strings(names)}) AS ARRAY<STRING>), {value}), 0)"
-
-    def entries(**values):
-        return array(f"struct('{stem}' || suffix AS slot, {value} AS value)" for stem, value in values.items())
-
-    first, second = place(spec.numeric, "field_name"), place(spec.numeric, "qualifier")
-    placed = derive(
-        terms.repartition("model_id"),
-        suffix=f"""IF({_HAS_FIGURES}, CASE
-            WHEN term_kind = 'intercept' AND field_name = '' THEN ''
-            WHEN term_kind = 'country' AND field_name = '{COUNTRY}' THEN ''
-            WHEN term_kind = 'numeric' AND qualifier = '' THEN '_' || {first}
-            WHEN term_kind = 'product' AND {first} <= {second} THEN '_' || {first} || '_' || {second}
-            WHEN term_kind = 'product' THEN '_' || {second} || '_' || {first}
-            WHEN term_kind = 'binary' THEN '_' || {place(spec.binary, "field_name")}
-            WHEN term_kind = 'category' THEN '_' || {place(spec.categorical, "field_name")} END, NULL)""",
-    )
-    slots = placed.selectExpr(
-        "model_id",
-        "IF(term_kind = 'category', qualifier, NULL) AS level",
-        f"""inline(CASE term_kind
-            WHEN 'numeric' THEN
-                {entries(slope="weight", fill="fill_value", center="center", spread="IF(spread = 0, 1D, spread)")}
-            WHEN 'product' THEN {entries(pair="weight")}
-            WHEN 'binary' THEN {entries(flag="weight", no_flag="weight * fill_value")}
-            WHEN 'category' THEN IF(qualifier IS NULL, {entries(no_level="weight")}, {entries(levels="weight")})
-            WHEN 'country' THEN {entries(country="weight", no_country="weight * fill_value")}
-            ELSE {entries(intercept="weight")} END)""",
-    )
-    gathered = summarize(
-        summarize(slots, ["model_id", "slot", "level"], value="sum(value)"),
-        ["model_id"],
-        numbers="map_from_entries(collect_list(struct(slot, value)) FILTER (WHERE slot IS NOT NULL AND level IS NULL))",
-        levels="collect_list(struct(slot, struct(level, value) AS entry)) FILTER (WHERE level IS NOT NULL)",
-    )
-    fields = [f"nvl(numbers[{string(slot)}], 0D) AS {slot}" for slot in _number_slots(spec)] + [
-        f"map_from_entries(filter(levels, level -> level.slot = 'levels_{no}').entry) AS levels_{no}"
-        for no, _ in _numbered(spec.categorical)
-    ]
-    return gathered.selectExpr("model_id", f"struct({', '.join(fields)}) AS model")
+from pulsegate.operators.shaping import derive
+
+PARTIAL_SUMS = ("intercept_sum", "numeric_sum", "product_sum", "binary_sum", "category_sum", "country_sum")
+NO_MODEL_ADVICE = "No saved model is loadable. Run check_model_artifacts to see why, or finalize_model to make one."
 
 
 class Scorer:
@@ -124,51 +57,38 @@ class SingleScorer:
         return _evaluate(bound, self._spec)
 
 
-def _numbered(names) -> list[tuple[int, str]]:
-    return [(no, quoted(name)) for no, name in enumerate(names, start=1)]
-
-
-def _number_slots(spec: FeatureSpec) -> list[str]:
-    numeric = [no for no, _ in _numbered(spec.numeric)]
-    return [
-        "intercept",
-        "country",
-        "no_country",
-        *(f"{stem}_{no}" for no in numeric for stem in ("slope", "fill", "center", "spread")),
-        *(f"pair_{first}_{second}" for first, second in combinations_with_replacement(numeric, 2)),
-        *(f"{stem}_{no}" for no, _ in _numbered(spec.binary) for stem in ("flag", "no_flag")),
-        *(f"no_level_{no}" for no, _ in _numbered(spec.categorical)),
-    ]
-
-
 def _evaluate(records: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Score records that carry their `model` and their country's `saved_index`."""
-    numeric = _numbered(spec.numeric)
     # A feature without a term has a spread of 0 here, which makes it and all its products 0.
     standardized = {
         f"_z{no}": f"nvl(try_divide(nvl({finite(name)}, model.fill_{no}) - model.center_{no}, model.spread_{no}), 0D)"
-        for no, name in numeric
+        for no, name in _numbered(spec.numeric)
     }
-    level_terms = {
-        field: f"IF({name} IS NULL, model.no_level_{no}, nvl(model.levels_{no}[string({name})], 0D))"
-        for field, (no, name) in zip(spec.categorical, _numbered(spec.categorical), strict=True)
-    }
-    country_term = "nvl(model.country * saved_index, model.no_country)"
-    sums = derive(
-        derive(records, standardized),
-        intercept_sum="model.intercept",
-        numeric_sum=total(f"model.slope_{no} * _z{no}" for no, _ in numeric),
-        product_sum=total(
-            f"_z{no} * {total(f'model.pair_{no}_{other} * _z{other}' for other, _ in numeric[no - 1 :])}"
-            for no, _ in numeric
-        ),
-        binary_sum=total(
-            f"nvl(model.flag_{no} * {finite(name)}, model.no_flag_{no})" for no, name in _numbered(spec.binary)
-        ),
-        # The loop also takes this projection out of whole-stage code, where it would be too large to compile.
-        category_sum=f"aggregate({array(['0D', *level_terms.values()])}, 0D, (so_far, term) -> so_far + term)",
-        country_sum=country_term,
-        geography_sum=total([country_term, *(level_terms[field] for field in GEOGRAPHY if field in level_terms)]),
-    )
+    sums = derive(derive(records, standardized), _partial_sums(spec))
     scored = derive(derive(sums, log_odds=total(PARTIAL_SUMS)), risk_score=probability("log_odds"))
     return scored.drop("model", "saved_index", *standardized)
+
+
+def _partial_sums(spec: FeatureSpec) -> dict[str, str]:
+    numeric = range(1, len(spec.numeric) + 1)
+    partners = {no: total(f"model.pair_{no}_{other} * _z{other}" for other in numeric[no - 1 :]) for no in numeric}
+    flags = (f"nvl(model.flag_{no} * {finite(name)}, model.no_flag_{no})" for no, name in _numbered(spec.binary))
+    levels = {
+        name: f"IF({name} IS NULL, model.no_level_{no}, nvl(model.levels_{no}[string({name})], 0D))"
+        for no, name in _numbered(spec.categorical)
+    }
+    country = "nvl(model.country * saved_index, model.no_country)"
+    return {
+        "intercept_sum": "model.intercept",
+        "numeric_sum": total(f"model.slope_{no} * _z{no}" for no in numeric),
+        "product_sum": total(f"_z{no} * {partners[no]}" for no in numeric),
+        "binary_sum": total(flags),
+        # The loop also takes these sums out of whole-stage code, where they would be too large to compile.
+        "category_sum": f"aggregate({array(['0D', *levels.values()])}, 0D, (so_far, term) -> so_far + term)",
+        "country_sum": country,
+        "geography_sum": total([country, *(levels[name] for name in map(quoted, GEOGRAPHY) if name in levels)]),
+    }
+
+
+def _numbered(names: Sequence[str]) -> Iterator[tuple[int, str]]:
+    return enumerate(map(quoted, names), start=1)

@@ -27,7 +27,8 @@ def choose_on_validation(scores: DataFrame, floor: float) -> DataFrame:
         "run_id", f"{threshold} AS threshold", f"{recall} AS val_recall", f"{precision} AS val_precision", "pr_auc"
     )
     runs = with_run_rank(report, "run_id", "val_recall")
-    test_rows = Lookup(runs.select("run_id", "threshold"), ["run_id"]).attach(scores.where("split_name = 'test'"), "inner")
+    thresholds = Lookup(runs.select("run_id", "threshold"), ["run_id"])
+    test_rows = thresholds.attach(scores.where("split_name = 'test'"), "inner")
     tested = with_decision_metrics(decision_counts(test_rows, ["run_id"], is_flagged("score", "threshold")))
     return runs.join(tested, "run_id", "left").selectExpr(
         "run_id",

@@ -7,13 +7,14 @@ from pulsegate.fields import INPUTS, LABEL, NUMERIC_FEATURES, PRESSURE
 from pulsegate.functions.decisions import is_flagged, risk_band, risk_percent
 from pulsegate.functions.pressure import is_well_formed
 from pulsegate.functions.sql import array_constant
+from pulsegate.operators.coefficients import numeric_terms
 from pulsegate.operators.curves import threshold_curve
 from pulsegate.operators.lookup import Lookup, collect_at_most
 from pulsegate.operators.metrics import AREAS, CONFUSION_COUNTS, metrics_report, with_decision_metrics
 from pulsegate.operators.ordering import MIN_ROWS_PER_RANGE, max_ranges
 from pulsegate.operators.patients import labelled, with_geography, with_pressure, with_served_pressure
 from pulsegate.operators.registry import ModelRegistry
-from pulsegate.operators.scoring import Scorer, SingleScorer, sound_terms
+from pulsegate.operators.scoring import Scorer, SingleScorer
 from pulsegate.operators.shaping import derive, latest, spread, summarize
 from pulsegate.operators.submissions import complete_records, once_each, parse_payloads, with_inputs
 from pulsegate.policy import SEED
@@ -79,7 +80,8 @@ def backtest(patients: DataFrame, scorer: Scorer) -> DataFrame:
 
     def all_scores(records: DataFrame) -> DataFrame:
         asked = with_served_pressure(records).withColumn("model_id", F.explode(array_constant(model_ids, "bigint")))
-        return scorer.score(asked).selectExpr("model_id", "threshold AS frozen", f"{LABEL} AS label", "risk_score AS score")
+        scored = scorer.score(asked)
+        return scored.selectExpr("model_id", "threshold AS frozen", f"{LABEL} AS label", "risk_score AS score")
 
     records = labelled(patients).select(*INPUTS, LABEL)
     groups = ["model_id", "frozen"]
@@ -119,8 +121,7 @@ def band_moves(submissions: DataFrame, scorer: Scorer, new_model_id: int) -> Dat
 
 def input_skew(submissions: DataFrame, registry: ModelRegistry) -> DataFrame:
     """Per model and numeric feature: how often it is filled in, and the moments of its standardised values."""
-    numeric_terms = sound_terms(registry.terms).where("term_kind = 'numeric' AND qualifier = ''")
-    scalings = materialize(numeric_terms.join(registry.valid_cards(), "model_id", "semi"))
+    scalings = materialize(numeric_terms(registry.terms).join(registry.valid_cards(), "model_id", "semi"))
     served = once_each(with_pressure(complete_records(submissions)), "model_id", *NUMERIC_FEATURES)
     values = served.unpivot("model_id", list(NUMERIC_FEATURES), "field_name", "value")
     scaled = Lookup(scalings, ["model_id", "field_name"]).attach(values, "inner")
@@ -136,9 +137,10 @@ def input_skew(submissions: DataFrame, registry: ModelRegistry) -> DataFrame:
 
 def monthly_precision(screened: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per model and month of submission, judge the decisions by each submission's newest valid outcome."""
-    decisions = screened.selectExpr(
-        "submission_id", "model_id", "trunc(date(submitted_at), 'month') AS month_start", "precision_floor", "is_high_risk"
-    ).dropDuplicates(["submission_id"])
+    dated = derive(screened, month_start="trunc(date(submitted_at), 'month')")
+    # Deduplicating by the id alone lets the join below reuse this shuffle.
+    kept = ("submission_id", "model_id", "month_start", "precision_floor", "is_high_risk")
+    decisions = dated.select(*kept).dropDuplicates(["submission_id"])
     truths = latest(outcomes.where(f"{LABEL} IN (0, 1)"), ["submission_id"], ["confirmed_at", "outcome_id"])
     counts = summarize(
         decisions.join(truths, "submission_id", "left"),

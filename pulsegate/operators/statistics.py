@@ -34,6 +34,7 @@ def numeric_statistics(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     counts = materialize(value_counts(rows, names))
     middle = order_statistics(counts.where("key IS NOT NULL"), len(names), ["(total - 1) DIV 2", "total DIV 2"])
     median_per_column = summarize(middle, ["group_no"], median_value="sum(key / 2)")
+    # There is one median per named column, so they can be broadcast whatever the table's size.
     centred = derive(counts.join(F.broadcast(median_per_column), "group_no", "left"), gap="key - median_value")
     moments = summarize(
         centred,

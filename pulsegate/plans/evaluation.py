@@ -159,9 +159,8 @@ def subgroup_performance(spark: SparkSession, data_dir: str, threshold: float =
     """Show for which sexes, diets and regions each run misses cases or breaks the precision floor."""
     matched = _scores(spark, data_dir).join(read_patients(spark, data_dir).select(PATIENT_ID, *CATEGORIES), PATIENT_ID)
     memberships = matched.unpivot(["run_id", "label", "score"], list(CATEGORIES), "field_name", "group_value")
-    counts = metrics.decision_counts(
-        memberships.where("group_value IS NOT NULL"), ["run_id", "field_name", "group_value"], is_flagged("score", threshold)
-    )
+    groups = ["run_id", "field_name", "group_value"]
+    counts = metrics.decision_counts(memberships.dropna(subset="group_value"), groups, is_flagged("score", threshold))
     return metrics.with_decision_metrics(counts).selectExpr(
         *counts.columns, "precision", "recall", f"precision >= {double(PRECISION_FLOOR)} AS floor_met"
     )

@@ -42,7 +42,8 @@ ROC_CURVE = f"""
     FROM corners JOIN areas USING (run_id)"""
 
 THRESHOLD_SWEEP = f"""
-    SELECT run_id, step_no::INT AS step_no, step_no / 100 AS threshold, count(*) FILTER (score >= step_no / 100) AS flagged,
+    SELECT run_id, step_no::INT AS step_no, step_no / 100 AS threshold,
+        count(*) FILTER (score >= step_no / 100) AS flagged,
         count(*) FILTER (score >= step_no / 100 AND label = 1) AS true_positives,
         {share("true_positives", "flagged")} AS precision, {share("true_positives", "sum(label)")} AS recall,
         flagged / count(*) AS predicted_positive_rate
@@ -116,20 +117,26 @@ RANK_SEARCH_CANDIDATES = f"""
     WITH scores AS (SELECT * FROM fold_scores WHERE label IN (0, 1) AND isfinite(score)), {curve("candidate_id, fold")},
     means AS (
         SELECT candidate_id, count(pr_auc)::INT AS scored_folds,
-            CASE WHEN count(pr_auc) = (SELECT count(DISTINCT fold) FROM fold_scores) THEN avg(pr_auc) END AS mean_pr_auc,
+            CASE WHEN count(pr_auc) = (SELECT count(DISTINCT fold)
+                FROM fold_scores) THEN avg(pr_auc) END AS mean_pr_auc,
             min(pr_auc) AS min_pr_auc, max(pr_auc) AS max_pr_auc
-        FROM (SELECT DISTINCT candidate_id FROM fold_scores) LEFT JOIN areas USING (candidate_id) GROUP BY candidate_id),
-    ranks AS (SELECT *, (rank() OVER (ORDER BY round(mean_pr_auc, 9) DESC NULLS LAST))::INT AS candidate_rank FROM means)
-    SELECT *, mean_pr_auc IS NOT NULL AND candidate_id = (SELECT min(candidate_id) FROM ranks WHERE candidate_rank = 1) AS is_best
+        FROM (SELECT DISTINCT candidate_id FROM fold_scores) LEFT JOIN areas USING (candidate_id)
+            GROUP BY candidate_id),
+    ranks AS (SELECT *, (rank() OVER (ORDER BY round(mean_pr_auc, 9) DESC NULLS LAST))::INT AS candidate_rank
+        FROM means)
+    SELECT *, mean_pr_auc IS NOT NULL
+        AND candidate_id = (SELECT min(candidate_id) FROM ranks WHERE candidate_rank = 1) AS is_best
     FROM ranks"""
 
 SUBGROUP_PERFORMANCE = f"""
     WITH paired AS (SELECT * FROM ({USABLE_SCORES}) JOIN patients USING (patient_id))
     SELECT run_id, field_name, value AS group_value, count(*) AS row_count, sum(label)::BIGINT AS positives,
-        count(*) FILTER (score >= {FROZEN}) AS flagged, count(*) FILTER (score >= {FROZEN} AND label = 1) AS true_positives,
+        count(*) FILTER (score >= {FROZEN}) AS flagged,
+            count(*) FILTER (score >= {FROZEN} AND label = 1) AS true_positives,
         {share("true_positives", "flagged")} AS precision, {share("true_positives", "positives")} AS recall,
         precision >= 0.4e0 AS floor_met
-    FROM ({long_form("paired", "run_id, label, score", CATEGORIES)}) WHERE value IS NOT NULL GROUP BY run_id, field_name, value"""
+    FROM ({long_form("paired", "run_id, label, score", CATEGORIES)}) WHERE value IS NOT NULL
+        GROUP BY run_id, field_name, value"""
 
 COUNTRY_OPERATING_POINTS = f"""
     WITH scores AS (SELECT * FROM ({USABLE_SCORES}) JOIN patients USING (patient_id) WHERE country IS NOT NULL),

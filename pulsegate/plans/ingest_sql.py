@@ -28,13 +28,15 @@ EXPORTS = f"""
         FROM cut WHERE line_no = 1),
     files AS (
         SELECT file_id, data_lines, coalesce(header, []) AS column_names,
-            CASE WHEN header IS NULL THEN 'no_header' WHEN NOT list_contains(header, 'heart_attack_risk') THEN 'no_target'
+            CASE WHEN header IS NULL THEN 'no_header'
+                WHEN NOT list_contains(header, 'heart_attack_risk') THEN 'no_target'
                 WHEN list_unique(header) < len(header) THEN 'duplicate_name' ELSE 'ok' END AS status
         FROM (SELECT file_id, count(*) FILTER (line_no > 1) AS data_lines FROM export_lines GROUP BY file_id)
         LEFT JOIN headers USING (file_id)),
     judged AS (
         SELECT *, {_typed("heart_attack_risk")},
-            CASE WHEN status != 'ok' THEN status WHEN line_text = '' OR len(cells) != len(column_names) THEN 'cell_count'
+            CASE WHEN status != 'ok' THEN status
+                WHEN line_text = '' OR len(cells) != len(column_names) THEN 'cell_count'
                 WHEN heart_attack_risk IS NULL OR heart_attack_risk NOT IN (0, 1) THEN 'bad_label' END AS reason
         FROM cut JOIN files USING (file_id) WHERE line_no > 1),
     loaded AS (
@@ -47,7 +49,8 @@ FIELD_VALUES = f"""{SUBMITTED},
     field_values AS ({
     " UNION ALL ".join(
         f'''SELECT submission_id, submitted_at, status, '{name}' AS field_name, json_type(document, '{name}') AS kind,
-            document ->> '{name}' AS content, {readable(name) if name == "blood_pressure" else f"{name} IS NOT NULL"} AS survives
+            document ->> '{name}' AS content,
+                {readable(name) if name == "blood_pressure" else f"{name} IS NOT NULL"} AS survives
         FROM objects'''
         for name in INPUTS
     )
@@ -55,14 +58,16 @@ FIELD_VALUES = f"""{SUBMITTED},
 
 LOAD_PATIENT_EXPORTS = f"WITH {EXPORTS} SELECT * EXCLUDE (received_at) FROM loaded"
 
-REJECTED_EXPORT_LINES = f"WITH {EXPORTS} SELECT file_id, line_no, reason, line_text FROM judged WHERE reason IS NOT NULL"
+REJECTED_EXPORT_LINES = f"""
+    WITH {EXPORTS} SELECT file_id, line_no, reason, line_text FROM judged WHERE reason IS NOT NULL"""
 
 CHECK_EXPORT_HEADERS = f"""
     WITH {EXPORTS}
     SELECT file_id, status, column_names,
         list_sort(list_filter({listed(INPUTS)}, lambda name: NOT list_contains(column_names, name))) AS missing_inputs,
         list_sort(list_filter(list_distinct(column_names),
-            lambda name: NOT list_contains({listed(("patient_id", *INPUTS, "heart_attack_risk"))}, name))) AS extra_columns,
+            lambda name: NOT list_contains({listed(("patient_id", *INPUTS, "heart_attack_risk"))}, name)))
+                AS extra_columns,
         data_lines
     FROM files"""
 
@@ -73,7 +78,8 @@ INFER_EXPORT_TYPES = f"""
             CASE WHEN cell IN {_NULL_WORDS} THEN 'null'
                 WHEN regexp_full_match({trimmed("cell")}, '[+-]?[0-9]{{1,18}}') THEN 'integer'
                 WHEN {number("cell")} IS NOT NULL THEN 'decimal' ELSE 'text' END AS kind
-        FROM (SELECT file_id, unnest(column_names) AS column_name, unnest(cells) AS cell FROM judged WHERE reason IS NULL))
+        FROM (SELECT file_id, unnest(column_names) AS column_name, unnest(cells) AS cell FROM judged
+            WHERE reason IS NULL))
     SELECT file_id, column_name,
         CASE WHEN bool_or(kind = 'text') THEN 'string' WHEN bool_and(kind = 'integer') THEN 'bigint'
             ELSE 'double' END AS inferred_type,

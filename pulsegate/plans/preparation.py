@@ -78,7 +78,8 @@ def fit_country_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_country_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each submission its country's learned risk index, or else the overall rate."""
     sent = once_each(partial_records(read_table(spark, data_dir, "submissions"), [COUNTRY]), COUNTRY)
-    return CountryRisk.fit(_training(spark, data_dir)).apply(sent).select("submission_id", COUNTRY, INDEX, "is_fallback")
+    risk = CountryRisk.fit(_training(spark, data_dir))
+    return risk.apply(sent).select("submission_id", COUNTRY, INDEX, "is_fallback")
 
 
 def out_of_fold_country_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,16 +120,19 @@ def one_hot_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the served linear model's feature vectors, and publish the fitted state as `linear_features`."""
-    return _feature_matrix(spark, data_dir, LAYOUTS["linear_interactions"], Published(spark, output_dir, "linear_features"))
+    return _feature_matrix(spark, data_dir, "linear_interactions", Published(spark, output_dir, "linear_features"))
 
 
 def tree_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the tree models' feature vectors, and publish the fitted state as `tree_features`."""
-    return _feature_matrix(spark, data_dir, LAYOUTS["tree"], Published(spark, output_dir, "tree_features"))
+    return _feature_matrix(spark, data_dir, "tree", Published(spark, output_dir, "tree_features"))
 
 
 def custom_spec_features(
-    spark: SparkSession, data_dir: str, spec: FeatureSpec = QUESTIONNAIRE, options: FeatureOptions = QUESTIONNAIRE_OPTIONS
+    spark: SparkSession,
+    data_dir: str,
+    spec: FeatureSpec = QUESTIONNAIRE,
+    options: FeatureOptions = QUESTIONNAIRE_OPTIONS,
 ) -> DataFrame:
     """Build feature vectors from the caller's own roles and options; by default a questionnaire-only set."""
     patients = read_patients(spark, data_dir, needed=[PATIENT_ID])
@@ -150,9 +154,9 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled(read_patients(spark, data_dir))
 
 
-def _feature_matrix(spark: SparkSession, data_dir: str, options: FeatureOptions, target: Published) -> DataFrame:
+def _feature_matrix(spark: SparkSession, data_dir: str, layout: str, target: Published) -> DataFrame:
     patients = read_patients(spark, data_dir)
-    features = FittedFeatures.fit(patients, options)
+    features = FittedFeatures.fit(patients, LAYOUTS[layout])
     with target.new_version() as folder:
         save_features(spark, features, folder)
     return features.transform(patients, [PATIENT_ID, LABEL])

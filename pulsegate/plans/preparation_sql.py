@@ -34,7 +34,8 @@ _LEARNED = f"""{LABELLED},
             avg(coalesce(value, median_value)) AS mean_value, stddev_pop(coalesce(value, median_value)) AS std_value,
             CASE WHEN std_value = 0 THEN 1 ELSE std_value END AS divisor
         FROM numbers
-        JOIN (SELECT field_name, median(value) AS median_value FROM numbers WHERE heart_attack_risk IN (0, 1) GROUP BY ALL)
+        JOIN (SELECT field_name, median(value) AS median_value FROM numbers WHERE heart_attack_risk IN (0, 1)
+            GROUP BY ALL)
             USING (field_name)
         WHERE heart_attack_risk IN (0, 1) GROUP BY field_name, median_value),
     modes AS (
@@ -77,10 +78,13 @@ def _vectors(
         SELECT patient_id, 1, place, 0, value FROM chosen
         UNION ALL SELECT patient_id, 2, a.place, b.place, a.value * b.value
             FROM chosen a JOIN chosen b USING (patient_id) WHERE {products} AND a.place < b.place
-        UNION ALL SELECT patient_id, 3, list_position({listed(binary)}, field_name) AS place, 0, value FROM filled WHERE place > 0
+        UNION ALL SELECT patient_id, 3, list_position({listed(binary)}, field_name) AS place, 0, value FROM filled
+            WHERE place > 0
         UNION ALL SELECT patient_id, 4, texts.field_no, level_no, (value IS NOT DISTINCT FROM level_value)::INT
-            FROM texts JOIN levels USING (field_name) WHERE field_name IN {listed(one_hot)} AND level_no >= {first_level}
-        UNION ALL SELECT patient_id, 5, 0, 0, {_country_index(smoothing)} FROM patients LEFT JOIN country_counts USING (country))
+            FROM texts JOIN levels USING (field_name) WHERE field_name IN {listed(one_hot)}
+                AND level_no >= {first_level}
+        UNION ALL SELECT patient_id, 5, 0, 0, {_country_index(smoothing)} FROM patients LEFT JOIN country_counts
+            USING (country))
     SELECT {keep}, list(value ORDER BY block_no, major, minor) AS features
     FROM patients JOIN entries USING (patient_id) GROUP BY {keep}"""
 
@@ -95,7 +99,8 @@ SPLIT_BALANCE = """
             WHEN place <= train + (members - train) // 2 THEN ['val', 'train_val', 'all']
             ELSE ['test', 'all'] END) AS split_name
         FROM placed)
-    SELECT split_name, count(label) AS patient_count, count(*) FILTER (label = 1) AS positives, avg(label) AS positive_rate,
+    SELECT split_name, count(label) AS patient_count, count(*) FILTER (label = 1) AS positives,
+        avg(label) AS positive_rate,
         patient_count / nullif(2 * (patient_count - positives), 0) AS negative_weight,
         patient_count / nullif(2 * positives, 0) AS positive_weight
     FROM (SELECT unnest(['train', 'val', 'test', 'train_val', 'all']) AS split_name)
@@ -127,7 +132,8 @@ COUNTRY_SMOOTHING_SWEEP = f"""
     WITH {_OUT_OF_FOLD},
     scores AS (
         SELECT smoothing, heart_attack_risk AS label,
-            round(CASE WHEN peer_count = 0 THEN rate ELSE (peer_positives + smoothing * rate) / (peer_count + smoothing) END, 9)
+            round(CASE WHEN peer_count = 0 THEN rate
+                ELSE (peer_positives + smoothing * rate) / (peer_count + smoothing) END, 9)
                 AS score
         FROM (SELECT *, unnest([0, 5, 20, 100, 500]) AS smoothing FROM out_of_fold)),
     {curve("smoothing")}
@@ -167,12 +173,14 @@ FEATURE_LAYOUTS = f"""
         UNION ALL SELECT 2, 'product', a.place, b.place, a.name, a.name || '*' || b.name
             FROM measures a JOIN measures b ON a.place < b.place
         UNION ALL SELECT 3, 'binary', unnest(range({len(BINARY_FEATURES)})), 0, '', unnest({listed(BINARY_FEATURES)})
-        UNION ALL SELECT 4, 'one_hot', field_no, level_no, field_name, concat_ws('=', field_name, level_value) FROM levels
+        UNION ALL SELECT 4, 'one_hot', field_no, level_no, field_name, concat_ws('=', field_name, level_value)
+            FROM levels
         UNION ALL SELECT 5, 'index', 0, 0, '', 'country_risk_index')
     SELECT layout, (row_number() OVER (PARTITION BY layout ORDER BY block_no, major, minor))::INT AS feature_no,
         block, feature_name
     FROM (SELECT *, unnest(['linear', 'linear_interactions', 'tree', 'linear_country_both', 'linear_country_one_hot'])
         AS layout FROM positions)
-    WHERE CASE block WHEN 'product' THEN layout = 'linear_interactions' WHEN 'index' THEN layout != 'linear_country_one_hot'
+    WHERE CASE block WHEN 'product' THEN layout = 'linear_interactions'
+        WHEN 'index' THEN layout != 'linear_country_one_hot'
         WHEN 'one_hot' THEN (minor > 0 OR layout = 'tree') AND (field_name != 'country' OR layout LIKE '%country%')
         ELSE true END"""

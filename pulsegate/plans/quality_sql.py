@@ -7,7 +7,8 @@ _BOUNDED = f"""
     bounds (field_name, low_bound, high_bound) AS (
         VALUES {", ".join(f"('{name}', {low}e0, {high}e0)" for name, (low, high) in FORM_BOUNDS.items())}),
     bounded AS (
-        SELECT * FROM bounds LEFT JOIN ({long_form("patients", "patient_id", FORM_BOUNDS, present("@"))}) USING (field_name))"""
+        SELECT * FROM bounds LEFT JOIN ({long_form("patients", "patient_id", FORM_BOUNDS, present("@"))})
+            USING (field_name))"""
 
 _UNOFFERED = f"""
     offered AS (
@@ -62,6 +63,8 @@ PATIENT_QUALITY_GATE = f"""
         UNION ALL SELECT patient_id, 'heart_attack_risk' FROM patients
             WHERE heart_attack_risk IS NULL OR heart_attack_risk NOT IN (0, 1))
     SELECT patient_id, failed IS NULL AS accepted, coalesce(failed, []) AS failed_fields,
-        {" + ".join(f"({name if name in TEXT_INPUTS else present(name)} IS NULL)::INT" for name in INPUTS)} AS missing_inputs
+        {" + ".join(f"({name if name in TEXT_INPUTS else present(name)} IS NULL)::INT" for name in INPUTS)}
+            AS missing_inputs
     FROM patients
-    LEFT JOIN (SELECT patient_id, list_sort(list(field_name)) AS failed FROM failures GROUP BY patient_id) USING (patient_id)"""
+    LEFT JOIN (SELECT patient_id, list_sort(list(field_name)) AS failed FROM failures GROUP BY patient_id)
+        USING (patient_id)"""

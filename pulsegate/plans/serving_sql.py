@@ -1,14 +1,17 @@
 """The results of the serving jobs in DuckDB SQL."""
 
+from pulsegate.fields import GEOGRAPHY
 from pulsegate.plans.shared_sql import MODELS, PRECISION, RECALL, SCORED, SCREENED, SUBMITTED, confusion, curve, each
 
+_CARD_VALUES = ("model_name", "threshold", "precision_floor", "created_day")
 _CURRENT_ID = "(SELECT model_id FROM current_model)"
-_PATIENTS_SCORED = f"{MODELS}, asked AS (SELECT *, patient_id AS record_id, {_CURRENT_ID} AS model_id FROM patients), {SCORED}"
+_PATIENTS_SCORED = f"""{MODELS},
+    asked AS (SELECT *, patient_id AS record_id, {_CURRENT_ID} AS model_id FROM patients), {SCORED}"""
 
 CHECK_MODEL_ARTIFACTS = f"""
     WITH {MODELS}
     SELECT model_id, status, CASE WHEN status = 'missing_keys' THEN absent ELSE [] END AS missing_keys, term_count,
-        {each("CASE WHEN status = 'ok' THEN @ END AS @", ["model_name", "threshold", "precision_floor", "created_day"])},
+        {each("CASE WHEN status = 'ok' THEN @ END AS @", _CARD_VALUES)},
         model_id IN {_CURRENT_ID} AS is_current
     FROM models"""
 
@@ -22,7 +25,8 @@ SCORE_SUBMISSIONS = f"""
 
 SCORE_PATIENT_TABLE = f"""
     WITH {_PATIENTS_SCORED}
-    SELECT record_id AS patient_id, model_id, risk_score, is_high_risk, threshold AS threshold_used, risk_band FROM scored"""
+    SELECT record_id AS patient_id, model_id, risk_score, is_high_risk, threshold AS threshold_used, risk_band
+        FROM scored"""
 
 SCORE_BREAKDOWN = f"""
     WITH {_PATIENTS_SCORED}
@@ -52,7 +56,8 @@ SERVED_PRECISION_AUDIT = f"""
         SELECT submission_id, heart_attack_risk AS label FROM outcomes WHERE heart_attack_risk IN (0, 1)
         QUALIFY row_number() OVER (PARTITION BY submission_id ORDER BY confirmed_at DESC, outcome_id DESC) = 1)
     SELECT model_id, date_trunc('month', submitted_at)::DATE AS month_start, count(*) AS scored_count,
-        count(*) FILTER (is_high_risk) AS flagged, count(*) - count(label) AS without_outcome, {confusion("is_high_risk")},
+        count(*) FILTER (is_high_risk) AS flagged, count(*) - count(label) AS without_outcome,
+            {confusion("is_high_risk")},
         {PRECISION} AS precision, {RECALL} AS recall, precision >= precision_floor AS floor_met
     FROM screened LEFT JOIN truths USING (submission_id) GROUP BY model_id, month_start, precision_floor"""
 
@@ -72,7 +77,8 @@ MODEL_SWAP_IMPACT = f"""
 
 COUNTRY_SHIFT_IMPACT = f"""
     WITH {_PATIENTS_SCORED},
-    homes AS (SELECT country, continent, hemisphere FROM patients UNION SELECT country, continent, hemisphere FROM countries),
+    homes AS (SELECT country, continent, hemisphere FROM patients UNION SELECT country, continent, hemisphere
+        FROM countries),
     pulls AS (
         SELECT homes.*, coalesce((
             SELECT sum(weight * CASE term_kind
@@ -86,7 +92,7 @@ COUNTRY_SHIFT_IMPACT = f"""
         SELECT log_odds - pull AS rest, threshold, is_high_risk,
             unnest((SELECT list({{'country': country, 'pull': pull}}) FROM countries NATURAL JOIN pulls)) AS place
         FROM scored JOIN patients ON patient_id = record_id
-        JOIN pulls ON {each("(pulls.@ IS NOT DISTINCT FROM patients.@)", ["country", "continent", "hemisphere"], " AND ")})
+        JOIN pulls ON {each("(pulls.@ IS NOT DISTINCT FROM patients.@)", GEOGRAPHY, " AND ")})
     SELECT place.country AS country, count(*) AS patient_count, avg(score) AS mean_score,
         count(*) FILTER (score >= threshold) AS flagged,
         count(*) FILTER (score >= threshold AND NOT is_high_risk) AS newly_flagged,

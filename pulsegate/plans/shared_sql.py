@@ -95,7 +95,8 @@ def floor_points(groups: str) -> str:
     """From `scores`, the tables of `curve` and `points`, one row per group and precision floor."""
     return f"""{curve(groups)},
     lowest AS (
-        SELECT {groups}, precision_floor, min(threshold) FILTER (true_positives / flagged >= precision_floor) AS threshold
+        SELECT {groups}, precision_floor,
+            min(threshold) FILTER (true_positives / flagged >= precision_floor) AS threshold
         FROM (SELECT *, unnest([0.3e0, 0.4e0]) AS precision_floor FROM curve) GROUP BY {groups}, precision_floor),
     found AS (
         SELECT {groups}, precision_floor, threshold IS NOT NULL AS reachable, coalesce(threshold, 1) AS threshold,
@@ -151,7 +152,8 @@ SUBMITTED = f"""
     sent AS (
         SELECT *, json_keys(document) AS sent_keys,
             list_sort(list_filter({listed(INPUTS)}, lambda name: NOT list_contains(sent_keys, name))) AS absent,
-            CASE WHEN document IS NULL THEN 'bad_json' WHEN len(absent) > 0 THEN 'missing_fields' ELSE 'ok' END AS status
+            CASE WHEN document IS NULL THEN 'bad_json' WHEN len(absent) > 0 THEN 'missing_fields'
+                ELSE 'ok' END AS status
         FROM documents),
     objects AS (
         SELECT *, {", ".join(f"{_coerced(name)} AS {name}" for name in INPUTS)} FROM sent WHERE document IS NOT NULL),
@@ -168,7 +170,8 @@ MODELS = f"""
             list_filter(['model_name', 'precision_floor', 'threshold'],
                 lambda name: NOT list_contains(json_keys(document), name)) AS absent,
             CASE WHEN terms IS NULL OR card_json IS NULL THEN 'missing_artifact' WHEN document IS NULL THEN 'bad_json'
-                WHEN len(absent) > 0 THEN 'missing_keys' WHEN threshold IS NULL OR precision_floor IS NULL THEN 'bad_number'
+                WHEN len(absent) > 0 THEN 'missing_keys'
+                    WHEN threshold IS NULL OR precision_floor IS NULL THEN 'bad_number'
                 ELSE 'ok' END AS status
         FROM cards FULL JOIN (SELECT model_id, count(*) AS terms FROM model_terms GROUP BY model_id) USING (model_id)),
     loadable AS (SELECT model_id, published_at, model_name, threshold, precision_floor FROM models WHERE status = 'ok'),
@@ -177,7 +180,8 @@ MODELS = f"""
 # From `asked` (a `record_id`, a `model_id` and the inputs), `scored`: one row each, summed term by term.
 SCORED = f"""
     measured AS MATERIALIZED (SELECT *, {pressures("replace(blood_pressure, ' ', '')")} FROM asked),
-    terms AS (SELECT * FROM model_terms WHERE {each("isfinite(@)", ["fill_value", "center", "spread", "weight"], " AND ")}),
+    terms AS (SELECT * FROM model_terms
+        WHERE {each("isfinite(@)", ["fill_value", "center", "spread", "weight"], " AND ")}),
     standardized AS (
         SELECT record_id, model_id, field_name, weight, value IS NULL AS is_filled,
             (coalesce(value, fill_value) - center) / (CASE WHEN spread = 0 THEN 1 ELSE spread END) AS z

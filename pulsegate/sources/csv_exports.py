@@ -15,6 +15,7 @@ from pulsegate.sources.storage import exists, is_file, materialize
 from pulsegate.sources.tables import read_table, table_path
 
 SOURCE_VARIABLE = "DATASET_PATH"
+CSV_NAMES = "*.{csv,CSV}{,.gz,.bz2}"
 
 _ADVICE = f"Give a CSV file, a folder of them or a folder with export_lines.parquet, or name one in {SOURCE_VARIABLE}."
 
@@ -38,13 +39,13 @@ def read_export_lines(spark: SparkSession, source: str | None) -> DataFrame:
     source = resolve_source(spark, source)
     if holds_landed_lines(spark, source):
         return read_table(spark, source, "export_lines")
-    text = csv_text(spark.read, source, "*" if is_file(spark, source) else "*.[cC][sS][vV]*")
+    text = csv_text(spark.read, source, "*" if is_file(spark, source) else CSV_NAMES)
     if not text.inputFiles():
         raise FileNotFoundError(f"{source} holds no patient exports. {_ADVICE}")
     return numbered_lines(text)
 
 
-def csv_text(reader: DataFrameReader | DataStreamReader, path: str, names: str = "*.[cC][sS][vV]*") -> DataFrame:
+def csv_text(reader: DataFrameReader | DataStreamReader, path: str, names: str = CSV_NAMES) -> DataFrame:
     """The lines of CSV files, compressed or not, each with its file and the split that it was read from."""
     return reader.text(path, pathGlobFilter=names, recursiveFileLookup=True).selectExpr(
         "xxhash64(_metadata.file_path) AS file_id",
@@ -63,8 +64,7 @@ def numbered_lines(text: DataFrame) -> DataFrame:
     """
     landed = materialize(derive(text, read_no="monotonically_increasing_id()"))
     splits = summarize(landed, ["file_id", "split_start"], line_count="count(*)", last_read="max(read_no)")
-    offsets = splits.selectExpr(
-        "file_id", "split_start", "sum(line_count) OVER (PARTITION BY file_id ORDER BY split_start) - last_read AS offset"
-    )
+    last_line_no = "sum(line_count) OVER (PARTITION BY file_id ORDER BY split_start)"
+    offsets = splits.selectExpr("file_id", "split_start", f"{last_line_no} - last_read AS offset")
     placed = Lookup(materialize(offsets), ["file_id", "split_start"]).attach(landed, "inner")
     return placed.selectExpr("file_id", "file_path", "read_no + offset AS line_no", "received_at", "line_text")

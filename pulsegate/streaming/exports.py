@@ -18,7 +18,10 @@ from pulsegate.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _INTAKE = "export_intake"
 _COUNTS = ("data_lines", "accepted_lines", "positives")
-_LEDGER_SCHEMA = "file_id BIGINT, column_names ARRAY<STRING>, status STRING, " + ", ".join(f"{n} BIGINT" for n in _COUNTS)
+_LEDGER_SCHEMA = (
+    "file_id BIGINT, column_names ARRAY<STRING>, status STRING, "
+    "data_lines BIGINT, accepted_lines BIGINT, positives BIGINT"
+)
 
 
 def stream_load_exports(
@@ -38,7 +41,11 @@ def stream_load_exports(
 
     job.for_each_batch(job.read(source, "export_lines") if is_landed else csv_text(job.reader(), source), load)
     return _read_ledger(spark, job.target.versions()[-1:]).selectExpr(
-        "file_id", f"{FILE_STATUS} AS status", "accepted_lines", "positives", "data_lines - accepted_lines AS rejected_lines"
+        "file_id",
+        f"{FILE_STATUS} AS status",
+        "accepted_lines",
+        "positives",
+        "data_lines - accepted_lines AS rejected_lines",
     )
 
 
@@ -52,7 +59,8 @@ def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """All lines that it has refused so far, including those that still wait for a header."""
     versions = Published(spark, output_dir, _INTAKE).versions()
     schema = "file_id BIGINT, file_path STRING, line_no BIGINT, reason STRING, line_text STRING"
-    return _read_route(spark, versions, "quarantine", schema).union(_read_route(spark, versions[-1:], "waiting", schema))
+    still_waiting = _read_route(spark, versions[-1:], "waiting", schema)
+    return _read_route(spark, versions, "quarantine", schema).union(still_waiting)
 
 
 def _load_batch(lines: DataFrame, earlier: list[str], folder: str) -> None:

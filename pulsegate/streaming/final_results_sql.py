@@ -36,7 +36,8 @@ STREAM_INPUT_QUALITY = f"""
 STREAM_OUTCOME_MATCH = f"""
     WITH {SCREENED}
     SELECT outcome_id, submission_id, model_id, risk_score, heart_attack_risk,
-        ['true_negative', 'false_negative', 'false_positive', 'true_positive'][1 + heart_attack_risk + 2 * is_high_risk::INT]
+        ['true_negative', 'false_negative', 'false_positive',
+            'true_positive'][1 + heart_attack_risk + 2 * is_high_risk::INT]
             AS verdict
     FROM screened JOIN (SELECT DISTINCT * FROM outcomes WHERE heart_attack_risk IN (0, 1)) USING (submission_id)
     WHERE confirmed_at BETWEEN submitted_at AND submitted_at + INTERVAL 30 DAY"""
@@ -54,4 +55,5 @@ STREAM_OPERATING_POINT = f"""
 
 STREAM_RUN_LOG_STATE = """
     SELECT run_id, entry_kind, entry_name, entry_id, experiment_id, entry_value FROM run_log
-    QUALIFY row_number() OVER (PARTITION BY run_id, entry_kind, entry_name ORDER BY logged_at DESC, entry_id DESC) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY run_id, entry_kind, entry_name
+        ORDER BY logged_at DESC, entry_id DESC) = 1"""

@@ -1,6 +1,5 @@
 """Starting file streams and keeping their results."""
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -50,7 +49,7 @@ class StreamJob:
         path = table_path(data_dir, table)
         if is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-            path = re.sub(r"(.)\Z", r"[\1]", path)
+            path = f"{path[:-1]}[{path[-1]}]"
         return self.reader().schema(SCHEMAS[table]).parquet(path)
 
     def append(self, rows: DataFrame) -> DataFrame:
@@ -59,7 +58,9 @@ class StreamJob:
         self._run(rows.writeStream.format("parquet").option("path", path))
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def keep_current(self, totals: DataFrame, present: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def keep_current(
+        self, totals: DataFrame, present: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         """After each batch, publish what `present` makes of a small streaming aggregate; return the last version."""
 
         def publish(batch: DataFrame, _: int) -> None:

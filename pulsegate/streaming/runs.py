@@ -33,7 +33,8 @@ def stream_operating_point(
         return points.select("run_id", "row_count", "positives", "reachable", "threshold", "recall", "precision")
 
     job = StreamJob(spark, output_dir, "operating_points", pace)
-    return job.keep_current(grid_histogram(usable(job.read(data_dir, "run_scores")), ["run_id"], GRID_STEPS), best_points)
+    scores = usable(job.read(data_dir, "run_scores"))
+    return job.keep_current(grid_histogram(scores, ["run_id"], GRID_STEPS), best_points)
 
 
 def stream_run_log_state(

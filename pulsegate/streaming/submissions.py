@@ -69,7 +69,8 @@ def stream_input_quality(
     )
     counts = {f"{state}_count": f"count_if(state = {code})" for code, state in enumerate(FIELD_STATES)}
     days = summarize(fields, ["submitted_day", "field_no"], **counts)
-    return job.keep_current(days.selectExpr("submitted_day", f"array({strings(INPUTS)})[field_no] AS field_name", *counts))
+    field_name = f"array({strings(INPUTS)})[field_no] AS field_name"
+    return job.keep_current(days.selectExpr("submitted_day", field_name, *counts))
 
 
 def stream_outcome_match(
@@ -87,8 +88,5 @@ def stream_outcome_match(
         derive(decisions, salt=f"explode(sequence(0, {salts - 1}))"), ["submission_id", "salt"]
     )
     in_time = pairs.where(f"confirmed_at BETWEEN submitted_at AND submitted_at + INTERVAL {FOLLOW_UP_DAYS} DAYS")
-    return job.append(
-        in_time.selectExpr(
-            "outcome_id", "submission_id", "model_id", "risk_score", LABEL, f"{verdict('is_high_risk', LABEL)} AS verdict"
-        )
-    )
+    matches = derive(in_time, verdict=verdict("is_high_risk", LABEL))
+    return job.append(matches.select("outcome_id", "submission_id", "model_id", "risk_score", LABEL, "verdict"))

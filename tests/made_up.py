@@ -24,13 +24,14 @@ COUNTRIES = [
     ("Côte d'Est, Upper", "Africa", "Southern Hemisphere"),
     ("Sudmark", "Australia", "Southern Hemisphere"),
 ]
-ODD_TEXTS = [None, "", " Male", "norland", "Côte d'Est, Upper", "￮", "😀", 'say "x"', "${a}\\", "12", "true"]
+ODD_TEXTS = [None, "", " Male", "norland", "Co\u0302te d'Est, Upper", "\uffee", "😀", 'say "x"', "${a}\\", "12", "true"]
 ODD_PRESSURES = [None, "", "131", "127/", "/80", "142/x", " 124/82/66 ", "1 35/8 7", "1.2e2/79", "1e999/70", "\t9/8\t"]
 
 # JSON values as they are written, of every type and in every spelling.
 ODD_JSON = [
     *("null", "true", "false", '"true"', '"false"', '"null"', "2", '"2"', "1.0", '"1.0"', "-1.5", "0.9", "-0", "1e999"),
-    *('""', '" 42 "', '"\\tYES\\n"', '"n"', '"12d"', '"0x1p3"', '"NaN"', '"\\u0031"', "[1]", '"[1]"', '{"age": 1}', '"{}"'),
+    *('""', '" 42 "', '"\\tYES\\n"', '"n"', '"12d"', '"0x1p3"', '"NaN"', '"\\u0031"'),
+    *("[1]", '"[1]"', '{"age": 1}', '"{}"'),
 ]
 _PATIENT_SCHEMA = ", ".join(
     f"{name} {'STRING' if name in ('patient_id', *TEXT_INPUTS) else 'DOUBLE' if name in FORM_BOUNDS else 'INT'}"
@@ -86,7 +87,7 @@ def _mostly(dice, usual, odd, share=0.12):
 
 
 def _patient_id(no):
-    return f"{'Pp😀￮é'[no % 5]}{no}"
+    return f"{'Pp😀\uffeeé'[no % 5]}{no}"
 
 
 def _label(dice, risk=0.35):
@@ -116,7 +117,7 @@ def _export_lines(dice):
     titled = [name.replace("_", " ").title() for name in columns]
     layouts = [
         (columns, _csv_line(titled)),
-        (columns[::-1], "﻿" + ",".join(f'" {name.upper()}\t"' for name in titled[::-1])),
+        (columns[::-1], "\ufeff" + ",".join(f'" {name.upper()}\t"' for name in titled[::-1])),
         ([LABEL, "age", "diet", "patient_id"], 'Heart Attack Risk,AGE,"Visit  Notes, ""free""",Patient ID'),
         ([LABEL], LABEL),
         (columns, None),
@@ -143,10 +144,12 @@ def _submissions(dice):
             values["Age"] = values.pop(dice.choice(INPUTS))
         if dice.random() < share:
             values["device"] = '{"age": "1", "age": 2, "note": "a\\":\\"b,}"}'
-        return "{" + ", ".join(f'"{key}" : {text}' for key, text in dice.sample(list(values.items()), len(values))) + "}"
+        members = dice.sample(list(values.items()), len(values))
+        return "{" + ", ".join(f'"{key}" : {text}' for key, text in members) + "}"
 
     sound = payload(0)
-    broken = [None, "", "null", "7", '""', "{}", f"[{sound}]", sound[:-1], sound + "}", sound + "] x", f"{sound},{sound}"]
+    broken = [None, "", "null", "7", '""', "{}", f"[{sound}]", sound[:-1]]
+    broken += [sound + "}", sound + "] x", f"{sound},{sound}"]
     broken += [sound[:-1] + tail for tail in (",}", ',"x":NaN}', ",'x':1}", ',"x":01}')]
     payloads = [*broken, f"\n {sound}\t", sound, *(payload(0.2) for _ in range(260))]
     rows = []
@@ -240,8 +243,9 @@ def _model_rows(dice):
             spread = {"sleep_hours_per_day": 0.0, "bmi": math.nan}.get(name, (high - low) / 3)
             center = 7.0 if spread == 0 else (low + high) / 2
             terms.append((model_id, "numeric", name, "", center * 1.1, center, spread, dice.gauss(0, 0.3)))
-        others = [("intercept", "", ""), ("intercept", "", "again"), ("intercept", "age", ""), ("numeric", "age", "log")]
-        others += [("numeric", "smoking", ""), ("country", "country", ""), ("country", "continent", "")]
+        others = [("intercept", "", ""), ("intercept", "", "again"), ("intercept", "age", "")]
+        others += [("numeric", "age", "log"), ("numeric", "smoking", "")]
+        others += [("country", "country", ""), ("country", "continent", "")]
         others += [("product", "income", name) for name in ("income", "heart_rate", "bmi", "age", "systolic_bp", "sex")]
         others += [("product", "heart_rate", "income"), ("binary", "smoking", "again"), ("binary", "age", "")]
         others += [("binary", name, "") for name in BINARY_FEATURES[1:]]

@@ -81,8 +81,8 @@ def test_held_out_results_are_those_of_models_that_never_saw_the_fold(spark, tin
         if layout == "linear_interactions":
             assert scores.risk_score[ids].to_numpy() == pytest.approx(risks, abs=1e-4)
         else:
-            expected = len(ids), labels.sum(), brute_force.roc_auc(labels, risks), brute_force.average_precision(labels, risks)
-            assert tuple(areas.loc[layout, 1]) == pytest.approx(expected, abs=1e-3)
+            expected = brute_force.roc_auc(labels, risks), brute_force.average_precision(labels, risks)
+            assert tuple(areas.loc[layout, 1]) == pytest.approx((len(ids), labels.sum(), *expected), abs=1e-3)
 
 
 def test_any_spark_classifier_can_be_fitted_saved_and_judged(spark, awkward_tables, tmp_path):

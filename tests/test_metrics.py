@@ -31,7 +31,8 @@ def test_tied_scores_move_together(spark):
     report = metrics.metrics_report(curves.threshold_curve(scores, []), [], [0.5, 0.99]).first()
     assert (report.roc_auc, report.pr_auc) == (0.75, 0.5)
     assert (report.threshold_at_precision_50, report.recall_at_precision_50) == (0.5, 1)
-    assert (report.threshold_at_precision_99, report.recall_at_precision_99, report.precision_at_precision_99) == (1, 0, 1)
+    assert (report.threshold_at_precision_99, report.recall_at_precision_99) == (1, 0)
+    assert report.precision_at_precision_99 == 1
 
 
 def test_exact_metrics_equal_their_definitions(spark, as_if_large):
@@ -72,7 +73,8 @@ def test_estimates_keep_their_bounds_on_long_runs(long_runs):
     points = sketches.near_best_thresholds(scores, BY_RUN, 0.4).collect()
     assert len(areas) == len(points) == len(exact)
     for row in areas:
-        assert (row.roc_auc, row.pr_auc) == pytest.approx((exact[row.run_id].roc_auc, exact[row.run_id].pr_auc), abs=3e-3)
+        assert row.roc_auc == pytest.approx(exact[row.run_id].roc_auc, abs=3e-3)
+        assert row.pr_auc == pytest.approx(exact[row.run_id].pr_auc, abs=3e-3)
     check_near_best(points, scores.toPandas(), {run_id: row.recall_at_precision_40 for run_id, row in exact.items()})
 
 
@@ -122,7 +124,10 @@ def test_bootstrap_bounds_agree_with_plain_resampling(spark, monkeypatch):
     intervals = bootstrap.metric_intervals(table, BY_RUN).toArrow()
     assert_same_rows(intervals, bootstrap.metric_intervals(table.repartition(5), BY_RUN).toArrow())
 
-    measures = {"roc_auc": brute_force.roc_auc, "recall_at_precision_40": lambda *run: brute_force.recall_at_floor(*run, 0.4)}
+    measures = {
+        "roc_auc": brute_force.roc_auc,
+        "recall_at_precision_40": lambda labels, values: brute_force.recall_at_floor(labels, values, 0.4),
+    }
     rows = intervals.to_pandas()
     assert set(zip(rows.run_id, rows.metric_name)) == {(run_id, name) for run_id in range(5) for name in measures}
     redraws = np.random.default_rng(4).integers(150, size=(3000, 150))

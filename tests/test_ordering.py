@@ -14,7 +14,8 @@ from pulsegate.sources.tables import small_table
 @pytest.mark.parametrize("borders", [[], [-5, 3, 4, 17, 50, 51, 90, 400]])
 def test_totals_and_neighbours_do_not_depend_on_the_borders(spark, borders, descending):
     dice = random.Random(1)
-    rows = [(group, key, dice.randint(0, 9)) for group, size in enumerate([60, 7, 1]) for key in dice.sample(range(99), size)]
+    keys_per_team = [dice.sample(range(99), size) for size in (60, 7, 1)]
+    rows = [(team, key, dice.randint(0, 9)) for team, keys in enumerate(keys_per_team) for key in keys]
     ordering = Ordering(["team"], "key", borders, descending)
     arranged = ordering.arrange(small_table(spark, rows, "team INT, key INT, amount INT"))
     found = ordering.running_totals(ordering.with_neighbours(arranged, ["amount"]), ["amount"]).collect()

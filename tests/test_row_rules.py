@@ -23,8 +23,9 @@ def results(spark):
 
 def test_only_finite_decimal_numbers_are_number_text(results):
     read = {"12": 12.0, " -1.5\t": -1.5, "+.5": 0.5, "7.": 7.0, "1.2E2\r\n": 120.0}
-    refused = dict.fromkeys(["", ".", "12d", "0x1p3", "1_000", "1,5", "NaN", "Infinity", "1e999", "４２", "1\x0b", None])
-    assert results(numbers.number_from_text, read | refused) == read | refused
+    refused = ["", ".", "12d", "0x1p3", "1_000", "1,5", "NaN", "Infinity", "1e999", "４２", "1\x0b", None]
+    expected = read | dict.fromkeys(refused)
+    assert results(numbers.number_from_text, expected) == expected
 
 
 def test_scores_on_the_grid_belong_to_their_own_step(results):
@@ -64,7 +65,7 @@ def test_very_long_cells_and_lines_are_read_whole(results):
 
 
 def test_header_names_are_normalised(results):
-    cases = {'﻿" Patient ID ",Heart  Rate,\tÂGE': ["patient_id", "heart__rate", "âge"]}
+    cases = {'\ufeff" Patient ID ",Heart  Rate,\tÂGE': ["patient_id", "heart__rate", "âge"]}
     assert results(csv_cells.header_names, cases) == cases
 
 
@@ -79,7 +80,8 @@ def test_header_names_are_normalised(results):
     ],
 )
 def test_json_values_are_coerced_by_type_and_role(spark, field, expected):
-    sent = small_table(spark, [(value, f'{{"{field}": {value}}}') for value in expected], "value STRING, payload STRING")
+    payloads = [(value, f'{{"{field}": {value}}}') for value in expected]
+    sent = small_table(spark, payloads, "value STRING, payload STRING")
     assert dict(partial_records(sent, [field]).select("value", field).collect()) == expected
 
 

@@ -21,7 +21,8 @@ from tests.comparing import assert_matches_sql
 def test_csv_files_are_loaded_by_their_own_headers_and_a_rerun_replaces_them(spark, tmp_path, monkeypatch):
     source = tmp_path / "in"
     source.mkdir()
-    (source / "a.csv").write_bytes('﻿Patient ID,Age,Heart Attack Risk\r\nA1,61,1\r\nA2,"NA",0\r\nA3,5,yes\r\n'.encode())
+    windows_lines = ["\ufeffPatient ID,Age,Heart Attack Risk", "A1,61,1", 'A2,"NA",0', "A3,5,yes", ""]
+    (source / "a.csv").write_bytes("\r\n".join(windows_lines).encode())
     (source / "b.CSV.gz").write_bytes(gzip.compress(b'heart_attack_risk,Country,patient_id\n0,"Est, Upper",B1'))
     (source / "c.csv").write_text("Patient ID\nC1\n")
     (source / "notes.txt").write_text("Heart Attack Risk\n1\n")
@@ -97,7 +98,8 @@ def test_the_run_summary_is_written_in_rank_order_with_the_rows_set_aside(spark,
     summary = evaluation.summarize_runs(spark, awkward_tables, tmp_path).collect()
     folder = Published(spark, tmp_path, "run_summary").current()
     ranking, set_aside = (
-        spark.read.csv(f"{folder}/{name}.csv", header=True, inferSchema=True).collect() for name in ("runs_summary", "set_aside")
+        spark.read.csv(f"{folder}/{name}.csv", header=True, inferSchema=True).collect()
+        for name in ("runs_summary", "set_aside")
     )
     assert [row.run_rank for row in ranking] == list(range(1, len(summary) + 1))
     used = {row.run_id: row.all_rows - row.bad_label - row.bad_score for row in set_aside}
@@ -114,7 +116,8 @@ def test_refused_submissions_are_listed_without_their_values(spark, awkward_tabl
     stored = Published(spark, tmp_path, "submission_results").read()
     assert set(stored.columns) == {*returned.columns, "missing_fields", "route"}
     incomplete = stored.where("route = 'refused' AND status = 'missing_fields'").collect()
-    assert incomplete and all(row.missing_fields and row.missing_fields == sorted(row.missing_fields) for row in incomplete)
+    assert incomplete
+    assert all(row.missing_fields and row.missing_fields == sorted(row.missing_fields) for row in incomplete)
 
 
 def test_scoring_refuses_missing_columns_and_a_registry_without_a_model(spark, tmp_path):
@@ -131,9 +134,11 @@ def test_scoring_refuses_missing_columns_and_a_registry_without_a_model(spark, t
 def test_the_command_line_lists_runs_and_refuses(spark, awkward_tables, tmp_path, capsys, monkeypatch):
     assert main([]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
-    assert main(["precision_floor_table", "--data", awkward_tables, "--output", str(tmp_path), "--floors", "0.5"], spark) == 0
+    folders = ["--data", awkward_tables, "--output", str(tmp_path)]
+    assert main(["precision_floor_table", *folders, "--floors", "0.5"], spark) == 0
     assert "precision_floor" in capsys.readouterr().out
-    assert {row.precision_floor for row in Published(spark, tmp_path, "precision_floor_table").read().collect()} == {0.5}
+    stored = Published(spark, tmp_path, "precision_floor_table").read()
+    assert {row.precision_floor for row in stored.collect()} == {0.5}
     monkeypatch.delenv(SOURCE_VARIABLE, raising=False)
     assert main(["load_patient_exports"], spark) == 1
     for arguments in (["roc_auc"], ["roc_auc", "--data", awkward_tables, "--threshold", "0.3"]):

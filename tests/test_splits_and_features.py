@@ -28,7 +28,8 @@ def test_the_split_has_exact_sizes_and_ignores_order_and_inputs(spark, request,
     assert split.num_rows == labelled(shuffled).count()
     for _, own in split.to_pandas().groupby("heart_attack_risk"):
         rest = len(own) - 7 * len(own) // 10
-        assert dict(own.split_name.value_counts()) == {"train": len(own) - rest, "val": rest // 2, "test": rest - rest // 2}
+        sizes = {"train": len(own) - rest, "val": rest // 2, "test": rest - rest // 2}
+        assert dict(own.split_name.value_counts()) == sizes
 
 
 def test_every_range_of_ids_is_divided_alike(spark):
@@ -70,12 +71,15 @@ def test_sketched_medians_are_close_in_rank(spark, request, tables):
 
 def test_features_of_another_table_worked_by_hand(spark):
     schema = "`a b` DOUBLE, c INT, flag INT, kind STRING, country STRING, heart_attack_risk INT"
-    training = small_table(spark, [(1.0, 10, 1, "y", "A", 1), (3.0, 30, 0, "x", "B", 0), (9.0, 9, 1, "z", "B", 7)], schema)
+    rows = [(1.0, 10, 1, "y", "A", 1), (3.0, 30, 0, "x", "B", 0), (9.0, 9, 1, "z", "B", 7)]
+    training = small_table(spark, rows, schema)
     spec = FeatureSpec(["a b", "c"], ["flag"], ["kind"])
     features = FittedFeatures.fit(training, FeatureOptions.for_model("linear", smoothing=1), spec)
-    assert [feature.name for feature in features.layout] == ["a b", "c", "a b*c", "flag", "kind=y", "country_risk_index"]
+    names = [feature.name for feature in features.layout]
+    assert names == ["a b", "c", "a b*c", "flag", "kind=y", "country_risk_index"]
     new = small_table(spark, [(4.0, 50, None, "y", "A", None), (None, 0, 2, "z", "C", None)], schema)
-    assert [row.features for row in features.transform(new, []).collect()] == [[2, 3, 6, 0, 1, 0.75], [0, -2, 0, 2, 0, 0.5]]
+    vectors = [row.features for row in features.transform(new, []).collect()]
+    assert vectors == [[2, 3, 6, 0, 1, 0.75], [0, -2, 0, 2, 0, 0.5]]
 
 
 def test_unusable_roles_and_model_types_are_refused(spark):

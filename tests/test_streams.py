@@ -51,10 +51,13 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, awkward_ta
     assert_matches_sql(JOBS[name](spark, arrivals.data_dir, output_dir, Pace(files_per_batch=1)), awkward_tables, name)
     if name == "stream_load_exports":
         assert_matches_sql(read_loaded_records(spark, output_dir), awkward_tables, "load_patient_exports")
-        assert_matches_sql(read_quarantine(spark, output_dir).drop("file_path"), awkward_tables, "rejected_export_lines")
+        refused = read_quarantine(spark, output_dir).drop("file_path")
+        assert_matches_sql(refused, awkward_tables, "rejected_export_lines")
 
 
-@pytest.mark.parametrize("name", ["screen_form_stream", "stream_load_exports", "stream_operating_point", "stream_run_log_state"])
+@pytest.mark.parametrize(
+    "name", ["screen_form_stream", "stream_load_exports", "stream_operating_point", "stream_run_log_state"]
+)
 def test_a_stream_without_arrivals_gives_an_empty_table(spark, tmp_path, name):
     assert JOBS[name](spark, Arrivals(tmp_path / "in").data_dir, tmp_path / "out").isEmpty()
 
@@ -68,4 +71,5 @@ def test_csv_files_are_loaded_as_they_arrive(spark, tmp_path):
     (source / "tuesday.csv").write_text("Heart Attack Risk,Patient ID\n0,B1\n")
     ledger = stream_load_exports(spark, source, output_dir)
     assert sorted(ledger.drop("file_id").collect()) == [("ok", 1, 0, 0), ("ok", 1, 1, 1)]
-    assert sorted(read_loaded_records(spark, output_dir).select("patient_id", "line_no").collect()) == [("A1", 2), ("B1", 2)]
+    loaded = read_loaded_records(spark, output_dir).select("patient_id", "line_no")
+    assert sorted(loaded.collect()) == [("A1", 2), ("B1", 2)]
