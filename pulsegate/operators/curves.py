@@ -87,9 +87,9 @@ def floor_curve(
     ranges = bounded_curve(summarize(placed, cell, score="min(score)", **LABEL_COUNTS), groups)
     upward = Window.partitionBy(*groups).orderBy("threshold")
     bounded = ranges.withColumn("proven", F.max(F.col("true_positives") / F.col("flagged")).over(upward))
-    possible = "try_divide(true_positives, flagged - tied_rows + tied_positives)"
+    possible = ratio("true_positives", "flagged - tied_rows + tied_positives")
     may_hide = " OR ".join(f"proven < {floor} AND {possible} >= {floor}" for floor in map(double, floors))
-    judged = materialize(derive(bounded, is_open=f"tied_positives > 0 AND ({may_hide})"))
+    judged = materialize(derive(bounded, is_open=may_hide))
     settled = judged.where("NOT is_open").selectExpr(*map(quoted, groups), "threshold AS score", *TIED_COUNTS)
     in_question = Lookup(judged.where("is_open").select(cell), cell).attach(placed, "semi")
     histogram = score_histogram(in_question, groups).union(settled)

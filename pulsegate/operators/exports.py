@@ -120,21 +120,17 @@ def merge_records(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Upsert each patient's newest exported record, replacing the whole row.
 
     A stored row remembers the line it came from and only yields to a newer one, so the files may
-    be merged in any order, in several goes, or twice.
+    be merged in any order, in several goes, or twice. While the changes are few, only the stored
+    rows' ids and origins are shuffled.
     """
     sourced = records.withColumnsRenamed({"file_id": "source_file_id", "line_no": "source_line_no"})
     newest = latest(sourced.where(f"{PATIENT_ID} IS NOT NULL"), [PATIENT_ID], _RECORD_VERSION)
     arriving, present = (", ".join(f"{side}.{name}" for name in _RECORD_VERSION) for side in ("new", "old"))
-    paired = stored.alias("old").join(newest.alias("new"), PATIENT_ID, "full")
-    action = "IF(nvl(old.merge_action, 'inserted') = 'inserted', 'inserted', 'updated')"
-    return derive(paired, is_newer=f"struct({arriving}) > struct({present})").selectExpr(
-        PATIENT_ID,
-        *(
-            f"IF(is_newer, {action if name == 'merge_action' else f'new.{name}'}, old.{name}) AS {name}"
-            for name in stored.columns
-            if name != PATIENT_ID
-        ),
-    )
+    origins = stored.select(PATIENT_ID, "merge_action", *_RECORD_VERSION)
+    newer = newest.alias("new").join(origins.alias("old"), PATIENT_ID, "left").where(f"({arriving}) > ({present})")
+    action = "IF(nvl(old.merge_action, 'inserted') = 'inserted', 'inserted', 'updated') AS merge_action"
+    changes = materialize(newer.selectExpr(*(f"new.{name}" for name in (*RECORD_COLUMNS, *_RECORD_VERSION)), action))
+    return Lookup(changes.select(PATIENT_ID), [PATIENT_ID]).attach(stored, "anti").unionByName(changes)
 
 
 def _cell(name: str) -> str:

@@ -1,14 +1,23 @@
-"""Joining a large table to one that is usually small, without taking its size on trust."""
+"""Joining rows to a table that describes their keys, without taking sizes or key shares on trust."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from pulsegate.operators.shaping import derive, summarize
+from pulsegate.policy import SEED
+from pulsegate.session import shuffle_width
+from pulsegate.sources.tables import small_table
+
 BROADCAST_LIMIT_SETTING = "spark.pulsegate.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _ROW_OVERHEAD = 64
 
+# A hot key is split into parts of about a quarter of a task, each of which this many sampled rows stand for.
+PARTS_PER_TASK = 4
+SAMPLES_PER_PART = 20
+
 
 def estimated_bytes(table: DataFrame) -> int:
     """A generous measure of a table's size in memory, taken on the executors."""
@@ -44,3 +53,22 @@ class Lookup:
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join rows, which may be a stream, to the table on its keys."""
         return rows.join(self._join_side, self.keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner-join rows to a large table with one row per key, splitting the keys that a sample shows to be hot.
+
+    Only the table rows of hot keys are repeated, once for each of their parts.
+    """
+    sample_size = SAMPLES_PER_PART * PARTS_PER_TASK * shuffle_width(rows.sparkSession)
+    sample = rows.select(key).sample(min(1.0, sample_size / max(1, rows.count())), SEED)
+    hot = summarize(sample, [key], _parts=f"count(*) DIV {SAMPLES_PER_PART}").where("_parts > 1")
+    # The sample's size bounds the number of hot keys. They are collected so that both sides see the same ones.
+    hot_keys = hot.collect()
+    if not hot_keys:
+        return rows.join(table, key)
+    parts = F.broadcast(small_table(rows.sparkSession, hot_keys, hot.schema.toDDL()))
+    lot = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    salted = rows.join(parts, key, "left").withColumn("_salt", F.pmod(lot, F.nvl("_parts", F.lit(1))))
+    repeated = derive(table.join(parts, key, "left"), _salt="explode(sequence(0L, nvl(_parts, 1) - 1))")
+    return salted.drop("_parts").join(repeated.drop("_parts"), [key, "_salt"]).drop("_salt")

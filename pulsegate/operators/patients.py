@@ -121,10 +121,10 @@ def with_quality_verdict(patients: DataFrame, countries: DataFrame) -> DataFrame
         **{name: f"{name} NOT IN (0, 1)" for name in BINARY_FEATURES},
         **_choice_rules(),
     }
-    failures = ", ".join(f"IF({rules[name]}, array({string(name)}), array())" for name in sorted(rules))
+    failures = array(f"IF({rules[name]}, {string(name)}, NULL)" for name in sorted(rules))
     judged = derive(
         with_geography(patients, countries),
-        failed_fields=f"concat({failures})",
+        failed_fields=f"array_compact({failures})",
         missing_inputs=total(f"int({name if name in TEXT_INPUTS else finite(name)} IS NULL)" for name in INPUTS),
     )
     return judged.selectExpr(

@@ -10,6 +10,7 @@ from pulsegate.functions.sql import double
 from pulsegate.operators import curves, metrics, sketches
 from pulsegate.operators.agreement import flag_agreement
 from pulsegate.operators.bootstrap import metric_intervals
+from pulsegate.operators.lookup import salted_join
 from pulsegate.operators.selection import choose_on_validation, rank_candidates
 from pulsegate.policy import FROZEN_THRESHOLD, PRECISION_FLOOR, REPORTED_FLOORS
 from pulsegate.session import concurrently
@@ -18,6 +19,8 @@ from pulsegate.sources.tables import read_patients, read_table
 
 BY_RUN = ["run_id"]
 
+_JOINED_COLUMNS = ["run_id", PATIENT_ID, "label", "score"]
+
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each run's full precision-recall curve, with every distinct score as a threshold."""
@@ -157,7 +160,8 @@ def rank_search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subgroup_performance(spark: SparkSession, data_dir: str, threshold: float = FROZEN_THRESHOLD) -> DataFrame:
     """Show for which sexes, diets and regions each run misses cases or breaks the precision floor."""
-    matched = _scores(spark, data_dir).join(read_patients(spark, data_dir).select(PATIENT_ID, *CATEGORIES), PATIENT_ID)
+    patients = read_patients(spark, data_dir).select(PATIENT_ID, *CATEGORIES)
+    matched = salted_join(_scores(spark, data_dir).select(_JOINED_COLUMNS), patients, PATIENT_ID)
     memberships = matched.unpivot(["run_id", "label", "score"], list(CATEGORIES), "field_name", "group_value")
     groups = ["run_id", "field_name", "group_value"]
     counts = metrics.decision_counts(memberships.dropna(subset="group_value"), groups, is_flagged("score", threshold))
@@ -170,8 +174,8 @@ def country_operating_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each run and country its own lowest threshold that keeps the precision floor."""
     groups = ["run_id", COUNTRY]
     homes = read_patients(spark, data_dir).select(PATIENT_ID, COUNTRY).where(f"{COUNTRY} IS NOT NULL")
-    scores = _scores(spark, data_dir)
-    curve = curves.threshold_curve(scores.join(homes, PATIENT_ID), groups, like=scores)
+    scores = _scores(spark, data_dir).select(_JOINED_COLUMNS)
+    curve = curves.threshold_curve(salted_join(scores, homes, PATIENT_ID), groups, like=scores)
     return metrics.operating_points(curve, groups, [PRECISION_FLOOR]).select(
         *groups, "row_count", "positives", "reachable", "threshold", "recall", "precision", "predicted_positive_rate"
     )

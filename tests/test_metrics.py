@@ -66,6 +66,16 @@ def test_a_pruned_curve_is_small_and_gives_the_same_operating_points(long_runs,
     assert_same_rows(*(metrics.operating_points(curve, BY_RUN, [0.3, 0.4]).toArrow() for curve in (pruned, full)))
 
 
+def test_pruning_finds_thresholds_inside_ranges_without_positives(spark, as_if_large):
+    dice = np.random.default_rng(5)
+    risks = dice.random(24_000)
+    labels = dice.random(len(risks)) < risks**6
+    short_runs = pd.DataFrame({"run_id": dice.integers(400, size=len(risks)), "label": labels * 1, "score": risks})
+    scores, floors = spark.createDataFrame(short_runs), [0.0, 0.3, 0.4, 1.0]
+    both = curves.floor_curve(scores, BY_RUN, floors), curves.threshold_curve(scores, BY_RUN)
+    assert_same_rows(*(metrics.operating_points(curve, BY_RUN, floors).toArrow() for curve in both))
+
+
 def test_estimates_keep_their_bounds_on_long_runs(long_runs):
     scores, full = long_runs
     exact = {row.run_id: row for row in metrics.metrics_report(full, BY_RUN).collect()}

@@ -5,7 +5,7 @@ from itertools import accumulate
 
 import pytest
 
-from pulsegate.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, collect_at_most
+from pulsegate.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, collect_at_most, salted_join
 from pulsegate.operators.ordering import Ordering, highest_first, order_statistics, range_borders, ranked
 from pulsegate.sources.tables import small_table
 
@@ -68,6 +68,17 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, limit, jo
     assert join in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(60_000).selectExpr("id AS row_no", "IF(id % 4 = 0, id, 7) AS id")
+    table = spark.range(50_000).selectExpr("id", "-id AS note")
+    joined = salted_join(rows, table, "id")
+    assert sorted(joined.collect()) == sorted(rows.join(table, "id").collect())
+    task_rows = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(count for _, count in task_rows) < 45_000 / 3
+
+
 def test_a_table_that_must_be_small_is_refused_rather_than_cut(spark):
     assert len(collect_at_most(spark.range(3), 3, "things")) == 3
     with pytest.raises(ValueError, match="over 3 things"):
