@@ -43,8 +43,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 1
     if options.output and "output_dir" not in job_arguments:
         result = Published(spark, options.output, options.job).replace(result)
-    if options.show:
-        result.show(options.show, truncate=40)
+    shown_rows = options.show if options.show is not None or options.output else 20
+    if shown_rows:
+        result.show(shown_rows, truncate=40)
     return 0
 
 
@@ -53,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("job", nargs="?", choices=JOBS, metavar="JOB")
     parser.add_argument("--data", help="the folder of the input tables, or of CSV exports")
     parser.add_argument("--output", help="the folder in which results are published")
-    parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
+    parser.add_argument("--show", type=int, metavar="ROWS", help="result rows to print; 20 unless --output is given")
     parser.add_argument("--threshold", type=float, help="a threshold in place of the frozen one")
     parser.add_argument("--floors", type=float, nargs="+", help="the precision floors to report")
     parser.add_argument("--every", metavar="INTERVAL", help="keep a stream running, such as every '1 minute'")

@@ -8,7 +8,7 @@ from pulsegate.operators.shaping import derive
 from pulsegate.operators.submissions import complete_records, lost_values, once_each, parse_payloads
 from pulsegate.sources.csv_exports import read_export_lines
 from pulsegate.sources.published import Published
-from pulsegate.sources.tables import read_patients, read_table
+from pulsegate.sources.tables import find_patients, read_patients, read_table, small_table
 
 
 def load_patient_exports(spark: SparkSession, data_dir: str | None = None, output_dir: str | None = None) -> DataFrame:
@@ -44,10 +44,16 @@ def infer_export_types(spark: SparkSession, data_dir: str | None = None) -> Data
 def merge_exports_into_patients(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the training table with each patient's newest exported record.
 
-    The stored copy, `merged_patients`, starts from the patient table; later runs merge into it.
+    The stored copy, `patients`, starts from the data folder's patient table if there is one, and later
+    runs merge into it. The output folder can then be given to the training jobs as their data folder.
     """
-    target = Published(spark, output_dir, "merged_patients")
-    stored = target.read() if target.versions() else exports.as_mergeable(read_patients(spark, data_dir))
+    target = Published(spark, output_dir, "patients")
+    if target.versions():
+        stored = target.read()
+    elif find_patients(spark, data_dir):
+        stored = exports.as_mergeable(read_patients(spark, data_dir))
+    else:
+        stored = exports.as_mergeable(small_table(spark, [], exports.RECORD_SCHEMA))
     records = exports.accepted_records(exports.judge_lines(read_export_lines(spark, data_dir)))
     merged = target.replace(exports.merge_records(stored, records))
     return merged.select(*exports.RECORD_COLUMNS, "merge_action", "source_file_id")

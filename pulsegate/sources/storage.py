@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a job writes to: the caller's, else a new one in shared storage."""
-    return str(output_dir) if output_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    return str(output_dir).rstrip("/") if output_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pulsegate.fields import INPUTS, LABEL, PATIENT_ID
+from pulsegate.sources.published import Published
+from pulsegate.sources.storage import exists
 
 # Times are UTC and carry no zone, so no result depends on the session's time zone.
 SCHEMAS = {
@@ -45,6 +47,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def find_patients(spark: SparkSession, data_dir: str) -> str | None:
+    """The path of a folder's patient table: the one that merging exports published there, else the plain one."""
+    refreshed, plain = Published(spark, data_dir, "patients").versions(), table_path(data_dir, "patients")
+    if refreshed:
+        return refreshed[-1]
+    return plain if exists(spark, plain) else None
+
+
 def read_patients(
     spark: SparkSession, data_dir: str, needed: Sequence[str] = (PATIENT_ID, *INPUTS, LABEL)
 ) -> DataFrame:
@@ -53,7 +63,10 @@ def read_patients(
     Its schema is taken from the files: numbers may be of any numeric type, and a declared schema
     would turn an absent column into nulls that get filled in unnoticed.
     """
-    patients = spark.read.parquet(table_path(data_dir, "patients"))
+    path = find_patients(spark, data_dir)
+    if path is None:
+        raise FileNotFoundError(f"{data_dir} has no patient table. merge_exports_into_patients makes one from CSV.")
+    patients = spark.read.parquet(path)
     require_columns(patients, needed)
     return patients
 

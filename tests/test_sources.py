@@ -41,6 +41,14 @@ def test_csv_files_are_loaded_by_their_own_headers_and_a_rerun_replaces_them(spa
     ]
 
 
+def test_one_csv_file_becomes_a_training_table(spark, tmp_path):
+    (tmp_path / "clinic.csv").write_text("Patient ID,Age,Heart Attack Risk\nA1,61,1\nA2,40,0\nA1,62,0\n")
+    with pytest.raises(FileNotFoundError, match="merge_exports_into_patients"):
+        read_patients(spark, tmp_path)
+    ingest.merge_exports_into_patients(spark, tmp_path / "clinic.csv", tmp_path)
+    assert sorted(read_patients(spark, tmp_path).select("patient_id", "age").collect()) == [("A1", 62), ("A2", 40)]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path, configure):
     (tmp_path / "export.txt").write_text("".join(f"line {no}\n" for no in range(1, 1001)))
     configure("spark.sql.files.maxPartitionBytes", "700")
@@ -135,7 +143,7 @@ def test_the_command_line_lists_runs_and_refuses(spark, awkward_tables, tmp_path
     assert main([]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(JOBS)
     folders = ["--data", awkward_tables, "--output", str(tmp_path)]
-    assert main(["precision_floor_table", *folders, "--floors", "0.5"], spark) == 0
+    assert main(["precision_floor_table", *folders, "--floors", "0.5", "--show", "1"], spark) == 0
     assert "precision_floor" in capsys.readouterr().out
     stored = Published(spark, tmp_path, "precision_floor_table").read()
     assert {row.precision_floor for row in stored.collect()} == {0.5}
