@@ -91,6 +91,11 @@ class Feature(NamedTuple):
     field: str
     detail: str | None = None
 
+    @property
+    def factors(self) -> list[str]:
+        """The fields whose values multiply to a feature that is not one-hot."""
+        return [self.field, self.detail] if self.block == "product" else [self.field]
+
     @property
     def name(self) -> str:
         """`age`, `age*bmi`, `sex=Male`, or plain `sex` for the null level."""
@@ -98,6 +103,9 @@ class Feature(NamedTuple):
         return self.field if self.detail is None else f"{self.field}{joiner}{self.detail}"
 
 
+Weighting = Mapping[Feature, float]
+
+
 def one_hot_blocks(levels: Levels, options: FeatureOptions) -> Levels:
     """The levels that get a position of their own under the given options."""
     return {
@@ -196,23 +204,24 @@ class FittedFeatures:
         """The levels that have a position in the feature vector."""
         return one_hot_blocks(self.levels, self.options)
 
-    @property
-    def product_pairs(self) -> list[tuple[int, int]]:
-        """For each product feature, the positions of its two factors among the numeric features."""
-        return list(combinations(range(len(self.spec.numeric)), 2)) if self.options.interactions else []
+    def in_full(self) -> "FittedFeatures":
+        """The layout with all that was learned and no products, from which every other one can be formed."""
+        has_index = self.country_risk is not None
+        options = replace(
+            self.options, drop_first_level=False, interactions=False, country_index=has_index, country_one_hot=True
+        )
+        return replace(self, options=options)
 
     def standardize(self, records: DataFrame) -> DataFrame:
         """Fill in the numeric and binary columns, and standardise the numeric ones."""
         return self._filled(self.spec.prepare(records), prefix="")
 
-    def encode(self, records: DataFrame, with_products: bool = True) -> DataFrame:
+    def encode(self, records: DataFrame) -> DataFrame:
         """Add the features in the compact form that the learners take.
 
         `amounts` holds all that are not one-hot, in layout order; `level_places` stands for the rest.
-        A learner that keeps the rows may form the products itself, from `product_pairs`.
         """
-        left_out = {"one_hot"} if with_products else {"one_hot", "product"}
-        amounts = array(_amount(feature) for feature in self.layout if feature.block not in left_out)
+        amounts = array(_amount(feature) for feature in self.layout if feature.block != "one_hot")
         return self._prepared(records).selectExpr(
             *map(quoted, records.columns), f"CAST({amounts} AS ARRAY<DOUBLE>) AS amounts", "level_places"
         )
@@ -226,14 +235,18 @@ class FittedFeatures:
         vector = f"CAST(concat({', '.join(parts)}) AS ARRAY<DOUBLE>) AS features"
         return self._prepared(records).selectExpr(*map(quoted, keep), vector)
 
-    def with_weighted_sum(self, records: DataFrame, weights: Sequence[float], name: str) -> DataFrame:
-        """Add the sum of each feature times its weight, without building the vector."""
-        weighted = list(zip(self.layout, weights, strict=True))
-        terms = [f"{double(weight)} * {_amount(feature)}" for feature, weight in weighted if feature.block != "one_hot"]
-        for field_no, field in enumerate(self.blocks):
-            own = [weight for feature, weight in weighted if (feature.block, feature.field) == ("one_hot", field)]
-            terms.append(f"{array(map(double, [0, *own]))}[level_places[{field_no}]]")
-        return self._prepared(records).selectExpr(*map(quoted, records.columns), f"{total(terms)} AS {quoted(name)}")
+    def with_weighted_sums(self, records: DataFrame, weightings: Sequence[Weighting], name: str) -> DataFrame:
+        """Add an array with one sum of features times weights per weighting, without building any vector."""
+        sums = array(map(self._weighted_sum, weightings))
+        return self._prepared(records).selectExpr(*map(quoted, records.columns), f"{sums} AS {quoted(name)}")
+
+    def _weighted_sum(self, weights: Weighting) -> str:
+        amounts = (feature for feature in weights if feature.block != "one_hot")
+        terms = [f"{double(weights[feature])} * {_amount(feature)}" for feature in amounts]
+        for field_no, (field, levels) in enumerate(self.blocks.items()):
+            by_place = [0.0, *(weights.get(Feature("one_hot", field, level), 0.0) for level in levels)]
+            terms.append(f"get({array(map(double, by_place))}, level_places[{field_no}])")
+        return total(terms)
 
     def _filled(self, records: DataFrame, prefix: str) -> DataFrame:
         # A loop over an array of constants keeps the generated code small, and the same for every fit.
@@ -275,4 +288,4 @@ def _in_order(learned: dict, names: Sequence[str]) -> dict:
 def _amount(feature: Feature) -> str:
     if feature.block == "index":
         return INDEX
-    return " * ".join(quoted(_READY + factor) for factor in (feature.field, feature.detail) if factor is not None)
+    return " * ".join(quoted(_READY + factor) for factor in feature.factors)

@@ -14,13 +14,16 @@ from pulsegate.sources.storage import materialize
 # The sketched median is off by at most 1 / accuracy in rank.
 MEDIAN_SKETCH_ACCURACY = 4000
 
+# Up to this many flags or categories form few enough combinations to be counted as one key.
+MAX_JOINT_COLUMNS = 8
 
-def value_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+
+def value_counts(rows: DataFrame, names: Sequence[str], weight: str = "1L") -> DataFrame:
     """How often (`weight`) each number (`key`, null if missing) occurs in each column (`group_no`).
 
     One scan serves all columns. Each has a row for its missing values, even in an empty table.
     """
-    values = rows.selectExpr(f"posexplode({array(finite(quoted(name)) for name in names)})", "1L")
+    values = rows.selectExpr(f"posexplode({array(finite(quoted(name)) for name in names)})", weight)
     columns = rows.sparkSession.range(0, len(names), numPartitions=1).selectExpr("int(id)", "double(NULL)", "0L")
     return summarize(values.union(columns).toDF("group_no", "key", "weight"), ["group_no", "key"], weight="sum(weight)")
 
@@ -79,7 +82,7 @@ def sketched_medians(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def modes(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column the most frequent number, ties going to the smallest."""
     counted = summarize(
-        value_counts(rows, names),
+        value_counts(_combinations(rows, names), names, "_rows"),
         ["group_no"],
         best="min(struct(-weight AS rarity, key)) FILTER (WHERE key IS NOT NULL)",
         missing_count="sum(IF(key IS NULL, weight, 0))",
@@ -95,10 +98,18 @@ def modes(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 def level_counts(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Every distinct text of every named column, null included, with its `patient_count`."""
     pairs = array(f"struct({string(name)} AS field_name, string({quoted(name)}) AS level_value)" for name in names)
-    return summarize(rows.selectExpr(f"inline({pairs})"), ["field_name", "level_value"], patient_count="count(*)")
+    levels = _combinations(rows, names).selectExpr(f"inline({pairs})", "_rows")
+    return summarize(levels, ["field_name", "level_value"], patient_count="sum(_rows)")
 
 
 def numbered_levels(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """The level counts with a `level_no` from 0, in code point order with null last."""
     numbered = ranked(level_counts(rows, names), ["field_name"], lowest_first("level_value", "''"), "place")
     return numbered.selectExpr("field_name", "int(place - 1) AS level_no", "level_value", "patient_count")
+
+
+def _combinations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The named columns with the `_rows` that each row stands for; one hash lookup per row instead of one per value."""
+    if len(names) > MAX_JOINT_COLUMNS:
+        return derive(rows, _rows="1L")
+    return summarize(rows, [quoted(name) for name in names], _rows="count(*)")
