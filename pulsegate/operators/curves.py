@@ -77,7 +77,7 @@ def floor_curve(
     under its lower end meets the floor, while its positives without its negatives would. Only those
     ranges, usually a few, are shuffled score by score. Areas under this curve are not exact.
     """
-    row_count = scores.count()
+    row_count = _checked_count(scores, groups)
     borders = range_borders(scores, "score", row_count)
     if row_count < MIN_ROWS_TO_PRUNE:
         return _accumulate(score_histogram(scores, groups), Ordering(groups, "score", borders, descending=True))
@@ -91,7 +91,8 @@ def floor_curve(
     may_hide = " OR ".join(f"proven < {floor} AND {possible} >= {floor}" for floor in map(double, floors))
     judged = materialize(derive(bounded, is_open=may_hide))
     settled = judged.where("NOT is_open").selectExpr(*map(quoted, groups), "threshold AS score", *TIED_COUNTS)
-    in_question = Lookup(judged.where("is_open").select(cell), cell).attach(placed, "semi")
+    # A semi join would be pushed under the range search, whose every step would double its condition.
+    in_question = Lookup(judged.where("is_open").select(cell), cell).attach(placed, "inner")
     histogram = score_histogram(in_question, groups).union(settled)
     return _accumulate(histogram, Ordering(groups, "score", borders, descending=True))
 
@@ -202,8 +203,18 @@ def sweep_points(scores: DataFrame, groups: Sequence[str], steps: int = 100) ->
     return points.drop("row_count", "positives")
 
 
+def _checked_count(scores: DataFrame, groups: Sequence[str]) -> int:
+    """The number of rows. Raises `ValueError` if a group column that they have holds a null."""
+    names = [name for name in groups if name in scores.columns]
+    row_count, *filled = scores.selectExpr("count(*)", *(f"count({quoted(name)})" for name in names)).first()
+    with_nulls = [name for name, count in zip(names, filled, strict=True) if count < row_count]
+    if with_nulls:
+        raise ValueError(f"Scores cannot be grouped by null; fill in or drop the nulls of {', '.join(with_nulls)}.")
+    return row_count
+
+
 def _highest_score_first(scores: DataFrame, groups: Sequence[str]) -> Ordering:
-    return Ordering(groups, "score", range_borders(scores, "score"), descending=True)
+    return Ordering(groups, "score", range_borders(scores, "score", _checked_count(scores, groups)), descending=True)
 
 
 def _accumulate(histogram: DataFrame, ordering: Ordering) -> DataFrame:

@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegate.functions.sql import array, array_constant, quoted
+from pulsegate.functions.sql import array, quoted
 from pulsegate.operators.shaping import derive, summarize
 from pulsegate.policy import SEED
 from pulsegate.session import shuffle_width
 from pulsegate.sources.storage import materialize
+from pulsegate.sources.tables import small_table
 
 MIN_ROWS_PER_RANGE = 2048
 RANGES_PER_PARTITION = 8
@@ -64,8 +65,9 @@ def with_search_position(rows: DataFrame, name: str, key: str, values: Column, m
 def with_range_no(rows: DataFrame, name: str, key: str, borders: Sequence) -> DataFrame:
     """Add the number of the range that a row's key falls in; a border belongs to the range above it."""
     plain = [border.asDict() if isinstance(border, Row) else border for border in borders]
-    constants = array_constant(plain, rows.schema[key].dataType.simpleString())
-    return with_search_position(rows, name, key, constants, len(borders))
+    table = small_table(rows.sparkSession, [(plain,)], f"borders ARRAY<{rows.schema[key].dataType.simpleString()}>")
+    # As a literal, a large cluster's many borders would be copied into every step of the plan.
+    return with_search_position(rows, name, key, table.scalar(), len(borders))
 
 
 @dataclass(frozen=True)

@@ -72,7 +72,8 @@ def lost_values(records: DataFrame) -> DataFrame:
     fields = derive(records, field_name=f"explode({failed})")
     sent = JsonValue("payload", "field_name", "members[field_name]")
     lost = derive(fields.where(f"{sent.text} IS NOT NULL"), json_type=sent.type_name())
-    return once_each(lost, "field_name", "json_type", f"IF(json_type = 'string', {sent.text}, NULL) AS raw_text")
+    raw_text = f"IF(json_type = 'string', {sent.text}, NULL) AS raw_text"
+    return lost.selectExpr("submission_id", "field_name", "json_type", raw_text).distinct()
 
 
 def with_field_states(records: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsegate.fields import INPUTS, PATIENT_ID
-from pulsegate.operators import serving
+from pulsegate.operators import auditing, serving
 from pulsegate.operators.registry import ModelRegistry, current_model_id
 from pulsegate.operators.relocation import relocation_effects
 from pulsegate.operators.scoring import PARTIAL_SUMS
@@ -45,20 +45,20 @@ def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all labelled patients with every loadable model, to see whether each still keeps its floor."""
-    return serving.backtest(read_patients(spark, data_dir), ModelRegistry.read(spark, data_dir).scorer())
+    return auditing.backtest(read_patients(spark, data_dir), ModelRegistry.read(spark, data_dir).scorer())
 
 
 def served_precision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per model and month, against the outcomes found later, whether the promised precision held."""
     scorer = ModelRegistry.read(spark, data_dir).scorer()
     screened = serving.screen_submissions(read_table(spark, data_dir, "submissions"), scorer)
-    return serving.monthly_precision(screened, read_table(spark, data_dir, "outcomes"))
+    return auditing.monthly_precision(screened, read_table(spark, data_dir, "outcomes"))
 
 
 def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the past submissions that would change risk band if the current model had scored them."""
     scorer = ModelRegistry.read(spark, data_dir).scorer()
-    return serving.band_moves(read_table(spark, data_dir, "submissions"), scorer, current_model_id(scorer))
+    return auditing.band_moves(read_table(spark, data_dir, "submissions"), scorer, current_model_id(scorer))
 
 
 def country_shift_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def country_shift_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_input_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each model fills in a feature, and how far served values lie from its training data."""
-    return serving.input_skew(read_table(spark, data_dir, "submissions"), ModelRegistry.read(spark, data_dir))
+    return auditing.input_skew(read_table(spark, data_dir, "submissions"), ModelRegistry.read(spark, data_dir))
 
 
 def _unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:

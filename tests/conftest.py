@@ -3,10 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from pulsegate.operators import curves, ordering
-from pulsegate.operators.lookup import BROADCAST_LIMIT_SETTING
 from pulsegate.session import build_session
 from tests import made_up
+from tests.running import large_table_paths
 
 
 @pytest.fixture(scope="session")
@@ -65,11 +64,7 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Take the paths meant for large tables: many ranges, pruned curves, and no broadcast lookups."""
-    monkeypatch.setattr(ordering, "MIN_ROWS_PER_RANGE", 2)
-    monkeypatch.setattr(ordering, "SAMPLES_PER_RANGE", 2)
-    monkeypatch.setattr(ordering, "RANGES_PER_PARTITION", 2)
-    monkeypatch.setattr(ordering, "MAX_ROWS_TO_SORT", 0)
-    monkeypatch.setattr(curves, "MIN_ROWS_TO_PRUNE", 0)
-    configure(BROADCAST_LIMIT_SETTING, "0")
+def as_if_large(spark):
+    """Take the paths meant for large tables in one test."""
+    with large_table_paths(spark):
+        yield

@@ -1,26 +1,43 @@
 """Every job with an exact result against its SQL."""
 
+from functools import partial
+
 import pytest
 
 from pulsegate.jobs import JOBS
 from tests.comparing import SQL, assert_same_rows, run_sql
+from tests.running import large_table_paths, run_side_by_side
+
+UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark, sample_tables, request):
+    return run_side_by_side(request, partial(rows_and_plan, spark, sample_tables))
 
-ROW_BY_ROW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_tables, request):
+    with large_table_paths(spark):
+        return run_side_by_side(request, partial(rows_and_plan, spark, awkward_tables))
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, sample_tables, name):
-    check(spark, sample_tables, name)
+def test_on_the_sample_tables(sample_results, sample_tables, name):
+    check(*sample_results[name].result(), run_sql(sample_tables, SQL[name]))
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_awkward_rows_along_the_large_table_paths(spark, awkward_tables, as_if_large, name):
-    check(spark, awkward_tables, name)
+def test_on_awkward_rows_along_the_large_table_paths(awkward_results, awkward_tables, name):
+    check(*awkward_results[name].result(), run_sql(awkward_tables, SQL[name]))
+
+
+def rows_and_plan(spark, data_dir, name):
+    result = JOBS[name](spark, data_dir)
+    return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
 
-def check(spark, data_dir, name):
-    result, expected = JOBS[name](spark, data_dir), run_sql(data_dir, SQL[name])
+def check(rows, plan, expected):
     assert expected.num_rows > 0
-    assert_same_rows(result.toArrow(), expected)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in ROW_BY_ROW_OPERATORS if operator in plan]
+    assert_same_rows(rows, expected)
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]

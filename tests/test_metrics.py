@@ -46,6 +46,19 @@ def test_exact_metrics_equal_their_definitions(spark, as_if_large):
         assert row.recall_at_precision_40 == pytest.approx(brute_force.recall_at_floor(own.label, own.score, 0.4))
 
 
+def test_null_groups_are_refused_rather_than_lost(spark):
+    scores = small_table(spark, [(1, 1, 0.5), (None, 0, 0.5)], "run_id INT, label INT, score DOUBLE")
+    with pytest.raises(ValueError, match="nulls of run_id"):
+        curves.threshold_curve(scores, BY_RUN)
+
+
+def test_plans_stay_small_with_the_ranges_of_a_large_cluster(spark, sample_tables, as_if_large, monkeypatch):
+    monkeypatch.setattr("pulsegate.operators.ordering.RANGES_PER_PARTITION", 2000)
+    points = evaluation.precision_floor_table(spark, sample_tables)
+    assert_same_rows(points.toArrow(), run_sql(sample_tables, SQL["precision_floor_table"]))
+    assert len(points._jdf.queryExecution().executedPlan().toString()) < 200_000
+
+
 def test_floors_with_the_same_name_are_refused(spark, tiny_tables):
     with pytest.raises(ValueError, match="collide"):
         evaluation.summarize_runs(spark, tiny_tables, floors=[0.401, 0.404])

@@ -1,6 +1,8 @@
 """Streams reach the batch result whatever the arrival order, the batch borders and the stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,8 +11,10 @@ import pytest
 from pulsegate.jobs import JOBS
 from pulsegate.streaming.exports import read_loaded_records, read_quarantine, stream_load_exports
 from pulsegate.streaming.runner import Pace
+from pulsegate.streaming.runs import stream_run_log_state
 from tests import made_up
 from tests.comparing import assert_matches_sql
+from tests.running import run_side_by_side
 
 STREAMED_TABLES = ("export_lines", "submissions", "outcomes", "run_scores", "run_log")
 STREAM_JOBS = [name for name, job in JOBS.items() if ".streaming." in job.__module__]
@@ -39,16 +43,29 @@ def forget_last_commit(output_dir: Path) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+@pytest.fixture(scope="module")
+def interrupted_runs(spark, request, tmp_path_factory):
+    """Each job's result and output folder after three batches, of which the first had to be repeated."""
+    root = tmp_path_factory.mktemp("streams")
+
+    def run(name):
+        arrivals, output_dir = Arrivals(root / f"{name}_in"), root / f"{name}_out"
+        arrivals.deliver(0)
+        JOBS[name](spark, arrivals.data_dir, output_dir)
+        forget_last_commit(output_dir)
+        arrivals.deliver(1)
+        arrivals.deliver(2)
+        return JOBS[name](spark, arrivals.data_dir, output_dir, Pace(files_per_batch=1)), output_dir
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("pulsegate.streaming.runs.MAX_CHANGE_SETS", 1)
+        return run_side_by_side(request, run)
+
+
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, awkward_tables, tmp_path, monkeypatch, name):
-    monkeypatch.setattr("pulsegate.streaming.runs.MAX_CHANGE_SETS", 1)
-    arrivals, output_dir = Arrivals(tmp_path / "in"), tmp_path / "out"
-    arrivals.deliver(0)
-    JOBS[name](spark, arrivals.data_dir, output_dir)
-    forget_last_commit(output_dir)
-    arrivals.deliver(1)
-    arrivals.deliver(2)
-    assert_matches_sql(JOBS[name](spark, arrivals.data_dir, output_dir, Pace(files_per_batch=1)), awkward_tables, name)
+def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, awkward_tables, interrupted_runs, name):
+    result, output_dir = interrupted_runs[name].result()
+    assert_matches_sql(result, awkward_tables, name)
     if name == "stream_load_exports":
         assert_matches_sql(read_loaded_records(spark, output_dir), awkward_tables, "load_patient_exports")
         refused = read_quarantine(spark, output_dir).drop("file_path")
@@ -62,6 +79,22 @@ def test_a_stream_without_arrivals_gives_an_empty_table(spark, tmp_path, name):
     assert JOBS[name](spark, Arrivals(tmp_path / "in").data_dir, tmp_path / "out").isEmpty()
 
 
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, awkward_tables, tmp_path):
+    arrivals = Arrivals(tmp_path / "in")
+    for third in range(3):
+        arrivals.deliver(third)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_run_log_state, spark, arrivals.data_dir, tmp_path / "out", Pace(2, "1 second"))
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        was_running = not job.done()
+        query.stop()
+    assert was_running
+    assert_matches_sql(job.result(), awkward_tables, "stream_run_log_state")
+
+
 def test_csv_files_are_loaded_as_they_arrive(spark, tmp_path):
     source, output_dir = tmp_path / "in", tmp_path / "out"
     source.mkdir()
