@@ -21,7 +21,7 @@ LABEL_COUNTS = {"tied_rows": "count(*)", "tied_positives": "count_if(label = 1)"
 TIED_COUNTS = tuple(LABEL_COUNTS)
 
 # Below this many scores, shuffling them all is quicker than finding out which of them matter.
-MIN_ROWS_TO_PRUNE = 1_000_000
+MIN_ROWS_TO_PRUNE = 4_000_000
 
 _CURVE_NAMES = {
     "score": "threshold",
@@ -91,8 +91,7 @@ def floor_curve(
     may_hide = " OR ".join(f"proven < {floor} AND {possible} >= {floor}" for floor in map(double, floors))
     judged = materialize(derive(bounded, is_open=may_hide))
     settled = judged.where("NOT is_open").selectExpr(*map(quoted, groups), "threshold AS score", *TIED_COUNTS)
-    # A semi join would be pushed under the range search, whose every step would double its condition.
-    in_question = Lookup(judged.where("is_open").select(cell), cell).attach(placed, "inner")
+    in_question = Lookup(judged.where("is_open").select(cell), cell).attach(placed, "semi")
     histogram = score_histogram(in_question, groups).union(settled)
     return _accumulate(histogram, Ordering(groups, "score", borders, descending=True))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegate.functions.sql import array, quoted
-from pulsegate.operators.shaping import derive, summarize
+from pulsegate.operators.shaping import derive, derive_once, summarize
 from pulsegate.policy import SEED
 from pulsegate.session import shuffle_width
 from pulsegate.sources.storage import materialize
@@ -55,11 +55,12 @@ def hash_borders(spark: SparkSession) -> list[int]:
 
 def with_search_position(rows: DataFrame, name: str, key: str, values: Column, max_values: int) -> DataFrame:
     """Add how many of the ascending `values` are at or below the key, by a binary search in generated code."""
-    rows = rows.withColumns({name: F.lit(0), "_values": values})
+    rows = rows.withColumns({"_passed": F.lit(0), "_values": values})
     for bit in reversed(range(max_values.bit_length())):
         stride = 1 << bit
-        rows = derive(rows, {name: f"{name} | IF(get(_values, {name} | {stride - 1}) <= {key}, {stride}, 0)"})
-    return rows.drop("_values")
+        rows = derive(rows, _passed=f"_passed | IF(get(_values, _passed | {stride - 1}) <= {key}, {stride}, 0)")
+    # Traced back from a join or filter, the steps would unfold into an expression that doubles with each.
+    return derive_once(rows.drop("_values"), name, "_passed").drop("_passed")
 
 
 def with_range_no(rows: DataFrame, name: str, key: str, borders: Sequence) -> DataFrame:
