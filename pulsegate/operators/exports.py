@@ -14,7 +14,6 @@ from pulsegate.operators.lookup import Lookup
 from pulsegate.operators.shaping import derive, derive_alike, derive_once, latest, spread, summarize
 from pulsegate.sources.storage import materialize
 
-_ORIGIN = ("file_id", "file_path", "line_no", "received_at")
 _TEXT_COLUMNS = (PATIENT_ID, *TEXT_INPUTS)
 _RECORD_VERSION = ("received_at", "source_file_id", "source_line_no")
 
@@ -25,6 +24,11 @@ RECORD_SCHEMA = ", ".join(
 FILE_STATUS = "coalesce(status, 'no_header')"
 
 
+def file_columns(lines: DataFrame) -> list[str]:
+    """The columns that name a line's file: its id and, for lines read from CSV files, its path."""
+    return [name for name in ("file_id", "file_path") if name in lines.columns]
+
+
 def parse_headers(lines: DataFrame) -> DataFrame:
     """One row per file that has a first line: its normalised `column_names` and their `status`."""
     headers = lines.where("line_no = 1").selectExpr("file_id", f"{header_names('line_text')} AS column_names")
@@ -38,10 +42,10 @@ def parse_headers(lines: DataFrame) -> DataFrame:
 
 def header_report(lines: DataFrame) -> DataFrame:
     """Per file: whether its header can be loaded, which inputs it lacks and which columns it adds."""
-    files = summarize(lines, ["file_id"], data_lines="count_if(line_no > 1)")
+    files = summarize(lines, file_columns(lines), data_lines="count_if(line_no > 1)")
     described = derive(files.join(parse_headers(lines), "file_id", "left"), column_names="nvl(column_names, array())")
     return described.selectExpr(
-        "file_id",
+        *file_columns(lines),
         f"{FILE_STATUS} AS status",
         "column_names",
         f"sort_array(array_except(array({strings(INPUTS)}), column_names)) AS missing_inputs",
@@ -81,7 +85,9 @@ def routed_lines(judged: DataFrame) -> DataFrame:
     for names, rule in ((_TEXT_COLUMNS, text_cell), ((*NUMERIC_INPUTS, *BINARY_FEATURES), number_from_text)):
         typed = derive_alike(typed, {name: _cell(name) for name in names}, rule)
     return typed.selectExpr(
-        *(name for name in _ORIGIN if name in judged.columns),
+        *file_columns(judged),
+        "line_no",
+        "received_at",
         PATIENT_ID,
         *INPUTS,
         f"IF(reason IS NULL, int({LABEL}), NULL) AS {LABEL}",
@@ -92,11 +98,12 @@ def routed_lines(judged: DataFrame) -> DataFrame:
 
 def column_types(judged: DataFrame) -> DataFrame:
     """Count the kinds of cells in each column of each file's accepted lines, and name the type they fit."""
-    cells = judged.where("reason IS NULL").selectExpr("file_id", "column_names", "posexplode(cells) AS (place, cell)")
-    kinds = cells.selectExpr("file_id", "column_names[place] AS column_name", f"{cell_kind('cell')} AS kind")
+    file = file_columns(judged)
+    cells = judged.where("reason IS NULL").selectExpr(*file, "column_names", "posexplode(cells) AS (place, cell)")
+    kinds = cells.selectExpr(*file, "column_names[place] AS column_name", f"{cell_kind('cell')} AS kind")
     counts = {f"{kind}_cells": f"count_if(kind = {string(kind)})" for kind in CELL_KINDS}
-    return summarize(kinds, ["file_id", "column_name"], **counts).selectExpr(
-        "file_id",
+    return summarize(kinds, [*file, "column_name"], **counts).selectExpr(
+        *file,
         "column_name",
         """CASE WHEN text_cells > 0 THEN 'string' WHEN null_cells + decimal_cells = 0 THEN 'bigint'
         ELSE 'double' END AS inferred_type""",

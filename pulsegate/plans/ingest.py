@@ -27,7 +27,7 @@ def load_patient_exports(spark: SparkSession, data_dir: str | None = None, outpu
 def rejected_export_lines(spark: SparkSession, data_dir: str | None = None, output_dir: str | None = None) -> DataFrame:
     """List the export lines that loading refuses, with reasons, and publish them as `export_quarantine`."""
     refused = exports.judge_lines(read_export_lines(spark, data_dir)).where("reason IS NOT NULL")
-    columns = [name for name in ("file_id", "file_path", "line_no", "reason", "line_text") if name in refused.columns]
+    columns = [*exports.file_columns(refused), "line_no", "reason", "line_text"]
     return Published(spark, output_dir, "export_quarantine").replace(refused.select(columns))
 
 

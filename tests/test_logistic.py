@@ -1,5 +1,7 @@
 """The logistic regression against a minimiser that sees all rows at once."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -48,7 +50,7 @@ def test_weights_minimise_the_objective_and_score_after_loading(spark, request,
     assert ids.map(served).to_numpy() == pytest.approx(brute_force.logistic_scores(weights, vectors), abs=1e-12)
 
 
-def test_wide_models_are_fitted_by_lbfgs_and_one_class_is_refused(spark, awkward_tables, monkeypatch):
+def test_wide_models_are_fitted_by_lbfgs_and_unfit_requests_are_refused(spark, awkward_tables, monkeypatch):
     monkeypatch.setattr(logistic, "MAX_NEWTON_FEATURES", 10)
     patients = labelled(read_patients(spark, awkward_tables))
     features = FittedFeatures.fit(patients, LAYOUTS["linear_country_both"])
@@ -62,6 +64,9 @@ def test_wide_models_are_fitted_by_lbfgs_and_one_class_is_refused(spark, awkward
     assert reached == pytest.approx(least, rel=1e-5)
     with pytest.raises(ValueError, match="both classes"):
         logistic.train_logistic(patients.where("heart_attack_risk = 1"), features)
+    strangers = [logistic.LogisticSettings(features), logistic.LogisticSettings(replace(features, modes={}))]
+    with pytest.raises(ValueError, match="not learned together"):
+        logistic.train_logistics(patients, strangers)
 
 
 def test_held_out_results_are_those_of_models_that_never_saw_the_fold(spark, tiny_tables):

@@ -1,6 +1,7 @@
 """CSV sources, published outputs, refusals and the command line. The CSV files are made up for the tests."""
 
 import gzip
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -49,6 +50,27 @@ def test_one_csv_file_becomes_a_training_table(spark, tmp_path):
     assert sorted(read_patients(spark, tmp_path).select("patient_id", "age").collect()) == [("A1", 62), ("A2", 40)]
 
 
+def test_reports_on_csv_files_name_the_file(spark, tmp_path):
+    (tmp_path / "clinic.csv").write_text("Heart Attack Risk\n1\n")
+    for report in (ingest.check_export_headers, ingest.infer_export_types):
+        assert [Path(row.file_path).name for row in report(spark, tmp_path).collect()] == ["clinic.csv"]
+
+
+@pytest.mark.parametrize(
+    ("name", "read_columns", "pushed_filter"),
+    [
+        ("frozen_threshold_report", "run_id:bigint,split_name:string,label:int,score:double", "EqualTo(split_name,"),
+        ("threshold_sweep", "run_id:bigint,label:int,score:double", "In(label, [0,1])"),
+        ("stratified_split", "patient_id:string,heart_attack_risk:int", "In(heart_attack_risk, [0,1])"),
+    ],
+)
+def test_scans_read_only_what_they_need(spark, tiny_tables, capsys, name, read_columns, pushed_filter):
+    JOBS[name](spark, tiny_tables).explain("formatted")
+    plan = capsys.readouterr().out
+    assert set(re.findall("ReadSchema: struct<(.*)>", plan)) == {read_columns}
+    assert pushed_filter in plan
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path, configure):
     (tmp_path / "export.txt").write_text("".join(f"line {no}\n" for no in range(1, 1001)))
     configure("spark.sql.files.maxPartitionBytes", "700")
