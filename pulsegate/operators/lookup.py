@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegate.operators.shaping import derive, summarize
@@ -24,10 +24,14 @@ def estimated_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD})").first()[0] or 0
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that every executor may be asked to hold for one table."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_in_memory(table: DataFrame) -> bool:
     """Whether a table is small enough to be held whole by every executor."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return estimated_bytes(table) <= int(limit)
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
