@@ -28,28 +28,35 @@ class FactorizationMachine:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, penalties: np.ndarray) -> Self:
-        """Minimise the summed log loss plus each feature's penalty times |weight| + |vector|² / 2.
+    def fit(
+        cls,
+        features: np.ndarray,
+        bounds: np.ndarray,
+        labels: np.ndarray,
+        weight_penalties: np.ndarray,
+        factor_penalties: np.ndarray,
+    ) -> Self:
+        """Minimise the summed log loss plus each feature's penalties on its |weight| and its |vector|² / 2.
 
         Row n has the features numbered `features[bounds[n]:bounds[n + 1]]`. The penalties drive the
         parameters of most features to nothing, which keeps a long text from adding up noise.
         """
-        random, sizes = np.random.default_rng(SEED), np.diff(bounds)
+        random, sizes, width = np.random.default_rng(SEED), np.diff(bounds), len(weight_penalties)
         bias = _Parameters(np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)]), WEIGHT_STEP)
-        weights = _Parameters(np.zeros(len(penalties)), WEIGHT_STEP)
-        factors = _Parameters(random.normal(0, INITIAL_SPREAD, (RANK, len(penalties))), FACTOR_STEP)
-        for step in range(STEPS if len(penalties) else 0):
+        weights = _Parameters(np.zeros(width), WEIGHT_STEP)
+        factors = _Parameters(random.normal(0, INITIAL_SPREAD, (RANK, width)), FACTOR_STEP)
+        for step in range(STEPS if width else 0):
             batch = random.permutation(len(labels))[:BATCH_ROWS]
             present, rows = features[ranges(bounds[batch], sizes[batch])], owners_of(bounds_of(sizes[batch]))
             machine = cls(bias.values[0], weights.values, factors.values)
             log_odds, sums = machine._forward(rows, present, len(batch))
             errors = (sigmoid(log_odds) - labels[batch]) * len(labels) / len(batch)
-            by_feature, *by_factor = (np.bincount(present, part[rows], len(penalties)) for part in (errors, *sums * errors))
+            by_feature, *by_factor = (np.bincount(present, part[rows], width) for part in (errors, *sums * errors))
             pace = 1 - step / STEPS
             bias.descend(errors.sum(), pace)
-            shrinkage = weights.descend(by_feature, pace) * penalties
+            shrinkage = weights.descend(by_feature, pace) * weight_penalties
             weights.values -= np.clip(weights.values, -shrinkage, shrinkage)
-            shrinkage = factors.descend(by_factor - factors.values * by_feature, pace) * penalties
+            shrinkage = factors.descend(by_factor - factors.values * by_feature, pace) * factor_penalties
             factors.values /= 1 + shrinkage
         return cls(float(bias.values[0]), weights.values, factors.values)
 

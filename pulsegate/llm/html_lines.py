@@ -12,11 +12,14 @@ from typing import NamedTuple
 # Element names by the part they play in a page.
 UNRENDERED = "script|style|title|textarea|noscript|template|iframe|noframes|noembed"
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-PARAGRAPHS = frozenset(
-    "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr legend li ol p pre "
-    "summary table tbody tfoot th thead tr ul".split()
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset(
+    "address blockquote caption dd details dl dt figcaption figure hgroup hr legend li ol p pre summary table tbody "
+    "tfoot th thead tr ul".split()
+)
+CONTAINERS = frozenset(
+    "article aside body center dialog div fieldset footer form header main menu nav section td".split()
 )
-CONTAINERS = frozenset("article aside body center dialog div fieldset footer form header main menu nav section td".split())
 FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
 
 # Words in a class, id or role that mark an element as no part of the article.
@@ -44,29 +47,32 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _OVERLONG_REFERENCE = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
 
 
+class Scope(NamedTuple):
+    """An open element and what holds for the text within it. Elements are numbered from 1."""
+
+    tag: str = ""
+    # The innermost container: its number, its depth, and a hash of the tags and names on the way to it.
+    container: int = 0
+    depth: int = 0
+    make: int = 0
+    is_named: bool = False
+    # The number of the outermost article element, or 0.
+    article: int = 0
+    # Whether an article or main element declares this as content, and whether that element itself lies in
+    # furniture, such as a form around the whole page.
+    is_declared: bool = False
+    is_enclosed: bool = False
+    is_furniture: bool = False
+
+
 class Line(NamedTuple):
-    """One block of a page's text."""
+    """One block of a page's text. Its `distance` counts the containers left and entered since the line before."""
 
     text: str
     link_chars: int
-    # Containers left and entered since the line before; 0 between containers of the same make.
     distance: int
     is_headline: bool
-    # 2 within an article element, 1 within the page's main element, otherwise 0.
-    declared: int
-    # Whether that element itself lies in furniture, such as a form around the whole page.
-    is_enclosed: bool
-
-
-class _Scope(NamedTuple):
-    """An open element and what holds for the text within it."""
-
-    tag: str = ""
-    depth: int = 0
-    make: int = 0
-    declared: int = 0
-    is_furniture: bool = False
-    is_enclosed: bool = False
+    scope: Scope
 
 
 def strip_markup(page: str) -> list[Line]:
@@ -89,11 +95,11 @@ def strip_markup(page: str) -> list[Line]:
 class _LineReader:
     def __init__(self):
         self.lines: list[Line] = []
-        self.scopes, self.open_tags = [_Scope()], Counter()
+        self.scopes, self.open_tags = [Scope()], Counter()
         self.parts: list[str] = []
         self.link_chars, self.in_link, self.after_break = 0, False, False
-        self.line_scope = self.last_scope = _Scope()
-        self.shallowest = 0
+        self.line_scope = self.last_scope = Scope()
+        self.shallowest = self.elements = 0
 
     def add_text(self, text: str) -> None:
         scope = self.scopes[-1]
@@ -118,7 +124,8 @@ class _LineReader:
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
         if tag not in VOID and not (attributes.endswith("/") and tag not in CONTAINERS):
-            self.scopes.append(_enter(self.scopes[-1], tag, attributes))
+            self.elements += 1
+            self.scopes.append(_enter(self.scopes[-1], self.elements, tag, attributes))
             self.open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -133,46 +140,42 @@ class _LineReader:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            scope, last = self.line_scope, self.last_scope
-            distance = 0 if scope.make == last.make else scope.depth + last.depth - 2 * self.shallowest
-            is_headline = self.open_tags["h1"] > 0
-            self.lines.append(Line(text, self.link_chars, distance, is_headline, scope.declared, scope.is_enclosed))
-            self.last_scope, self.shallowest = scope, scope.depth
+            distance = self.line_scope.depth + self.last_scope.depth - 2 * self.shallowest
+            self.lines.append(Line(text, self.link_chars, distance, self.open_tags["h1"] > 0, self.line_scope))
+            self.last_scope, self.shallowest = self.line_scope, self.line_scope.depth
         self.parts, self.link_chars = [], 0
 
 
-def _enter(outer: _Scope, tag: str, attributes: str) -> _Scope:
-    classes, declared, is_furniture, is_header = _describe(tag, attributes)
-    # An article's own header holds its headline.
-    is_furniture |= is_header and not outer.declared
-    starts_afresh = declared > 0 and outer.is_furniture and not is_furniture
-    depth, make = outer.depth, outer.make
+def _enter(outer: Scope, number: int, tag: str, attributes: str) -> Scope:
+    name, role = _describe(tag, attributes)
+    changes = {}
     if tag in CONTAINERS:
-        depth, make = depth + 1, hash((make, tag, classes))
-    return _Scope(
-        tag,
-        depth,
-        make,
-        max(declared, outer.declared),
-        (is_furniture or outer.is_furniture) and not starts_afresh,
-        outer.is_enclosed or starts_afresh,
-    )
-
-
-@lru_cache(maxsize=1024)
-def _describe(tag: str, attributes: str) -> tuple[str, int, bool, bool]:
-    """An element's classes, its `Line.declared`, and whether it is furniture or a header."""
+        make, is_named = hash((outer.make, tag, name)), bool(name) or tag == "section"
+        changes = {"container": number, "depth": outer.depth + 1, "make": make, "is_named": is_named}
+    if role in ("article", "main"):
+        article = (not outer.is_furniture and outer.article) or number * (role == "article")
+        is_enclosed = outer.is_enclosed or outer.is_furniture
+        changes |= {"article": article, "is_declared": True, "is_enclosed": is_enclosed, "is_furniture": False}
+    # A header within the content holds the headline.
+    elif role == "furniture" or (role == "header" and not outer.is_declared):
+        changes["is_furniture"] = True
+    return outer._replace(tag=tag, **changes)
+
+
+@lru_cache(maxsize=256)
+def _describe(tag: str, attributes: str) -> tuple[str, str | None]:
+    """An element's name without any running number, and its role: main, furniture, header, article or none."""
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    classes, role = values.get("class", ""), values.get("role", "")
+    # A heading's id usually repeats its words.
+    own_id = "" if tag in HEADINGS else values.get("id", "").rstrip("0123456789")
+    name, role = f"{values.get('class', '')} {own_id}".strip(), values.get("role", "")
+    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", f"{name} {role}"))}
     if tag in ("html", "head", "body"):
-        return "", 0, False, False
+        return name, None
     if "main" in (tag, role):
-        return classes, 1, False, False
-    # A heading's id usually repeats its words.
-    names = f"{classes} {role} {'' if re.fullmatch('h[1-6]', tag) else values.get('id', '')}"
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names))}
-    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    is_furniture = tag in FURNITURE or is_hidden or not words.isdisjoint(FURNITURE_WORDS)
-    is_header = (tag == "header" or not words.isdisjoint(HEADER_WORDS)) and words.isdisjoint(ARTICLE_WORDS)
-    is_article = "article" in (tag, role) or values.get("itemprop") == "articleBody"
-    return f"{classes}#{values.get('id', '').rstrip('0123456789')}", 2 * is_article, is_furniture, is_header
+        return name, "main"
+    if tag in FURNITURE or words & FURNITURE_WORDS or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+        return name, "furniture"
+    if (tag == "header" or words & HEADER_WORDS) and not words & ARTICLE_WORDS:
+        return name, "header"
+    return name, "article" if "article" in (tag, role) or values.get("itemprop") == "articleBody" else None

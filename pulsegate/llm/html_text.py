@@ -5,8 +5,9 @@ to another. Summed over a sliding window, their lengths surge where an article s
 nothing where it ends. The text between those points is kept.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -64,44 +65,49 @@ def main_text(page: str) -> str:
 
 
 def _surges_and_dives(lengths: Sequence[int]) -> Iterator[tuple[int, int]]:
-    """Where each rise of the window sums that reaches the surge level begins, and where they are 0 again."""
+    """For each rise of the window sums to the surge level: its first line of text, and where they are 0 again."""
     totals = [0, *accumulate(lengths)]
     windows = [totals[min(line + WINDOW_LINES, len(lengths))] - totals[line] for line in range(len(lengths))]
     level, start = max(1, min(SURGE_CHARS, max(windows, default=0))), 0
     for _, run in groupby(windows, bool):
         sums = list(run)
         if max(sums) >= level:
-            yield start, start + len(sums)
+            yield next(line for line in range(start, len(lengths)) if lengths[line]), start + len(sums)
         start += len(sums)
 
 
 def _eligible(lines: list[Line]) -> list[Line]:
     """The lines among which to look: those that the page credibly declares as its content, else all."""
-    in_the_open = [line for line in lines if not line.is_enclosed]
-    enclosed_headline = any(line.is_headline and line.is_enclosed for line in lines)
-    if not enclosed_headline or any(line.is_headline for line in in_the_open):
-        lines = in_the_open or lines
+    if {line.scope.is_enclosed for line in lines if line.is_headline} != {True}:
+        lines = [line for line in lines if not line.scope.is_enclosed] or lines
+    headlined = {line.scope.article for line in lines if line.is_headline and line.scope.article}
+    in_articles = [line for line in lines if (line.scope.article in headlined if headlined else line.scope.article)]
     enough = MIN_DECLARED_SHARE * sum(map(_prose_chars, lines))
-    for level in (2, 1):
-        declared = [line for line in lines if line.declared >= level]
+    for declared in (in_articles, [line for line in lines if line.scope.is_declared]):
         if declared and (any(line.is_headline for line in declared) or sum(map(_prose_chars, declared)) >= enough):
             return declared
     return lines
 
 
 def _lay_out(lines: list[Line]) -> list[Line | None]:
-    """The lines with blanks between containers. An article element has none inside."""
-    layout: list[Line | None] = []
-    for previous, line in zip([None, *lines], lines, strict=False):
-        if previous and min(previous.declared, line.declared) < 2:
+    """The lines with blanks between containers.
+
+    An article element has none inside. Nor are there any between the parts of one text: containers of
+    the same make that share a name or hold one line each.
+    """
+    sizes, layout = Counter(line.scope.container for line in lines), lines[:1]
+    for previous, line in pairwise(lines):
+        before, here = previous.scope, line.scope
+        are_parts = before.make == here.make and (here.is_named or sizes[before.container] == sizes[here.container] == 1)
+        if not are_parts and not (here.article and here.article == before.article):
             layout += [None] * min(line.distance, WINDOW_LINES)
         layout.append(line)
     return layout
 
 
 def _prose_chars(line: Line) -> int:
-    """A line's length without its links. Outside an article, a line that is nearly all links is a menu."""
+    """A line's length without its links. Outside an article, a line that is mostly links is a menu."""
     prose = len(line.text) - line.link_chars
-    if line.declared == 2 or line.is_headline:
+    if line.scope.article or line.is_headline:
         return max(prose, 1)
     return prose if prose >= line.link_chars else 0

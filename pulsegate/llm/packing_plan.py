@@ -11,7 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-MAX_COMPLEMENT = 3
+# How many pieces may close a gap, and which are tried first when several combinations do. No rule is
+# best for all corpora and a plan takes a moment, so each makes one and the shortest plan wins.
+RULES = ((3, "plentiful"), (3, "even"), (3, "long"), (2, "long"), (1, "long"))
 
 
 class Pattern(NamedTuple):
@@ -25,20 +27,11 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use every piece once.
 
     The longest piece left opens a sequence, and one, two or three pieces that exactly fill its gap are
-    looked up by their sum. Pieces whose gap cannot be closed are packed by best fit at the end.
+    looked up by their sum. Pieces whose gap cannot be closed are packed by best fit. Those over half the
+    capacity can only be topped up with shorter ones, so they choose before the shorter ones are used up.
     """
-    stock, patterns, residual = _Stock(counts, capacity), [], {}
-    while opener := stock.longest(capacity):
-        if lengths := _exact_filling(stock, opener, capacity):
-            needed = Counter(lengths)
-            repeats = min(int(stock.counts[length]) // times for length, times in needed.items())
-            patterns.append(Pattern(lengths, repeats))
-            for length, times in needed.items():
-                stock.change(length, -times * repeats)
-        else:
-            residual[opener] = int(stock.counts[opener])
-            stock.change(opener, -residual[opener])
-    return patterns + best_fit(residual, capacity)
+    plans = (_plan(_Stock(counts, capacity, *rule), capacity) for rule in RULES)
+    return min(plans, key=lambda patterns: sum(pattern.repeats for pattern in patterns))
 
 
 def best_fit(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
@@ -64,30 +57,43 @@ class _Stock:
     small integers, so each is its own hash.
     """
 
-    def __init__(self, counts: Mapping[int, int], capacity: int):
+    def __init__(self, counts: Mapping[int, int], capacity: int, most_pieces: int, preference: str):
+        self.most_pieces, self.preference = most_pieces, preference
         self.counts = np.zeros(capacity + 1, np.int64)
-        self.ways = np.zeros((MAX_COMPLEMENT + 1, capacity + 1), np.int64)
+        self.ways = np.zeros((most_pieces + 1, capacity + 1), np.int64)
         self.ways[0, 0] = 1
         for length, count in counts.items():
             self.change(length, count)
 
     def change(self, length: int, amount: int) -> None:
-        """Add or take pieces of one length. No combination needs more than three of them."""
-        before = min(self.counts[length], MAX_COMPLEMENT)
+        """Add or take pieces of one length. Only as many as one combination can use are indexed."""
+        before = min(self.counts[length], self.most_pieces)
         self.counts[length] += amount
-        after = min(self.counts[length], MAX_COMPLEMENT)
+        after = min(self.counts[length], self.most_pieces)
         for _ in range(before, after):
             self.ways[1:, length:] += self.ways[:-1, :-length].copy()
         for _ in range(after, before):
-            for size in range(1, MAX_COMPLEMENT + 1):
+            for size in range(1, self.most_pieces + 1):
                 self.ways[size, length:] -= self.ways[size - 1, :-length]
 
+    def consume(self, lengths: tuple[int, ...]) -> Pattern:
+        """Take a combination as often as its pieces last."""
+        needed = Counter(lengths)
+        repeats = min(int(self.counts[length]) // times for length, times in needed.items())
+        for length, times in needed.items():
+            self.change(length, -times * repeats)
+        return Pattern(lengths, repeats)
+
+    def greatest_sum(self, limit: int) -> int:
+        """The most of `limit` that one combination of available pieces can fill."""
+        return int(np.flatnonzero(self.ways[:, : limit + 1].any(axis=0))[-1])
+
     def longest(self, limit: int) -> int:
         """The greatest available length up to `limit`, or 0."""
         return int(np.flatnonzero(self.counts[: limit + 1]).max(initial=0))
 
     def complement(self, gap: int) -> tuple[int, ...] | None:
-        """The fewest available pieces, at most three, that exactly fill a gap."""
+        """The fewest available pieces that exactly fill a gap."""
         sizes = np.flatnonzero(self.ways[:, gap])
         return self._combination(int(sizes[0]), gap) if len(sizes) else None
 
@@ -97,8 +103,8 @@ class _Stock:
         if size <= 1:
             return (total,) * size
         options = np.flatnonzero((self.counts[: total + 1] > 0) & (self.ways[size - 1, total::-1] > 0))
-        # Pieces of similar length come first, which saves the short ones for the narrow gaps.
-        for length in options[np.argsort(np.abs(options * size - total), kind="stable")].tolist():
+        turns = {"plentiful": -self.counts[options], "even": np.abs(options * size - total), "long": -options}
+        for length in options[np.argsort(turns[self.preference], kind="stable")].tolist():
             self.change(length, -1)
             rest = self._combination(size - 1, total - length)
             self.change(length, 1)
@@ -107,6 +113,27 @@ class _Stock:
         return None
 
 
+def _plan(stock: _Stock, capacity: int) -> list[Pattern]:
+    patterns, long_residual = _fill_exactly(stock, capacity, longer_than=capacity // 2)
+    for opener, count in sorted(long_residual.items()):
+        stock.change(opener, count)
+        while stock.counts[opener]:
+            patterns.append(stock.consume((opener, *stock.complement(stock.greatest_sum(capacity - opener)))))
+    short_patterns, short_residual = _fill_exactly(stock, capacity, longer_than=0)
+    return patterns + short_patterns + best_fit(short_residual, capacity)
+
+
+def _fill_exactly(stock: _Stock, capacity: int, longer_than: int) -> tuple[list[Pattern], dict[int, int]]:
+    """Full sequences opened by the pieces above a length, and the counts of those that open none."""
+    patterns, residual = [], {}
+    while (opener := stock.longest(capacity)) > longer_than:
+        if lengths := _exact_filling(stock, opener, capacity):
+            patterns.append(stock.consume(lengths))
+        else:
+            residual[opener] = stock.consume((opener,)).repeats
+    return patterns, residual
+
+
 def _exact_filling(stock: _Stock, opener: int, capacity: int) -> tuple[int, ...]:
     """Lengths that start with `opener` and sum to the capacity, or none. The stock is left as it was.
 

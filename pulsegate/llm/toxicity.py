@@ -29,9 +29,9 @@ MAX_TERMS = 2048
 MIN_TERM_ROWS = 2
 STEM_CHARS = 4
 
-# A term's penalty grows with the noise in its count, and falls once its evidence exceeds what chance
-# gives the best of many terms.
-PENALTY = 0.5
+# A term's penalties grow with the noise in its count. That on its weight falls once its evidence exceeds
+# what chance gives the best of many terms, so pairs are left to explain what single terms cannot.
+WEIGHT_PENALTY, FACTOR_PENALTY = 0.3, 1.0
 CHANCE_EVIDENCE = 15.0
 
 _COUNTING_CHUNK_BYTES = 1 << 21
@@ -56,12 +56,16 @@ class ToxicityModel:
         sample = stored(labelled_sample(documents, labels, max_rows))
         telling = _telling_terms(sample, max_terms)
         hashes = telling["term"].to_numpy().view(np.uint64)
-        terms, penalties = KeyIndex(hashes), telling["penalty"].to_numpy()[np.argsort(hashes)]
+        terms, order = KeyIndex(hashes), np.argsort(hashes)
+        noise = np.sqrt(telling["n"].to_numpy()[order])
+        relief = np.maximum(telling["evidence"].to_numpy()[order] / CHANCE_EVIDENCE, 1) ** 1.5
+        penalties = WEIGHT_PENALTY * noise / relief, FACTOR_PENALTY * noise
+
         features = of_text(documents.sparkSession, partial(_term_lists, terms), "array<int>")
         table = sample.select("doc_id", "label", features.alias("features")).toArrow().sort_by("doc_id")
         numbers, sizes = pc.list_flatten(table["features"]), pc.list_value_length(table["features"])
         bounds = bounds_of(sizes.to_numpy())
-        return cls(terms, FactorizationMachine.fit(numbers.to_numpy(), bounds, table["label"].to_numpy(), penalties))
+        return cls(terms, FactorizationMachine.fit(numbers.to_numpy(), bounds, table["label"].to_numpy(), *penalties))
 
     def with_score(self, documents: DataFrame) -> DataFrame:
         """Add `score`, the chance that each row's whole `text` is toxic, in place of any column of that name.
@@ -110,7 +114,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Table:
-    """The `term` and `penalty` of those with the greatest likelihood-ratio evidence of going with a label."""
+    """The terms with the most likelihood-ratio `evidence` of going with a label, and the `n` rows that hold each."""
     total, toxic = sample.selectExpr("count(1)", "count_if(label = 1)").first()
     counts = map_batches(sample.select("label", "text"), _count_terms, "term BIGINT, n BIGINT, toxic BIGINT")
     terms = summarize(counts, ["term"], n="sum(n)", toxic="sum(toxic)").where(f"n >= {MIN_TERM_ROWS}")
@@ -123,5 +127,4 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Table:
     apart = f"{fit('toxic', 'n')} + {fit(f'{toxic} - toxic', f'{total} - n')}"
     weighed = derive(terms, evidence=f"2 * ({apart} - ({fit(str(toxic), str(total))}))")
     best = weighed.orderBy(F.desc("evidence"), "term").limit(max_terms if 0 < toxic < total else 0)
-    penalty = f"{PENALTY}D * sqrt(n / greatest(evidence / {CHANCE_EVIDENCE}D, 1))"
-    return best.selectExpr("term", f"{penalty} AS penalty").toArrow()
+    return best.select("term", "n", "evidence").toArrow()
