@@ -77,7 +77,7 @@ class LanguageFilters:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if self.languages:
             shares = (self._hit_rates(texts) - self.false_positive_rates) / (1 - self.false_positive_rates)
-            best[has_letter] = shares.argmax(axis=1)[has_letter]
+            best[has_letter] = shares.clip(0, 1).argmax(axis=1)[has_letter]
             scores[has_letter] = shares.max(axis=1).clip(0, 1)[has_letter]
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, scores, has_letter], ["lang_pred", "score", "has_letter"])

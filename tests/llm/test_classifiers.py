@@ -144,7 +144,9 @@ def test_many_languages_and_odd_texts(spark, eleven_languages):
     table = documents(spark, rows + rejected, WITH_LANGUAGE)
     found = with_language(table, filters).collect()
     assert filters.languages == tuple(sentences) and len(found) == 16
-    assert all(row.lang_pred == row.lang and (row.score == 0 if (row.doc_id or 1) > 1 else row.score > 0.5) for row in found)
+    assert [row.lang_pred for row in found] == [row.lang for row in found]
+    assert {row.score for row in found if row.doc_id in (2, 3, 4, 5)} == {0}
+    assert min(row.score for row in found if row.doc_id in (1, None)) > 0.5
     kept = keep_identified(table, filters)
     assert kept.columns == table.columns and in_order(kept.select("doc_id", "text", "lang")) == in_order(rows)
 
