@@ -17,6 +17,7 @@ SUBSPACE_DIMENSIONS = 4
 SAMPLES_PER_CENTROID = 32
 LLOYD_STEPS = 8
 CALIBRATION_PAIRS = 4096
+UNSEEN_ONE_IN = 5
 _CELLS_AT_ONCE = 1 << 21
 
 
@@ -30,13 +31,16 @@ class Quantizer:
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, threshold: float, recall: float) -> Self:
-        """Learn from sampled vectors, probing enough lists to find `recall` of the pairs at the cosine `threshold`."""
-        random, units = np.random.default_rng(SEED), unit_vectors(sample).astype(np.float32)
+        """Learn from vectors in random order, probing enough lists to find `recall` of the pairs at a cosine."""
+        random = np.random.default_rng(SEED)
+        # A vector is unusually near a centroid that it helped to place, so the probes are counted on others.
+        unseen, units = np.split(unit_vectors(sample).astype(np.float32), [len(sample) // UNSEEN_ONE_IN])
         centroids = _kmeans(units, lists, random)
         few = units[: CODEWORDS * SAMPLES_PER_CENTROID]
         residuals = _subspaces(few - centroids[_nearest(few, centroids)[:, 0]])
         codebooks = np.stack([_kmeans(part, CODEWORDS, random) for part in residuals])
-        return cls(centroids, codebooks, _sufficient_probes(units, centroids, threshold, recall, random))
+        probes = _sufficient_probes(unseen, centroids, threshold, recall, random) if len(unseen) else len(centroids)
+        return cls(centroids, codebooks, probes)
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's lists to probe, its own first; its codes; and its distance from what they stand for."""
@@ -91,10 +95,7 @@ def _kmeans(points: np.ndarray, count: int, random: np.random.Generator) -> np.n
 def _sufficient_probes(
     units: np.ndarray, centroids: np.ndarray, threshold: float, recall: float, random: np.random.Generator
 ) -> int:
-    """Make pairs that lie exactly at the threshold, and count the probes until one of the two finds the other.
-
-    Both are turned away from a sampled vector, since that itself is nearer to its centroid than unseen ones are.
-    """
+    """Make pairs that lie exactly at the threshold, and count the probes until one of the two finds the other."""
     middles = units[random.integers(len(units), size=CALIBRATION_PAIRS)]
     sideways = random.standard_normal(middles.shape, np.float32)
     sideways -= middles * (middles * sideways).sum(axis=1, keepdims=True)

@@ -41,7 +41,8 @@ def test_recall_is_high_even_just_above_the_threshold_and_nothing_below_links(sp
     base = unit_vectors(dice.normal(size=(4000, 64)))
     vectors = np.vstack([base, turned(dice, base[:1000], 0.9001), turned(dice, base[1000:1500], 0.8999)]).astype(np.float32)
     table = small_table(spark, enumerate(vectors.tolist()), "vec_id BIGINT, embedding ARRAY<FLOAT>")
-    found = link_embeddings(table).orderBy("vec_id").toPandas()
+    # As in a large table, most vectors are not in the sample that the index is fitted on.
+    found = link_embeddings(table, Search(max_sample_values=1500 * 64)).orderBy("vec_id").toPandas()
     expected = all_links(vectors).sum(axis=1)
     assert (found.n_links <= expected).all() and found.n_links.sum() >= 0.95 * expected.sum() == 1900
     assert (found.kept == (found.vec_id == found.component_id)).all() and (~found.kept).sum() == found.n_links.sum() / 2
