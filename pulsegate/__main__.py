@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,8 @@ _OPTIONS = {
     "output_dir": "--output",
     "threshold": "--threshold",
     "floors": "--floors",
+    "experiment_name": "--experiment",
+    "cut_off": "--cut-off",
     "pace": "--every or --files-per-batch",
 }
 
@@ -53,10 +56,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("pulsegate", description="Run a screening job. Without a job, list them all.")
     parser.add_argument("job", nargs="?", choices=JOBS, metavar="JOB")
     parser.add_argument("--data", help="the folder of the input tables, or of CSV exports")
-    parser.add_argument("--output", help="the folder in which results are published")
+    parser.add_argument("--output", help="the folder in which results are published; jobs that write need it")
     parser.add_argument("--show", type=int, metavar="ROWS", help="result rows to print; 20 unless --output is given")
     parser.add_argument("--threshold", type=float, help="a threshold in place of the frozen one")
     parser.add_argument("--floors", type=float, nargs="+", help="the precision floors to report")
+    parser.add_argument("--experiment", metavar="NAME", help="the experiment in which runs are logged and compared")
+    parser.add_argument("--cut-off", type=datetime.fromisoformat, metavar="TIME", help="the end of the training data")
     parser.add_argument("--every", metavar="INTERVAL", help="keep a stream running, such as every '1 minute'")
     parser.add_argument("--files-per-batch", type=int, help="the most files in one batch of a stream")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -72,14 +77,18 @@ def _job_arguments(parser: argparse.ArgumentParser, options: argparse.Namespace)
         "output_dir": options.output if "output_dir" in parameters else None,
         "threshold": options.threshold,
         "floors": options.floors,
+        "experiment_name": options.experiment,
+        "cut_off": options.cut_off,
         "pace": Pace(options.files_per_batch, options.every) if options.files_per_batch or options.every else None,
     }
     given = {name: value for name, value in values.items() if value is not None}
     for name, option in _OPTIONS.items():
         if name in given and name not in parameters:
             parser.error(f"{options.job} does not take {option}")
-        if name not in given and name in parameters and parameters[name].default is inspect.Parameter.empty:
-            parser.error(f"{options.job} needs {option}")
+        if name in parameters and name not in given:
+            # Without an output folder a job would write to scratch space, where nothing can be resumed or found.
+            if name == "output_dir" or parameters[name].default is inspect.Parameter.empty:
+                parser.error(f"{options.job} needs {option}")
     return given
 
 

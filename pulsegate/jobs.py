@@ -5,10 +5,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pulsegate.plans import evaluation, ingest, preparation, quality, serving, tracking, training
+from pulsegate.plans import evaluation, ingest, preparation, quality, release, serving, tracking, training
 from pulsegate.streaming import exports, runs, submissions
 
-JOB_MODULES = (ingest, quality, preparation, training, evaluation, serving, tracking, exports, submissions, runs)
+BATCH_MODULES = (ingest, quality, preparation, training, release, evaluation, serving, tracking)
+JOB_MODULES = (*BATCH_MODULES, exports, submissions, runs)
 
 # A job is a public function of one of those modules that reads a data folder.
 JOBS: dict[str, Callable[..., DataFrame]] = {

@@ -1,6 +1,8 @@
 """The features and metrics as Spark ML stages, so that any Spark ML classifier can be used and tuned."""
 
-from pyspark.ml import Estimator, Model, Pipeline
+import math
+
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
@@ -14,6 +16,9 @@ from pulsegate.operators.features import ALL_FEATURES, FeatureOptions, FeatureSp
 from pulsegate.operators.metrics import metric_names, metrics_report
 from pulsegate.sources.storage import materialize
 
+MIN_TRAINING_TASKS = 8
+ROWS_PER_TRAINING_TASK = 1_000_000
+
 
 def classifier_pipeline(
     classifier: Estimator, model_type: str, spec: FeatureSpec = ALL_FEATURES, **options: bool | float
@@ -23,6 +28,18 @@ def classifier_pipeline(
     return Pipeline(stages=[features, classifier.copy({classifier.getParam("labelCol"): LABEL})])
 
 
+def fit_reproducibly(pipeline: Pipeline, rows: DataFrame, key: str) -> PipelineModel:
+    """Fit a `classifier_pipeline` so that the model depends on the rows, not on their files or on the cluster.
+
+    Spark ML samples within each partition, so the rows are dealt out and ordered by their unique key.
+    """
+    feature_stage, classifier = pipeline.getStages()
+    features = feature_stage.fit(rows)
+    tasks = max(MIN_TRAINING_TASKS, math.ceil(rows.count() / ROWS_PER_TRAINING_TASK))
+    arranged = features.transform(rows).repartition(tasks, key).sortWithinPartitions(key)
+    return PipelineModel([features, classifier.fit(arranged)])
+
+
 def positive_probability(probabilities: str = "probability") -> Column:
     """The probability of label 1 in a classifier's output."""
     return vector_to_array(F.col(probabilities))[1]

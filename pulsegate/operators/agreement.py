@@ -5,14 +5,15 @@ matrix of zeros and ones; products of such matrices count all pairs of runs at o
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from pulsegate.functions.decisions import is_flagged
-from pulsegate.operators.shaping import latest, summarize
+from pulsegate.functions.sql import array
+from pulsegate.operators.shaping import summarize
 from pulsegate.session import ship_package
 
 PAIR_COUNTS = ("shared_patients", "both_flag", "only_a", "only_b", "neither_flags", "cases_only_a", "cases_only_b")
@@ -23,22 +24,25 @@ _COLUMNS = ("run_a", "run_b", *PAIR_COUNTS)
 def flag_agreement(scores: DataFrame, threshold: float) -> DataFrame:
     """One row of `PAIR_COUNTS` per two runs that share a patient, judging each patient's newest score."""
     ship_package(scores.sparkSession)
-    newest = latest(scores, ["patient_id", "run_id"], ["scored_at", "score", "label"])
-    verdict = f"struct(run_id, {is_flagged('score', threshold)} AS flagged, label = 1 AS is_case)"
-    patients = summarize(newest, ["patient_id"], verdicts=f"collect_list({verdict})").select("verdicts")
-    counts = patients.mapInArrow(_count_pairs, ", ".join(f"{name} BIGINT" for name in _COLUMNS))
+    # The result pairs all runs, so their list is far smaller than the result itself.
+    runs = sorted(run_id for (run_id,) in scores.select("run_id").distinct().collect())
+    newest = {
+        f"run_{no}": f"max(struct(scored_at, score, label)) FILTER (WHERE run_id = {run_id}L)"
+        for no, run_id in enumerate(runs)
+    }
+    patients = summarize(scores, ["patient_id"], score_count="count(*)", **newest)
+    verdicts = array(f"nvl(int({is_flagged(f'{run}.score', threshold)}) + 2 * {run}.label, -1)" for run in newest)
+    counts = patients.selectExpr(f"CAST({verdicts} AS ARRAY<TINYINT>) AS verdicts").mapInArrow(
+        partial(_count_pairs, np.array(runs)), ", ".join(f"{name} BIGINT" for name in _COLUMNS)
+    )
     return summarize(counts, ["run_a", "run_b"], **{name: f"sum({name})" for name in PAIR_COUNTS})
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_pairs(runs: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count from one verdict per patient and run: 1 for a flag plus 2 for a case, or -1 without a score."""
     for batch in batches:
-        patient = pc.list_parent_indices(batch["verdicts"]).to_numpy()
-        verdicts = pc.list_flatten(batch["verdicts"])
-        run_id, is_flag, is_case = (part.to_numpy(zero_copy_only=False) for part in verdicts.flatten())
-        runs, run_no = np.unique(run_id, return_inverse=True)
-        marks = np.zeros((4, batch.num_rows, len(runs)))
-        marks[:, patient, run_no] = is_flag, ~is_flag, is_flag & is_case, ~is_flag & is_case
-        flagged, passed, caught, missed = marks
+        verdicts = batch["verdicts"].flatten().to_numpy().reshape(-1, len(runs))
+        flagged, passed, caught, missed = (1.0 * np.isin(verdicts, codes) for codes in ([1, 3], [0, 2], [3], [2]))
         both, only, neither, cases_only = flagged.T @ flagged, flagged.T @ passed, passed.T @ passed, caught.T @ missed
         shared = both + only + only.T + neither
         a, b = np.nonzero(np.triu(shared, k=1))

@@ -1,5 +1,7 @@
 """Checking how saved models do: on labelled patients, on past submissions and against later outcomes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,37 +10,29 @@ from pulsegate.functions.decisions import risk_band
 from pulsegate.functions.sql import array_constant
 from pulsegate.operators.coefficients import numeric_terms
 from pulsegate.operators.curves import threshold_curve
-from pulsegate.operators.lookup import Lookup, collect_at_most
+from pulsegate.operators.lookup import Lookup, in_chunks
 from pulsegate.operators.metrics import AREAS, CONFUSION_COUNTS, metrics_report, with_decision_metrics
 from pulsegate.operators.ordering import MIN_ROWS_PER_RANGE, max_ranges
 from pulsegate.operators.patients import labelled, with_pressure, with_served_pressure
 from pulsegate.operators.registry import ModelRegistry
 from pulsegate.operators.scoring import Scorer
-from pulsegate.operators.shaping import derive, latest, spread, summarize
+from pulsegate.operators.shaping import derive, latest, spread, summarize, union_all
 from pulsegate.operators.submissions import complete_records, once_each
 from pulsegate.policy import SEED
 from pulsegate.sources.storage import materialize
 
-# A backtest scores every patient once per model, so a larger registry has to be tested in parts.
-MAX_BACKTEST_MODELS = 100_000
+# A backtest scores every patient once per model, for so many models in one pass.
+MODELS_PER_PASS = 1000
 
 
 def backtest(patients: DataFrame, scorer: Scorer) -> DataFrame:
     """Judge every model on all labelled patients, at its own threshold and floor."""
     cards = scorer.models.table.select("model_id", "threshold", "precision_floor")
-    model_ids = [row.model_id for row in collect_at_most(cards, MAX_BACKTEST_MODELS, "models")]
-
-    def all_scores(records: DataFrame) -> DataFrame:
-        asked = with_served_pressure(records).withColumn("model_id", F.explode(array_constant(model_ids, "bigint")))
-        scored = scorer.score(asked)
-        return scored.selectExpr("model_id", "threshold AS frozen", f"{LABEL} AS label", "risk_score AS score")
-
     records = labelled(patients).select(*INPUTS, LABEL)
-    groups = ["model_id", "frozen"]
-    # A sample is scored first, only to see where the scores lie; then all are scored once and never stored.
-    preview_share = MIN_ROWS_PER_RANGE * max_ranges(records.sparkSession) / max(1, records.count() * len(model_ids))
-    preview = all_scores(records.sample(min(1.0, preview_share), SEED))
-    report = metrics_report(threshold_curve(all_scores(spread(records)), groups, like=preview), groups, [], "frozen")
+    passes = ([model_id for (model_id,) in chunk] for chunk in in_chunks(cards.select("model_id"), MODELS_PER_PASS))
+    curve = union_all(_curve_per_model(records, scorer, model_ids) for model_ids in passes)
+    frozen = Lookup(cards.selectExpr("model_id", "threshold AS frozen"), ["model_id"])
+    report = metrics_report(frozen.attach(curve), ["model_id"], [], "frozen")
     decided = (*CONFUSION_COUNTS, "precision", "recall")
     judged = cards.join(report, "model_id", "left").fillna(0, decided)
     return judged.selectExpr(*cards.columns, *decided, "precision >= precision_floor AS floor_met", *AREAS)
@@ -85,15 +79,19 @@ def input_skew(submissions: DataFrame, registry: ModelRegistry) -> DataFrame:
     )
 
 
+def confirmed_labels(outcomes: DataFrame) -> DataFrame:
+    """Each submission's newest outcome among those with a label of 0 or 1."""
+    return latest(outcomes.where(f"{LABEL} IN (0, 1)"), ["submission_id"], ["confirmed_at", "outcome_id"])
+
+
 def monthly_precision(screened: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per model and month of submission, judge the decisions by each submission's newest valid outcome."""
     dated = derive(screened, month_start="trunc(date(submitted_at), 'month')")
     # Deduplicating by the id alone lets the join below reuse this shuffle.
     kept = ("submission_id", "model_id", "month_start", "precision_floor", "is_high_risk")
     decisions = dated.select(*kept).dropDuplicates(["submission_id"])
-    truths = latest(outcomes.where(f"{LABEL} IN (0, 1)"), ["submission_id"], ["confirmed_at", "outcome_id"])
     counts = summarize(
-        decisions.join(truths, "submission_id", "left"),
+        decisions.join(confirmed_labels(outcomes), "submission_id", "left"),
         ["model_id", "month_start", "precision_floor"],
         scored_count="count(*)",
         all_flagged="count_if(is_high_risk)",
@@ -113,3 +111,14 @@ def monthly_precision(screened: DataFrame, outcomes: DataFrame) -> DataFrame:
         "recall",
         "precision >= precision_floor AS floor_met",
     )
+
+
+def _curve_per_model(records: DataFrame, scorer: Scorer, model_ids: Sequence[int]) -> DataFrame:
+    def all_scores(patients: DataFrame) -> DataFrame:
+        asked = with_served_pressure(patients).withColumn("model_id", F.explode(array_constant(model_ids, "bigint")))
+        return scorer.score(asked).selectExpr("model_id", f"{LABEL} AS label", "risk_score AS score")
+
+    # A sample is scored first, only to see where the scores lie; then all are scored once and never stored.
+    preview_share = MIN_ROWS_PER_RANGE * max_ranges(records.sparkSession) / max(1, records.count() * len(model_ids))
+    preview = all_scores(records.sample(min(1.0, preview_share), SEED))
+    return threshold_curve(all_scores(spread(records)), ["model_id"], like=preview)

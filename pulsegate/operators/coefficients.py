@@ -6,7 +6,8 @@ A saved model is a table of terms, each of which adds `weight` times a value to
 - `numeric`: the feature, or `fill_value` if it is missing, less `center` and over `spread`.
 - `product`: the product of the `numeric` values of `field_name` and `qualifier`.
 - `binary`: the feature, or `fill_value` if it is missing.
-- `category`: 1 if the field equals `qualifier`; a null qualifier stands for the null level.
+- `category`: 1 if the field equals `qualifier`.
+- `no_category`: 1 if the field is null. Only a model's own folder has this kind; the registry does not.
 - `country`: the model's saved index of the record's country, or else `fill_value`.
 
 A term that fits none of these or lacks a figure is void and adds nothing.
@@ -66,13 +67,14 @@ def _slot_values(terms: DataFrame, spec: FeatureSpec) -> DataFrame:
         WHEN term_kind = 'product' AND {first} <= {second} THEN '_' || {first} || '_' || {second}
         WHEN term_kind = 'product' THEN '_' || {second} || '_' || {first}
         WHEN term_kind = 'binary' THEN '_' || {_feature_no(spec.binary, "field_name")}
-        WHEN term_kind = 'category' THEN '_' || {_feature_no(spec.categorical, "field_name")}
+        WHEN term_kind IN ('category', 'no_category') THEN '_' || {_feature_no(spec.categorical, "field_name")}
         WHEN term_kind = 'country' AND field_name = '{COUNTRY}' THEN '' END"""
     entries = f"""CASE term_kind
         WHEN 'numeric' THEN {_entries(slope="weight", fill="fill_value", center="center", spread=_DIVISOR)}
         WHEN 'product' THEN {_entries(pair="weight")}
         WHEN 'binary' THEN {_entries(flag="weight", no_flag="weight * fill_value")}
-        WHEN 'category' THEN IF(qualifier IS NULL, {_entries(no_level="weight")}, {_entries(levels="weight")})
+        WHEN 'category' THEN {_entries(levels="weight")}
+        WHEN 'no_category' THEN {_entries(no_level="weight")}
         WHEN 'country' THEN {_entries(country="weight", no_country="weight * fill_value")}
         ELSE {_entries(intercept="weight")} END"""
     return derive(terms, suffix=f"IF({_HAS_FIGURES}, {suffix}, NULL)").selectExpr(

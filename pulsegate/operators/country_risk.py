@@ -1,11 +1,7 @@
-"""The country risk index: a country's positive rate, pulled toward the overall rate when it is small.
-
-Country texts are free-form and may be many, so the index stays a table and is joined, never collected.
-"""
+"""The country risk index: a country's positive rate, pulled toward the overall rate when it is small."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -13,50 +9,17 @@ from pulsegate.fields import COUNTRY, LABEL
 from pulsegate.functions.sql import array, double
 from pulsegate.operators.lookup import Lookup
 from pulsegate.operators.shaping import derive, summarize
+from pulsegate.operators.target_encoding import TargetEncoder, smoothed_rate
 from pulsegate.policy import COUNTRY_SMOOTHING
 from pulsegate.sources.storage import materialize
 
 INDEX = "country_risk_index"
+COUNTRY_RISK = TargetEncoder(COUNTRY, LABEL, INDEX)
 
 _COUNTS = {"patient_count": "count(*)", "positives": f"count_if({LABEL} = 1)"}
 _TOTALS = {"patient_count": "sum(patient_count)", "positives": "sum(positives)"}
 
 
-def smoothed_rate(positives: str, patients: str, overall_rate: str, smoothing: str) -> str:
-    """The index as a SQL expression; without any patients it is the overall rate."""
-    blend = f"({positives} + {smoothing} * {overall_rate}) / ({patients} + {smoothing})"
-    return f"IF({patients} = 0, {overall_rate}, {blend})"
-
-
-@dataclass(frozen=True)
-class CountryRisk:
-    """A learned index: a `table` with one row per country, and the `global_rate` for all others."""
-
-    table: DataFrame
-    global_rate: float | None
-
-    @classmethod
-    def fit(cls, training: DataFrame, smoothing: float = COUNTRY_SMOOTHING) -> "CountryRisk":
-        """Learn from labelled rows. Those without a country count toward the overall rate only."""
-        counts = materialize(summarize(training, [COUNTRY], **_COUNTS))
-        rate = counts.selectExpr("try_divide(sum(positives), sum(patient_count))").first()[0]
-        known = derive(counts.where(f"{COUNTRY} IS NOT NULL"), global_rate=double(rate))
-        index = smoothed_rate("positives", "patient_count", "global_rate", double(smoothing))
-        return cls(derive(known, {INDEX: index}), rate)
-
-    def apply(self, records: DataFrame) -> DataFrame:
-        """Add the index, and `is_fallback` where a null or unseen country gets the overall rate."""
-        return derive(
-            self._lookup.attach(records),
-            {INDEX: f"coalesce({INDEX}, {double(self.global_rate)})"},
-            is_fallback=f"{INDEX} IS NULL",
-        )
-
-    @cached_property
-    def _lookup(self) -> Lookup:
-        return Lookup(self.table.select(COUNTRY, INDEX), [COUNTRY])
-
-
 @dataclass(frozen=True)
 class OutOfFoldRisk:
     """What the other folds know about each fold's countries, so that no label informs its own index.

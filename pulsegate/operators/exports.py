@@ -59,12 +59,16 @@ def judge_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
 
     Headers are taken from the lines themselves unless others, from `parse_headers`, are given.
     """
+    headers = materialize(parse_headers(lines)) if headers is None else headers
+    # Many files share a header, so a file only names its layout and each layout is held once.
+    files = derive(headers, layout_id="xxhash64(to_json(column_names))")
     layouts = derive(
-        materialize(parse_headers(lines)) if headers is None else headers,
+        files.select("layout_id", "column_names", "status").distinct(),
         width="size(column_names)",
         places=f"transform(array({strings(RECORD_COLUMNS)}), name -> int(array_position(column_names, name)) - 1)",
     )
-    with_layout = Lookup(layouts, ["file_id"]).attach(spread(lines.where("line_no > 1")))
+    with_id = Lookup(files.select("file_id", "layout_id"), ["file_id"]).attach(spread(lines.where("line_no > 1")))
+    with_layout = Lookup(layouts, ["layout_id"]).attach(with_id).drop("layout_id")
     cut = derive_once(with_layout, "cells", f"IF(status = 'ok', {csv_cells('line_text')}, NULL)")
     return derive(
         derive_once(cut, LABEL, number_from_text(_cell(LABEL))),
@@ -137,7 +141,7 @@ def merge_records(stored: DataFrame, records: DataFrame) -> DataFrame:
     newer = newest.alias("new").join(origins.alias("old"), PATIENT_ID, "left").where(f"({arriving}) > ({present})")
     action = "IF(nvl(old.merge_action, 'inserted') = 'inserted', 'inserted', 'updated') AS merge_action"
     changes = materialize(newer.selectExpr(*(f"new.{name}" for name in (*RECORD_COLUMNS, *_RECORD_VERSION)), action))
-    return Lookup(changes.select(PATIENT_ID), [PATIENT_ID]).attach(stored, "anti").unionByName(changes)
+    return Lookup(changes.select(PATIENT_ID), [PATIENT_ID], max_salts=1).attach(stored, "anti").unionByName(changes)
 
 
 def _cell(name: str) -> str:

@@ -3,31 +3,28 @@
 Fitting is a few aggregations. Applying is one projection over constants, plus the country lookup.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import combinations
+from functools import cached_property
+from itertools import accumulate, combinations, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from pulsegate.fields import BINARY_FEATURES, CATEGORIES, COUNTRY, LABEL, NUMERIC_FEATURES, PRESSURE, PRESSURE_FEATURES
 from pulsegate.functions.numbers import finite
-from pulsegate.functions.sql import array, array_constant, double, quoted, total
-from pulsegate.operators.country_risk import INDEX, CountryRisk
-from pulsegate.operators.lookup import collect_at_most
+from pulsegate.functions.sql import array, array_constant, double, quoted, string, total
+from pulsegate.operators.levels import Levels, one_hot_arrays
 from pulsegate.operators.patients import labelled, with_pressure
 from pulsegate.operators.shaping import derive
-from pulsegate.operators.statistics import level_counts, modes, numeric_statistics
+from pulsegate.operators.statistics import modes, numeric_statistics
+from pulsegate.operators.target_encoding import TargetEncoder, TargetEncoding
 from pulsegate.policy import COUNTRY_SMOOTHING
 from pulsegate.session import concurrently
-from pulsegate.sources.tables import require_columns
-
-# Every level widens every feature vector, so more than this are refused rather than encoded.
-MAX_LEVELS = 100_000
-
-Levels = dict[str, list[str | None]]
+from pulsegate.sources.tables import require_columns, small_table
 
 _READY = "_ready_"
+_POSITIONS_SCHEMA = "feature_no INT, block STRING, field_name STRING, detail STRING"
 _SCALING_TYPE = "struct<fill_value: double, mean: double, divisor: double>"
 
 
@@ -49,16 +46,21 @@ class FeatureSpec:
 
 @dataclass(frozen=True)
 class FeatureOptions:
-    """How the roles are laid out in a feature vector."""
+    """How the roles are laid out in a feature vector.
+
+    With `country_index`, the category `index_column` is given as its smoothed positive rate, and also
+    one-hot only with `country_one_hot`. Both mean nothing unless that column has the categorical role.
+    """
 
     drop_first_level: bool = True
     interactions: bool = False
     country_index: bool = True
     country_one_hot: bool = False
     smoothing: float = COUNTRY_SMOOTHING
+    index_column: str = COUNTRY
 
     @classmethod
-    def for_model(cls, model_type: str, **changes: bool | float) -> "FeatureOptions":
+    def for_model(cls, model_type: str, **changes: bool | float | str) -> "FeatureOptions":
         """The usual options of a `linear` or `tree` model, with any changes."""
         usual = {"linear": cls(interactions=True), "tree": cls(drop_first_level=False)}
         if model_type not in usual:
@@ -84,74 +86,63 @@ class Scaling(NamedTuple):
     divisor: float
 
 
-class Feature(NamedTuple):
-    """One position of a feature vector. `detail` is a product's second factor or a one-hot level."""
+class Amount(NamedTuple):
+    """A position of a feature vector that is not one-hot: the product of the prepared values of its `factors`."""
 
     block: str
-    field: str
-    detail: str | None = None
-
-    @property
-    def factors(self) -> list[str]:
-        """The fields whose values multiply to a feature that is not one-hot."""
-        return [self.field, self.detail] if self.block == "product" else [self.field]
-
-    @property
-    def name(self) -> str:
-        """`age`, `age*bmi`, `sex=Male`, or plain `sex` for the null level."""
-        joiner = "*" if self.block == "product" else "="
-        return self.field if self.detail is None else f"{self.field}{joiner}{self.detail}"
-
-
-Weighting = Mapping[Feature, float]
+    factors: tuple[str, ...]
 
 
-def one_hot_blocks(levels: Levels, options: FeatureOptions) -> Levels:
-    """The levels that get a position of their own under the given options."""
-    return {
-        name: values[1:] if options.drop_first_level else values
-        for name, values in levels.items()
-        if name != COUNTRY or options.country_one_hot
-    }
-
+@dataclass(frozen=True)
+class Layout:
+    """The positions of a feature vector: `leading` amounts, one-hot `blocks` of some sizes, `trailing` amounts."""
 
-def feature_layout(spec: FeatureSpec, options: FeatureOptions, levels: Levels) -> Iterator[Feature]:
-    """The positions of the feature vector, in order."""
-    yield from (Feature("numeric", name) for name in spec.numeric)
-    if options.interactions:
-        yield from (Feature("product", *pair) for pair in combinations(spec.numeric, 2))
-    yield from (Feature("binary", name) for name in spec.binary)
-    for name, values in one_hot_blocks(levels, options).items():
-        yield from (Feature("one_hot", name, value) for value in values)
-    if options.country_index:
-        yield Feature("index", INDEX)
+    leading: list[Amount]
+    blocks: dict[str, int]
+    trailing: list[Amount]
+    skipped_levels: int
 
+    @classmethod
+    def of(cls, spec: FeatureSpec, options: FeatureOptions, levels: Levels) -> "Layout":
+        """The layout that roles and options give."""
+        pairs = combinations(spec.numeric, 2) if options.interactions else []
+        leading = [Amount("numeric", (name,)) for name in spec.numeric] + [Amount("product", pair) for pair in pairs]
+        leading += [Amount("binary", (name,)) for name in spec.binary]
+        skipped, encoder = int(options.drop_first_level), _index_encoder(spec, options)
+        blocks = {name: max(levels.sizes[name] - skipped, 0) for name in _one_hot_fields(spec, options)}
+        return cls(leading, blocks, [Amount("index", (encoder.output,))] if encoder else [], skipped)
 
-def fit_levels(training: DataFrame, names: Sequence[str]) -> Levels:
-    """The distinct values of each named column in code point order, null last."""
-    found = collect_at_most(level_counts(training, names), MAX_LEVELS, "one-hot levels") if names else []
-    ordered = sorted(found, key=lambda row: (row.level_value is None, row.level_value or ""))
-    return {name: [row.level_value for row in ordered if row.field_name == name] for name in names}
+    @property
+    def width(self) -> int:
+        """The length of the vector."""
+        return len(self.leading) + sum(self.blocks.values()) + len(self.trailing)
 
+    @property
+    def amount_nos(self) -> dict[Amount, int]:
+        """The position of each amount, counted from 1."""
+        numbered = (*enumerate(self.leading, 1), *enumerate(self.trailing, self.width + 1 - len(self.trailing)))
+        return {amount: no for no, amount in numbered}
 
-def with_level_places(records: DataFrame, levels: Levels) -> DataFrame:
-    """Add `level_places`: for each field the place of its value among the levels from 1, or 0."""
-    known = records.withColumn("_levels", array_constant(levels.values(), "array<string>"))
-    places = array(
-        f"""IF({quoted(name)} IS NULL, {len(values) if None in values else 0},
-        int(array_position(_levels[{field_no}], string({quoted(name)}))))"""
-        for field_no, (name, values) in enumerate(levels.items())
-    )
-    return derive(known, level_places=f"CAST({places} AS ARRAY<INT>)").drop("_levels")
+    @property
+    def block_nos(self) -> dict[str, range]:
+        """The positions of each one-hot block, counted from 1."""
+        borders = accumulate(self.blocks.values(), initial=len(self.leading) + 1)
+        return {name: range(*ends) for name, ends in zip(self.blocks, pairwise(borders), strict=True)}
 
+    def described(self, levels: Levels) -> DataFrame:
+        """One row per `feature_no`, with its `block`, `field_name`, `detail` and `feature_name`.
 
-def one_hot_arrays(levels: Levels, zero: str = "0D", one: str = "1D") -> list[str]:
-    """For each field of `with_level_places` a SQL array with a one at its place, or only zeros."""
-    return [
-        f"""IF(level_places[{field_no}] = 0, array_repeat({zero}, {len(values)}),
-        array_insert(array_repeat({zero}, {len(values) - 1}), level_places[{field_no}], {one}))"""
-        for field_no, values in enumerate(levels.values())
-    ]
+        `detail` is a product's second factor or a one-hot level. Names are like `age`, `age*bmi`,
+        `sex=Male`, or plain `sex` for the null level.
+        """
+        rows = [(no, block, *(*factors, None)[:2]) for (block, factors), no in self.amount_nos.items()]
+        positions = small_table(levels.table.sparkSession, rows, _POSITIONS_SCHEMA)
+        if self.blocks:
+            starts = ", ".join(f"{string(name)}, {nos.start}" for name, nos in self.block_nos.items())
+            numbered = derive(levels.table, feature_no=f"map({starts})[field_name] + level_no - {self.skipped_levels}")
+            one_hot = numbered.where(f"feature_no IS NOT NULL AND level_no >= {self.skipped_levels}")
+            positions = positions.union(one_hot.selectExpr("feature_no", "'one_hot'", "field_name", "level_value"))
+        return derive(positions, feature_name="concat_ws(IF(block = 'product', '*', '='), field_name, detail)")
 
 
 @dataclass(frozen=True)
@@ -163,52 +154,50 @@ class FittedFeatures:
     scalings: dict[str, Scaling]
     modes: dict[str, float]
     levels: Levels
-    country_risk: CountryRisk | None
+    index: TargetEncoding | None
 
     @classmethod
     def fit(cls, patients: DataFrame, options: FeatureOptions, spec: FeatureSpec = ALL_FEATURES) -> "FittedFeatures":
         """Learn from the labelled rows. The four parts read separate columns and run side by side."""
-        require_columns(patients, [LABEL, COUNTRY] if options.country_index else [LABEL])
-        training = labelled(spec.prepare(patients))
-        one_hot_fields = [name for name in spec.categorical if name != COUNTRY or options.country_one_hot]
+        require_columns(patients, [LABEL])
+        training, encoder = labelled(spec.prepare(patients)), _index_encoder(spec, options)
         learned = concurrently(
             training.sparkSession,
             [
                 lambda: _fit_scalings(training, spec.numeric),
                 lambda: _fit_modes(training, spec.binary),
-                lambda: fit_levels(training, one_hot_fields),
-                lambda: CountryRisk.fit(training, options.smoothing) if options.country_index else None,
+                lambda: Levels.fit(training, _one_hot_fields(spec, options)),
+                lambda: encoder and encoder.fit(training),
             ],
         )
         return cls(spec, options, *learned)
 
     @classmethod
     def fit_layouts(cls, patients: DataFrame, layouts: Mapping[str, FeatureOptions]) -> dict[str, "FittedFeatures"]:
-        """Learn once for several layouts, which must agree on the smoothing."""
-        (smoothing,) = {options.smoothing for options in layouts.values()}
+        """Learn once for several layouts, which must agree on the indexed column and its smoothing."""
+        ((smoothing, index_column),) = {(options.smoothing, options.index_column) for options in layouts.values()}
         needs = FeatureOptions(
             country_index=any(options.country_index for options in layouts.values()),
-            country_one_hot=any(options.country_one_hot for options in layouts.values()),
+            country_one_hot=any(options.country_one_hot or not options.country_index for options in layouts.values()),
             smoothing=smoothing,
+            index_column=index_column,
         )
         learned = cls.fit(patients, needs)
         return {name: replace(learned, options=options) for name, options in layouts.items()}
 
-    @property
-    def layout(self) -> list[Feature]:
-        """The positions of the feature vector, in order."""
-        return list(feature_layout(self.spec, self.options, self.levels))
-
-    @property
-    def blocks(self) -> Levels:
-        """The levels that have a position in the feature vector."""
-        return one_hot_blocks(self.levels, self.options)
+    @cached_property
+    def layout(self) -> Layout:
+        """The positions of the feature vector."""
+        return Layout.of(self.spec, self.options, self.levels)
 
     def in_full(self) -> "FittedFeatures":
         """The layout with all that was learned and no products, from which every other one can be formed."""
-        has_index = self.country_risk is not None
         options = replace(
-            self.options, drop_first_level=False, interactions=False, country_index=has_index, country_one_hot=True
+            self.options,
+            drop_first_level=False,
+            interactions=False,
+            country_index=self.index is not None,
+            country_one_hot=self.options.index_column in self.levels.sizes,
         )
         return replace(self, options=options)
 
@@ -221,32 +210,35 @@ class FittedFeatures:
 
         `amounts` holds all that are not one-hot, in layout order; `level_places` stands for the rest.
         """
-        amounts = array(_amount(feature) for feature in self.layout if feature.block != "one_hot")
+        amounts = array(map(_amount, self.layout.amount_nos))
         return self._prepared(records).selectExpr(
             *map(quoted, records.columns), f"CAST({amounts} AS ARRAY<DOUBLE>) AS amounts", "level_places"
         )
 
     def transform(self, records: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns to `keep`, and the whole feature vector as the array `features`."""
-        leading = [feature for feature in self.layout if feature.block not in ("one_hot", "index")]
-        parts = [array(map(_amount, leading)), *one_hot_arrays(self.blocks)]
-        if self.options.country_index:
-            parts.append(array([INDEX]))
+        layout = self.layout
+        parts = [array(map(_amount, layout.leading)), *one_hot_arrays(layout.blocks)]
+        parts += [array([_amount(amount)]) for amount in layout.trailing]
         vector = f"CAST(concat({', '.join(parts)}) AS ARRAY<DOUBLE>) AS features"
         return self._prepared(records).selectExpr(*map(quoted, keep), vector)
 
-    def with_weighted_sums(self, records: DataFrame, weightings: Sequence[Weighting], name: str) -> DataFrame:
-        """Add an array with one sum of features times weights per weighting, without building any vector."""
-        sums = array(map(self._weighted_sum, weightings))
-        return self._prepared(records).selectExpr(*map(quoted, records.columns), f"{sums} AS {quoted(name)}")
+    def with_weighted_sums(
+        self, records: DataFrame, weightings: Sequence[tuple[Layout, Sequence[float]]], name: str
+    ) -> DataFrame:
+        """Add an array with one sum of features times weights for each layout, without building any vector.
 
-    def _weighted_sum(self, weights: Weighting) -> str:
-        amounts = (feature for feature in weights if feature.block != "one_hot")
-        terms = [f"{double(weights[feature])} * {_amount(feature)}" for feature in amounts]
-        for field_no, (field, levels) in enumerate(self.blocks.items()):
-            by_place = [0.0, *(weights.get(Feature("one_hot", field, level), 0.0) for level in levels)]
-            terms.append(f"get({array(map(double, by_place))}, level_places[{field_no}])")
-        return total(terms)
+        These features must be the layouts' features `in_full`.
+        """
+        sums, by_place = [], []
+        for layout, weights in weightings:
+            terms = [f"{double(weights[no - 1])} * {_amount(amount)}" for amount, no in layout.amount_nos.items()]
+            for field, nos in layout.block_nos.items():
+                terms.append(f"get(_by_place[{len(by_place)}], level_places[{list(self.layout.blocks).index(field)}])")
+                by_place.append([0.0] * (1 + layout.skipped_levels) + [weights[no - 1] for no in nos])
+            sums.append(total(terms))
+        prepared = self._prepared(records).withColumn("_by_place", array_constant(by_place, "array<double>"))
+        return prepared.selectExpr(*map(quoted, records.columns), f"{array(sums)} AS {quoted(name)}")
 
     def _filled(self, records: DataFrame, prefix: str) -> DataFrame:
         # A loop over an array of constants keeps the generated code small, and the same for every fit.
@@ -262,8 +254,20 @@ class FittedFeatures:
 
     def _prepared(self, records: DataFrame) -> DataFrame:
         records = self.spec.prepare(records)
-        indexed = self.country_risk.apply(records) if self.options.country_index else records
-        return self._filled(with_level_places(indexed, self.blocks), _READY)
+        indexed = self.index.apply(records) if self.layout.trailing else records
+        placed = self.levels.with_places(indexed, list(self.layout.blocks), self.layout.skipped_levels)
+        return self._filled(placed, _READY)
+
+
+def _index_encoder(spec: FeatureSpec, options: FeatureOptions) -> TargetEncoder | None:
+    if options.country_index and options.index_column in spec.categorical:
+        return TargetEncoder(options.index_column, LABEL, f"{options.index_column}_risk_index", options.smoothing)
+    return None
+
+
+def _one_hot_fields(spec: FeatureSpec, options: FeatureOptions) -> list[str]:
+    only_indexed = options.country_index and not options.country_one_hot
+    return [name for name in spec.categorical if not (only_indexed and name == options.index_column)]
 
 
 def _fit_scalings(training: DataFrame, names: Sequence[str]) -> dict[str, Scaling]:
@@ -285,7 +289,6 @@ def _in_order(learned: dict, names: Sequence[str]) -> dict:
     return {name: learned[name] for name in names}
 
 
-def _amount(feature: Feature) -> str:
-    if feature.block == "index":
-        return INDEX
-    return " * ".join(quoted(_READY + factor) for factor in feature.factors)
+def _amount(amount: Amount) -> str:
+    prefix = "" if amount.block == "index" else _READY
+    return " * ".join(quoted(prefix + factor) for factor in amount.factors)

@@ -1,6 +1,7 @@
 """Joining rows to a table that describes their keys, without taking sizes or key shares on trust."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ BROADCAST_LIMIT_SETTING = "spark.pulsegate.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _ROW_OVERHEAD = 64
 
+# A table too large to broadcast is copied to at most so many salts, and to at most so many bytes per task.
+MAX_SALTS = 64
+SALTED_BYTES_PER_TASK = 64 * 1024 * 1024
+
 # A hot key is split into parts of about a quarter of a task, each of which this many sampled rows stand for.
 PARTS_PER_TASK = 4
 SAMPLES_PER_PART = 20
@@ -29,34 +34,34 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def fits_in_memory(table: DataFrame) -> bool:
-    """Whether a table is small enough to be held whole by every executor."""
-    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
-
-
-def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a table that must be small by its nature; raises `ValueError` rather than cut it short."""
-    rows = table.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"There are over {limit} {what}, which is more than this job can use.")
-    return rows
+def in_chunks(table: DataFrame, size: int) -> Iterator[Sequence[Row]]:
+    """All rows of a table, so many at a time. An empty table is one empty chunk."""
+    first = table.take(size + 1)
+    return iter([first]) if len(first) <= size else batched(table.toLocalIterator(), size)
 
 
 class Lookup:
     """A table that is measured once, then broadcast if it is small and shuffled if it is not.
 
-    In the shuffled join, adaptive execution splits hot keys. Measuring reads the table, so
+    In the shuffled join the table is copied to several salts, so the rows of a hot key stay spread over
+    tasks, also in a stream, where adaptive execution cannot split them. Measuring reads the table, so
     materialize one that is costly to compute.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], max_salts: int = MAX_SALTS):
         self.table = table
         self.keys = list(keys)
-        self._join_side = F.broadcast(table) if fits_in_memory(table) else table.hint("merge")
+        size, width = estimated_bytes(table), shuffle_width(table.sparkSession)
+        self._is_small = size <= broadcast_limit(table.sparkSession)
+        self._salts = max(1, min(max_salts, width, width * SALTED_BYTES_PER_TASK // max(size, 1)))
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join rows, which may be a stream, to the table on its keys."""
-        return rows.join(self._join_side, self.keys, how)
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        copies = derive(self.table, _salt=f"explode(sequence(0, {self._salts - 1}))").hint("merge")
+        salted = derive(rows, _salt=f"spark_partition_id() % {self._salts}")
+        return salted.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -112,7 +112,7 @@ def metrics_report(
 ) -> DataFrame:
     """All metrics of each group in one pass over its curve.
 
-    Confusion counts and their ratios judge `threshold`, a number or one of the group columns, or else
+    Confusion counts and their ratios judge `threshold`, a number or a column of the curve, or else
     the default class decision. The floor metrics belong to thresholds found on the curve itself.
     """
     names = floor_metric_names(floors)

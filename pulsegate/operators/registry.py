@@ -12,12 +12,17 @@ from pulsegate.operators.features import ALL_FEATURES, FeatureSpec
 from pulsegate.operators.scoring import NO_MODEL_ADVICE, Scorer, SingleScorer
 from pulsegate.operators.shaping import derive, summarize
 from pulsegate.operators.submissions import with_members
+from pulsegate.sources.published import Published
 from pulsegate.sources.storage import materialize
 from pulsegate.sources.tables import read_table
 
 # A card must hold these keys for its model to serve.
 REQUIRED_CARD_KEYS = ("model_name", "precision_floor", "threshold")
 
+# The name under which a folder's model tables are published once a model has been registered in it.
+REGISTRY = "registry"
+REGISTRY_TABLES = ("model_cards", "model_terms", "model_countries")
+
 _CARD_VALUES = ("model_name", "threshold", "precision_floor", "created_day")
 
 
@@ -53,8 +58,9 @@ class ModelRegistry:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "ModelRegistry":
-        """Open the registry in a data folder."""
-        return cls(*(read_table(spark, data_dir, name) for name in ("model_cards", "model_terms", "model_countries")))
+        """Open the registry in a data folder: the one that was published there, else the plain tables."""
+        (folder,) = Published(spark, data_dir, REGISTRY).versions(last=1) or [data_dir]
+        return cls(*(read_table(spark, folder, name) for name in REGISTRY_TABLES))
 
     def report(self) -> DataFrame:
         """Every model that has a card or terms, with the first reason why it may not serve."""

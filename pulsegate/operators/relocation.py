@@ -8,15 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pulsegate.fields import COUNTRY, GEOGRAPHY, INPUTS
-from pulsegate.operators.lookup import collect_at_most
+from pulsegate.operators.lookup import in_chunks
 from pulsegate.operators.scoring import SingleScorer
 from pulsegate.operators.serving import screen_patients
-from pulsegate.operators.shaping import derive, summarize
+from pulsegate.operators.shaping import derive, summarize, union_all
 from pulsegate.session import ship_package
-from pulsegate.sources.tables import small_table
 
-# Every patient is scored once per listed country, so a longer list is refused.
-MAX_COUNTRIES = 100_000
+# Every patient is scored once per listed country, for so many countries in one pass.
+COUNTRIES_PER_PASS = 10_000
 
 _COUNTS = ("patient_count", "flagged", "newly_flagged", "no_longer_flagged")
 _SCHEMA = ", ".join([f"{COUNTRY} STRING", "score_sum DOUBLE", *(f"{name} BIGINT" for name in _COUNTS)])
@@ -28,14 +27,13 @@ def relocation_effects(patients: DataFrame, countries: DataFrame, scorer: Single
     Geography is one additive part of the log odds. Patients and countries are therefore each scored
     once; a task swaps that part for each country in turn and emits only its totals.
     """
-    spark = patients.sparkSession
     blank_records = derive(countries, {name: "string(NULL)" for name in INPUTS if name not in GEOGRAPHY})
     scored_places = scorer.score(blank_records).select(COUNTRY, "geography_sum", "threshold")
-    places = [tuple(row) for row in collect_at_most(scored_places, MAX_COUNTRIES, "listed countries")]
-    ship_package(spark)
+    ship_package(patients.sparkSession)
     screened = screen_patients(patients, scorer).select("log_odds", "geography_sum", "is_high_risk")
-    tallies = screened.mapInArrow(partial(_tally_moves, places), _SCHEMA)
-    nobody = small_table(spark, [(country, 0.0, 0, 0, 0, 0) for country, _, _ in places], _SCHEMA)
+    passes = (list(map(tuple, places)) for places in in_chunks(scored_places, COUNTRIES_PER_PASS))
+    tallies = union_all(screened.mapInArrow(partial(_tally_moves, places), _SCHEMA) for places in passes)
+    nobody = countries.selectExpr(COUNTRY, "0D", *(f"0L AS {name}" for name in _COUNTS))
     totals = summarize(
         tallies.union(nobody),
         [COUNTRY],

@@ -1,5 +1,6 @@
 """Scoring records with saved linear models: one expression per record, never one row per term."""
 
+import json
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -37,7 +38,8 @@ class Scorer:
 class SingleScorer:
     """Scores all records with one model, whose coefficients enter the plan as constants.
 
-    `model` is one of the rows that `Scorer` takes; scored records gain its columns.
+    `model` is one of the rows that `Scorer` takes; scored records gain its columns. Its `threshold` is
+    None unless that row has one.
     """
 
     def __init__(self, model: DataFrame, model_countries: DataFrame, spec: FeatureSpec = ALL_FEATURES):
@@ -45,6 +47,7 @@ class SingleScorer:
         if found is None:
             raise LookupError(NO_MODEL_ADVICE)
         self.model_id, document = found
+        self.threshold = json.loads(document).get("threshold")
         self._constants = F.from_json(F.lit(document), model.schema)
         own = model_countries.where(f"model_id = {self.model_id} AND {is_finite('saved_index')}")
         self._countries = Lookup(own.drop("model_id"), [COUNTRY])

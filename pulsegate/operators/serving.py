@@ -10,6 +10,8 @@ from pulsegate.operators.scoring import Scorer, SingleScorer
 from pulsegate.operators.shaping import derive
 from pulsegate.operators.submissions import complete_records, once_each, parse_payloads, with_inputs
 
+_ANSWER_STATUS = "CASE WHEN threshold IS NULL THEN 'no_model' WHEN status = 'ok' THEN 'scored' ELSE status END"
+
 
 def with_decision(scored: DataFrame) -> DataFrame:
     """Add what follows from a score and its card: `threshold_used`, `is_high_risk` and `risk_band`."""
@@ -33,28 +35,29 @@ def screen_submissions(submissions: DataFrame, scorer: Scorer) -> DataFrame:
 
 def answer_submissions(submissions: DataFrame, scorer: Scorer) -> DataFrame:
     """One answer per submission: a score, or the reason why there is none. No input value is passed on."""
-    decided = derive(
-        with_decision(scorer.score(with_inputs(parse_payloads(submissions)))),
-        status="CASE WHEN threshold IS NULL THEN 'no_model' WHEN status = 'ok' THEN 'scored' ELSE status END",
-    )
+    decided = derive(with_decision(scorer.score(with_inputs(parse_payloads(submissions)))), status=_ANSWER_STATUS)
     results = ("risk_score", "is_high_risk", "threshold_used", "precision_floor", "model_name")
     if_scored = (f"IF(status = 'scored', {name}, NULL) AS {name}" for name in results)
     return once_each(decided, "model_id", "status", *if_scored, "missing_fields")
 
 
 def screen_forms(submissions: DataFrame, scorer: Scorer, countries: DataFrame) -> DataFrame:
-    """Answer submissions as the form does: geography follows from the country, odd pressures get a warning."""
+    """Answer each row as the form does: geography follows from the country, odd pressures get a warning.
+
+    A row that cannot be scored has only its ids and the reason as its `status`.
+    """
     forms = derive(
-        with_geography(complete_records(submissions), countries),
+        with_geography(with_inputs(parse_payloads(submissions)), countries),
         continent="derived_continent",
         hemisphere="derived_hemisphere",
     )
-    return once_each(
-        with_decision(scorer.score(forms).where("threshold IS NOT NULL")),
-        "model_id",
-        "risk_score",
-        f"{risk_percent('risk_score')} AS risk_percent",
-        "threshold_used",
-        "risk_band",
-        f"NOT {is_well_formed(PRESSURE)} AS bp_warning",
-    )
+    answers = {
+        "risk_score": "risk_score",
+        "risk_percent": risk_percent("risk_score"),
+        "threshold_used": "threshold_used",
+        "risk_band": "risk_band",
+        "bp_warning": f"NOT {is_well_formed(PRESSURE)}",
+    }
+    if_scored = (f"IF(status = 'scored', {value}, NULL) AS {name}" for name, value in answers.items())
+    decided = derive(with_decision(scorer.score(forms)), status=_ANSWER_STATUS)
+    return decided.selectExpr("submission_id", "model_id", "status", *if_scored)

@@ -57,7 +57,7 @@ def latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
-def without_copies(rows: DataFrame, key: str) -> DataFrame:
+def without_copies(rows: DataFrame, *key: str) -> DataFrame:
     """Keep one of the exact copies that share a key, in a table or a stream.
 
     A stream remembers only the keys. Its deduplication has no step before the shuffle, so each task
@@ -68,9 +68,10 @@ def without_copies(rows: DataFrame, key: str) -> DataFrame:
 
     def first_in_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])
+            keys = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
+            yield batch.take(keys.group_by(key, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
 
-    return rows.mapInArrow(first_in_each, rows.schema).dropDuplicates([key])
+    return rows.mapInArrow(first_in_each, rows.schema).dropDuplicates(list(key))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

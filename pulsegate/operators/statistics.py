@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsegate.functions.numbers import finite
 from pulsegate.functions.sql import array, quoted, string, strings
-from pulsegate.operators.ordering import lowest_first, order_statistics, ranked
+from pulsegate.operators.ordering import Ordering, lowest_first, order_statistics, range_borders, ranked
 from pulsegate.operators.shaping import derive, summarize
 from pulsegate.sources.storage import materialize
 
@@ -32,27 +32,33 @@ def numeric_statistics(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column the exact median, and the mean and population deviation once it fills the gaps.
 
     The moments are taken around the median, which keeps the sums small and makes the deviation
-    of a constant column exactly 0.
+    of a constant column exactly 0. Gaps are measured in a power of two near the column's range, so
+    that no finite value can make their squares overflow.
     """
     counts = materialize(value_counts(rows, names))
-    middle = order_statistics(counts.where("key IS NOT NULL"), len(names), ["(total - 1) DIV 2", "total DIV 2"])
-    median_per_column = summarize(middle, ["group_no"], median_value="sum(key / 2)")
-    # There is one median per named column, so they can be broadcast whatever the table's size.
-    centred = derive(counts.join(F.broadcast(median_per_column), "group_no", "left"), gap="key - median_value")
+    positions = ["(total - 1) DIV 2", "total DIV 2", "0", "total - 1"]
+    landmarks = summarize(
+        order_statistics(counts.where("key IS NOT NULL"), len(names), positions),
+        ["group_no"],
+        median_value="sum(key / 2) FILTER (WHERE pick < 2)",
+        unit="pow(2, least(nvl(floor(log2(max(key / 2) - min(key / 2))), 0), 1023))",
+    )
+    # There is one row per named column, so they can be broadcast whatever the table's size.
+    centred = derive(counts.join(F.broadcast(landmarks), "group_no", "left"), gap="key / unit - median_value / unit")
     moments = summarize(
         centred,
-        ["group_no", "median_value"],
+        ["group_no", "median_value", "unit"],
         observed_count="sum(IF(key IS NULL, 0, weight))",
         missing_count="sum(IF(key IS NULL, weight, 0))",
         mean_gap="try_divide(sum(weight * gap), sum(weight))",
         mean_square="try_divide(sum(weight * gap * gap), sum(weight))",
     )
-    return derive(moments, std_value="sqrt(mean_square - mean_gap * mean_gap)").selectExpr(
+    return derive(moments, std_value="unit * sqrt(mean_square - mean_gap * mean_gap)").selectExpr(
         f"array({strings(names)})[group_no] AS feature_name",
         "observed_count",
         "missing_count",
         "median_value",
-        "median_value + mean_gap AS mean_value",
+        "(median_value / unit + mean_gap) * unit AS mean_value",
         "std_value",
         "IF(std_value = 0, 1D, std_value) AS divisor",
     )
@@ -63,8 +69,15 @@ def exact_quantiles(rows: DataFrame, names: Sequence[str], parts: int) -> list[l
     if not names:
         return []
     counts = materialize(value_counts(rows, names).where("key IS NOT NULL"))
-    found = order_statistics(counts, len(names), [f"{part} * total DIV {parts}" for part in range(1, parts)]).collect()
-    return [sorted(row.key for row in found if row.group_no == no) for no in range(len(names))]
+    ordering = Ordering(["group_no"], "key", range_borders(counts, "key"))
+    totals = ordering.running_totals(ordering.arrange(counts), ["weight"])
+
+    def cuts_before(place: str) -> str:
+        return f"greatest(({place}) * {parts} - 1, 0) DIV total_weight"
+
+    placed = derive(totals, cuts=f"{cuts_before('running_weight')} - {cuts_before('running_weight - weight')}")
+    found = sorted(placed.where("cuts > 0").select("key", "group_no", "cuts").collect())
+    return [[key for key, column, cuts in found if column == no for _ in range(cuts)] for no in range(len(names))]
 
 
 def sketched_medians(rows: DataFrame, names: Sequence[str]) -> DataFrame:

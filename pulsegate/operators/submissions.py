@@ -3,12 +3,15 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pulsegate.fields import BINARY_FEATURES, INPUTS, NUMERIC_INPUTS, PRESSURE, TEXT_INPUTS
 from pulsegate.functions.json_values import JsonValue, parsed_with_seal, sealed_members
+from pulsegate.functions.oversized_json import MIN_OVERSIZED_CHARS, REREAD_TYPE, reread
 from pulsegate.functions.pressure import is_readable, without_spaces
 from pulsegate.functions.sql import array, string, strings
 from pulsegate.operators.shaping import derive, derive_alike, derive_once, spread, without_copies
+from pulsegate.session import ship_package
 
 FIELD_STATES = ("absent", "null", "lost", "readable")
 
@@ -30,7 +33,7 @@ def with_members(rows: DataFrame, document: str) -> DataFrame:
 def parse_payloads(submissions: DataFrame) -> DataFrame:
     """Add the payload's `members`, its sorted `missing_fields` and `extra_fields`, and its `status`."""
     inputs = f"array({strings(sorted(INPUTS))})"
-    parsed = with_members(spread(submissions), "payload")
+    parsed = _with_oversized(with_members(spread(submissions), "payload"))
     return derive(
         derive_once(parsed, "missing_fields", f"array_except({inputs}, map_keys(members))"),
         extra_fields=f"sort_array(array_except(map_keys(members), {inputs}))",
@@ -84,6 +87,18 @@ def with_field_states(records: DataFrame) -> DataFrame:
     return derive(records, field_states=f"zip_with({_INPUT_NAMES}, {_SURVIVES}, (name, survives) -> {state})")
 
 
+def _with_oversized(parsed: DataFrame) -> DataFrame:
+    """Give long payloads that the parser refused a second reading, and replace them by their outline.
+
+    No other payload leaves the JVM.
+    """
+    ship_package(parsed.sparkSession)
+    refused = F.expr(f"IF(members IS NULL AND octet_length(payload) >= {MIN_OVERSIZED_CHARS}, payload, NULL)")
+    again = derive_once(parsed.withColumn("_reread", F.arrow_udf(reread, REREAD_TYPE)(refused)), "_again", "_reread")
+    mended = derive(again, members="nvl(members, _again.members)", payload="nvl(_again.outline, payload)")
+    return mended.drop("_reread", "_again")
+
+
 def _coerce(parsed: DataFrame, names: Sequence[str], coercion: Callable[[JsonValue], str]) -> DataFrame:
     sent = {name: f"struct({string(name)} AS key, members[{string(name)}] AS text)" for name in names}
     return derive_alike(parsed, sent, lambda item: coercion(JsonValue("payload", f"{item}.key", f"{item}.text")))

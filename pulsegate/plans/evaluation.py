@@ -10,11 +10,14 @@ from pulsegate.functions.sql import double
 from pulsegate.operators import curves, metrics, sketches
 from pulsegate.operators.agreement import flag_agreement
 from pulsegate.operators.bootstrap import metric_intervals
+from pulsegate.operators.calibration import risk_steps, with_risk
 from pulsegate.operators.lookup import salted_join
 from pulsegate.operators.selection import choose_on_validation, rank_candidates
+from pulsegate.operators.shaping import summarize
 from pulsegate.policy import FROZEN_THRESHOLD, PRECISION_FLOOR, REPORTED_FLOORS
 from pulsegate.session import concurrently
 from pulsegate.sources.published import Published, write_ranked_csv
+from pulsegate.sources.storage import output_folder
 from pulsegate.sources.tables import read_patients, read_table
 
 BY_RUN = ["run_id"]
@@ -153,6 +156,37 @@ def select_and_freeze_threshold(spark: SparkSession, data_dir: str, output_dir:
     return runs
 
 
+def recalibrate_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = FROZEN_THRESHOLD
+) -> DataFrame:
+    """Learn on validation rows what risk each run's scores stand for, and measure on test how much that helps.
+
+    The mapping is published as `risk_steps`, which `with_risk` applies to new scores, and the test rows
+    with their risks as `calibrated_scores`.
+    """
+    scores, output_dir = _scores(spark, data_dir), output_folder(spark, output_dir)
+    steps = Published(spark, output_dir, "risk_steps").replace(risk_steps(scores.where("split_name = 'val'")))
+    calibrated = with_risk(scores.where("split_name = 'test'"), steps)
+    tested = Published(spark, output_dir, "calibrated_scores").replace(calibrated)
+    learned = summarize(
+        steps,
+        BY_RUN,
+        val_rows="sum(row_count)",
+        step_count="count(*)",
+        risk_at_threshold=f"nvl(max(risk) FILTER (WHERE lowest_score <= {double(threshold)}), min(risk))",
+    )
+    measured = summarize(
+        tested,
+        BY_RUN,
+        test_rows="count(*)",
+        positive_rate="avg(label)",
+        mean_risk="avg(risk)",
+        brier_before="avg(pow(score - label, 2))",
+        brier_after="avg(pow(risk - label, 2))",
+    )
+    return learned.join(measured, BY_RUN, "left").fillna(0, ["test_rows"])
+
+
 def rank_search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the candidates of a cross-validated search by their mean average precision over the folds."""
     return rank_candidates(read_table(spark, data_dir, "fold_scores"))

@@ -1,29 +1,26 @@
 """Splitting the labelled patients, and learning and applying their features."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsegate.fields import BINARY_FEATURES, CATEGORIES, COUNTRY, LABEL, NUMERIC_FEATURES, PATIENT_ID
-from pulsegate.functions.sql import strings
-from pulsegate.learning.artifacts import save_features
+from pulsegate.fields import BINARY_FEATURES, CATEGORIES, COUNTRY, LABEL, NUMERIC_FEATURES, PATIENT_ID, PRESSURE
+from pulsegate.functions.sql import double, quoted, string, strings
+from pulsegate.learning.artifacts import save_encoding, save_features
 from pulsegate.operators import splits, statistics
-from pulsegate.operators.country_risk import INDEX, CountryRisk, OutOfFoldRisk
+from pulsegate.operators.country_risk import COUNTRY_RISK, INDEX, OutOfFoldRisk
 from pulsegate.operators.curves import threshold_curve
-from pulsegate.operators.features import (
-    ALL_FEATURES,
-    LAYOUTS,
-    FeatureOptions,
-    FeatureSpec,
-    FittedFeatures,
-    feature_layout,
-    fit_levels,
-    one_hot_arrays,
-    with_level_places,
-)
+from pulsegate.operators.features import ALL_FEATURES, LAYOUTS, FeatureOptions, FeatureSpec, FittedFeatures, Layout
+from pulsegate.operators.levels import Levels, one_hot_arrays
 from pulsegate.operators.metrics import AREAS, TIE_DECIMALS, ranking_metrics
 from pulsegate.operators.patients import labelled, with_pressure
+from pulsegate.operators.shaping import union_all
 from pulsegate.operators.submissions import once_each, partial_records
+from pulsegate.operators.target_encoding import TargetEncoder
+from pulsegate.session import concurrently
 from pulsegate.sources.published import Published
-from pulsegate.sources.tables import read_patients, read_table, small_table
+from pulsegate.sources.tables import read_patients, read_table
 
 # A feature set that needs no laboratory values, and that gives the country both ways.
 QUESTIONNAIRE = FeatureSpec(
@@ -33,6 +30,12 @@ QUESTIONNAIRE_OPTIONS = FeatureOptions.for_model("linear", drop_first_level=Fals
 
 COMPARED_SMOOTHINGS = (0, 5, 20, 100, 500)
 
+RISK_INDEXES = (
+    TargetEncoder("diet", LABEL, "diet_risk_index"),
+    TargetEncoder(PRESSURE, LABEL, "pressure_risk_index"),
+    TargetEncoder("age", "diabetes", "age_diabetes_index"),
+)
+
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide each class of labelled patients reproducibly into 70% train, 15% validation and 15% test."""
@@ -72,14 +75,32 @@ def fit_category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_country_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each country's risk index: its positive rate, smoothed toward the overall rate."""
-    return CountryRisk.fit(_training(spark, data_dir)).table
+    risk = COUNTRY_RISK.fit(read_patients(spark, data_dir))
+    learned = risk.table.selectExpr("value", "row_count", "positives", double(risk.global_rate), "encoded")
+    return learned.toDF(COUNTRY, "patient_count", "positives", "global_rate", INDEX)
 
 
 def apply_country_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each submission its country's learned risk index, or else the overall rate."""
     sent = once_each(partial_records(read_table(spark, data_dir, "submissions"), [COUNTRY]), COUNTRY)
-    risk = CountryRisk.fit(_training(spark, data_dir))
-    return risk.apply(sent).select("submission_id", COUNTRY, INDEX, "is_fallback")
+    risk = COUNTRY_RISK.fit(read_patients(spark, data_dir))
+    return risk.apply(sent, "is_fallback").select("submission_id", COUNTRY, INDEX, "is_fallback")
+
+
+def target_encode_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, encoders: Sequence[TargetEncoder] = RISK_INDEXES
+) -> DataFrame:
+    """Encode any patient columns by their smoothed rate of any 0/1 label.
+
+    What was learned is published as `target_encodings`, in one folder per output for `load_encoding`.
+    """
+    patients = read_patients(spark, data_dir, needed=[PATIENT_ID])
+    encodings = concurrently(spark, [partial(encoder.fit, patients) for encoder in encoders])
+    with Published(spark, output_dir, "target_encodings").new_version() as folder:
+        concurrently(spark, [partial(save_encoding, one, f"{folder}/{one.encoder.output}") for one in encodings])
+    for encoding in encodings:
+        patients = encoding.apply(patients)
+    return patients.select(PATIENT_ID, *(quoted(encoder.output) for encoder in encoders))
 
 
 def out_of_fold_country_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +127,10 @@ def impute_and_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot encode submissions with the learned levels, with and without each first level."""
     names = [name for name in CATEGORIES if name != COUNTRY]
-    levels = fit_levels(_training(spark, data_dir), names)
-    sent = with_level_places(partial_records(read_table(spark, data_dir, "submissions"), names), levels)
-    blocks = one_hot_arrays(levels, zero="0", one="1")
-    shortened = (f"slice({block}, 2, {len(levels[name])})" for name, block in zip(names, blocks, strict=True))
+    levels = Levels.fit(_training(spark, data_dir), names)
+    sent = levels.with_places(partial_records(read_table(spark, data_dir, "submissions"), names), names)
+    blocks = one_hot_arrays(levels.sizes, zero="0", one="1")
+    shortened = (f"slice({block}, 2, {levels.sizes[name]})" for name, block in zip(names, blocks, strict=True))
     return once_each(sent, "level_places").selectExpr(
         "submission_id",
         f"concat({', '.join(blocks)}) AS all_levels",
@@ -141,13 +162,13 @@ def custom_spec_features(
 
 def feature_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every position of the feature vector under each layout, so that weights can be read."""
-    levels = fit_levels(_training(spark, data_dir), CATEGORIES)
-    positions = (
-        (layout, feature_no, feature.block, feature.name)
-        for layout, options in LAYOUTS.items()
-        for feature_no, feature in enumerate(feature_layout(ALL_FEATURES, options, levels), start=1)
+    levels = Levels.fit(_training(spark, data_dir), CATEGORIES)
+    return union_all(
+        Layout.of(ALL_FEATURES, options, levels)
+        .described(levels)
+        .selectExpr(f"{string(name)} AS layout", "feature_no", "block", "feature_name")
+        for name, options in LAYOUTS.items()
     )
-    return small_table(spark, positions, "layout STRING, feature_no INT, block STRING, feature_name STRING")
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:

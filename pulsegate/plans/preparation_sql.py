@@ -184,3 +184,18 @@ FEATURE_LAYOUTS = f"""
         WHEN 'index' THEN layout != 'linear_country_one_hot'
         WHEN 'one_hot' THEN (minor > 0 OR layout = 'tree') AND (field_name != 'country' OR layout LIKE '%country%')
         ELSE true END"""
+
+
+def _target_encoded(column: str, label: str) -> str:
+    known = f"FILTER ({label} IN (0, 1))"
+    overall = f"avg({label}) {known} OVER ()"
+    own = f"{known} OVER (PARTITION BY {column})"
+    blend = f"(coalesce(sum({label}) {own}, 0) + 20 * {overall}) / (count(*) {own} + 20)"
+    return f"CASE WHEN {column} IS NULL THEN {overall} ELSE {blend} END"
+
+
+TARGET_ENCODE_COLUMNS = f"""
+    SELECT patient_id, {_target_encoded("diet", "heart_attack_risk")} AS diet_risk_index,
+        {_target_encoded("blood_pressure", "heart_attack_risk")} AS pressure_risk_index,
+        {_target_encoded("age", "diabetes")} AS age_diabetes_index
+    FROM patients"""

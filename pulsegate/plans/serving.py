@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsegate.fields import INPUTS, PATIENT_ID
 from pulsegate.operators import auditing, serving
+from pulsegate.operators.ablation import withholding_effects
 from pulsegate.operators.registry import ModelRegistry, current_model_id
 from pulsegate.operators.relocation import relocation_effects
 from pulsegate.operators.scoring import PARTIAL_SUMS
@@ -67,6 +68,11 @@ def country_shift_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return relocation_effects(_unlabelled(spark, data_dir), read_table(spark, data_dir, "countries"), scorer)
 
 
+def input_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which answers the current model depends on, by rescoring the labelled patients without each in turn."""
+    return withholding_effects(read_patients(spark, data_dir), ModelRegistry.read(spark, data_dir).current())
+
+
 def serving_input_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often each model fills in a feature, and how far served values lie from its training data."""
     return auditing.input_skew(read_table(spark, data_dir, "submissions"), ModelRegistry.read(spark, data_dir))

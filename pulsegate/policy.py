@@ -18,5 +18,12 @@ DEFAULT_CLASS_CUT = 0.5
 RISK_BANDS = ("BELOW THRESHOLD", "SCREENING RANGE", "ABOVE THRESHOLD")
 SCREENING_MARGIN = 0.05
 
+# What each risk band means, for the people who read the results.
+BAND_EXPLANATIONS = (
+    "Not flagged: the score is under the threshold. Screening misses some cases, so symptoms still need a doctor.",
+    "Flagged, but only narrowly: slightly different answers could change that. Worth raising at a routine check.",
+    "Flagged with room to spare. That is a reason to book an examination, and only that can tell what is wrong.",
+)
+
 # The weight of the overall rate in a country's risk index, in patients.
 COUNTRY_SMOOTHING = 20.0

@@ -4,6 +4,7 @@ A source is a CSV file, a folder of `.csv` files, or a data folder in which the
 been landed as the table `export_lines`.
 """
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -14,9 +15,12 @@ from pulsegate.operators.shaping import derive, summarize
 from pulsegate.sources.storage import exists, is_file, materialize
 from pulsegate.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 SOURCE_VARIABLE = "DATASET_PATH"
 CSV_NAMES = "*.{csv,CSV}{,.gz,.bz2}"
 
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _ADVICE = f"Give a CSV file, a folder of them or a folder with export_lines.parquet, or name one in {SOURCE_VARIABLE}."
 
 
@@ -25,6 +29,8 @@ def resolve_source(spark: SparkSession, source: str | None) -> str:
     tried = [str(path) for path in (source, os.environ.get(SOURCE_VARIABLE)) if path]
     for path in tried:
         if exists(spark, path):
+            if source and path != str(source):
+                log.warning("%s does not exist; reading %s instead, which %s names.", source, path, SOURCE_VARIABLE)
             return path
     raise FileNotFoundError(f"No patient exports were found{' at ' + ' or '.join(tried) if tried else ''}. {_ADVICE}")
 
@@ -60,11 +66,20 @@ def csv_text(reader: DataFrameReader | DataStreamReader, path: str, names: str =
 def numbered_lines(text: DataFrame) -> DataFrame:
     """Number the lines of `csv_text` within their files, without bringing a file into one task.
 
-    Ids run on within a split, so a line's number is its id plus one offset per split.
+    Ids run on within a split, so a line's number is its id plus one offset per split. A first scan only
+    counts, and no text is stored. Later scans must cut the files alike, so the setting that would follow
+    the cluster's size is pinned, and a scan that is cut otherwise fails rather than miscount.
     """
-    landed = materialize(derive(text, read_no="monotonically_increasing_id()"))
-    splits = summarize(landed, ["file_id", "split_start"], line_count="count(*)", last_read="max(read_no)")
-    last_line_no = "sum(line_count) OVER (PARTITION BY file_id ORDER BY split_start)"
-    offsets = splits.selectExpr("file_id", "split_start", f"{last_line_no} - last_read AS offset")
-    placed = Lookup(materialize(offsets), ["file_id", "split_start"]).attach(landed, "inner")
-    return placed.selectExpr("file_id", "file_path", "read_no + offset AS line_no", "received_at", "line_text")
+    spark = text.sparkSession
+    if not spark.conf.get(_MIN_SPLITS_SETTING, None):
+        spark.conf.set(_MIN_SPLITS_SETTING, str(spark.sparkContext.defaultParallelism))
+    read = derive(text, read_no="monotonically_increasing_id()")
+    split = ["file_id", "split_start"]
+    splits = derive(
+        summarize(read, split, first_read="min(read_no)", last_read="max(read_no)"),
+        last_line="sum(last_read - first_read + 1) OVER (PARTITION BY file_id ORDER BY split_start)",
+    )
+    line_no = """IF(read_no BETWEEN first_read AND last_read, last_line - (last_read - read_no),
+        raise_error('The exports or the settings for splitting them changed while they were read.')) AS line_no"""
+    placed = Lookup(materialize(splits), split, max_salts=1).attach(read)
+    return placed.selectExpr("file_id", "file_path", line_no, "received_at", "line_text")

@@ -3,7 +3,8 @@
 Spark's overwrite mode deletes the old table before the new one exists, and cannot replace two
 tables together. A job here writes a new version into a subfolder of its own and then creates one
 marker file; readers follow the newest marker. A stop at any point leaves the previous version
-whole. Nothing is deleted, and a folder has one writer at a time.
+whole. Nothing is deleted, and a folder has one writer at a time, which therefore lists the markers
+only once however many versions it goes on to publish.
 """
 
 import logging
@@ -25,14 +26,15 @@ class Published:
         self.spark = spark
         self.folder = f"{output_folder(spark, output_dir)}/{name}"
         self._markers = f"{self.folder}/_published"
+        self._written_up_to: list[str] | None = None
 
-    def versions(self) -> list[str]:
-        """The folders of all complete versions, oldest first."""
-        return [f"{self.folder}/{name}" for name in list_names(self.spark, self._markers)]
+    def versions(self, last: int = 0) -> list[str]:
+        """The folders of all complete versions, or of so many `last` ones, oldest first."""
+        return [f"{self.folder}/{name}" for name in self._names()[-last:]]
 
     def current(self) -> str:
         """The folder of the newest complete version."""
-        versions = self.versions()
+        versions = self.versions(last=1)
         if not versions:
             raise FileNotFoundError(f"Nothing is published in {self.folder}. Run the job that writes it first.")
         return versions[-1]
@@ -40,11 +42,13 @@ class Published:
     @contextmanager
     def new_version(self, suffix: str = "") -> Iterator[str]:
         """Yield an unused folder, and make it the current version if the block ends without error."""
-        earlier = list_names(self.spark, self._markers)
+        earlier = self._names()
         number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
         name = f"{number:010d}-{uuid.uuid4().hex[:8]}{suffix}"
         yield f"{self.folder}/{name}"
         write_file(self.spark, f"{self._markers}/{name}", b"")
+        earlier.append(name)
+        self._written_up_to = earlier
         log.info("Published %s/%s", self.folder, name)
 
     def replace(self, rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -59,7 +63,10 @@ class Published:
 
     def read_like(self, template: DataFrame) -> DataFrame:
         """That table with the template's schema; empty if nothing is published yet."""
-        return self.spark.read.schema(template.schema).parquet(*self.versions()[-1:])
+        return self.spark.read.schema(template.schema).parquet(*self.versions(last=1))
+
+    def _names(self) -> list[str]:
+        return self._written_up_to or list_names(self.spark, self._markers)
 
 
 def write_ranked_csv(summary: DataFrame, rank: str, path: str) -> None:

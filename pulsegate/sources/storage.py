@@ -1,11 +1,14 @@
 """Shared storage: working folders, checkpoints and small files on any file system Spark can reach."""
 
 import json
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -24,7 +27,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a job writes to: the caller's, else a new one in shared storage."""
-    return str(output_dir).rstrip("/") if output_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    if output_dir:
+        return str(output_dir).rstrip("/")
+    folder = f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+    log.warning("No output folder was given, so results go to %s and a later run cannot continue them.", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,6 +40,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, as a table: it is compressed, its columns can be read singly, and its size is known."""
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.options(compression="zstd", **{"parquet.compression.codec.zstd.level": "1"}).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     system, location = _locate(spark, path)
@@ -53,6 +68,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file; an existing file is never overwritten."""
     system, location = _locate(spark, path)

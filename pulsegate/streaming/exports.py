@@ -1,25 +1,38 @@
 """Loading clinic exports as they arrive.
 
-Each batch adds one version to `export_intake`, so its accepted rows, its quarantine and the new
-ledger appear together or not at all. The ledger remembers every file's header. A line that arrives
-before its header waits, and counts as refused for as long as it does.
+Each batch adds one version to `export_intake`, so its accepted rows, its quarantine and its ledger
+entries appear together or not at all. The ledger remembers every file's header. A line that arrives
+before its header is written once and waits, counting as refused; it is read again only if that header
+comes.
+
+A batch stores its own ledger entries, merged with those of 1, 3, 7, ... batches before it, like the
+carries of a binary counter. After n batches the ledger therefore lies in at most log2(n) + 1 parts, and
+no entry has been rewritten more often than that.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsegate.fields import LABEL
 from pulsegate.operators.exports import FILE_STATUS, RECORD_SCHEMA, judge_lines, parse_headers, routed_lines
-from pulsegate.operators.shaping import derive, summarize, union_all
+from pulsegate.operators.lookup import Lookup
+from pulsegate.operators.shaping import derive, summarize
 from pulsegate.sources.csv_exports import csv_text, holds_landed_lines, numbered_lines, resolve_source
 from pulsegate.sources.published import Published
-from pulsegate.sources.storage import exists, materialize
+from pulsegate.sources.storage import materialize
 from pulsegate.sources.tables import SCHEMAS
 from pulsegate.streaming.runner import CATCH_UP, Pace, StreamJob
 
 _INTAKE = "export_intake"
-_COUNTS = ("data_lines", "accepted_lines", "positives")
+_ENTRY_TOTALS = {
+    "column_names": "first(column_names, true)",
+    "status": "max(status)",
+    **{name: f"nvl(sum({name}), 0)" for name in ("data_lines", "accepted_lines", "positives")},
+}
+# `waiting_in` is the number of a version that holds lines of the file which came before its header.
 _LEDGER_SCHEMA = (
-    "file_id BIGINT, column_names ARRAY<STRING>, status STRING, "
+    "file_id BIGINT, waiting_in INT, column_names ARRAY<STRING>, status STRING, "
     "data_lines BIGINT, accepted_lines BIGINT, positives BIGINT"
 )
 
@@ -30,17 +43,17 @@ def stream_load_exports(
     """Load arriving exports, as CSV files or as landed lines, and return a ledger with one row per file."""
     source = resolve_source(spark, data_dir)
     job = StreamJob(spark, output_dir, _INTAKE, pace)
-    is_landed = holds_landed_lines(spark, source)
+    is_landed, versions = holds_landed_lines(spark, source), job.target.versions()
 
     def load(batch: DataFrame, batch_no: int) -> None:
         suffix = f"-batch{batch_no}"
-        earlier = job.target.versions()[-1:]
-        if not any(folder.endswith(suffix) for folder in earlier):
+        if not (versions and versions[-1].endswith(suffix)):
             with job.target.new_version(suffix) as folder:
-                _load_batch(batch if is_landed else numbered_lines(batch), earlier, folder)
+                _load_batch(batch if is_landed else numbered_lines(batch), versions, folder, whole_files=not is_landed)
+            versions.append(folder)
 
     job.for_each_batch(job.read(source, "export_lines") if is_landed else csv_text(job.reader(), source), load)
-    return _read_ledger(spark, job.target.versions()[-1:]).selectExpr(
+    return summarize(_read_ledger(spark, versions), ["file_id"], **_ENTRY_TOTALS).selectExpr(
         "file_id",
         f"{FILE_STATUS} AS status",
         "accepted_lines",
@@ -59,36 +72,55 @@ def read_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
     """All lines that it has refused so far, including those that still wait for a header."""
     versions = Published(spark, output_dir, _INTAKE).versions()
     schema = "file_id BIGINT, file_path STRING, line_no BIGINT, reason STRING, line_text STRING"
-    still_waiting = _read_route(spark, versions[-1:], "waiting", schema)
+    with_header = Lookup(_read_ledger(spark, versions).where("status IS NOT NULL").select("file_id"), ["file_id"])
+    still_waiting = with_header.attach(_read_route(spark, versions, "waiting", schema), "anti")
     return _read_route(spark, versions, "quarantine", schema).union(still_waiting)
 
 
-def _load_batch(lines: DataFrame, earlier: list[str], folder: str) -> None:
-    spark = lines.sparkSession
-    ledger = _read_ledger(spark, earlier)
-    new_headers = parse_headers(lines)
-    headers = materialize(new_headers.union(ledger.where("status IS NOT NULL").select(new_headers.columns)))
-    waiting = _read_route(spark, earlier, "waiting", SCHEMAS["export_lines"])
+def _load_batch(lines: DataFrame, earlier: Sequence[str], folder: str, whole_files: bool) -> None:
+    spark, number = lines.sparkSession, len(earlier) + 1
+    arrivals = summarize(lines, ["file_id"], data_lines="count_if(line_no > 1)")
+    arrivals = materialize(arrivals.join(parse_headers(lines), "file_id", "left"))
+    headers, resumed = arrivals, _read_route(spark, [], "waiting", SCHEMAS["export_lines"])
+    if earlier and not whole_files:
+        files = Lookup(arrivals.select("file_id"), ["file_id"])
+        known = materialize(files.attach(_read_ledger(spark, earlier), "semi"))
+        headers, resumed = arrivals.union(known.select(arrivals.columns)), _lines_to_resume(arrivals, known, earlier)
+    headers = headers.where("status IS NOT NULL").drop("data_lines")
     routed = derive(
-        routed_lines(judge_lines(lines.unionByName(waiting, allowMissingColumns=True), headers)),
+        routed_lines(judge_lines(lines.unionByName(resumed, allowMissingColumns=True), headers)),
         route="CASE WHEN reason IS NULL THEN 'accepted' WHEN reason = 'no_header' THEN 'waiting' ELSE 'quarantine' END",
     )
     routed.write.partitionBy("route").parquet(f"{folder}/lines")
 
     accepted = _read_route(spark, [folder], "accepted", f"file_id BIGINT, {LABEL} INT")
-    additions = (
-        ledger.select("file_id", *_COUNTS),
-        lines.selectExpr("file_id", "int(line_no > 1) AS data_lines", "0 AS accepted_lines", "0 AS positives"),
-        accepted.selectExpr("file_id", "0 AS data_lines", "1 AS accepted_lines", f"{LABEL} AS positives"),
-    )
-    counts = summarize(union_all(additions), ["file_id"], **{name: f"sum({name})" for name in _COUNTS})
-    counts.join(headers, "file_id", "left").write.parquet(f"{folder}/ledger")
-
-
-def _read_ledger(spark: SparkSession, versions: list[str]) -> DataFrame:
-    return spark.read.schema(_LEDGER_SCHEMA).parquet(*(f"{folder}/ledger" for folder in versions))
-
-
-def _read_route(spark: SparkSession, versions: list[str], route: str, schema: str) -> DataFrame:
-    paths = (f"{folder}/lines/route={route}" for folder in versions)
-    return spark.read.schema(schema).parquet(*(path for path in paths if exists(spark, path)))
+    entries = _read_ledger(spark, earlier, after=number & (number - 1))
+    for added in (
+        arrivals,
+        accepted.selectExpr("file_id", "1L AS accepted_lines", f"bigint({LABEL}) AS positives"),
+        arrivals.join(headers, "file_id", "anti").selectExpr("file_id", f"{number} AS waiting_in"),
+    ):
+        entries = entries.unionByName(added, allowMissingColumns=True)
+    summarize(entries, ["file_id", "waiting_in"], **_ENTRY_TOTALS).write.parquet(f"{folder}/ledger")
+
+
+def _lines_to_resume(arrivals: DataFrame, known: DataFrame, earlier: Sequence[str]) -> DataFrame:
+    """The waiting lines of the files whose headers have just arrived."""
+    opened = Lookup(arrivals.where("status IS NOT NULL").select("file_id"), ["file_id"])
+    holding = opened.attach(known, "semi").select("waiting_in").dropna().distinct().collect()
+    folders = [earlier[number - 1] for (number,) in holding]
+    return opened.attach(_read_route(arrivals.sparkSession, folders, "waiting", SCHEMAS["export_lines"]), "semi")
+
+
+def _read_ledger(spark: SparkSession, versions: Sequence[str], after: int = 0) -> DataFrame:
+    """The entries of the versions after the given number; version n holds those since n without its lowest bit."""
+    parts, number = [], len(versions)
+    while number > after:
+        parts.append(f"{versions[number - 1]}/ledger")
+        number &= number - 1
+    return spark.read.schema(_LEDGER_SCHEMA).parquet(*parts)
+
+
+def _read_route(spark: SparkSession, versions: Sequence[str], route: str, schema: str) -> DataFrame:
+    lines = spark.read.schema(schema).parquet(*(f"{folder}/lines" for folder in versions), recursiveFileLookup=True)
+    return lines.where(f"_metadata.file_path RLIKE '/route={route}/[^/]*$'").select(lines.columns)

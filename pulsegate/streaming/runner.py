@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from pulsegate.session import shuffle_width
 from pulsegate.sources.published import Published
-from pulsegate.sources.storage import is_file, output_folder
+from pulsegate.sources.storage import is_file, make_folder, output_folder
 from pulsegate.sources.tables import SCHEMAS, table_path
 
 # A backlog is worked off in batches of this size per task, so that a stop loses little work.
@@ -52,6 +52,18 @@ class StreamJob:
             path = f"{path[:-1]}[{path[-1]}]"
         return self.reader().schema(SCHEMAS[table]).parquet(path)
 
+    def with_supplement(self, rows: DataFrame, supplement: DataFrame | None) -> DataFrame:
+        """The stream together with rows of the same columns that were handed in at this or an earlier start."""
+        folder = f"{self.output_dir}/_supplements/{self.name}"
+        make_folder(self.spark, folder)
+        if supplement is not None:
+            supplement.write.mode("append").parquet(folder)
+        return rows.unionByName(self.reader().schema(rows.schema).parquet(folder))
+
+    def memory(self, name: str) -> Published:
+        """A table that the job keeps from one start to the next."""
+        return Published(self.spark, f"{self.output_dir}/_memory/{self.name}", name)
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Append a stream's rows exactly once to a Parquet table, and return the table."""
         path = table_path(self.output_dir, self.name)

@@ -68,7 +68,7 @@ def read_current_entries(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _live_versions(target: Published) -> list[str]:
     """The last whole table and the change sets after it."""
-    versions = target.versions()
+    versions = target.versions(last=MAX_CHANGE_SETS + 1)
     return versions[max((no for no, folder in enumerate(versions) if folder.endswith(_WHOLE)), default=0) :]
 
 

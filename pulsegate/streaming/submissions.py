@@ -2,25 +2,37 @@
 
 A submission counts once however late it is repeated, so these jobs remember a few bytes for each.
 At scale, keep that state in RocksDB, as `build_session` does.
+
+Models and cards are loaded and checked when a job starts. If a model has become loadable since the last
+start, the submissions that asked for it meanwhile are read again from the table and join the stream.
 """
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsegate.fields import INPUTS, LABEL
 from pulsegate.functions.decisions import verdict
 from pulsegate.functions.sql import strings
+from pulsegate.operators.lookup import Lookup
 from pulsegate.operators.registry import ModelRegistry
+from pulsegate.operators.scoring import NO_MODEL_ADVICE, Scorer
 from pulsegate.operators.serving import screen_forms, screen_submissions
-from pulsegate.operators.shaping import derive, summarize, without_copies
+from pulsegate.operators.shaping import derive, summarize, union_all, without_copies
 from pulsegate.operators.submissions import FIELD_STATES, once_each, partial_records, with_field_states
-from pulsegate.sources.tables import read_table
+from pulsegate.sources.tables import read_table, table_path
 from pulsegate.streaming.runner import CATCH_UP, Pace, StreamJob
 
+log = logging.getLogger(__name__)
+
 # An outcome judges a screening if it is confirmed within this many days of the submission.
 FOLLOW_UP_DAYS = 30
 
-# Streaming joins are not split adaptively, so one submission's outcomes are dealt over this many keys.
-OUTCOME_SALTS = 4
+# Streaming joins are not split adaptively, so a submission with more outcomes than this gets several keys.
+OUTCOMES_PER_SALT = 50_000
+
+_FORM_RESULTS = "form_results"
 
 
 def screen_form_stream(
@@ -28,28 +40,39 @@ def screen_form_stream(
 ) -> DataFrame:
     """Answer the screening form with score, percent, band and pressure warning, appended to `form_results`.
 
-    Models and cards are loaded and checked before the stream starts. No input value is written.
+    Refused submissions are appended too, with their reason; see `read_unanswered`. No input value is written.
     """
-    job = StreamJob(spark, output_dir, "form_results", pace)
-    scorer = ModelRegistry.read(spark, data_dir).scorer()
-    return job.append(screen_forms(job.read(data_dir, "submissions"), scorer, read_table(spark, data_dir, "countries")))
+    job, countries = StreamJob(spark, output_dir, _FORM_RESULTS, pace), read_table(spark, data_dir, "countries")
+    answers = _screened(job, data_dir, lambda sent, scorer: screen_forms(sent, scorer, countries))
+    return job.append(without_copies(answers, "submission_id", "status")).where("status = 'scored'").drop("status")
+
+
+def read_unanswered(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The submissions that `screen_form_stream` has refused and not scored since, with the reason as `status`."""
+    results = spark.read.parquet(table_path(output_dir, _FORM_RESULTS))
+    # Any other status was found later, once the model was there.
+    final = summarize(results, ["submission_id", "model_id"], status="max_by(status, status != 'no_model')")
+    return final.where("status != 'scored'")
 
 
 def stream_daily_bands(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep `daily_bands`: screened submissions per day of submission, model and risk band."""
+
+    def banded(sent: DataFrame, scorer: Scorer) -> DataFrame:
+        return screen_submissions(sent, scorer).selectExpr(
+            "submission_id",
+            "date(submitted_at) AS submitted_day",
+            "date(received_at) > date(submitted_at) AS is_late",
+            "model_id",
+            "risk_band",
+            "risk_score",
+        )
+
     job = StreamJob(spark, output_dir, "daily_bands", pace)
-    screened = once_each(
-        screen_submissions(job.read(data_dir, "submissions"), ModelRegistry.read(spark, data_dir).scorer()),
-        "date(submitted_at) AS submitted_day",
-        "date(received_at) > date(submitted_at) AS is_late",
-        "model_id",
-        "risk_band",
-        "risk_score",
-    )
     days = summarize(
-        screened,
+        without_copies(_screened(job, data_dir, banded), "submission_id"),
         ["submitted_day", "model_id", "risk_band"],
         submission_count="count(*)",
         mean_score="avg(risk_score)",
@@ -74,19 +97,51 @@ def stream_input_quality(
 
 
 def stream_outcome_match(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP, salts: int = OUTCOME_SALTS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Match outcomes to screened submissions, whichever comes first, and append verdicts to `outcome_matches`.
 
-    `salts` must stay the same for as long as the output folder is used.
+    A decision is held once, unless its submission was found to have very many outcomes at some start.
     """
     job = StreamJob(spark, output_dir, "outcome_matches", pace)
-    screened = screen_submissions(job.read(data_dir, "submissions"), ModelRegistry.read(spark, data_dir).scorer())
-    decisions = once_each(screened, "model_id", "submitted_at", "risk_score", "is_high_risk")
+    memory, arrived = job.memory("salts"), read_table(spark, data_dir, "outcomes")
+    counted = summarize(arrived, ["submission_id"], salts=f"int(ceil(count(*) / {OUTCOMES_PER_SALT}))")
+    needed = counted.where("salts > 1")
+    # Waiting outcomes keep the salt they were given, so a submission's number of salts never falls.
+    hot = memory.replace(summarize(needed.union(memory.read_like(needed)), ["submission_id"], salts="max(salts)"))
+    salts = Lookup(hot, ["submission_id"])
+
+    def decided(sent: DataFrame, scorer: Scorer) -> DataFrame:
+        kept = ("submission_id", "model_id", "submitted_at", "risk_score", "is_high_risk")
+        once_per_salt = "explode(sequence(0, nvl(salts, 1) - 1)) AS salt"
+        return salts.attach(screen_submissions(sent, scorer).select(*kept)).selectExpr(*kept, once_per_salt)
+
+    key = ["submission_id", "salt"]
+    decisions = without_copies(_screened(job, data_dir, decided, again=salts), *key)
     outcomes = without_copies(job.read(data_dir, "outcomes").where(f"{LABEL} IN (0, 1)"), "outcome_id")
-    pairs = derive(outcomes, salt=f"pmod(hash(outcome_id), {salts})").join(
-        derive(decisions, salt=f"explode(sequence(0, {salts - 1}))"), ["submission_id", "salt"]
-    )
+    pairs = derive(salts.attach(outcomes), salt="pmod(hash(outcome_id), nvl(salts, 1))").join(decisions, key)
     in_time = pairs.where(f"confirmed_at BETWEEN submitted_at AND submitted_at + INTERVAL {FOLLOW_UP_DAYS} DAYS")
     matches = derive(in_time, verdict=verdict("is_high_risk", LABEL))
     return job.append(matches.select("outcome_id", "submission_id", "model_id", "risk_score", LABEL, "verdict"))
+
+
+def _screened(
+    job: StreamJob, data_dir: str, screen: Callable[[DataFrame, Scorer], DataFrame], again: Lookup | None = None
+) -> DataFrame:
+    """What `screen` makes of arriving submissions, and of earlier ones whose model is new or that are wanted `again`.
+
+    A submission may come more than once, so the caller drops copies.
+    """
+    scorer, memory = ModelRegistry.read(job.spark, data_dir).scorer(), job.memory("models")
+    loadable, missed = scorer.models.table.select("model_id"), []
+    if loadable.isEmpty():
+        log.warning("%s Submissions are scored at the first start after their model can be loaded.", NO_MODEL_ADVICE)
+    if memory.versions():
+        new_models = Lookup(loadable.subtract(memory.read_like(loadable)), ["model_id"])
+        earlier = read_table(job.spark, data_dir, "submissions")
+        wanted = [keys for keys in (new_models, again) if keys and not keys.table.isEmpty()]
+        missed = [keys.attach(earlier, "semi") for keys in wanted]
+    arriving = screen(job.read(data_dir, "submissions"), scorer)
+    screened = job.with_supplement(arriving, screen(union_all(missed), scorer) if missed else None)
+    memory.replace(loadable)
+    return screened

@@ -25,17 +25,10 @@ def recall_at_floor(labels, scores, floor) -> float:
     return caught[caught / flagged.sum(axis=1) >= floor].max(initial=0) / max(labels.sum(), 1)
 
 
-def logistic_objective(weights, vectors, labels, importance=1.0, free_intercept=False) -> float:
-    """The summed log loss plus half the squared weights, of which the first is the intercept."""
-    log_odds = weights[0] + vectors @ weights[1:]
-    penalised = weights[1:] if free_intercept else weights
-    return np.sum(importance * (np.logaddexp(0, log_odds) - labels * log_odds)) + penalised @ penalised / 2
-
-
-def logistic_minimiser(vectors, labels, importance=1.0, free_intercept=False) -> np.ndarray:
-    """The weights that minimise that objective, by iteratively reweighted least squares."""
+def logistic_minimiser(vectors, labels, importance=1.0) -> np.ndarray:
+    """The intercept and weights with the least log loss plus half their squares, by reweighted least squares."""
     design = np.column_stack([np.ones(len(labels)), vectors])
-    ridge = np.diag([0.0 if free_intercept else 1.0] + [1.0] * vectors.shape[1])
+    ridge = np.eye(design.shape[1])
     weights = np.zeros(design.shape[1])
     for _ in range(40):
         risk = 1 / (1 + np.exp(-design @ weights))
@@ -47,3 +40,41 @@ def logistic_minimiser(vectors, labels, importance=1.0, free_intercept=False) ->
 
 def logistic_scores(weights, vectors) -> np.ndarray:
     return 1 / (1 + np.exp(-weights[0] - vectors @ weights[1:]))
+
+
+def boosted_trees(bins, ordered_columns, labels, settings) -> list[tuple[list, np.ndarray]]:
+    """The splits and leaf values of a booster that tries every split of every leaf before each single step."""
+    log_odds, trees = np.full(len(labels), np.log(labels.mean() / (1 - labels.mean()))), []
+    rules = [(column, no, column < ordered_columns) for column, own in enumerate(bins) for no in sorted(set(own))]
+    moves = np.array([bins[column] <= no if is_ordered else bins[column] == no for column, no, is_ordered in rules])
+    for _ in range(settings.rounds):
+        risk = 1 / (1 + np.exp(-log_odds))
+        # Rounding makes splits that part the rows alike tie exactly, so that the first of them wins.
+        amounts = np.rint(np.column_stack([np.ones(len(risk)), labels - risk, risk * (1 - risk)]) * 2**20) / 2**20
+        leaves, depths, splits = np.zeros(len(labels), int), [0], []
+        while len(depths) < 31:
+            gains = np.zeros((len(depths), len(rules)))
+            for leaf in (leaf for leaf, depth in enumerate(depths) if depth < (settings.max_depth or np.inf)):
+                moved, whole = (moves & (leaves == leaf)) @ amounts, amounts[leaves == leaf].sum(axis=0, keepdims=True)
+                left, right, both = (sums[:, 1] ** 2 / (sums[:, 2] + 1) for sums in (moved, whole - moved, whole))
+                gains[leaf] = (np.minimum(moved, whole - moved)[:, 0] >= settings.min_leaf) * (left + right - both)
+            if gains.max() <= 0:
+                break
+            leaf, rule = divmod(int(gains.argmax()), len(rules))
+            leaves[moves[rule] & (leaves == leaf)] = len(depths)
+            depths[leaf] += 1
+            depths.append(depths[leaf])
+            splits.append((leaf, *rules[rule]))
+        values = settings.learning_rate * np.bincount(leaves, amounts[:, 1]) / (np.bincount(leaves, amounts[:, 2]) + 1)
+        trees.append((splits, values))
+        log_odds += values[leaves]
+    return trees
+
+
+def isotonic_risks(labels, scores) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct scores, each with the greatest over starts of the least over ends of the rate between them."""
+    distinct, places = np.unique(scores, return_inverse=True)
+    rows, cases = (np.append(0, np.bincount(places, weights).cumsum()) for weights in (None, labels))
+    cuts = range(1, len(rows))
+    rates = [(cases[cut:] - cases[:cut, None]) / (rows[cut:] - rows[:cut, None]) for cut in cuts]
+    return distinct, np.array([between.min(axis=1).max() for between in rates])

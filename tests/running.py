@@ -7,19 +7,22 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from pulsegate.operators import curves, ordering
+from pulsegate.operators import auditing, curves, levels, ordering, relocation
 from pulsegate.operators.lookup import BROADCAST_LIMIT_SETTING
 
 
 @contextmanager
 def large_table_paths(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the paths meant for large ones: many ranges, pruned curves, no broadcast lookups."""
+    """Make small tables take the paths meant for large ones: ranges, pruned curves, chunks, joined lookups."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordering, "MIN_ROWS_PER_RANGE", 2)
         patch.setattr(ordering, "SAMPLES_PER_RANGE", 2)
         patch.setattr(ordering, "RANGES_PER_PARTITION", 2)
         patch.setattr(ordering, "MAX_ROWS_TO_SORT", 0)
         patch.setattr(curves, "MIN_ROWS_TO_PRUNE", 0)
+        patch.setattr(levels, "MAX_LISTED_LEVELS", 0)
+        patch.setattr(auditing, "MODELS_PER_PASS", 2)
+        patch.setattr(relocation, "COUNTRIES_PER_PASS", 2)
         spark.conf.set(BROADCAST_LIMIT_SETTING, "0")
         try:
             yield

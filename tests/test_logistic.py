@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from pulsegate.learning import logistic
-from pulsegate.learning.artifacts import load_features, load_weights
+from pulsegate.learning.artifacts import load_features, load_scorer
 from pulsegate.learning.spark_ml import ScreeningEvaluator, classifier_pipeline, positive_probability
 from pulsegate.operators.features import LAYOUTS, FittedFeatures
 from pulsegate.operators.patients import labelled
@@ -17,7 +17,7 @@ from pulsegate.plans import training
 from pulsegate.sources.published import Published
 from pulsegate.sources.tables import read_patients
 from tests import brute_force
-from tests.comparing import SQL, run_sql
+from tests.comparing import SQL, assert_same_rows, run_sql
 
 
 def matrix(features, patients):
@@ -46,22 +46,17 @@ def test_weights_minimise_the_objective_and_score_after_loading(spark, request,
     weights = table.weight.to_numpy()
     assert weights == pytest.approx(brute_force.logistic_minimiser(vectors, labels, importance), abs=1e-4)
 
-    served = dict(load_weights(spark, folder).score(patients).select("patient_id", "risk_score").collect())
+    served = dict(load_scorer(spark, folder).score(patients).select("patient_id", "risk_score").collect())
     assert ids.map(served).to_numpy() == pytest.approx(brute_force.logistic_scores(weights, vectors), abs=1e-12)
 
 
-def test_wide_models_are_fitted_by_lbfgs_and_unfit_requests_are_refused(spark, awkward_tables, monkeypatch):
-    monkeypatch.setattr(logistic, "MAX_NEWTON_FEATURES", 10)
+def test_narrow_and_wide_fits_give_the_same_weights_and_unfit_requests_are_refused(spark, awkward_tables, monkeypatch):
     patients = labelled(read_patients(spark, awkward_tables))
     features = FittedFeatures.fit(patients, LAYOUTS["linear_country_both"])
-    model = logistic.train_logistic(patients, features)
-    _, vectors, labels = matrix(features, patients)
-    best = brute_force.logistic_minimiser(vectors, labels, free_intercept=True)
-    reached, least = (
-        brute_force.logistic_objective(np.array(weights), vectors, labels, free_intercept=True)
-        for weights in ([model.intercept, *model.weights], best)
-    )
-    assert reached == pytest.approx(least, rel=1e-5)
+    narrow = logistic.train_logistic(patients, features, balanced=True)
+    monkeypatch.setattr(logistic, "MAX_NEWTON_FEATURES", 10)
+    wide = logistic.train_logistic(patients, features, balanced=True)
+    assert [wide.intercept, *wide.weights] == pytest.approx([narrow.intercept, *narrow.weights], abs=1e-4)
     with pytest.raises(ValueError, match="both classes"):
         logistic.train_logistic(patients.where("heart_attack_risk = 1"), features)
     strangers = [logistic.LogisticSettings(features), logistic.LogisticSettings(replace(features, modes={}))]
@@ -99,7 +94,10 @@ def test_any_spark_classifier_can_be_fitted_saved_and_judged(spark, awkward_tabl
     assert ScreeningEvaluator().evaluate(predictions) == pytest.approx(brute_force.average_precision(labels, risks))
 
 
-def test_the_default_custom_classifier_beats_chance_on_held_out_rows(spark, sample_tables):
-    report = {row.split_name: row for row in training.fit_custom_classifier(spark, sample_tables).collect()}
+def test_the_default_custom_classifier_beats_chance_whatever_the_input_files(spark, sample_tables, tmp_path):
+    read_patients(spark, sample_tables).repartition(7).write.parquet(str(tmp_path / "patients.parquet"))
+    from_one, from_seven = (training.fit_custom_classifier(spark, folder) for folder in (sample_tables, tmp_path))
+    assert_same_rows(from_one.toArrow(), from_seven.toArrow())
+    report = {row.split_name: row for row in from_one.collect()}
     assert set(report) == {"train", "val", "test"}
     assert min(report["val"].roc_auc, report["test"].roc_auc) > 0.68

@@ -5,7 +5,7 @@ from itertools import accumulate
 
 import pytest
 
-from pulsegate.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, collect_at_most, salted_join
+from pulsegate.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup, in_chunks, salted_join
 from pulsegate.operators.ordering import Ordering, highest_first, order_statistics, range_borders, ranked
 from pulsegate.sources.tables import small_table
 
@@ -79,7 +79,15 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, configure):
     assert max(count for _, count in task_rows) < 45_000 / 3
 
 
-def test_a_table_that_must_be_small_is_refused_rather_than_cut(spark):
-    assert len(collect_at_most(spark.range(3), 3, "things")) == 3
-    with pytest.raises(ValueError, match="over 3 things"):
-        collect_at_most(spark.range(4), 3, "things")
+def test_chunks_hold_every_row(spark):
+    for count, sizes in ((0, [0]), (3, [3]), (7, [3, 3, 1])):
+        assert [len(chunk) for chunk in in_chunks(spark.range(count), 3)] == sizes
+
+
+def test_a_shuffled_lookup_spreads_a_hot_key_without_adaptive_execution(spark, configure):
+    configure(BROADCAST_LIMIT_SETTING, "0")
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(0, 800, numPartitions=8).selectExpr("id DIV 800 AS id")
+    joined = Lookup(spark.range(3).selectExpr("id", "'x' AS note"), ["id"]).attach(rows)
+    sizes = joined.selectExpr("note", "spark_partition_id() AS task").toPandas().value_counts()
+    assert sum(sizes) == 800 and max(sizes) <= 400

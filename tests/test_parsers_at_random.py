@@ -7,8 +7,11 @@ import math
 import random
 import re
 
+import pytest
+
+from pulsegate.fields import INPUTS
 from pulsegate.functions.csv_cells import csv_cells
-from pulsegate.operators.submissions import partial_records
+from pulsegate.operators.submissions import parse_payloads, partial_records, with_inputs
 from pulsegate.sources.tables import small_table
 from tests.made_up import ODD_JSON
 
@@ -39,10 +42,12 @@ def as_flag(value):
     return as_number(value) and float(math.trunc(value))
 
 
-def test_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark):
+@pytest.mark.parametrize("extra", ["", f'"big":{"7" * 1200},'], ids=["plain", "oversized"])
+def test_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark, extra):
     dice = random.Random(6)
     template = '{{"age":{},"smoking": {} ,"diet":{},"x":{}}}'
     payloads = [damaged(dice, template.format(*dice.choices(ODD_JSON, k=4))) for _ in range(20_000)]
+    payloads = [payload.replace("{", "{" + extra, 1) for payload in payloads]
     expected = {}
     for no, payload in enumerate(payloads):
         try:
@@ -55,7 +60,18 @@ def test_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark):
     names = ["age", "smoking", "diet"]
     records = partial_records(small_table(spark, enumerate(payloads), "no INT, payload STRING"), names)
     assert len(expected) > 5000
-    assert {row.no: row[1:] for row in records.select("no", "payload", *names).collect()} == expected
+    assert {row.no: (payloads[row.no], *row[1:]) for row in records.select("no", *names).collect()} == expected
+
+
+def test_an_extra_member_of_any_size_changes_nothing(spark):
+    plain = json.dumps(dict.fromkeys(INPUTS, 1) | {"diet": "12", "age": True, "smoking": "2"})
+    extras = [f'"{"k" * 60_000}": 1', f'"x": {"[" * 50_000}{"]" * 50_000}']
+    extras += [f'"x": {"9" * 1200}', f'"x": "{"s" * 21_000_000}"']
+    payloads = [plain, *(f"{{{extra}, {plain[1:]}" for extra in extras)]
+    records = with_inputs(parse_payloads(small_table(spark, zip(payloads), "payload STRING")))
+    found = records.selectExpr("length(get(extra_fields, 0))", "status", *INPUTS).collect()
+    assert sorted(row[0] or 0 for row in found) == [0, 1, 1, 1, 60_000]
+    assert len({row[1:] for row in found}) == 1 and found[0].status == "ok"
 
 
 def test_written_cells_are_read_back(spark):

@@ -76,6 +76,24 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     configure("spark.sql.files.maxPartitionBytes", "700")
     lines = read_export_lines(spark, tmp_path / "export.txt").select("line_no", "line_text")
     assert sorted(lines.collect()) == [(no, f"line {no}") for no in range(1, 1001)]
+    assert "FileScan text" in lines._jdf.queryExecution().executedPlan().toString()
+    configure("spark.sql.files.maxPartitionBytes", "900")
+    with pytest.raises(Exception, match="changed while they were read"):
+        lines.select("line_no").collect()
+
+
+def test_falling_back_on_the_environment_is_logged(spark, awkward_tables, tmp_path, monkeypatch, caplog):
+    monkeypatch.setenv(SOURCE_VARIABLE, awkward_tables)
+    read_export_lines(spark, tmp_path / "mistyped")
+    assert "mistyped does not exist" in caplog.text
+
+
+def test_a_writer_lists_its_versions_only_once(spark, tmp_path, monkeypatch):
+    table = Published(spark, tmp_path, "numbers")
+    table.replace(spark.range(1))
+    monkeypatch.setattr("pulsegate.sources.published.list_names", None)
+    table.replace(spark.range(2))
+    assert table.read().count() == 2
 
 
 @pytest.mark.parametrize("source", ["absent", "."])
@@ -170,7 +188,7 @@ def test_the_command_line_lists_runs_and_refuses(spark, awkward_tables, tmp_path
     stored = Published(spark, tmp_path, "precision_floor_table").read()
     assert {row.precision_floor for row in stored.collect()} == {0.5}
     monkeypatch.delenv(SOURCE_VARIABLE, raising=False)
-    assert main(["load_patient_exports"], spark) == 1
-    for arguments in (["roc_auc"], ["roc_auc", "--data", awkward_tables, "--threshold", "0.3"]):
+    assert main(["load_patient_exports", "--output", str(tmp_path)], spark) == 1
+    for arguments in (["roc_auc"], ["roc_auc", *folders, "--threshold", "0.3"], ["screen_form_stream", *folders[:2]]):
         with pytest.raises(SystemExit):
             main(arguments, spark)

@@ -3,15 +3,21 @@
 import numpy as np
 import pytest
 
-from pulsegate.learning.artifacts import load_features
+from pulsegate.learning.artifacts import load_encoding, load_features, load_scorer
 from pulsegate.operators.features import FeatureOptions, FeatureSpec, FittedFeatures
 from pulsegate.operators.patients import labelled, with_pressure
 from pulsegate.operators.splits import with_fold, with_split
 from pulsegate.operators.statistics import modes, numeric_statistics
-from pulsegate.plans import preparation
+from pulsegate.operators.target_encoding import TargetEncoder
+from pulsegate.plans import preparation, training
 from pulsegate.sources.published import Published
 from pulsegate.sources.tables import read_patients, small_table
-from tests.comparing import assert_same_rows
+from tests import made_up
+from tests.comparing import assert_matches_sql, assert_same_rows
+
+
+def feature_names(features):
+    return [row.feature_name for row in sorted(features.layout.described(features.levels).collect())]
 
 
 def members(spark, negatives, positives):
@@ -72,11 +78,10 @@ def test_sketched_medians_are_close_in_rank(spark, request, tables):
 def test_features_of_another_table_worked_by_hand(spark):
     schema = "`a b` DOUBLE, c INT, flag INT, kind STRING, country STRING, heart_attack_risk INT"
     rows = [(1.0, 10, 1, "y", "A", 1), (3.0, 30, 0, "x", "B", 0), (9.0, 9, 1, "z", "B", 7)]
-    training = small_table(spark, rows, schema)
-    spec = FeatureSpec(["a b", "c"], ["flag"], ["kind"])
-    features = FittedFeatures.fit(training, FeatureOptions.for_model("linear", smoothing=1), spec)
-    names = [feature.name for feature in features.layout]
-    assert names == ["a b", "c", "a b*c", "flag", "kind=y", "country_risk_index"]
+    spec = FeatureSpec(["a b", "c"], ["flag"], ["kind", "country"])
+    options = FeatureOptions.for_model("linear", smoothing=1)
+    features = FittedFeatures.fit(small_table(spark, rows, schema), options, spec)
+    assert feature_names(features) == ["a b", "c", "a b*c", "flag", "kind=y", "country_risk_index"]
     new = small_table(spark, [(4.0, 50, None, "y", "A", None), (None, 0, 2, "z", "C", None)], schema)
     vectors = [row.features for row in features.transform(new, []).collect()]
     assert vectors == [[2, 3, 6, 0, 1, 0.75], [0, -2, 0, 2, 0, 0.5]]
@@ -97,3 +102,62 @@ def test_saved_features_give_the_same_vectors(spark, awkward_tables, tmp_path):
     loaded = load_features(spark, Published(spark, tmp_path, "linear_features").current())
     again = loaded.transform(read_patients(spark, awkward_tables), ["patient_id", "heart_attack_risk"])
     assert sorted(again.collect()) == sorted(vectors.collect())
+
+
+@pytest.mark.parametrize(
+    ("categories", "options", "expected"),
+    [
+        ([], {}, {}),
+        ([], {"country_one_hot": True}, {}),
+        (["country"], {}, {"country_risk_index": 0.25}),
+        (["country"], {"country_index": False}, {"country=B": 1}),
+        (["country"], {"country_one_hot": True}, {"country=B": 1, "country_risk_index": 0.25}),
+        (["clinic", "country"], {"index_column": "clinic"}, {"country=B": 1, "clinic_risk_index": 0.75}),
+    ],
+)
+def test_roles_decide_how_a_column_is_used(spark, categories, options, expected):
+    schema = "age INT, country STRING, clinic STRING, heart_attack_risk INT"
+    patients = small_table(spark, [(30, "A", "x", 1), (50, "B", "y", 0)], schema)
+    spec = FeatureSpec(["age"], [], categories)
+    features = FittedFeatures.fit(patients, FeatureOptions(smoothing=1, **options), spec)
+    vector = features.transform(small_table(spark, [(60, "B", "x", None)], schema), []).first().features
+    assert list(zip(feature_names(features), vector, strict=True)) == [("age", 2), *expected.items()]
+
+
+def test_any_number_of_countries_gets_positions_and_places(spark, awkward_tables, tmp_path):
+    one = labelled(read_patients(spark, awkward_tables)).limit(1).drop("country")
+    one.selectExpr("*", "explode(transform(sequence(1, 110000), no -> 'C' || no)) AS country").write.parquet(
+        str(tmp_path / "patients.parquet")
+    )
+    assert_matches_sql(preparation.feature_layouts(spark, tmp_path), tmp_path, "feature_layouts")
+    patients = read_patients(spark, tmp_path)
+    features = FittedFeatures.fit(patients, FeatureOptions(country_index=False), FeatureSpec([], [], ["country"]))
+    places = features.encode(patients).selectExpr("country", "level_places[0]").orderBy("country").toArrow()
+    assert places[1].to_pylist() == list(range(110_000))
+
+
+def test_huge_numbers_leave_statistics_vectors_and_weights_finite(spark, tmp_path):
+    extremes = small_table(spark, [(1.7e308, 1e-200), (-1.7e308, 3e-200)], "wide DOUBLE, tiny DOUBLE")
+    found = dict(numeric_statistics(extremes, extremes.columns).select("feature_name", "std_value").collect())
+    assert (found["wide"], found["tiny"] * 1e200) == pytest.approx((1.7e308, 1))
+
+    first, *others = made_up.awkward_tables()["patients"]
+    data_dir = made_up.write_tables(tmp_path, patients=[(*first[:4], "1e200/80", *first[5:-1], 1), *others])
+    vectors = np.stack(preparation.linear_feature_matrix(spark, data_dir, tmp_path).toPandas().features)
+    assert np.isfinite(vectors).all() and vectors[:, 11].max() > 14
+    assert np.isfinite(training.fit_logistic(spark, data_dir, tmp_path).toPandas().weight).all()
+    scorer = load_scorer(spark, Published(spark, tmp_path, "logistic").current())
+    assert scorer.score(read_patients(spark, data_dir)).select("risk_score").toPandas().risk_score.between(0, 1).all()
+
+
+def test_any_column_is_encoded_against_any_label_and_saved(spark, tmp_path):
+    rows = [("P1", 7, 1), ("P2", 7, 1), ("P3", 8, 0), ("P4", None, 0), ("P5", 9, 2)]
+    small_table(spark, rows, "patient_id STRING, ward INT, fell INT").write.parquet(str(tmp_path / "patients.parquet"))
+    encoded = preparation.target_encode_columns(spark, tmp_path, tmp_path, [TargetEncoder("ward", "fell", "rate", 2)])
+    assert [rate for _, rate in sorted(encoded.collect())] == pytest.approx([0.75, 0.75, 1 / 3, 0.5, 0.5])
+    saved = load_encoding(spark, Published(spark, tmp_path, "target_encodings").current() + "/rate")
+    others = small_table(spark, [(7,), (1,)], "ward INT")
+    assert sorted(saved.apply(others).collect()) == [(1, 0.5), (7, 0.75)]
+    with pytest.raises(ValueError, match="lacks these columns: fell"):
+        saved.encoder.fit(others)
+    assert saved.encoder.fit(others.selectExpr("ward", "2 AS fell")).apply(others).first().rate is None

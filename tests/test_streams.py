@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from pulsegate.jobs import JOBS
+from pulsegate.streaming import submissions
 from pulsegate.streaming.exports import read_loaded_records, read_quarantine, stream_load_exports
 from pulsegate.streaming.runner import Pace
 from pulsegate.streaming.runs import stream_run_log_state
 from tests import made_up
-from tests.comparing import assert_matches_sql
+from tests.comparing import SQL, assert_matches_sql, assert_same_rows, run_sql
 from tests.running import run_side_by_side
 
 STREAMED_TABLES = ("export_lines", "submissions", "outcomes", "run_scores", "run_log")
@@ -106,3 +107,53 @@ def test_csv_files_are_loaded_as_they_arrive(spark, tmp_path):
     assert sorted(ledger.drop("file_id").collect()) == [("ok", 1, 0, 0), ("ok", 1, 1, 1)]
     loaded = read_loaded_records(spark, output_dir).select("patient_id", "line_no")
     assert sorted(loaded.collect()) == [("A1", 2), ("B1", 2)]
+
+
+@pytest.fixture(scope="module")
+def late_model_runs(spark, request, tmp_path_factory):
+    """Each job's row count while no model has a card, and its result once they have and more has arrived."""
+    root = tmp_path_factory.mktemp("late")
+
+    def run(name):
+        arrivals, output_dir = Arrivals(root / f"{name}_in"), root / f"{name}_out"
+        made_up.write_tables(root / f"{name}_in", model_cards=[])
+        arrivals.deliver(0)
+        early_count = JOBS[name](spark, arrivals.data_dir, output_dir).count()
+        made_up.write_tables(root / f"{name}_in", model_cards=made_up.awkward_tables()["model_cards"])
+        arrivals.deliver(1)
+        if name == "stream_outcome_match":
+            JOBS[name](spark, arrivals.data_dir, output_dir)
+        arrivals.deliver(2)
+        return early_count, JOBS[name](spark, arrivals.data_dir, output_dir), output_dir
+
+    with pytest.MonkeyPatch.context() as patch:
+        # One made-up submission has a fifth of all outcomes, and so gains salts from start to start.
+        patch.setattr(submissions, "OUTCOMES_PER_SALT", 20)
+        return run_side_by_side(request, run)
+
+
+@pytest.mark.parametrize("name", ["screen_form_stream", "stream_daily_bands", "stream_outcome_match"])
+def test_submissions_are_scored_once_their_model_is_there(spark, awkward_tables, late_model_runs, name):
+    early_count, result, output_dir = late_model_runs[name].result()
+    assert early_count == 0
+    assert_matches_sql(result, awkward_tables, name)
+    if name == "screen_form_stream":
+        refused = f"SELECT submission_id, model_id, status FROM ({SQL['score_submissions']}) WHERE status != 'scored'"
+        assert_same_rows(submissions.read_unanswered(spark, output_dir).toArrow(), run_sql(awkward_tables, refused))
+
+
+def test_a_line_without_a_header_is_written_once_and_a_batch_writes_only_its_own_entries(spark, tmp_path):
+    landing, output_dir = tmp_path / "export_lines.parquet", tmp_path / "out"
+    landing.mkdir()
+
+    def deliver(batch_no, file_id, line_no, text):
+        line = (file_id, line_no, made_up.START, text)
+        pq.write_table(made_up.as_table("export_lines", [line]), landing / f"{batch_no}.parquet")
+        return stream_load_exports(spark, tmp_path, output_dir)
+
+    for batch_no, line in enumerate([(1, 2, "1"), (2, 1, "Heart Attack Risk"), (2, 2, "0")]):
+        deliver(batch_no, *line)
+    assert read_quarantine(spark, output_dir).count() == len(list(output_dir.glob("*/*/lines/route=waiting"))) == 1
+    assert pq.read_table(*output_dir.glob("*/*-batch2/ledger"))["file_id"].to_pylist() == [2]
+    assert sorted(deliver(3, 1, 1, "Heart Attack Risk").collect()) == [(1, "ok", 1, 1, 0), (2, "ok", 1, 0, 0)]
+    assert read_quarantine(spark, output_dir).isEmpty()
