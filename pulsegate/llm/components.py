@@ -7,8 +7,9 @@ need a logarithmic number of passes and never add edges.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegate.llm.frames import join_by_salt, stored, summarize_by_salt, with_group_summary
+from pulsegate.llm.frames import join_by_salt, summarize_by_salt, with_group_summary
 from pulsegate.operators.shaping import derive
+from pulsegate.sources.storage import stored
 
 
 def distinct_contents(rows: DataFrame, **payload: str) -> DataFrame:

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from pulsegate.llm.alignment import MATCH, align
 from pulsegate.llm.arrays import KeyIndex, bounded_slices, bounds_of, owners_of, ranges, text_chunks, window_hashes
-from pulsegate.llm.frames import broadcast_if_small, ids_and_texts, map_batches, same_document, stored, text_hash
+from pulsegate.llm.frames import broadcast_if_small, ids_and_texts, map_batches, same_document, text_hash
 from pulsegate.llm.texts import Texts
 from pulsegate.operators.shaping import summarize, union_all
+from pulsegate.sources.storage import stored
 from pulsegate.sources.tables import small_table
 
 SEED_WORDS = 3
@@ -37,7 +38,8 @@ PAIRS_AT_ONCE = 2048
 
 _SCAN_BYTES = 1 << 20
 _LEAK_SCHEMA = (
-    "doc_id BIGINT, text_hash BIGINT, item_id BIGINT, score BIGINT, similarity DOUBLE, span_start BIGINT, span_end BIGINT"
+    "doc_id BIGINT, text_hash BIGINT, item_id BIGINT, "
+    "score BIGINT, similarity DOUBLE, span_start BIGINT, span_end BIGINT"
 )
 
 
@@ -159,7 +161,7 @@ class SeedIndex:
         places, seed_nos = self.seeds.find(window_hashes(words.hashes, SEED_WORDS))
         rows = np.searchsorted(words.bounds, places, "right") - 1
         anchors = places - (places - words.bounds[rows]) % PASSAGE_STEP
-        fan_out = (self.holder_bounds[seed_nos + 1] - self.holder_bounds[seed_nos])
+        fan_out = self.holder_bounds[seed_nos + 1] - self.holder_bounds[seed_nos]
         fan_out *= places + SEED_WORDS <= words.bounds[rows + 1]
         for hits in bounded_slices(fan_out, PASSAGE_STEP * PAIRS_AT_ONCE):
             stretches = self.holders[ranges(self.holder_bounds[seed_nos[hits]], fan_out[hits])]
@@ -172,7 +174,8 @@ class SeedIndex:
         rows, reach = np.searchsorted(words.bounds, anchors, "right") - 1, (PASSAGE_REACH * lengths).astype(np.int64)
         firsts = np.maximum(anchors - reach, words.bounds[rows])
         widths = np.minimum(anchors + PASSAGE_STEP + reach, words.bounds[rows + 1]) - firsts
-        items, passages = _padded(self.words, self.starts[stretches], lengths, 0), _padded(words.hashes, firsts, widths, 1)
+        items = _padded(self.words, self.starts[stretches], lengths, 0)
+        passages = _padded(words.hashes, firsts, widths, 1)
         good, found = align(items, passages, self.min_scores[stretches])
         text_starts = texts.bounds[rows[good]] + 1
         return rows[good], {

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from pulsegate.llm.arrays import as_binary, bytes_of, lists_as_matrix, matrix_as_lists
 from pulsegate.llm.components import distinct_contents, with_class_ids
-from pulsegate.llm.frames import fingerprint, map_batches, stored
+from pulsegate.llm.frames import fingerprint, map_batches
 from pulsegate.llm.quantization import CODEWORDS, SAMPLES_PER_CENTROID, Quantizer, unit_vectors
 from pulsegate.operators.shaping import derive, summarize, union_all
 from pulsegate.session import shuffle_width
+from pulsegate.sources.storage import stored
 from pulsegate.sources.tables import small_table
 
 INDEXED_PER_TILE = 2048

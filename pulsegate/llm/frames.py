@@ -1,6 +1,5 @@
 """DataFrame steps that the corpus operators share."""
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -12,7 +11,6 @@ from pulsegate.llm.texts import Texts
 from pulsegate.operators.lookup import broadcast_limit
 from pulsegate.operators.shaping import derive, summarize
 from pulsegate.session import ship_package
-from pulsegate.sources.storage import shared_folder
 
 # One bit of a long for each salt that a group's rows may take.
 SALTS = 64
@@ -38,18 +36,6 @@ def same_document(documents: DataFrame, findings: DataFrame) -> Column:
     return documents["doc_id"].eqNullSafe(findings["doc_id"]) & (text_hash(documents) == findings["text_hash"])
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write rows as a table in shared storage and read it again.
-
-    The table outlives the executors that made it. Unlike a checkpoint it is compressed, its columns
-    can be read singly, and the planner knows its true size.
-    """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
-    rows.write.options(compression="zstd", **{"parquet.compression.codec.zstd.level": "1"}).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def broadcast_if_small(table: DataFrame, row_bytes: str = "64") -> DataFrame:
     """Mark a stored table for broadcast if the sum of the SQL expression `row_bytes` is within the limit."""
     size = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]

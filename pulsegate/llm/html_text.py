@@ -98,7 +98,8 @@ def _lay_out(lines: list[Line]) -> list[Line | None]:
     sizes, layout = Counter(line.scope.container for line in lines), lines[:1]
     for previous, line in pairwise(lines):
         before, here = previous.scope, line.scope
-        are_parts = before.make == here.make and (here.is_named or sizes[before.container] == sizes[here.container] == 1)
+        are_single = sizes[before.container] == sizes[here.container] == 1
+        are_parts = before.make == here.make and (here.is_named or are_single)
         if not are_parts and not (here.article and here.article == before.article):
             layout += [None] * min(line.distance, WINDOW_LINES)
         layout.append(line)

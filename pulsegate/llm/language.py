@@ -17,14 +17,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegate.llm.arrays import count_within, mix, owners_of, text_chunks, window_hashes
-from pulsegate.llm.frames import map_batches, of_text, stored
+from pulsegate.llm.frames import map_batches, of_text
 from pulsegate.llm.texts import Kind, Texts
 from pulsegate.operators.shaping import derive, summarize
+from pulsegate.sources.storage import stored
 from pulsegate.sources.tables import small_table
 
 UNDETERMINED = "und"
 ORDERS = (3, 5)
 SLOT_BITS = 20
+
+# The bounds of the training sample.
+MAX_LANGUAGES = 512
 MAX_DOCUMENTS_PER_LANGUAGE = 2500
 
 # A language holds an n-gram that makes up this share of its n-grams, which also bounds how full a filter
@@ -48,16 +52,19 @@ class LanguageFilters:
     planes: np.ndarray
 
     @classmethod
-    def fit(cls, documents: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LANGUAGE) -> Self:
+    def fit(
+        cls, documents: DataFrame, max_documents: int = MAX_DOCUMENTS_PER_LANGUAGE, max_languages: int = MAX_LANGUAGES
+    ) -> Self:
         """Learn from `text` and `lang` of up to about `max_documents` rows per language, drawn by a hash.
 
-        Rows with a null text, or a null or undetermined language, are not used.
+        The sample covers the `max_languages` most frequent values of `lang`. Rows with a null text, or a
+        null or undetermined language, are not used.
         """
         spark = documents.sparkSession
         labelled = documents.selectExpr("doc_id", "string(text) AS text", "string(lang) AS lang").where(
             f"text IS NOT NULL AND lang != '{UNDETERMINED}'"
         )
-        sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+        sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages)
         numbered = [(lang, number, size) for number, (lang, size) in enumerate(sizes)]
         known = F.broadcast(small_table(spark, numbered, "lang STRING, language INT, size BIGINT"))
         sample = labelled.join(known, "lang").where(f"pmod(xxhash64(doc_id, text), size) < {max_documents}")
@@ -92,7 +99,8 @@ class LanguageFilters:
         owners, grams = _grams(texts)
         first, second = ((grams.view(np.int64) >> (16 + shift)) & (self.planes.shape[1] - 1) for shift in _SLOT_SHIFTS)
         # Counting equal masks first leaves 256 of them per text to take apart into bits.
-        masks = [np.bincount(owners << 8 | plane[first] & plane[second], minlength=len(texts) << 8) for plane in self.planes]
+        cells = (owners << 8 | plane[first] & plane[second] for plane in self.planes)
+        masks = [np.bincount(own, minlength=len(texts) << 8) for own in cells]
         hits = np.hstack([counts.reshape(-1, 256) @ _BITS_OF_BYTES for counts in masks])
         return hits[:, : len(self.languages)] / np.maximum(masks[0].reshape(-1, 256).sum(axis=1, keepdims=True), 1)
 

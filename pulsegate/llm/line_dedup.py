@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegate.functions.sql import quoted
-from pulsegate.llm.frames import broadcast_if_small, fingerprint, ids_and_texts, same_document, stored, text_hash
+from pulsegate.llm.frames import broadcast_if_small, fingerprint, ids_and_texts, same_document, text_hash
 from pulsegate.operators.shaping import derive, summarize
 from pulsegate.policy import SEED
 from pulsegate.session import shuffle_width
+from pulsegate.sources.storage import stored
 
 MIN_KEY_CHARS = 10
 WHITE_SPACE = " \t\n\x0b\x0c\r"

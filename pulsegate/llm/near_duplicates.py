@@ -34,13 +34,13 @@ from pulsegate.llm.frames import (
     map_batches,
     of_text,
     same_document,
-    stored,
     with_group_summary,
 )
 from pulsegate.llm.probminhash import Bag, Shingles, band_keys, probability_jaccard, signatures, similarity_ceilings
 from pulsegate.llm.texts import Texts
 from pulsegate.operators.shaping import derive, summarize
 from pulsegate.session import shuffle_width
+from pulsegate.sources.storage import stored
 
 # A block holds about this much text. Each text counts as at least `MIN_TEXT_BYTES`, which bounds their number.
 BLOCK_BYTES = 2 << 20
@@ -115,7 +115,13 @@ def _verified_links(texts: DataFrame, contents: DataFrame, similarity: Similarit
     candidates = summarize(members, ["node"], family="min(head)").join(contents, "node")
     placed = _in_blocks(
         candidates.selectExpr(
-            "node", "node AS label", "family", "false AS settled", "bytes", "first_id AS doc_id", "digest.high AS text_hash"
+            "node",
+            "node AS label",
+            "family",
+            "false AS settled",
+            "bytes",
+            "first_id AS doc_id",
+            "digest.high AS text_hash",
         )
     )
     found = texts.join(broadcast_if_small(placed), same_document(texts, placed))
@@ -163,7 +169,8 @@ def _visits(members: DataFrame, placed: DataFrame) -> DataFrame:
     to_families = seats.join(blocks.select("bucket", "host", "host_bytes").distinct(), "bucket").where(
         "IF(host = family, NOT settled AND part > 0, array(host_bytes, host) > array(family_bytes, family))"
     )
-    to_blocks = to_families.join(blocks.drop("host_bytes"), ["bucket", "host"]).where("host != family OR host_part < part")
+    to_blocks = to_families.join(blocks.drop("host_bytes"), ["bucket", "host"])
+    to_blocks = to_blocks.where("host != family OR host_part < part")
     return to_blocks.selectExpr("node", "label", "host_block AS block", "lane").distinct()
 
 
@@ -185,7 +192,9 @@ class _Seat(NamedTuple):
     bag: Bag
 
 
-def _link_tiles(similarity: Similarity, block_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_tiles(
+    similarity: Similarity, block_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     links: list[tuple[int, int]] = []
     for (_, are_guests), seats in groupby(_seats(batches, similarity.shingle_words), attrgetter("tile", "is_guest")):
         for party in _parties(seats, block_bytes) if are_guests else [list(seats)]:

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from pulsegate.functions.sql import quoted
 from pulsegate.llm.arrays import as_binary, bounds_of, owners_of, text_chunks
-from pulsegate.llm.frames import broadcast_if_small, ids_and_texts, map_batches, stored
+from pulsegate.llm.frames import broadcast_if_small, ids_and_texts, map_batches
 from pulsegate.llm.packing_plan import Pattern, plan_sequences
 from pulsegate.llm.tokenizing import ENCODE_BYTES, Encoding
 from pulsegate.operators.shaping import derive, summarize
 from pulsegate.session import shuffle_width
+from pulsegate.sources.storage import stored
 from pulsegate.sources.tables import small_table
 
 CAPACITY = 1024

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from pulsegate.llm.arrays import KeyIndex, as_lists, bounds_of, count_within, owners_of, text_chunks
 from pulsegate.llm.factorization import FactorizationMachine
-from pulsegate.llm.frames import labelled_sample, map_batches, of_text, stored
+from pulsegate.llm.frames import labelled_sample, map_batches, of_text
 from pulsegate.llm.texts import Texts
 from pulsegate.operators.shaping import derive, summarize
+from pulsegate.sources.storage import stored
 
 MAX_TRAINING_ROWS = 30_000
 MAX_TERMS = 2048

@@ -39,7 +39,8 @@ def test_held_out_sample_documents_are_classified(spark, sample_tables, query, l
 
 def test_the_machine_equals_its_sum_over_all_pairs():
     dice = np.random.default_rng(1)
-    machine, present = FactorizationMachine(0.3, dice.normal(size=9), dice.normal(size=(4, 9))), dice.random((20, 9)) < 0.4
+    machine = FactorizationMachine(0.3, dice.normal(size=9), dice.normal(size=(4, 9)))
+    present = dice.random((20, 9)) < 0.4
     pairs = np.triu(machine.factors.T @ machine.factors, 1)
     log_odds = 0.3 + present @ machine.weights + ((present @ pairs) * present).sum(axis=1)
     assert machine.probabilities(*present.nonzero(), 20) == pytest.approx(1 / (1 + np.exp(-log_odds)))

@@ -44,19 +44,22 @@ def test_edited_copies_are_found_with_the_scores_of_aligning_all_pairs(spark, mo
     assert len(leaks) == 50
     assert {(row.doc_id, row.item_id): row.score for row in leaks} == {key: n for key, n in scores.items() if n >= 26}
     verbatim = [row for row in leaks if row.similarity == 1]
-    assert {texts[row.doc_id][row.span_start : row.span_end] for row in verbatim} == {item.upper()[:-1] for item in items}
+    spans = {texts[row.doc_id][row.span_start : row.span_end] for row in verbatim}
+    assert spans == {item.upper()[:-1] for item in items}
 
 
 def test_odd_documents_and_items(spark, as_if_large):
     dice = random.Random(3)
     item, long_item, nameless, short = prose(dice, 30), prose(dice, 900), prose(dice, 20), prose(dice, 6)
-    items = [(2, item), (1, item), (1, item), (3, long_item), (None, nameless), (4, short), (5, "Yes."), (6, None), (7, "")]
+    items = [(2, item), (1, item), (1, item), (3, long_item), (None, nameless)]
+    items += [(4, short), (5, "Yes."), (6, None), (7, "")]
     leaking = {1: prose(dice, 200_000) + " " + item, None: item, 2: long_item[-150:], 3: nameless, 4: f"So. {short}"}
     clean = [(5, None), (6, ""), (7, "Yes."), (7, "Yes."), (4, short.rsplit(" ", 1)[0]), (None, "nothing")]
     # A third of all rows hold the same item, which must not make its seeds too common to count.
     crowd = [(100 + no, f"{item} {no}") for no in range(6)]
     table, benchmark = documents(spark, [*leaking.items(), *clean, *crowd]), documents(spark, items, ITEMS)
-    expected = [(doc_id, False, 0, None) for doc_id, _ in clean] + [(2, True, 1, 3), (3, True, 1, None), (4, True, 1, 4)]
+    expected = [(doc_id, False, 0, None) for doc_id, _ in clean]
+    expected += [(2, True, 1, 3), (3, True, 1, None), (4, True, 1, 4)]
     expected += [(doc_id, True, 2, 1) for doc_id in (1, None, *dict(crowd))]
     report = contamination_report(table, benchmark).select("doc_id", "contaminated", "n_items", "item_id")
     assert in_order(report) == in_order(expected)
@@ -70,7 +73,8 @@ def test_sample_documents_are_flagged_when_they_share_ten_words_with_an_item(spa
         words = plain_words(text)
         return set(zip(*(words[shift:] for shift in range(10)), strict=False))
 
-    items, rows = (queries.read_corpus_table(spark, sample_tables, name).collect() for name in ("benchmark", "documents"))
+    items = queries.read_corpus_table(spark, sample_tables, "benchmark").collect()
+    rows = queries.read_corpus_table(spark, sample_tables, "documents").collect()
     known = set().union(*(runs(item.text) for item in items))
     report = queries.flag_benchmark_leaks(spark, sample_tables).select("doc_id", "contaminated")
     assert dict(report.collect()) == {row.doc_id: not known.isdisjoint(runs(row.text)) for row in rows}

@@ -39,7 +39,7 @@ def test_table_lookups_are_never_further_off_than_the_coding_error():
 def test_recall_is_high_even_just_above_the_threshold_and_nothing_below_links(spark):
     dice = np.random.default_rng(2)
     base = unit_vectors(dice.normal(size=(4000, 64)))
-    vectors = np.vstack([base, turned(dice, base[:1000], 0.9001), turned(dice, base[1000:1500], 0.8999)]).astype(np.float32)
+    vectors = np.float32([*base, *turned(dice, base[:1000], 0.9001), *turned(dice, base[1000:1500], 0.8999)])
     table = small_table(spark, enumerate(vectors.tolist()), "vec_id BIGINT, embedding ARRAY<FLOAT>")
     # As in a large table, most vectors are not in the sample that the index is fitted on.
     found = link_embeddings(table, Search(max_sample_values=1500 * 64)).orderBy("vec_id").toPandas()
@@ -63,7 +63,8 @@ def test_a_crowd_cut_into_tiles_gives_the_counts_and_components_of_all_pairs(spa
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [*enumerate(unusable * 2), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [-1.0, -1.0]), (None, [2.0, 2.1])]
+    rows = [*enumerate(unusable * 2), (22, [-1.0, -1.0])]
+    rows += [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (None, [2.0, 2.1])]
     rows += [(30, [1.0, 1.0, 0.0]), (30, [1.0, 1.0, 0.0]), (40, [2.0]), (41, [5.0])]
     expected = [(no, 0, no, True) for no in [*range(12), 22]] + [(30, 1, 30, True)] * 2
     expected += [(20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False), (40, 1, 40, True), (41, 1, 40, False)]

@@ -17,28 +17,36 @@ BODY = f"<p>{FIRST}</p><p>Why?</p><p>{SECOND}</p>"
 ARTICLE = f"Ferry news\n\n{FIRST}\n\nWhy?\n\n{SECOND}"
 LINKS = "<ul>" + '<li><a href="/x">A section of this site</a>' * 12 + "</ul>"
 CHATTER = "<p>A reader goes on about something else entirely, at far greater length than the writer did.</p>" * 5
+SOUP = [*"<>/='\"& x", "<p>", "</p>", "<div", "</div>", "<a href", "</a>", "<nav>", "<!--", "<main>"]
 
 PAGES = {
-    "semantic": f"""<header><h1>The Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>Ferry news</h1></header>
+    "semantic": f"""<header><h1>The Site</h1></header><nav>{LINKS}</nav><main>
+        <article><header><h1>Ferry news</h1></header>
         {BODY}<footer>Filed under boats</footer><section id="comments"><article>{CHATTER}</article></section></article>
         </main><aside><article>{CHATTER}</article></aside><footer>{CHATTER}</footer>""",
-    "named": f"""<body class="has-sidebar"><div id="header"><h1>The Site</h1></div><div class="cookieNotice">{CHATTER}</div>
-        <div class="page with-sidebar"><div class="post"><h1>Ferry news</h1><p>{FIRST}</p><div class="ad-slot">Buy now</div>
+    "named": f"""<body class="has-sidebar"><div id="header"><h1>The Site</h1></div>
+        <div class="cookieNotice">{CHATTER}</div>
+        <div class="page with-sidebar"><div class="post"><h1>Ferry news</h1><p>{FIRST}</p>
+        <div class="ad-slot">Buy now</div>
         <p>Why?</p><form><p>Your address <input name=a></p></form><p>{SECOND}</p></div>
         <div class="comment-list">{CHATTER}</div><div class=sidebar>{CHATTER}</div></div>""",
-    "unnamed": f"""<div class=a>{LINKS}</div><div class=b>We use small files.</div><div class=t><h1>Ferry news</h1></div>
-        <div class=c>{BODY}</div><div class=d><p>Nice one!</p></div><div class=e>{LINKS}</div><div class=f>(c) The Site</div>""",
+    "unnamed": f"""<div class=a>{LINKS}</div><div class=b>We use small files.</div>
+        <div class=t><h1>Ferry news</h1></div>
+        <div class=c>{BODY}</div><div class=d><p>Nice one!</p></div><div class=e>{LINKS}</div>
+        <div class=f>(c) The Site</div>""",
     "bare": f"""<div>{LINKS}</div><div>We use small files.</div><div><h1>Ferry news</h1>{BODY}</div>
         <div><p>Nice one!</p></div><div>(c) The Site</div>""",
     "wrapped blocks": "<div class=top>Welcome</div><div class=story><h1>Ferry news</h1>"
     + BODY.replace("<p>", "<div class=row><div class=cell>").replace("</p>", "</div></div>")
     + "</div><div class=end>Bye</div>",
-    "table": f"<table><tr><td>{LINKS}<td><H1>Ferry news</H1>{FIRST}<br> <br>Why?<BR><br/>{SECOND}<td>Weather: dry</table>",
+    "table": f"""<table><tr><td>{LINKS}
+        <td><H1>Ferry news</H1>{FIRST}<br> <br>Why?<BR><br/>{SECOND}<td>Weather: dry</table>""",
     "inside a form": f"<form><div>Hello</div><article><h1>Ferry news</h1>{BODY}</article></form><div>Small print</div>",
     "teasers": f"""<article><h2><a href="/1">Other news</a></h2><p>In brief.</p></article>
         <article><h1>Ferry news</h1>{BODY}</article><article><p>More in brief.</p></article>""",
     "unclosed": f"""<title>x</title><script>if (a<b) write("</p><p>no")</script><!-- <p>no --><style>p{{}}</style>
-        <div hidden>{CHATTER}</div><article data-x="a>b"><h1>Ferry news</h1><p><b>{FIRST}<br><p>W<i>hy</i>?<p>{SECOND}""",
+        <div hidden>{CHATTER}</div><article data-x="a>b"><h1>Ferry news</h1>
+        <p><b>{FIRST}<br><p>W<i>hy</i>?<p>{SECOND}""",
 }
 
 
@@ -64,7 +72,7 @@ def test_small_cases(page, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/='\"& x", "<p>", "</p>", "<div", "</div>", "<a href", "</a>", "<nav>", "<!--", "<main>"])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))

@@ -13,7 +13,8 @@ from tests.llm.made_up import documents, in_order, prose
 
 
 def test_the_sample_documents_match_the_sql(spark, sample_tables):
-    assert_same_rows(queries.deduplicate_lines(spark, sample_tables).toArrow(), run_sql(sample_tables, DEDUPLICATE_LINES))
+    found = queries.deduplicate_lines(spark, sample_tables)
+    assert_same_rows(found.toArrow(), run_sql(sample_tables, DEDUPLICATE_LINES))
 
 
 def test_a_hot_line_and_a_very_long_document_match_the_sql(spark, tmp_path, as_if_large):

@@ -34,7 +34,8 @@ def similarity(a, b):
 @pytest.fixture(scope="module")
 def repetitive_texts():
     dice = random.Random(1)
-    texts = [" ".join(dice.choices("abcde", [dice.random() for _ in range(5)], k=dice.randint(1, 90))) for _ in range(25)]
+    weights = [[dice.random() for _ in range(5)] for _ in range(25)]
+    texts = [" ".join(dice.choices("abcde", own, k=dice.randint(1, 90))) for own in weights]
     return [shingle_counts(text, 2) for text in texts], Shingles.of(Texts(pa.array(texts)), 2)
 
 
@@ -52,7 +53,8 @@ def test_signatures_agree_as_often_as_texts_are_similar(repetitive_texts):
     counts, shingles = repetitive_texts
     slots = signatures(shingles, 4000)
     for first, second in combinations(range(len(counts)), 2):
-        assert (slots[first] == slots[second]).mean() == pytest.approx(similarity(counts[first], counts[second]), abs=0.04)
+        expected = similarity(counts[first], counts[second])
+        assert (slots[first] == slots[second]).mean() == pytest.approx(expected, abs=0.04)
 
 
 def test_components_of_a_long_path_a_hub_and_random_links(spark):
@@ -61,7 +63,8 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark):
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 400)), (7, 7)]
     links += [(dice.randrange(400, 700), dice.randrange(400, 700)) for _ in range(150)]
     found = connected_components(small_table(spark, links, "node BIGINT, other BIGINT"))
-    assert dict(found.collect()) == {node: root for node, root in smallest_connected(range(1000), links).items() if node != root}
+    roots = smallest_connected(range(1000), links)
+    assert dict(found.collect()) == {node: root for node, root in roots.items() if node != root}
 
 
 @pytest.mark.parametrize("block_bytes", [near_duplicates.BLOCK_BYTES, 20_000], ids=["one block", "many blocks"])
@@ -81,7 +84,8 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, block_byte
 
     bags = [shingle_counts(text) for text in texts]
     pairs = combinations(range(len(texts)), 2)
-    links = [(a, b) for a, b in pairs if len(bags[a].keys() & bags[b]) > 50 and similarity(bags[a], bags[b]) >= 0.8 - 1e-12]
+    overlapping = ((a, b) for a, b in pairs if len(bags[a].keys() & bags[b]) > 50)
+    links = [(a, b) for a, b in overlapping if similarity(bags[a], bags[b]) >= 0.8 - 1e-12]
     expected = smallest_connected(range(len(texts)), links)
     assert 60 < len(set(expected.values())) < 200
     found = near_duplicate_classes(documents(spark, enumerate(texts))).select("doc_id", "class_id", "kept")
@@ -94,7 +98,8 @@ def test_odd_rows_leave_one_of_each_class(spark, as_if_large):
     same_start = long[: len(long) // 2] + prose(dice, 30_000)
     staying = [(1, None), (3, "?!"), (4, "!?"), (5, "Two words"), (7, "words two"), (8, long), (10, same_start)]
     staying += [(11, other), (11, prose(dice, 20)), (None, lone)]
-    going = [(2, ""), (6, "two, WORDS"), (9, edited(dice, long, 400)), (11, other), (None, other + " more"), (None, lone)]
+    going = [(2, ""), (6, "two, WORDS"), (9, edited(dice, long, 400))]
+    going += [(11, other), (None, other + " more"), (None, lone)]
     table = documents(spark, going + staying)
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns and in_order(kept.select("doc_id", "text")) == in_order(staying)

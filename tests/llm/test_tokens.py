@@ -27,7 +27,8 @@ FRAGMENTS = [*"aZ1.'\n\t\r\x1c\x85\xa0 　é́Σİ漢😀", " ", "  ", "'s", "
 
 
 def id_bytes(encoding, texts):
-    encoded = Tokenizer.from_str(encoding.definition).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_str(encoding.definition)
+    encoded = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [np.array([*one.ids, encoding.end_id], ID_TYPE).tobytes() for one in encoded]
 
 
@@ -105,7 +106,10 @@ def test_the_sample_documents_survive_their_token_files(spark, tiny_tables):
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 40), st.integers(1, 7) | st.just(10**12)), st.sampled_from([plan_sequences, best_fit]))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(1, 7) | st.just(10**12)),
+    st.sampled_from([plan_sequences, best_fit]),
+)
 def test_a_plan_places_every_piece_once_within_the_capacity(counts, planner):
     placed = Counter()
     for lengths, repeats in planner(counts, 40):
