@@ -13,6 +13,7 @@ from typing import NamedTuple
 UNRENDERED = "script|style|title|textarea|noscript|template|iframe|noframes|noembed"
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = ("p", "blockquote", *HEADINGS)
 PARAGRAPHS = HEADINGS | frozenset(
     "address blockquote caption dd details dl dt figcaption figure hgroup hr legend li ol p pre summary table tbody "
     "tfoot th thead tr ul".split()
@@ -72,6 +73,7 @@ class Line(NamedTuple):
     link_chars: int
     distance: int
     is_headline: bool
+    is_marked_as_prose: bool
     scope: Scope
 
 
@@ -141,7 +143,8 @@ class _LineReader:
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             distance = self.line_scope.depth + self.last_scope.depth - 2 * self.shallowest
-            self.lines.append(Line(text, self.link_chars, distance, self.open_tags["h1"] > 0, self.line_scope))
+            marks = self.open_tags["h1"] > 0, any(map(self.open_tags.get, PROSE))
+            self.lines.append(Line(text, self.link_chars, distance, *marks, self.line_scope))
             self.last_scope, self.shallowest = self.line_scope, self.line_scope.depth
         self.parts, self.link_chars = [], 0
 

@@ -8,6 +8,7 @@ nothing where it ends. The text between those points is kept.
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, groupby, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,13 +22,22 @@ WINDOW_LINES = 2
 # A window surges at this many characters, or at the page's peak if that is lower.
 SURGE_CHARS = 80
 
-# A further stretch belongs to the article if it holds this share of the longest one's text.
+# A further stretch belongs to the article if it holds this share of the main one's text.
 MIN_STRETCH_SHARE = 0.5
 
 # An article element without a headline is believed if it holds this share of the page's text.
 MIN_DECLARED_SHARE = 0.2
 
 
+class _Stretch(NamedTuple):
+    """The lines from a surge up to its dive, with their characters by container."""
+
+    surge: int
+    dive: int
+    chars: Counter[int]
+    has_headline: bool
+
+
 def with_main_text(pages: DataFrame) -> DataFrame:
     """Add `text`, the `main_text` of each row's whole `html`, in place of any column of that name.
 
@@ -50,13 +60,16 @@ def main_text(page: str) -> str:
     """
     layout = _lay_out(_eligible(strip_markup(page)))
     lengths = [_prose_chars(line) if line else 0 for line in layout]
-    stretches = [(sum(lengths[surge:dive]), surge, dive) for surge, dive in _surges_and_dives(lengths)]
+    stretches = []
+    for surge, dive in _surges_and_dives(lengths):
+        lines, chars = list(filter(None, layout[surge:dive])), Counter()
+        for line in lines:
+            chars[line.scope.container] += _prose_chars(line)
+        stretches.append(_Stretch(surge, dive, chars, len(lines) > 1 and any(line.is_headline for line in lines)))
     if not stretches:
         return ""
-    longest = max(chars for chars, _, _ in stretches)
-    article = [(surge, dive) for chars, surge, dive in stretches if chars >= MIN_STRETCH_SHARE * longest]
-    start, end = article[0][0], article[-1][1]
-    kept = [line for line in layout[start:end] if line]
+    start, end = _article_bounds(stretches)
+    kept = [line for line, length in zip(layout[start:end], lengths[start:end], strict=True) if length]
     if not any(line.is_headline for line in kept):
         # A headline is too short to surge by itself when it has a container of its own.
         before = [line for line in layout[:start] if line][-WINDOW_LINES:]
@@ -76,6 +89,18 @@ def _surges_and_dives(lengths: Sequence[int]) -> Iterator[tuple[int, int]]:
         start += len(sums)
 
 
+def _article_bounds(stretches: Sequence[_Stretch]) -> tuple[int, int]:
+    """From the main stretch, over those that share a container with it or rival it in one of their own.
+
+    An article starts at its headline, if a stretch has one. Judging rivals by their fullest container
+    keeps out a long run of short comments.
+    """
+    main = max(stretches, key=lambda stretch: (stretch.has_headline, stretch.chars.total()))
+    enough = MIN_STRETCH_SHARE * main.chars.total()
+    parts = [part for part in stretches if part.chars.keys() & main.chars.keys() or max(part.chars.values()) >= enough]
+    return main.surge if main.has_headline else parts[0].surge, parts[-1].dive
+
+
 def _eligible(lines: list[Line]) -> list[Line]:
     """The lines among which to look: those that the page credibly declares as its content, else all."""
     if {line.scope.is_enclosed for line in lines if line.is_headline} != {True}:
@@ -92,9 +117,10 @@ def _eligible(lines: list[Line]) -> list[Line]:
 def _lay_out(lines: list[Line]) -> list[Line | None]:
     """The lines with blanks between containers.
 
-    An article element has none inside. Nor are there any between the parts of one text: containers of
-    the same make that share a name or hold one line each.
+    An article element has none inside, not even for its menus. Nor are there any between the parts of
+    one text: containers of the same make that share a name or hold one line each.
     """
+    lines = [line for line in lines if _prose_chars(line) or not line.scope.article]
     sizes, layout = Counter(line.scope.container for line in lines), lines[:1]
     for previous, line in pairwise(lines):
         before, here = previous.scope, line.scope
@@ -107,8 +133,8 @@ def _lay_out(lines: list[Line]) -> list[Line | None]:
 
 
 def _prose_chars(line: Line) -> int:
-    """A line's length without its links. Outside an article, a line that is mostly links is a menu."""
+    """A line's length without its links. One that is mostly links is a menu, unless it is marked as prose."""
     prose = len(line.text) - line.link_chars
-    if line.scope.article or line.is_headline:
+    if line.is_marked_as_prose:
         return max(prose, 1)
     return prose if prose >= line.link_chars else 0

@@ -36,6 +36,9 @@ PAGES = {
         <div class=f>(c) The Site</div>""",
     "bare": f"""<div>{LINKS}</div><div>We use small files.</div><div><h1>Ferry news</h1>{BODY}</div>
         <div><p>Nice one!</p></div><div>(c) The Site</div>""",
+    "unnamed comments": f"<div class=n>{CHATTER}</div><div class=c><h1>Ferry news</h1>{BODY}</div><div class=r>"
+    + CHATTER.replace("<p>", "<div class=u><b>Kim</b><p>").replace("</p>", "</p></div>").replace(" entirely", ""),
+    "menu inside": f"<article><h1>Ferry news</h1><p>{FIRST}</p>{LINKS}<p><a href=x>Why?</a></p><p>{SECOND}</article>",
     "wrapped blocks": "<div class=top>Welcome</div><div class=story><h1>Ferry news</h1>"
     + BODY.replace("<p>", "<div class=row><div class=cell>").replace("</p>", "</div></div>")
     + "</div><div class=end>Bye</div>",
@@ -61,11 +64,12 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p> a &amp;lt;\n\t&#233;&nbsp;&#x1F600; 1 < 2<br>b </p>", "a &lt; é 😀 1 < 2 b"),
         (f'<div class="ad">{FIRST}</div><article><p>Hi.</p></article><footer>{SECOND}</footer>', "Hi."),
         (f"<nav>Home</nav>{LINKS}<footer>{FIRST}</footer>", ""),
+        (f"<article><p>{FIRST}</p>{LINKS}<p>End.</p></article>", f"{FIRST}\n\nEnd."),
         ("plain words", "plain words"),
         ("<p>cut<script>var a = '<p>", "cut"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
     ],
-    ids=range(6),
+    ids=range(7),
 )
 def test_small_cases(page, text):
     assert main_text(page) == text
