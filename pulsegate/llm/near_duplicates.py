@@ -182,7 +182,7 @@ def _verify(texts: DataFrame, similarity: Similarity, placed: DataFrame, visits:
     seated = derive(hosts, is_guest="false").unionByName(derive(visits, is_guest="true"))
     rows = seated.join(texts, "node").selectExpr("xxhash64(block, lane) AS tile", "is_guest", "label", "text")
     in_tiles = rows.repartition(shuffle_width(texts.sparkSession), "tile").sortWithinPartitions("tile", "is_guest")
-    return map_batches(in_tiles, partial(_link_tiles, similarity, BLOCK_BYTES), "node BIGINT, other BIGINT")
+    return map_batches(in_tiles, partial(_link_tiles, similarity), "node BIGINT, other BIGINT")
 
 
 class _Seat(NamedTuple):
@@ -192,12 +192,10 @@ class _Seat(NamedTuple):
     bag: Bag
 
 
-def _link_tiles(
-    similarity: Similarity, block_bytes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _link_tiles(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links: list[tuple[int, int]] = []
     for (_, are_guests), seats in groupby(_seats(batches, similarity.shingle_words), attrgetter("tile", "is_guest")):
-        for party in _parties(seats, block_bytes) if are_guests else [list(seats)]:
+        for party in _parties(seats) if are_guests else [list(seats)]:
             if not are_guests:
                 block = _Block(party, similarity.threshold)
             links += block.link(party)
@@ -213,11 +211,11 @@ def _seats(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[_S
         yield from map(_Seat, chunk["tile"].tolist(), chunk["is_guest"].tolist(), chunk["label"].tolist(), bags)
 
 
-def _parties(guests: Iterable[_Seat], limit: int) -> Iterator[list[_Seat]]:
+def _parties(guests: Iterable[_Seat]) -> Iterator[list[_Seat]]:
     """Guests in groups of about a block's size."""
     party, size = [], 0
     for guest in guests:
-        if size >= limit:
+        if size >= BLOCK_BYTES:
             yield party
             party, size = [], 0
         party.append(guest)
@@ -247,11 +245,11 @@ class _Block:
         # The ceilings are sums in single precision.
         likely = ceilings >= self.threshold - 1e-3
         likely = np.tril(likely, -1) if at_home else likely
-        partners = {
-            party[row].label: self._join(party[row].bag, np.flatnonzero(likely[row]), row if at_home else None)
+        partners = [
+            (party[row].label, self._join(party[row].bag, np.flatnonzero(likely[row]), row if at_home else None))
             for row in np.flatnonzero(likely.any(axis=1))
-        }
-        links = {(label, int(self.labels[host])) for label, host in partners.items() if host is not None}
+        ]
+        links = {(label, int(self.labels[host])) for label, host in partners if host is not None}
         changed = before != self.labels
         return links | set(zip(before[changed].tolist(), self.labels[changed].tolist(), strict=True))
 

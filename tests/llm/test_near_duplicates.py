@@ -92,6 +92,14 @@ def test_classes_are_those_of_comparing_all_pairs(spark, monkeypatch, block_byte
     assert sorted(found.collect()) == [(doc_id, root, doc_id == root) for doc_id, root in expected.items()]
 
 
+def test_guests_of_one_class_keep_their_links_to_different_hosts():
+    dice = random.Random(5)
+    texts = [prose(dice, 50), prose(dice, 50)] * 2
+    tile = {"tile": [0] * 4, "is_guest": [False, False, True, True], "label": [1, 2, 9, 9], "text": texts}
+    (links,) = near_duplicates._link_tiles(near_duplicates.Similarity(), [pa.record_batch(tile)])
+    assert set(zip(*links.to_pydict().values(), strict=True)) == {(9, 1), (9, 2)}
+
+
 def test_odd_rows_leave_one_of_each_class(spark, as_if_large):
     dice = random.Random(4)
     long, other, lone = prose(dice, 60_000), prose(dice, 90), prose(dice, 30)
