@@ -7,25 +7,22 @@ Ids travel between steps as the bytes of little-endian unsigned 32-bit integers,
 import os
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import batched, islice
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
 
-from pulsegate.llm.arrays import as_binary, bytes_of
+from pulsegate.llm.arrays import bounds_of, text_slices
+from pulsegate.llm.word_cache import WordCache
 
 ID_TYPE = np.dtype("<u4")
 
-# The more text is encoded at once, the more of its words are repeats.
+# The amount of text whose ids are handled as one batch.
 ENCODE_BYTES = 1 << 22
-REMEMBERED_WORDS = 500_000
-WORDS_PER_CALL = 2048
 
-# Shows whether a tokenizer looks across the white space before a word.
-PROBE = "It's  one of the tests.\nOf 12 345, (a) \n\n b\tc:\n- É ß  x !\n\nend \n"
+# A worker keeps its tokenizer, and what it remembers, from task to task.
+_word_cache = lru_cache(maxsize=1)(WordCache)
 
 
 @dataclass(frozen=True)
@@ -45,72 +42,6 @@ class Encoding:
 
         Null counts as empty, and the tokenizer adds no special tokens of its own.
         """
-        ids, bounds = _word_encoder(self.definition).encode(texts)
-        return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
-
-
-class _WordEncoder:
-    """Gives a tokenizer's ids while asking it only about words that it has not met lately.
-
-    A tokenizer whose tokens may span words is given whole texts instead.
-    """
-
-    def __init__(self, definition: str):
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
-        self.by_word = self._encode_by_word(pa.array([PROBE]))[0].tobytes() == self._ask([PROBE.encode()])[0]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self.by_word:
-            return self._encode_by_word(texts)
-        return _ids_of(pa.array(self._ask(as_binary(*bytes_of(texts)).to_pylist()), pa.large_binary()))
-
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, text_bounds = bytes_of(texts)
-        word_bounds = _word_bounds(data, text_bounds)
-        words = as_binary(data, word_bounds).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, bounds = _ids_of(pa.array(self._look_up(distinct), pa.large_binary()).take(words.indices))
-        return ids, bounds[np.searchsorted(word_bounds, text_bounds)]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self.known) > REMEMBERED_WORDS:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
-        found = list(map(self.known.get, words))
-        for places in batched((place for place, ids in enumerate(found) if ids is None), WORDS_PER_CALL):
-            for place, ids in zip(places, self._ask([words[place] for place in places]), strict=True):
-                found[place] = ids
-                if len(words[place]) <= 64:
-                    self.known[words[place]] = ids
-        return found
-
-    def _ask(self, pieces: list[bytes]) -> list[bytes]:
-        strings = [piece.decode(errors="replace") for piece in pieces]
-        encoded = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [np.array(piece.ids, ID_TYPE).tobytes() for piece in encoded]
-
-
-@lru_cache(maxsize=1)
-def _word_encoder(definition: str) -> _WordEncoder:
-    return _WordEncoder(definition)
-
-
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut UTF-8 before each space or line feed that follows a character which is surely no white space."""
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & (data[:-1] > ord(" "))
-    # White space beyond ASCII has two bytes that start with C2, or three that start with E1 to E3.
-    cuts[2:] &= data[:-1] != 0xC2
-    cuts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
-    cuts[text_bounds] = True
-    return np.flatnonzero(cuts)
-
-
-def _ids_of(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = bytes_of(cells)
-    return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
+        encoded = [_word_cache(self.definition).encode(texts[part]) for part in text_slices(texts)]
+        ids, counts = (np.concatenate(parts) for parts in zip(*encoded, strict=True))
+        return np.insert(ids, counts.cumsum(), self.end_id).astype(ID_TYPE, copy=False), bounds_of(counts + 1)

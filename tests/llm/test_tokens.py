@@ -20,10 +20,12 @@ from pulsegate.llm.packing_plan import best_fit, plan_sequences
 from pulsegate.llm.rans import DamagedBlockError, FrequencyTable, decode_block, encode_block
 from pulsegate.llm.token_files import read_token_files, read_token_range, write_token_files
 from pulsegate.llm.tokenizing import ID_TYPE, Encoding
+from pulsegate.llm.word_cache import WordCache
 from pulsegate.sources.tables import small_table
 from tests.llm.made_up import documents, in_order, prose
 
-FRAGMENTS = [*"aZ1.'\n\t\r\x1c\x85\xa0 　é́Σİ漢😀", " ", "  ", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ1.'\n\t\r\x1c\x85\xa0 　é́Σİ漢😀", " ", "  ", "'s", " the", " Übergrößenträgerverbände", "×"]
+FRAGMENTS += ["\0", ",", "<|endoftext|>"]
 
 
 def id_bytes(encoding, texts):
@@ -40,8 +42,9 @@ def with_prefix_space():
 
 @pytest.mark.parametrize("tokens", [queries.FILE_TOKENS, queries.SEQUENCE_TOKENS, None])
 def test_remembering_words_gives_the_ids_of_whole_texts(tokens, monkeypatch):
-    monkeypatch.setattr("pulsegate.llm.tokenizing.REMEMBERED_WORDS", 100)
+    monkeypatch.setattr("pulsegate.llm.word_cache.REMEMBERED_IDS", 40_000)
     encoding, dice = Encoding.load(*tokens) if tokens else with_prefix_space(), random.Random(1)
+    assert WordCache(encoding.definition).by_word == bool(tokens)
     for count in (2000, 2000, 0):
         texts = [None, "", *("".join(dice.choices(FRAGMENTS, k=dice.randint(1, 14))) for _ in range(count))]
         ids, bounds = encoding.encode(pa.array(["skipped", *texts])[1:])
