@@ -1,15 +1,33 @@
 """Every job with an exact result against its SQL."""
 
+import threading
 from functools import partial
 
 import pytest
 
 from pulsegate.jobs import JOBS
+from pulsegate.sources.published import Published
 from tests.comparing import SQL, assert_same_rows, run_sql
 from tests.running import large_table_paths, run_side_by_side
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
+_running = threading.local()
+
+
+@pytest.fixture(scope="module", autouse=True)
+def published_plans():
+    """Note the plan of each table that a job publishes; its result shows only how the table is read back."""
+    replace = Published.replace
+
+    def noting(self, rows, *partition_by):
+        getattr(_running, "plans", []).append(plan_of(rows))
+        return replace(self, rows, *partition_by)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Published, "replace", noting)
+        yield
+
 
 @pytest.fixture(scope="module")
 def sample_results(spark, sample_tables, request):
@@ -32,9 +50,14 @@ def test_on_awkward_rows_along_the_large_table_paths(awkward_results, awkward_ta
     check(*awkward_results[name].result(), run_sql(awkward_tables, SQL[name]))
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_and_plan(spark, data_dir, name):
+    _running.plans = []
     result = JOBS[name](spark, data_dir)
-    return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+    return result.toArrow(), "\n".join([*_running.plans, plan_of(result)])
 
 
 def check(rows, plan, expected):
