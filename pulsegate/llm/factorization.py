@@ -5,7 +5,7 @@ of their vectors to the log odds. The sum over all pairs takes one pass over a r
 """
 
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -19,6 +19,14 @@ WEIGHT_STEP, FACTOR_STEP = 0.15, 0.05
 INITIAL_SPREAD = 0.02
 
 
+class Prior(NamedTuple):
+    """Per feature: the weight it is drawn toward, and the penalties on the distance from that and on |vector|² / 2."""
+
+    weights: np.ndarray
+    weight_penalties: np.ndarray
+    factor_penalties: np.ndarray
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """A `bias`, one of `weights` per feature, and `factors` of rank x features."""
@@ -28,22 +36,15 @@ class FactorizationMachine:
     factors: np.ndarray
 
     @classmethod
-    def fit(
-        cls,
-        features: np.ndarray,
-        bounds: np.ndarray,
-        labels: np.ndarray,
-        weight_penalties: np.ndarray,
-        factor_penalties: np.ndarray,
-    ) -> Self:
-        """Minimise the summed log loss plus each feature's penalties on its |weight| and its |vector|² / 2.
+    def fit(cls, features: np.ndarray, bounds: np.ndarray, labels: np.ndarray, prior: Prior) -> Self:
+        """Minimise the summed log loss plus the prior's penalties.
 
         Row n has the features numbered `features[bounds[n]:bounds[n + 1]]`. The penalties drive the
         parameters of most features to nothing, which keeps a long text from adding up noise.
         """
-        random, sizes, width = np.random.default_rng(SEED), np.diff(bounds), len(weight_penalties)
+        random, sizes, width = np.random.default_rng(SEED), np.diff(bounds), len(prior.weights)
         bias = _Parameters(np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)]), WEIGHT_STEP)
-        weights = _Parameters(np.zeros(width), WEIGHT_STEP)
+        weights = _Parameters(prior.weights.copy(), WEIGHT_STEP)
         factors = _Parameters(random.normal(0, INITIAL_SPREAD, (RANK, width)), FACTOR_STEP)
         for step in range(STEPS if width else 0):
             batch = random.permutation(len(labels))[:BATCH_ROWS]
@@ -54,9 +55,9 @@ class FactorizationMachine:
             by_feature, *by_factor = (np.bincount(present, part[rows], width) for part in (errors, *sums * errors))
             pace = 1 - step / STEPS
             bias.descend(errors.sum(), pace)
-            shrinkage = weights.descend(by_feature, pace) * weight_penalties
-            weights.values -= np.clip(weights.values, -shrinkage, shrinkage)
-            shrinkage = factors.descend(by_factor - factors.values * by_feature, pace) * factor_penalties
+            shrinkage = weights.descend(by_feature, pace) * prior.weight_penalties
+            weights.values -= np.clip(weights.values - prior.weights, -shrinkage, shrinkage)
+            shrinkage = factors.descend(by_factor - factors.values * by_feature, pace) * prior.factor_penalties
             factors.values /= 1 + shrinkage
         return cls(float(bias.values[0]), weights.values, factors.values)
 

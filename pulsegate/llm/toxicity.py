@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegate.llm.arrays import KeyIndex, as_lists, bounds_of, count_within, owners_of, text_chunks
-from pulsegate.llm.factorization import FactorizationMachine
+from pulsegate.llm.factorization import FactorizationMachine, Prior
 from pulsegate.llm.frames import labelled_sample, map_batches, of_text
 from pulsegate.llm.texts import Texts
 from pulsegate.operators.shaping import derive, summarize
@@ -35,6 +35,10 @@ STEM_CHARS = 4
 WEIGHT_PENALTY, FACTOR_PENALTY = 0.3, 1.0
 CHANCE_EVIDENCE = 15.0
 
+# Insults tend to come together, and from few toxic rows a sparse fit would keep only some of them. Until there
+# are a few hundred, a term with clear evidence is drawn toward a share of its own log odds ratio, not toward 0.
+OWN_SHARE, FADING_ROWS = 0.5, 300
+
 _COUNTING_CHUNK_BYTES = 1 << 21
 
 
@@ -57,16 +61,12 @@ class ToxicityModel:
         sample = stored(labelled_sample(documents, labels, max_rows))
         telling = _telling_terms(sample, max_terms)
         hashes = telling["term"].to_numpy().view(np.uint64)
-        terms, order = KeyIndex(hashes), np.argsort(hashes)
-        noise = np.sqrt(telling["n"].to_numpy()[order])
-        relief = np.maximum(telling["evidence"].to_numpy()[order] / CHANCE_EVIDENCE, 1) ** 1.5
-        penalties = WEIGHT_PENALTY * noise / relief, FACTOR_PENALTY * noise
-
+        terms, prior = KeyIndex(hashes), _prior(telling.take(np.argsort(hashes)))
         features = of_text(documents.sparkSession, partial(_term_lists, terms), "array<int>")
         table = sample.select("doc_id", "label", features.alias("features")).toArrow().sort_by("doc_id")
         numbers, sizes = pc.list_flatten(table["features"]), pc.list_value_length(table["features"])
         bounds = bounds_of(sizes.to_numpy())
-        return cls(terms, FactorizationMachine.fit(numbers.to_numpy(), bounds, table["label"].to_numpy(), *penalties))
+        return cls(terms, FactorizationMachine.fit(numbers.to_numpy(), bounds, table["label"].to_numpy(), prior))
 
     def with_score(self, documents: DataFrame) -> DataFrame:
         """Add `score`, the chance that each row's whole `text` is toxic, in place of any column of that name.
@@ -115,7 +115,7 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Table:
-    """The terms with the most likelihood-ratio `evidence` of going with a label, and the `n` rows that hold each."""
+    """The terms with the most likelihood-ratio `evidence` of going with a label, their `n` rows and `own_weight`."""
     total, toxic = sample.selectExpr("count(1)", "count_if(label = 1)").first()
     counts = map_batches(sample.select("label", "text"), _count_terms, "term BIGINT, n BIGINT, toxic BIGINT")
     terms = summarize(counts, ["term"], n="sum(n)", toxic="sum(toxic)").where(f"n >= {MIN_TERM_ROWS}")
@@ -128,4 +128,14 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> pa.Table:
     apart = f"{fit('toxic', 'n')} + {fit(f'{toxic} - toxic', f'{total} - n')}"
     weighed = derive(terms, evidence=f"2 * ({apart} - ({fit(str(toxic), str(total))}))")
     best = weighed.orderBy(F.desc("evidence"), "term").limit(max_terms if 0 < toxic < total else 0)
-    return best.select("term", "n", "evidence").toArrow()
+    odds_without = f"({toxic} - toxic + 0.5D) / ({total - toxic} - n + toxic + 0.5D)"
+    odds_ratio = f"(toxic + 0.5D) / (n - toxic + 0.5D) / ({odds_without})"
+    own_weight = f"{OWN_SHARE}D * exp(-{toxic} / {FADING_ROWS}) * ln({odds_ratio}) AS own_weight"
+    return best.selectExpr("term", "n", "evidence", own_weight).toArrow()
+
+
+def _prior(terms: pa.Table) -> Prior:
+    noise = np.sqrt(terms["n"].to_numpy())
+    certainty = np.maximum(terms["evidence"].to_numpy() / CHANCE_EVIDENCE, 1) ** 1.5
+    weights = (1 - 1 / certainty) * terms["own_weight"].to_numpy()
+    return Prior(weights, WEIGHT_PENALTY * noise / certainty, FACTOR_PENALTY * noise)

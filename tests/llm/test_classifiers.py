@@ -52,7 +52,7 @@ def test_toxicity_is_learned_from_pairs_of_terms_that_mean_nothing_alone(spark):
     for doc_id in range(1500):
         # Each "insult" offends only one of the two "groups", so no single term goes with the label.
         insult, group = dice.randrange(2), dice.randrange(2)
-        text = [*dice.choices(vocabulary, k=8), ("qix", "wog")[insult], ("jyf", "hec")[group]]
+        text = [*dice.choices(vocabulary, k=8), ("qix", "wug")[insult], ("jyf", "hec")[group]]
         rows.append((doc_id, " ".join(dice.sample(text, len(text)))))
         labels.append((doc_id, int(insult == group)))
     model = ToxicityModel.fit(documents(spark, rows), small_table(spark, labels[:1200], LABELS))
@@ -63,6 +63,14 @@ def test_toxicity_is_learned_from_pairs_of_terms_that_mean_nothing_alone(spark):
     assert model.scores(Texts(pa.array(["qix " + "zz " * 300_000 + "jyf"])))[0].as_py() > 0.5
 
 
+def test_an_insult_that_was_only_seen_beside_a_commoner_one_still_raises_the_score(spark):
+    dice = random.Random(8)
+    rows = [(no, prose(dice, 30) + " qixqix" * (no < 40) + " wugwug" * (no < 20)) for no in range(300)]
+    labels = small_table(spark, [(no, int(no < 40)) for no in range(300)], LABELS)
+    scores = ToxicityModel.fit(documents(spark, rows), labels).scores(Texts(pa.array(["wugwug", prose(dice, 3000)])))
+    assert scores[0].as_py() > 50 * scores[1].as_py()
+
+
 def test_the_additive_model_needs_and_finds_the_pair_that_matters():
     rows = np.random.default_rng(3).random((6000, 6))
     labels = (((rows[:, 1] > 0.5) ^ (rows[:, 4] > 0.5)) & (rows[:, 0] > 0.2)).astype(int)
