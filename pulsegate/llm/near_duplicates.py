@@ -113,17 +113,8 @@ def _verified_links(texts: DataFrame, contents: DataFrame, similarity: Similarit
     in_buckets = contents.select("node", F.explode("buckets").alias("bucket"))
     members = stored(with_group_summary(in_buckets, "bucket", "node", "size > 1", size="count(1)", head="min(node)"))
     candidates = summarize(members, ["node"], family="min(head)").join(contents, "node")
-    placed = _in_blocks(
-        candidates.selectExpr(
-            "node",
-            "node AS label",
-            "family",
-            "false AS settled",
-            "bytes",
-            "first_id AS doc_id",
-            "digest.high AS text_hash",
-        )
-    )
+    named = derive(candidates, label="node", settled="false", doc_id="first_id", text_hash="digest.high")
+    placed = _in_blocks(named.select("node", "label", "family", "settled", "bytes", "doc_id", "text_hash"))
     found = texts.join(broadcast_if_small(placed), same_document(texts, placed))
     verify = partial(_verify, stored(found.select("node", "text").dropDuplicates(["node"])), similarity)
 
@@ -160,18 +151,26 @@ def _visits(members: DataFrame, placed: DataFrame) -> DataFrame:
     """Which node is a guest of which other block, so that every two candidates not yet connected meet.
 
     Nodes go to the larger of two families, and within one family to the earlier blocks. Matching
-    families before blocks spares a settled family a comparison of each member with each of its blocks.
+    families before blocks spares a settled family a comparison of each member with each of its blocks, and
+    a bitmap of blocks makes the many buckets that lead to the same ones cheap to merge.
     """
     seats = stored(members.select("bucket", "node").join(placed.drop("doc_id", "text_hash"), "node"))
-    blocks = seats.selectExpr(
-        "bucket", "family AS host", "family_bytes AS host_bytes", "part AS host_part", "block AS host_block"
-    ).distinct()
+    blocks = summarize(
+        derive(seats, host="family", host_bytes="family_bytes", first_part="part - part % 64"),
+        ["bucket", "host", "host_bytes", "first_part"],
+        bitmap="bit_or(shiftleft(1L, int(part % 64)))",
+    )
     to_families = seats.join(blocks.select("bucket", "host", "host_bytes").distinct(), "bucket").where(
         "IF(host = family, NOT settled AND part > 0, array(host_bytes, host) > array(family_bytes, family))"
     )
-    to_blocks = to_families.join(blocks.drop("host_bytes"), ["bucket", "host"])
-    to_blocks = to_blocks.where("host != family OR host_part < part")
-    return to_blocks.selectExpr("node", "label", "host_block AS block", "lane").distinct()
+    merged = summarize(
+        to_families.join(blocks.drop("host_bytes"), ["bucket", "host"]),
+        ["node", "label", "family", "part", "lane", "host", "first_part"],
+        bitmap="bit_or(bitmap)",
+    )
+    to_blocks = derive(merged, bit="explode(filter(sequence(0, 63), bit -> bit_get(bitmap, bit) = 1))")
+    others = to_blocks.where("host != family OR first_part + bit < part")
+    return others.selectExpr("node", "label", "xxhash64(host, first_part + bit) AS block", "lane")
 
 
 def _verify(texts: DataFrame, similarity: Similarity, placed: DataFrame, visits: DataFrame) -> DataFrame:
