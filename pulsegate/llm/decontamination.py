@@ -36,7 +36,7 @@ PASSAGE_STEP = 32
 PASSAGE_REACH = 1.5
 PAIRS_AT_ONCE = 2048
 
-_SCAN_BYTES = 1 << 20
+_SCAN_BYTES = 1 << 19
 _LEAK_SCHEMA = (
     "doc_id BIGINT, text_hash BIGINT, item_id BIGINT, "
     "score BIGINT, similarity DOUBLE, span_start BIGINT, span_end BIGINT"

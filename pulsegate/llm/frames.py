@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pulsegate.llm.arrays import text_slices
 from pulsegate.llm.texts import Texts
+from pulsegate.llm.worker import tidy
 from pulsegate.operators.lookup import broadcast_limit
 from pulsegate.operators.shaping import derive, summarize
 from pulsegate.session import ship_package
@@ -15,6 +16,9 @@ from pulsegate.session import ship_package
 # One bit of a long for each salt that a group's rows may take.
 SALTS = 64
 
+# Spark's default of 64 MiB is held several times over, in the JVM and in each Python worker.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column can clash with an operator's own."""
@@ -61,21 +65,35 @@ def with_group_summary(rows: DataFrame, key: str, salt_by: str, having: str = "t
     return join_by_salt(rows, summarize_by_salt(rows, key, salt_by, **aggregates).where(having), key, salt_by)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the Python workers import this package, and send them small batches unless the session says otherwise."""
+    ship_package(spark)
+    if not spark.conf.get(BATCH_SETTING, None):
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function of this package."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+
+    def tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        tidy()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(tidily, schema)
 
 
 def of_text(spark: SparkSession, compute: Callable[[Texts], pa.Array], result_type: str) -> Column:
     """A column computed from each row's whole `text`, a chunk of texts at a time. Other columns stay in the JVM."""
 
     def in_chunks(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(Texts(column[part])) for part in text_slices(column)])
+        results = [compute(Texts(column[part])) for part in text_slices(column)]
+        tidy()
+        return pa.concat_arrays(results)
 
-    ship_package(spark)
+    prepare_workers(spark)
     return F.arrow_udf(in_chunks, result_type)(F.col("text").cast("string"))
 
 

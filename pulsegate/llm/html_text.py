@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsegate.llm.frames import prepare_workers
 from pulsegate.llm.html_lines import Line, strip_markup
-from pulsegate.session import ship_package
 
 WINDOW_LINES = 2
 
@@ -49,7 +49,7 @@ def with_main_text(pages: DataFrame) -> DataFrame:
         sources = ((page.as_py() or b"").decode("utf-8-sig", "replace") for page in column.cast(pa.large_binary()))
         return pa.array([main_text(source) for source in sources], pa.string())
 
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     return pages.withColumn("text", F.arrow_udf(extract, "string")(F.col("html").cast("string")))
 
 

@@ -40,7 +40,7 @@ MIN_RELATIVE_SHARE = 0.25
 MIN_SCORE = 0.1
 
 _SLOT_SHIFTS = (0, SLOT_BITS)
-_TRAINING_CHUNK_BYTES = 1 << 21
+_TRAINING_CHUNK_BYTES = 1 << 19
 _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 

@@ -16,7 +16,7 @@ from pulsegate.llm.texts import Texts
 
 _HALF = np.uint64(32)
 _LOW_HALF = np.uint64(2**32 - 1)
-_COLUMNS_AT_ONCE = 2048
+_COLUMNS_AT_ONCE = 1024
 
 
 class Bag(NamedTuple):

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pulsegate.llm.arrays import as_binary, bounds_of, text_chunks
 from pulsegate.llm.frames import ids_and_texts, map_batches, text_hash
 from pulsegate.llm.rans import FrequencyTable, decode_block, encode_block
-from pulsegate.llm.tokenizing import ENCODE_BYTES, Encoding
+from pulsegate.llm.tokenizing import Encoding
 from pulsegate.sources.storage import read_json, write_json
 from pulsegate.sources.tables import small_table
 
 FORMAT = "interleaved-rans-1"
+MAX_BLOCK_TEXT_BYTES = 8 << 20
 BLOCKS_PER_TABLE = 4
 BLOCK_SCHEMA = (
     "file_no INT, start_in_file BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, "
@@ -103,7 +104,7 @@ def _encode_file(encoding: Encoding, batches: Iterable[pa.RecordBatch]) -> Itera
     blocks = (
         # Copying the ids lets go of the batch of texts that they came with.
         _Block(pa.concat_arrays([chunk["doc_id"]]), *encoding.encode(chunk["text"]))
-        for chunk in text_chunks(batches, ENCODE_BYTES)
+        for chunk in text_chunks(batches, MAX_BLOCK_TEXT_BYTES)
     )
     written = 0
     for sharing in batched(blocks, BLOCKS_PER_TABLE):

@@ -6,7 +6,6 @@ Ids travel between steps as the bytes of little-endian unsigned 32-bit integers,
 
 import os
 from dataclasses import dataclass, field
-from functools import lru_cache
 from pathlib import Path
 from typing import Self
 
@@ -15,15 +14,10 @@ import pyarrow as pa
 
 from pulsegate.llm.arrays import bounds_of, text_slices
 from pulsegate.llm.word_cache import WordCache
+from pulsegate.llm.worker import kept
 
 ID_TYPE = np.dtype("<u4")
 
-# The amount of text whose ids are handled as one batch.
-ENCODE_BYTES = 1 << 22
-
-# A worker keeps its tokenizer, and what it remembers, from task to task.
-_word_cache = lru_cache(maxsize=1)(WordCache)
-
 
 @dataclass(frozen=True)
 class Encoding:
@@ -42,6 +36,6 @@ class Encoding:
 
         Null counts as empty, and the tokenizer adds no special tokens of its own.
         """
-        encoded = [_word_cache(self.definition).encode(texts[part]) for part in text_slices(texts)]
+        encoded = [kept(WordCache, self.definition).encode(texts[part]) for part in text_slices(texts)]
         ids, counts = (np.concatenate(parts) for parts in zip(*encoded, strict=True))
         return np.insert(ids, counts.cumsum(), self.end_id).astype(ID_TYPE, copy=False), bounds_of(counts + 1)

@@ -15,9 +15,9 @@ from tokenizers import Tokenizer
 
 from pulsegate.llm.arrays import GOLDEN, MIXERS, as_binary, bounds_of, bytes_of, mix, ranges
 
-SLOT_BITS = 21
+SLOT_BITS = 19
 MAX_KEY_BYTES = 23
-REMEMBERED_IDS = 1 << 23
+REMEMBERED_IDS = 4 << 20
 WORDS_PER_QUESTION = 64
 
 # Punctuation is remembered apart from the word before it, which would otherwise be met in many variants.
@@ -85,7 +85,7 @@ class WordCache:
             ids, counts = ask(coded.dictionary.filter(chosen))
             start, self._id_count = self._id_count, self._id_count + len(ids)
             if self._id_count > len(self._ids):
-                self._ids = np.resize(self._ids, 2 * self._id_count)
+                self._ids = np.resize(self._ids, self._id_count * 5 // 4)
             self._ids[start : self._id_count] = ids
             places[chosen] = (start + bounds_of(counts)[:-1]) << 32 | counts
         return places[coded.indices.to_numpy()]

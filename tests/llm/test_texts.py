@@ -1,4 +1,4 @@
-"""The array helpers and the splitting of texts into words."""
+"""The helpers that run inside tasks, and the splitting of texts into words."""
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from pulsegate.llm.arrays import CHUNK_BYTES, KeyIndex, bounded_slices, mix
 from pulsegate.llm.texts import Texts
+from pulsegate.llm.worker import kept, tidy
 
 ALONE = r"\p{Han}\p{Hiragana}\p{Katakana}"
 WORD = regex.compile(rf"[{ALONE}]|(?:(?![{ALONE}])[\p{{L}}\p{{M}}\p{{N}}])+")
@@ -44,3 +45,12 @@ def test_the_key_index_finds_exactly_its_keys():
     places, numbers = index.find(hashes)
     assert places.tolist() == list(range(0, 30_000, 3)) and (index.keys[numbers] == hashes[::3]).all()
     assert len(KeyIndex(hashes[:0]).find(hashes)[0]) == 0
+
+
+def test_a_worker_keeps_an_object_only_while_its_tasks_use_it():
+    first = kept(list, "ab")
+    tidy()
+    assert kept(list, "ab") is first
+    tidy()
+    tidy()
+    assert kept(list, "ab") is not first
