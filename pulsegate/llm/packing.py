@@ -51,7 +51,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     1 to `capacity` raises `ValueError`.
     """
     carried = F.struct(*map(quoted, pieces.drop("sequence_id", "offset").columns)).alias("carried")
-    rows = stored(pieces.select(carried, F.col("length").cast("long"), F.xxhash64("doc_id", "piece").alias("lot")))
+    keyed = pieces.select(carried, F.col("length").cast("long"), F.xxhash64("doc_id", "piece").alias("lot"))
+    rows = stored(keyed.withColumn("row_no", F.monotonically_increasing_id()))
     # Ranges of the hash split the pieces of one length, which may be most of the corpus, over many tasks.
     rows = derive(rows, cell=f"shiftright(shiftrightunsigned(lot, 32) * {shuffle_width(rows.sparkSession)}, 32)")
     cells = summarize(rows, ["length", "cell"], pieces="count(1)")
@@ -69,11 +70,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
     # The plan has one row per length, so the capacity bounds it.
     planned = ranked.join(F.broadcast(shares), "length")
-    return derive(planned, share="element_at(filter(shares, share -> share.first_rank <= rank), -1)").selectExpr(
-        "carried.*",
+    places = derive(planned, share="element_at(filter(shares, share -> share.first_rank <= rank), -1)").selectExpr(
+        "row_no",
         "share.first_sequence + (rank - share.first_rank) DIV share.each AS sequence_id",
         "share.offset + (rank - share.first_rank) % share.each * length AS offset",
     )
+    # The tokens take no part in the ranking, and stay where they lie while their places are few.
+    return rows.join(broadcast_if_small(stored(places)), "row_no").select("carried.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
