@@ -3,8 +3,9 @@
 Abuse often lies in a combination, such as an insult beside the mention of a group, where each term
 alone is harmless. The machine's pairwise part learns those, and its linear part the plain cases.
 
-A text is the set of its terms, without regard to its length, so one abusive sentence is not diluted by
-a long document. Terms are the words and their first letters, which tie inflected forms together.
+A text is the set of its terms, so one abusive sentence is not diluted by a long document. Terms are the
+words and their stems of several lengths, which tie inflected forms together in any language. One that
+keeps recurring in a text adds a second term, which tells dwelling on something from a passing mention.
 """
 
 from collections.abc import Iterable, Iterator
@@ -28,7 +29,10 @@ from pulsegate.sources.storage import stored
 MAX_TRAINING_ROWS = 30_000
 MAX_TERMS = 2048
 MIN_TERM_ROWS = 2
-STEM_CHARS = 4
+STEM_LENGTHS = range(3, 8)
+
+# A word or stem recurs if a text has it more than once, and at least once for so many words.
+WORDS_PER_RECURRENCE = 200
 
 # A term's penalties grow with the noise in its count. That on its weight falls once its evidence exceeds
 # what chance gives the best of many terms, so pairs are left to explain what single terms cannot.
@@ -39,7 +43,11 @@ CHANCE_EVIDENCE = 15.0
 # are a few hundred, a term with clear evidence is drawn toward a share of its own log odds ratio, not toward 0.
 OWN_SHARE, FADING_ROWS = 0.5, 300
 
-_COUNTING_CHUNK_BYTES = 1 << 21
+_COUNTING_CHUNK_BYTES = 1 << 20
+
+# A term is the upper 48 bits of a hash. The last of them marks a recurrence.
+_SPARE_BITS = np.uint64(16)
+_RECURS = np.uint64(1) << _SPARE_BITS
 
 
 @dataclass(frozen=True)
@@ -81,22 +89,34 @@ class ToxicityModel:
         return pa.array(self.machine.probabilities(*_present_terms(self.terms, texts), len(texts)))
 
 
-def _hashed_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and the hash, in the upper 48 bits, of every occurrence of a term."""
+def _occurrences(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The text number and the hash of every word and stem."""
     words = texts.words
-    longer = np.flatnonzero(words.ends - words.starts > STEM_CHARS)
-    stems = ~texts.hash_spans(words.starts[longer], words.starts[longer] + STEM_CHARS)
-    hashes = np.concatenate([words.hashes, stems]) & ~np.uint64(0xFFFF)
-    return np.concatenate([words.owners, words.owners[longer]]), hashes
+    owners, hashes, lengths = [words.owners], [words.hashes], words.ends - words.starts
+    for length in STEM_LENGTHS:
+        stemmed = np.flatnonzero(lengths >= length)
+        owners.append(words.owners[stemmed])
+        hashes.append(~texts.hash_spans(words.starts[stemmed], words.starts[stemmed] + length))
+    return np.concatenate(owners), np.concatenate(hashes) & ~(2 * _RECURS - 1)
+
+
+def _distinct_terms(texts: Texts, owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of text number and term that some occurrences make, in order."""
+    distinct, counts, bounds = count_within(owners, hashes, len(texts))
+    rows = owners_of(bounds)
+    recurs = (counts > 1) & (counts * WORDS_PER_RECURRENCE >= np.diff(texts.words.bounds)[rows])
+    terms = np.repeat(distinct << _SPARE_BITS, 1 + recurs)
+    terms[np.cumsum(1 + recurs)[recurs] - 1] |= _RECURS
+    return np.repeat(rows, 1 + recurs), terms
 
 
 def _present_terms(terms: KeyIndex, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of text number and term number, in order."""
-    owners, hashes = _hashed_terms(texts)
-    places, numbers = terms.find(hashes)
-    present = np.zeros((len(texts), len(terms.keys)), bool)
-    present[owners[places], numbers] = True
-    return present.nonzero()
+    owners, hashes = _occurrences(texts)
+    relevant, _ = KeyIndex(terms.keys & ~_RECURS).find(hashes)
+    rows, found = _distinct_terms(texts, owners[relevant], hashes[relevant])
+    places, numbers = terms.find(found)
+    return rows[places], numbers
 
 
 def _term_lists(terms: KeyIndex, texts: Texts) -> pa.Array:
@@ -106,11 +126,11 @@ def _term_lists(terms: KeyIndex, texts: Texts) -> pa.Array:
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches, _COUNTING_CHUNK_BYTES):
-        in_texts, _, bounds = count_within(*_hashed_terms(Texts(chunk["text"])), len(chunk))
-        labels = chunk["label"].to_numpy()[owners_of(bounds)]
-        terms, counts, bounds = count_within(labels, in_texts << np.uint64(16), 2)
+        texts = Texts(chunk["text"])
+        rows, in_texts = _distinct_terms(texts, *_occurrences(texts))
+        terms, counts, bounds = count_within(chunk["label"].to_numpy()[rows], in_texts, 2)
         yield pa.record_batch(
-            {"term": (terms << np.uint64(16)).view(np.int64), "n": counts, "toxic": counts * owners_of(bounds)}
+            {"term": (terms << _SPARE_BITS).view(np.int64), "n": counts, "toxic": counts * owners_of(bounds)}
         )
 
 

@@ -71,6 +71,23 @@ def test_an_insult_that_was_only_seen_beside_a_commoner_one_still_raises_the_sco
     assert scores[0].as_py() > 50 * scores[1].as_py()
 
 
+def test_dwelling_on_a_stem_is_told_from_a_passing_mention_in_forms_never_seen(spark):
+    dice = random.Random(9)
+
+    def mentioning(stem: str, times: int) -> str:
+        return " ".join([prose(dice, 40), *(stem + ending for ending in words(dice, times))])
+
+    # The harmless stem starts like the "insult", so short stems cannot tell them apart.
+    kinds = [("qixwug", 3), ("qixwug", 1), ("qixwuz", 3)]
+    rows = [(no, mentioning(*kinds[no % 3])) for no in range(450)]
+    labels = small_table(spark, [(no, int(no % 3 == 0)) for no, _ in rows], LABELS)
+    model = ToxicityModel.fit(documents(spark, rows), labels)
+    unseen = [mentioning(*kind) for kind in kinds * 10]
+    scores = model.scores(Texts(pa.array(unseen))).to_numpy()
+    assert list(scores >= 0.5) == [True, False, False] * 10
+    assert model.scores(Texts(pa.array(unseen[3:4])))[0].as_py() == scores[3]
+
+
 def test_the_additive_model_needs_and_finds_the_pair_that_matters():
     rows = np.random.default_rng(3).random((6000, 6))
     labels = (((rows[:, 1] > 0.5) ^ (rows[:, 4] > 0.5)) & (rows[:, 0] > 0.2)).astype(int)
