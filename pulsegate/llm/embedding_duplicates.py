@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pulsegate.llm.arrays import as_binary, bytes_of, lists_as_matrix, matrix_as_lists
 from pulsegate.llm.components import distinct_contents, with_class_ids
 from pulsegate.llm.frames import fingerprint, map_batches
-from pulsegate.llm.quantization import CODEWORDS, SAMPLES_PER_CENTROID, Quantizer, unit_vectors
+from pulsegate.llm.quantization import CODEWORDS, SAMPLES_PER_CENTROID, Quantizer, list_count, unit_vectors
 from pulsegate.operators.shaping import derive, summarize, union_all
 from pulsegate.session import shuffle_width
 from pulsegate.sources.storage import stored
@@ -107,7 +107,7 @@ def _search(vectors: DataFrame, width: int, count: int, search: Search) -> DataF
 
 def _fit(vectors: DataFrame, width: int, count: int, search: Search) -> Quantizer:
     most = max(search.max_sample_values // width, 1)
-    lists = max(min(math.isqrt(count), min(count, most) // SAMPLES_PER_CENTROID), 1)
+    lists = list_count(count, most)
     wanted = min(max(lists, CODEWORDS) * SAMPLES_PER_CENTROID, most)
     # Thinning by the digest first keeps each partition from offering `wanted` rows of its own.
     thinned = vectors.where(F.pmod("digest.low", F.lit(count)) < wanted + 64)

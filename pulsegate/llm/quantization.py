@@ -5,6 +5,7 @@ and each part is stored as the one-byte number of its nearest codeword.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,7 +15,8 @@ from pulsegate.policy import SEED
 
 CODEWORDS = 256
 SUBSPACE_DIMENSIONS = 4
-SAMPLES_PER_CENTROID = 32
+# Where the sample's bound would leave too few lists, each is placed by fewer vectors instead.
+SAMPLES_PER_CENTROID, MIN_SAMPLES_PER_CENTROID = 32, 4
 LLOYD_STEPS = 8
 CALIBRATION_PAIRS = 4096
 UNSEEN_ONE_IN = 5
@@ -62,6 +64,11 @@ class Quantizer:
         return distances
 
 
+def list_count(vectors: int, max_sample: int) -> int:
+    """The square root of the number of vectors, as far as a sample of them can place so many lists."""
+    return max(min(math.isqrt(vectors), vectors // SAMPLES_PER_CENTROID, max_sample // MIN_SAMPLES_PER_CENTROID), 1)
+
+
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     """Finite, non-zero vectors scaled to length 1 in double precision, however large or small they are."""
     scaled = vectors.astype(np.float64) / np.abs(vectors).max(axis=1, keepdims=True)
@@ -73,13 +80,30 @@ def _subspaces(vectors: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(padded.reshape(len(vectors), -1, SUBSPACE_DIMENSIONS).transpose(1, 0, 2))
 
 
+def _remoteness(points: np.ndarray, centroids: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """For one bounded run of points after another, numbers that order the centroids by their distance from each."""
+    half_norms, step = np.square(centroids).sum(axis=1) / 2, max(_CELLS_AT_ONCE // len(centroids), 1)
+    for start in range(0, len(points), step):
+        run = slice(start, start + step)
+        yield run, half_norms - points[run] @ centroids.T
+
+
 def _nearest(points: np.ndarray, centroids: np.ndarray, count: int = 1) -> np.ndarray:
     """The numbers of each point's `count` nearest centroids, nearest first."""
-    found, half_norms = [], np.square(centroids).sum(axis=1) / 2
-    for part in np.array_split(points, len(points) * len(centroids) // _CELLS_AT_ONCE + 1):
-        remoteness = half_norms - part @ centroids.T
-        found.append(remoteness.argmin(axis=1)[:, None] if count == 1 else remoteness.argsort(axis=1)[:, :count].copy())
-    return np.concatenate(found)
+    found = np.empty((len(points), count), np.intp)
+    for run, remoteness in _remoteness(points, centroids):
+        best = remoteness.argmin(axis=1)[:, None] if count == 1 else remoteness.argpartition(count - 1)[:, :count]
+        found[run] = np.take_along_axis(best, np.take_along_axis(remoteness, best, axis=1).argsort(), axis=1)
+    return found
+
+
+def _probes_before(points: np.ndarray, centroids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """How many lists each point asks, at most, before the one that the column `wanted` names for it."""
+    no_further = [
+        (remoteness <= np.take_along_axis(remoteness, wanted[run], axis=1)).sum(axis=1)
+        for run, remoteness in _remoteness(points, centroids)
+    ]
+    return np.concatenate(no_further) - 1
 
 
 def _kmeans(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
@@ -102,6 +126,5 @@ def _sufficient_probes(
     sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-6)
     angle = math.acos(threshold) / 2
     pair = [math.cos(angle) * middles + sign * math.sin(angle) * sideways for sign in (1, -1)]
-    first, second = (_nearest(vectors, centroids, len(centroids)) for vectors in pair)
-    ranks = np.minimum((first == second[:, :1]).argmax(axis=1), (second == first[:, :1]).argmax(axis=1))
-    return int(np.quantile(ranks, recall, method="higher")) + 1
+    ranks = [_probes_before(asking, centroids, _nearest(sought, centroids)) for asking, sought in (pair, pair[::-1])]
+    return int(np.quantile(np.minimum(*ranks), recall, method="higher")) + 1

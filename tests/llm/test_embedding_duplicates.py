@@ -7,7 +7,7 @@ import pytest
 
 from pulsegate.llm import embedding_duplicates
 from pulsegate.llm.embedding_duplicates import Search, link_embeddings
-from pulsegate.llm.quantization import Quantizer, unit_vectors
+from pulsegate.llm.quantization import Quantizer, list_count, unit_vectors
 from pulsegate.sources.tables import small_table
 from tests.llm.brute_force import smallest_connected
 from tests.llm.made_up import documents, in_order
@@ -48,6 +48,16 @@ def test_recall_is_high_even_just_above_the_threshold_and_nothing_below_links(sp
     assert (found.kept == (found.vec_id == found.component_id)).all() and (~found.kept).sum() == found.n_links.sum() / 2
 
 
+def test_lists_keep_up_with_a_billion_vectors_and_thinly_sampled_ones_keep_their_recall():
+    assert list_count(10**9, Search().max_sample_values // 64) == math.isqrt(10**9)
+    dice = np.random.default_rng(4)
+    sample, others = np.split(unit_vectors(dice.normal(size=(8000, 64))), 2)
+    quantizer = Quantizer.fit(sample, list_count(10**9, len(sample)), threshold=0.9, recall=0.99)
+    first, second = (quantizer.encode(units)[0] for units in (others, turned(dice, others, 0.9)))
+    met = (first == second[:, :1]).any(axis=1) | (second == first[:, :1]).any(axis=1)
+    assert len(quantizer.centroids) == 1000 and quantizer.probes < 50 and met.mean() > 0.97
+
+
 def test_a_crowd_cut_into_tiles_gives_the_counts_and_components_of_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_duplicates, "INDEXED_PER_TILE", 40)
     monkeypatch.setattr(embedding_duplicates, "QUERIES_PER_TILE", 150)
