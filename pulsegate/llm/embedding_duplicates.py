@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,7 +101,10 @@ def _search(vectors: DataFrame, width: int, count: int, search: Search) -> DataF
     parted = derive(derive(placed, part="explode(sequence(0, parts - 1))"), answers="probe = 0 AND part = own_part")
     tiled = derive(parted, lane="explode(IF(answers, sequence(0, lanes - 1), array(own_lane)))")
     tile = ["list_no", "part", "lane"]
-    rows = tiled.selectExpr(*tile, *coded.columns, "answers", "lane = own_lane AS asks")
+    # Most rows only ask. With all their lists, the shuffle would grow as the square of the probes.
+    if_answering = (f"IF(answers, {name}, NULL) AS {name}" for name in ("lists", "codes", "error"))
+    roles = ("answers", "lane = own_lane AS asks")
+    rows = tiled.selectExpr(*tile, *plain.columns, "lists[0] AS own_list", *if_answering, *roles)
     tiles = rows.repartition(shuffle_width(vectors.sparkSession), *tile).groupBy(*tile)
     return tiles.applyInArrow(lambda table: _search_tile(quantizer, search.threshold, table), _FINDINGS_SCHEMA)
 
@@ -124,10 +128,11 @@ def _encode(quantizer: Quantizer, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 def _search_tile(quantizer: Quantizer, threshold: float, tile: pa.Table) -> pa.Table:
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    vectors, lists = lists_as_matrix(tile["vector"]), lists_as_matrix(tile["lists"])
+    vectors, own_lists = lists_as_matrix(tile["vector"]), tile["own_list"].to_numpy()
     indexed, asking = (np.flatnonzero(tile[role].to_numpy()) for role in ("answers", "asks"))
-    codes = bytes_of(tile["codes"].combine_chunks())[0].reshape(len(tile), -1)[indexed]
-    reach = np.square(math.sqrt(2 - 2 * threshold) + tile["error"].to_numpy()[indexed]) + 1e-4
+    lists = pc.list_flatten(tile["lists"]).to_numpy().reshape(len(indexed), quantizer.probes)
+    codes = bytes_of(tile["codes"].combine_chunks())[0].reshape(len(indexed), len(quantizer.codebooks))
+    reach = np.square(math.sqrt(2 - 2 * threshold) + tile["error"].drop_null().to_numpy()) + 1e-4
 
     n_links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for start in range(0, len(asking), QUERIES_AT_ONCE):
@@ -140,7 +145,7 @@ def _search_tile(quantizer: Quantizer, threshold: float, tile: pa.Table) -> pa.T
         hit_rows, hit_columns = np.nonzero(near[np.ix_(rows, columns)] & (cosines >= threshold))
         found, finders = indexed[rows[hit_rows]], queries[columns[hit_columns]]
         # Two vectors that probe each other's lists meet twice; only one meeting counts.
-        mutual = (lists[found] == lists[finders, :1]).any(axis=1)
+        mutual = (lists[rows[hit_rows]] == own_lists[finders, None]).any(axis=1)
         counts = ~mutual | (nodes[finders] < nodes[found])
         np.add.at(n_links, found[counts], copies[finders[counts]])
         np.add.at(n_links, finders[counts], copies[found[counts]])
