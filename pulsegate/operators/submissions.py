@@ -20,6 +20,7 @@ _COERCIONS = (
     (BINARY_FEATURES, JsonValue.as_flag),
     (TEXT_INPUTS, JsonValue.as_string),
 )
+_IS_LONG = f"octet_length(payload) >= {MIN_OVERSIZED_CHARS}"
 _INPUT_NAMES = f"array({strings(INPUTS)})"
 _SURVIVES = array(is_readable(name) if name == PRESSURE else f"{name} IS NOT NULL" for name in INPUTS)
 
@@ -33,7 +34,9 @@ def with_members(rows: DataFrame, document: str) -> DataFrame:
 def parse_payloads(submissions: DataFrame) -> DataFrame:
     """Add the payload's `members`, its sorted `missing_fields` and `extra_fields`, and its `status`."""
     inputs = f"array({strings(sorted(INPUTS))})"
-    parsed = _with_oversized(with_members(spread(submissions), "payload"))
+    parsed = with_members(spread(submissions), "payload")
+    if submissions.isStreaming or _may_hold_oversized(submissions):
+        parsed = _with_oversized(parsed)
     return derive(
         derive_once(parsed, "missing_fields", f"array_except({inputs}, map_keys(members))"),
         extra_fields=f"sort_array(array_except(map_keys(members), {inputs}))",
@@ -87,13 +90,19 @@ def with_field_states(records: DataFrame) -> DataFrame:
     return derive(records, field_states=f"zip_with({_INPUT_NAMES}, {_SURVIVES}, (name, survives) -> {state})")
 
 
+def _may_hold_oversized(submissions: DataFrame) -> bool:
+    """Whether the parser refuses any long payload. If not, the table is read without Python workers."""
+    long_ones = with_members(submissions.select("payload").where(_IS_LONG), "payload")
+    return not long_ones.where("members IS NULL").isEmpty()
+
+
 def _with_oversized(parsed: DataFrame) -> DataFrame:
     """Give long payloads that the parser refused a second reading, and replace them by their outline.
 
     No other payload leaves the JVM.
     """
     ship_package(parsed.sparkSession)
-    refused = F.expr(f"IF(members IS NULL AND octet_length(payload) >= {MIN_OVERSIZED_CHARS}, payload, NULL)")
+    refused = F.expr(f"IF(members IS NULL AND {_IS_LONG}, payload, NULL)")
     again = derive_once(parsed.withColumn("_reread", F.arrow_udf(reread, REREAD_TYPE)(refused)), "_again", "_reread")
     mended = derive(again, members="nvl(members, _again.members)", payload="nvl(_again.outline, payload)")
     return mended.drop("_reread", "_again")

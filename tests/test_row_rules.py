@@ -93,6 +93,12 @@ def test_only_one_whole_strict_object_is_json(spark):
     assert dict(parsed.select("payload", "status").collect()) == expected
 
 
+def test_ordinary_payloads_are_read_without_python_workers(spark):
+    payloads = [("{}",), ("{",), (None,), (f'{{"note": "{"x" * 5000}"}}',)]
+    parsed = parse_payloads(small_table(spark, payloads, "payload STRING"))
+    assert "EvalPython" not in parsed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_threshold_is_inclusive_and_the_default_decision_is_not(results):
     assert results(lambda score: decisions.is_flagged(score, 0.5), [0.5], "DOUBLE") == {0.5: True}
     assert results(decisions.is_default_positive, [0.5], "DOUBLE") == {0.5: False}
