@@ -4,10 +4,10 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pulsegate.jobs import JOBS
 from pulsegate.session import build_session
@@ -25,22 +25,26 @@ _OPTIONS = {
     "pace": "--every or --files-per-batch",
 }
 
+type Job = Callable[..., DataFrame]
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job, or list them all if none is named; return the exit status."""
-    parser = _parser()
+
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Job] = JOBS
+) -> int:
+    """Run one of the `jobs`, or list them all if none is named; return the exit status."""
+    parser = _parser(jobs)
     options = parser.parse_args(arguments)
     if options.job is None:
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
         return 0
-    job_arguments = _job_arguments(parser, options)
+    job_arguments = _job_arguments(parser, options, jobs[options.job])
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("pulsegate").setLevel(logging.INFO)
     spark = spark or build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
     try:
-        result = JOBS[options.job](spark, **job_arguments)
+        result = jobs[options.job](spark, **job_arguments)
     except (FileNotFoundError, LookupError, ValueError) as error:
         print(f"{options.job}: {error}", file=sys.stderr)
         return 1
@@ -52,9 +56,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("pulsegate", description="Run a screening job. Without a job, list them all.")
-    parser.add_argument("job", nargs="?", choices=JOBS, metavar="JOB")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("pulsegate", description="Run a job. Without a job, list them all.")
+    parser.add_argument("job", nargs="?", choices=jobs, metavar="JOB")
     parser.add_argument("--data", help="the folder of the input tables, or of CSV exports")
     parser.add_argument("--output", help="the folder in which results are published; jobs that write need it")
     parser.add_argument("--show", type=int, metavar="ROWS", help="result rows to print; 20 unless --output is given")
@@ -69,9 +73,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _job_arguments(parser: argparse.ArgumentParser, options: argparse.Namespace) -> dict:
+def _job_arguments(parser: argparse.ArgumentParser, options: argparse.Namespace, job: Job) -> dict:
     """The options as the job's keyword arguments; exits if the job lacks one or has no use for one."""
-    parameters = inspect.signature(JOBS[options.job]).parameters
+    parameters = inspect.signature(job).parameters
     values = {
         "data_dir": options.data,
         "output_dir": options.output if "output_dir" in parameters else None,
