@@ -15,6 +15,7 @@ from pulsegate.llm.packing import cut_into_pieces, pack_pieces
 from pulsegate.llm.queries import SEQUENCE_TOKENS, read_corpus_table
 from pulsegate.llm.tokenizing import Encoding
 from pulsegate.operators.shaping import spread
+from pulsegate.sources.published import Published
 from pulsegate.sources.storage import output_folder
 
 
@@ -56,9 +57,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's `documents`, writing each result to `<output_dir>/<stage>` for the next."""
+    """Apply the stages to the folder's `documents`, publishing each result as Parquet for the next to read.
+
+    A rerun into the same `output_dir` replaces the results, and a stop leaves each stage's previous one whole.
+    """
     folder, docs = output_folder(spark, output_dir), spread(read_corpus_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = Published(spark, folder, name).replace(stage(spark, docs, sf_dir))
     return docs
