@@ -19,7 +19,7 @@ from pulsegate.llm.token_files import read_token_files, write_token_files
 from pulsegate.llm.tokenizing import Encoding
 from pulsegate.llm.toxicity import ToxicityModel
 from pulsegate.operators.shaping import spread
-from pulsegate.sources.storage import output_folder
+from pulsegate.sources.published import Published
 from pulsegate.sources.tables import table_path
 
 # The tokenizer file and the end-of-document id of each kind of output.
@@ -74,10 +74,10 @@ def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_token_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write all documents as compressed token ids, and report each one's place and checksum as read back."""
-    folder = f"{output_folder(spark, output_dir)}/tokens"
+    """Publish all documents as compressed `tokens`, and report each one's place and checksum as read back."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    write_token_files(documents, Encoding.load(*FILE_TOKENS, tokenizer_dir), folder)
+    with Published(spark, output_dir, "tokens").new_version() as folder:
+        write_token_files(documents, Encoding.load(*FILE_TOKENS, tokenizer_dir), folder)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
 
 

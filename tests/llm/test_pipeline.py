@@ -5,6 +5,10 @@ import random
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from pulsegate.__main__ import main
+from pulsegate.llm.__main__ import JOBS
+from pulsegate.llm.token_files import read_token_files
+from pulsegate.sources.published import Published
 from pulsegate.sources.tables import small_table
 from tests.llm.made_up import documents, edited, in_order, prose
 
@@ -32,7 +36,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
 
     left = [*texts, 7]
     for (name, _), gone in zip(corpus_pipeline.STAGES[:-1], [[30, 31, 32, 33], [], [7, 50], [60]], strict=True):
-        kept = spark.read.parquet(str(tmp_path / "out" / name))
+        kept = Published(spark, str(tmp_path / "out"), name).read()
         for doc_id in gone:
             left.remove(doc_id)
         assert kept.dtypes == table.dtypes and in_order(kept.select("doc_id")) == in_order(zip(left))
@@ -43,6 +47,17 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert all(len(row.token_ids) == 4 * row.length <= 4 * (1024 - row.offset) for row in pieces)
 
 
-def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
+def test_an_empty_table_passes_through_every_stage_and_replaces_an_earlier_result(spark, tmp_path):
     write_inputs(spark, tmp_path, [], [(1, prose(random.Random(2), 30))])
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    output = str(tmp_path / "out")
+    Published(spark, output, "packing").replace(spark.range(3))
+    assert corpus_pipeline.run(spark, str(tmp_path), output).isEmpty()
+    assert Published(spark, output, "packing").read().isEmpty()
+
+
+def test_the_command_line_runs_a_job_again_into_the_same_folder(spark, tmp_path):
+    for doc_id in (1, 2):
+        write_inputs(spark, tmp_path, [(doc_id, "some words", "aa", None, 10)], [])
+        assert main(["encode_token_files", "--data", str(tmp_path), "--output", str(tmp_path)], spark, JOBS) == 0
+    written = read_token_files(spark, Published(spark, str(tmp_path), "tokens").current())
+    assert [row.doc_id for row in written.collect()] == [2]
