@@ -12,13 +12,12 @@ from pulsegate.operators.coefficients import numeric_terms
 from pulsegate.operators.curves import threshold_curve
 from pulsegate.operators.lookup import Lookup, in_chunks
 from pulsegate.operators.metrics import AREAS, CONFUSION_COUNTS, metrics_report, with_decision_metrics
-from pulsegate.operators.ordering import MIN_ROWS_PER_RANGE, max_ranges
+from pulsegate.operators.ordering import range_borders
 from pulsegate.operators.patients import labelled, with_pressure, with_served_pressure
 from pulsegate.operators.registry import ModelRegistry
 from pulsegate.operators.scoring import Scorer
 from pulsegate.operators.shaping import derive, latest, spread, summarize, union_all
 from pulsegate.operators.submissions import complete_records, once_each
-from pulsegate.policy import SEED
 from pulsegate.sources.storage import materialize
 
 # A backtest scores every patient once per model, for so many models in one pass.
@@ -114,11 +113,12 @@ def monthly_precision(screened: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def _curve_per_model(records: DataFrame, scorer: Scorer, model_ids: Sequence[int]) -> DataFrame:
-    def all_scores(patients: DataFrame) -> DataFrame:
-        asked = with_served_pressure(patients).withColumn("model_id", F.explode(array_constant(model_ids, "bigint")))
+    def once_per_model(patients: DataFrame) -> DataFrame:
+        return with_served_pressure(patients).withColumn("model_id", F.explode(array_constant(model_ids, "bigint")))
+
+    def scores(asked: DataFrame) -> DataFrame:
         return scorer.score(asked).selectExpr("model_id", f"{LABEL} AS label", "risk_score AS score")
 
     # A sample is scored first, only to see where the scores lie; then all are scored once and never stored.
-    preview_share = MIN_ROWS_PER_RANGE * max_ranges(records.sparkSession) / max(1, records.count() * len(model_ids))
-    preview = all_scores(records.sample(min(1.0, preview_share), SEED))
-    return threshold_curve(all_scores(spread(records)), ["model_id"], like=preview)
+    borders = range_borders(once_per_model(records), "score", records.count() * len(model_ids), scores)
+    return threshold_curve(scores(once_per_model(spread(records))), ["model_id"], borders)

@@ -58,14 +58,14 @@ def score_histogram(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     return summarize(scores, [*groups, "score"], **LABEL_COUNTS)
 
 
-def threshold_curve(scores: DataFrame, groups: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+def threshold_curve(scores: DataFrame, groups: Sequence[str], borders: Sequence[float] | None = None) -> DataFrame:
     """Take every distinct score as a `threshold` and count what it flags.
 
     Adds to the score histogram the `flagged` rows and `true_positives` at or above the threshold,
     and the group's `row_count` and `positives`. The scores are sampled first, to divide the work.
-    If they are costly to compute, materialize them or name a cheaper table with scores `like` them.
+    If they are costly to compute, materialize them or give their `range_borders`.
     """
-    return _accumulate(score_histogram(scores, groups), _highest_score_first(scores if like is None else like, groups))
+    return _accumulate(score_histogram(scores, groups), _highest_score_first(scores, groups, borders))
 
 
 def floor_curve(
@@ -80,7 +80,7 @@ def floor_curve(
     row_count = _checked_count(scores, groups)
     borders = range_borders(scores, "score", row_count)
     if row_count < MIN_ROWS_TO_PRUNE:
-        return _accumulate(score_histogram(scores, groups), Ordering(groups, "score", borders, descending=True))
+        return threshold_curve(scores, groups, borders)
     borders = sorted({*borders, *thresholds, 1.0})
     cell = [*groups, "range_no"]
     placed = with_range_no(scores, "range_no", "score", borders)
@@ -212,8 +212,10 @@ def _checked_count(scores: DataFrame, groups: Sequence[str]) -> int:
     return row_count
 
 
-def _highest_score_first(scores: DataFrame, groups: Sequence[str]) -> Ordering:
-    return Ordering(groups, "score", range_borders(scores, "score", _checked_count(scores, groups)), descending=True)
+def _highest_score_first(scores: DataFrame, groups: Sequence[str], borders: Sequence[float] | None = None) -> Ordering:
+    if borders is None:
+        borders = range_borders(scores, "score", _checked_count(scores, groups))
+    return Ordering(groups, "score", borders, descending=True)
 
 
 def _accumulate(histogram: DataFrame, ordering: Ordering) -> DataFrame:

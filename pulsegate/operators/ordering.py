@@ -7,7 +7,7 @@ where the work is done: every result is exact.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -36,13 +36,21 @@ def max_ranges(spark: SparkSession) -> int:
     return RANGES_PER_PARTITION * shuffle_width(spark)
 
 
-def range_borders(rows: DataFrame, key: str, row_count: int | None = None) -> list:
-    """Ascending values that cut a non-null key into ranges of similar size; none for a few rows."""
+def range_borders(
+    rows: DataFrame,
+    key: str,
+    row_count: int | None = None,
+    add_key: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> list:
+    """Ascending values that cut a non-null key into ranges of similar size; none for a few rows.
+
+    A costly key can be left to `add_key`, which then computes it for the sampled rows alone.
+    """
     row_count = rows.count() if row_count is None else row_count
     ranges = min(math.ceil(row_count / MIN_ROWS_PER_RANGE), max_ranges(rows.sparkSession))
     if ranges <= 1:
         return []
-    sample = rows.select(key).sample(min(1.0, ranges * SAMPLES_PER_RANGE / row_count), SEED)
+    sample = add_key(rows.sample(min(1.0, ranges * SAMPLES_PER_RANGE / row_count), SEED)).select(key)
     values = sorted({row[0] for row in sample.collect()})
     return values[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE][: ranges - 1]
 

@@ -12,6 +12,7 @@ from pulsegate.operators.agreement import flag_agreement
 from pulsegate.operators.bootstrap import metric_intervals
 from pulsegate.operators.calibration import risk_steps, with_risk
 from pulsegate.operators.lookup import salted_join
+from pulsegate.operators.ordering import range_borders
 from pulsegate.operators.selection import choose_on_validation, rank_candidates
 from pulsegate.operators.shaping import summarize
 from pulsegate.policy import FROZEN_THRESHOLD, PRECISION_FLOOR, REPORTED_FLOORS
@@ -209,7 +210,7 @@ def country_operating_points(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = ["run_id", COUNTRY]
     homes = read_patients(spark, data_dir).select(PATIENT_ID, COUNTRY).where(f"{COUNTRY} IS NOT NULL")
     scores = _scores(spark, data_dir).select(_JOINED_COLUMNS)
-    curve = curves.threshold_curve(salted_join(scores, homes, PATIENT_ID), groups, like=scores)
+    curve = curves.threshold_curve(salted_join(scores, homes, PATIENT_ID), groups, range_borders(scores, "score"))
     return metrics.operating_points(curve, groups, [PRECISION_FLOOR]).select(
         *groups, "row_count", "positives", "reachable", "threshold", "recall", "precision", "predicted_positive_rate"
     )
