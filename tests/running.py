@@ -7,7 +7,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from pulsegate.operators import auditing, curves, levels, ordering, relocation
+from pulsegate.operators import auditing, curves, levels, ordering, packed_ranking, relocation
 from pulsegate.operators.lookup import BROADCAST_LIMIT_SETTING
 
 
@@ -20,6 +20,7 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr(ordering, "RANGES_PER_PARTITION", 2)
         patch.setattr(ordering, "MAX_ROWS_TO_SORT", 0)
         patch.setattr(curves, "MIN_ROWS_TO_PRUNE", 0)
+        patch.setattr(packed_ranking, "MIN_RANGE_SCORES", 1)
         patch.setattr(levels, "MAX_LISTED_LEVELS", 0)
         patch.setattr(auditing, "MODELS_PER_PASS", 2)
         patch.setattr(relocation, "COUNTRIES_PER_PASS", 2)
