@@ -2,41 +2,53 @@
 
 from pyspark.sql import DataFrame
 
-from pulsegate.fields import INPUTS, LABEL
+from pulsegate.fields import INPUTS, LABEL, PRESSURE, PRESSURE_FEATURES
 from pulsegate.functions.sql import strings
-from pulsegate.operators.curves import LABEL_COUNTS, threshold_curve
-from pulsegate.operators.metrics import metrics_report
+from pulsegate.operators.curves import LABEL_COUNTS
+from pulsegate.operators.metrics import with_decision_metrics
+from pulsegate.operators.ordering import range_borders, with_range_no
+from pulsegate.operators.packed_ranking import coarser_borders, packed_metrics
 from pulsegate.operators.patients import labelled
 from pulsegate.operators.scoring import SingleScorer
-from pulsegate.operators.serving import screen_patients
+from pulsegate.operators.serving import screen_patients, with_decision
 from pulsegate.operators.shaping import derive, spread, summarize
-from pulsegate.policy import PRECISION_FLOOR, SELECTION_METRIC
+from pulsegate.policy import PRECISION_FLOOR, SEED, SELECTION_METRIC
 from pulsegate.sources.storage import stored
 
 WITHHELD = ("none", *INPUTS)
 
+_OMISSIONS = [(), *(PRESSURE_FEATURES if name == PRESSURE else (name,) for name in INPUTS)]
 _CHANGES = {
     "total_change": "sum(abs(score - full_score))",
     "newly_flagged": "count_if(is_high_risk AND NOT was_high_risk)",
     "no_longer_flagged": "count_if(was_high_risk AND NOT is_high_risk)",
+    "flagged": "count_if(is_high_risk)",
+    "true_positives": "count_if(is_high_risk AND label = 1)",
 }
 
 
 def withholding_effects(patients: DataFrame, scorer: SingleScorer) -> DataFrame:
     """Per `field_name`, how the labelled patients' scores, flags and metrics change once that input is null.
 
-    Each patient is scored once per input in the task that reads them, and only counts per score are shuffled.
+    Each patient is scored once per input in the task that reads them. A first scan counts per score range,
+    and a second sends the scores in packs to be ranked; scoring again costs less than storing them.
     """
-    full = screen_patients(spread(labelled(patients).select(*INPUTS, LABEL)), scorer).selectExpr(
-        *INPUTS, f"{LABEL} AS label", "risk_score AS full_score", "is_high_risk AS was_high_risk"
-    )
-    variants = derive(full, field_no=f"explode(sequence(0, {len(INPUTS)}))")
-    reduced = derive(variants, {name: f"IF(field_no = {WITHHELD.index(name)}, NULL, {name})" for name in INPUTS})
-    rescored = derive(screen_patients(reduced, scorer), score="risk_score")
-    counts = stored(summarize(rescored, ["field_no", "score"], **LABEL_COUNTS, **_CHANGES))
+    answers = labelled(patients).select(*INPUTS, LABEL)
+
+    def one_score_each(sample: DataFrame) -> DataFrame:
+        return _rescored(sample, scorer).select("score").sample(1 / len(WITHHELD), SEED).where("NOT isnan(score)")
 
-    changes = summarize(counts, ["field_no"], **{name: f"sum({name})" for name in _CHANGES})
-    report = metrics_report(threshold_curve(counts, ["field_no"]), ["field_no"], [PRECISION_FLOOR], scorer.threshold)
+    patient_count = answers.count()
+    borders = coarser_borders(range_borders(answers, "score", patient_count, one_score_each), patient_count)
+    rescored = _rescored(spread(answers), scorer)
+    placed = with_range_no(rescored, "range_no", "score", borders)
+    counts = stored(summarize(placed, ["field_no", "range_no"], **LABEL_COUNTS, **_CHANGES))
+
+    sums = {name: f"sum({name})" for name in _CHANGES}
+    changes = with_decision_metrics(
+        summarize(counts, ["field_no"], row_count="sum(tied_rows)", positives="sum(tied_positives)", **sums)
+    )
+    report = packed_metrics(rescored, counts, "field_no", borders, PRECISION_FLOOR)
     fields = patients.sparkSession.range(len(WITHHELD), numPartitions=1).selectExpr("int(id) AS field_no")
     return fields.join(changes.join(report, "field_no"), "field_no", "left").selectExpr(
         f"array({strings(WITHHELD)})[field_no] AS field_name",
@@ -46,3 +58,12 @@ def withholding_effects(patients: DataFrame, scorer: SingleScorer) -> DataFrame:
         "roc_auc",
         SELECTION_METRIC,
     )
+
+
+def _rescored(answers: DataFrame, scorer: SingleScorer) -> DataFrame:
+    """Each patient once per `field_no`, with the `score` and flag that they have without it and with all inputs."""
+    full = screen_patients(answers, scorer).selectExpr(
+        *INPUTS, *PRESSURE_FEATURES, f"{LABEL} AS label", "risk_score AS full_score", "is_high_risk AS was_high_risk"
+    )
+    decided = derive(with_decision(scorer.score_without(full, _OMISSIONS, "field_no")), score="risk_score")
+    return decided.select("field_no", "label", "score", "is_high_risk", "full_score", "was_high_risk")

@@ -1,7 +1,7 @@
 """Scoring records with saved linear models: one expression per record, never one row per term."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,43 +55,73 @@ class SingleScorer:
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add `risk_score`, its `log_odds`, their `PARTIAL_SUMS` and the `geography_sum` among them."""
+        return _evaluate(self._bound(records), self._spec)
+
+    def score_without(self, records: DataFrame, omissions: Sequence[Collection[str]], name: str) -> DataFrame:
+        """Each record once per set of features, numbered in `name`, with its `risk_score` if those were null.
+
+        The scores are exactly those of `score`, but a record's values are checked and looked up only once.
+        """
+        given = _feature_terms(self._spec, quoted)
+        absent = _feature_terms(self._spec, lambda _: "NULL")
+        prepared = derive(self._bound(records), {term: sql for term, (_, sql) in given.items()})
+        variants = derive(prepared, {name: f"explode(sequence(0, {len(omissions) - 1}))"})
+        chosen = {}
+        for term, (feature, sql) in absent.items():
+            is_omitted = [f"{quoted(name)} = {no}" for no, omitted in enumerate(omissions) if feature in omitted]
+            chosen[term] = f"IF({' OR '.join(['false', *is_omitted])}, {sql}, {term})"
+        sums = _partial_sums(self._spec, {term: term for term in given}, lambda terms: f"({' + '.join(terms)})")
+        log_odds = total(f"({sums[part]})" for part in PARTIAL_SUMS)
+        return derive(derive(variants, chosen), risk_score=probability(log_odds)).drop("model", "saved_index", *given)
+
+    def _bound(self, records: DataFrame) -> DataFrame:
         indexed = self._countries.attach(self._spec.prepare(records.drop("model_id")))
-        bound = indexed.withColumn("_constants", self._constants).select("*", "_constants.*").drop("_constants")
-        return _evaluate(bound, self._spec)
+        return indexed.withColumn("_constants", self._constants).select("*", "_constants.*").drop("_constants")
 
 
 def _evaluate(records: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Score records that carry their `model` and their country's `saved_index`."""
-    # A feature without a term has a spread of 0 here, which makes it and all its products 0.
-    standardized = {
-        f"_z{no}": f"nvl(try_divide(nvl({finite(name)}, model.fill_{no}) - model.center_{no}, model.spread_{no}), 0D)"
-        for no, name in _numbered(spec.numeric)
-    }
-    sums = derive(derive(records, standardized), _partial_sums(spec))
+    terms = {term: sql for term, (_, sql) in _feature_terms(spec, quoted).items()}
+    standardized = {f"_z{no}": terms[f"_z{no}"] for no, _ in _numbered(spec.numeric)}
+    sums = derive(derive(records, standardized), _partial_sums(spec, terms, _looped_sum))
     scored = derive(derive(sums, log_odds=total(PARTIAL_SUMS)), risk_score=probability("log_odds"))
     return scored.drop("model", "saved_index", *standardized)
 
 
-def _partial_sums(spec: FeatureSpec) -> dict[str, str]:
+def _feature_terms(spec: FeatureSpec, value_of: Callable[[str], str]) -> dict[str, tuple[str, str]]:
+    """The parts of a score that depend on one feature each: by name, that feature and the part's expression."""
+    terms = {"_country": (COUNTRY, f"nvl(model.country * {value_of('saved_index')}, model.no_country)")}
+    for no, name in _numbered(spec.numeric):
+        # A feature without a term has a spread of 0 here, which makes it and all its products 0.
+        filled = f"nvl({finite(value_of(name))}, model.fill_{no})"
+        terms[f"_z{no}"] = name, f"nvl(try_divide({filled} - model.center_{no}, model.spread_{no}), 0D)"
+    for no, name in _numbered(spec.binary):
+        terms[f"_flag{no}"] = name, f"nvl(model.flag_{no} * {finite(value_of(name))}, model.no_flag_{no})"
+    for no, name in _numbered(spec.categorical):
+        weight = f"nvl(model.levels_{no}[string({value_of(name)})], 0D)"
+        terms[f"_level{no}"] = name, f"IF({value_of(name)} IS NULL, model.no_level_{no}, {weight})"
+    return terms
+
+
+def _partial_sums(spec: FeatureSpec, terms: Mapping[str, str], in_turn: Callable[[list[str]], str]) -> dict[str, str]:
     numeric = range(1, len(spec.numeric) + 1)
     partners = {no: total(f"model.pair_{no}_{other} * _z{other}" for other in numeric[no - 1 :]) for no in numeric}
-    flags = (f"nvl(model.flag_{no} * {finite(name)}, model.no_flag_{no})" for no, name in _numbered(spec.binary))
-    levels = {
-        name: f"IF({name} IS NULL, model.no_level_{no}, nvl(model.levels_{no}[string({name})], 0D))"
-        for no, name in _numbered(spec.categorical)
-    }
-    country = "nvl(model.country * saved_index, model.no_country)"
+    levels = {name: terms[f"_level{no}"] for no, name in _numbered(spec.categorical)}
     return {
         "intercept_sum": "model.intercept",
         "numeric_sum": total(f"model.slope_{no} * _z{no}" for no in numeric),
         "product_sum": total(f"_z{no} * {partners[no]}" for no in numeric),
-        "binary_sum": total(flags),
-        # The loop also takes these sums out of whole-stage code, where they would be too large to compile.
-        "category_sum": f"aggregate({array(['0D', *levels.values()])}, 0D, (so_far, term) -> so_far + term)",
-        "country_sum": country,
-        "geography_sum": total([country, *(levels[name] for name in map(quoted, GEOGRAPHY) if name in levels)]),
+        "binary_sum": total(terms[f"_flag{no}"] for no, _ in _numbered(spec.binary)),
+        "category_sum": in_turn(["0D", *levels.values()]),
+        "country_sum": terms["_country"],
+        "geography_sum": total([terms["_country"], *(levels[name] for name in GEOGRAPHY if name in levels)]),
     }
 
 
+def _looped_sum(terms: list[str]) -> str:
+    """The loop also takes all partial sums out of whole-stage code, where they would be too large to compile."""
+    return f"aggregate({array(terms)}, 0D, (so_far, term) -> so_far + term)"
+
+
 def _numbered(names: Sequence[str]) -> Iterator[tuple[int, str]]:
-    return enumerate(map(quoted, names), start=1)
+    return enumerate(names, start=1)
