@@ -33,6 +33,7 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
 
 def run_side_by_side(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
     """Run once per `name` of the selected tests that use a fixture. One tiny job alone leaves most cores idle."""
-    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    in_module = (test for test in request.session.items if test.module is request.module)
+    names = [test.callspec.params["name"] for test in in_module if request.fixturename in test.fixturenames]
     with ThreadPoolExecutor(5) as pool:
         return {name: pool.submit(run, name) for name in names}
